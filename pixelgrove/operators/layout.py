@@ -1,0 +1,95 @@
+"""Keeping work evenly spread when tables are tiny, huge, or dominated by one group."""
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pixelgrove.runtime.storage import materialize
+
+# Tables of narrow rows, such as one per class or folder, are broadcast up to this many rows.
+BROADCAST_ROWS = 100_000
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small scan before costly work on each row.
+
+    A small Parquet file is read by one or two tasks, whatever its rows cost. A scan of more than
+    one wave of tasks is left alone, so large inputs are never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)
+
+
+def full_width(spark: SparkSession) -> int:
+    """A partition count for steps whose cost the size of their shuffle understates."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def fetch_if_small(rows: DataFrame, limit: int) -> pa.Table | None:
+    """All rows if there are at most ``limit``; otherwise None."""
+    head = rows.limit(limit + 1).toArrow()
+    return head if head.num_rows <= limit else None
+
+
+def pin_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame | None:
+    """The rows as a computed table that is safe to broadcast, or None if they are too many."""
+    head = fetch_if_small(rows, BROADCAST_ROWS if limit is None else min(limit, BROADCAST_ROWS))
+    return None if head is None else rows.sparkSession.createDataFrame(head, rows.schema)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if it proves small; otherwise leave it to a shuffle."""
+    pinned = pin_if_small(rows)
+    return rows if pinned is None else F.broadcast(pinned)
+
+
+def join_group_facts(
+    rows: DataFrame, facts: DataFrame, key: str, size: str, how: str = "inner", limit: int | None = None
+) -> DataFrame:
+    """Give each row the columns of its group's row in ``facts``. Null is a group like any other.
+
+    Few groups are broadcast. Of many, only the largest by the column ``size`` are, and the rest are
+    joined by a shuffle. A shuffled group then holds at most one part in ``limit`` of all rows, so
+    no task receives a hot group. ``how`` is ``inner`` or ``left``.
+    """
+    limit = BROADCAST_ROWS if limit is None else min(limit, BROADCAST_ROWS)
+    facts = facts.withColumnRenamed(key, "_group")
+    same_group = F.col(key).eqNullSafe(F.col("_group"))
+    pinned = pin_if_small(facts, limit)
+    if pinned is not None:
+        return rows.join(F.broadcast(pinned), same_group, how).drop("_group")
+    facts = materialize(facts)
+    largest = F.broadcast(pin_if_small(facts.orderBy(F.desc(size), "_group").limit(limit), limit))
+    others = rows.join(largest, same_group, "left_anti").join(facts, same_group, how)
+    return rows.join(largest, same_group).unionByName(others).drop("_group")
+
+
+def with_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Number narrow rows from 1 in a total ``order``. Many rows are numbered range by range."""
+    pinned = pin_if_small(rows)
+    if pinned is not None:
+        position = F.row_number().over(Window.orderBy(*order))
+        return pinned.coalesce(1).withColumn(name, position.cast("bigint"))
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
+    position = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (
+        ranged.join(broadcast_if_small(offsets), "_range")
+        .withColumn(name, position)
+        .drop("_range", "_offset")
+    )
+
+
+def first_per_group(
+    rows: DataFrame, group: list[str], order: list[Column | str], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark cuts each group to ``count`` rows per task before the shuffle, so hot groups are harmless.
+    """
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= count)
