@@ -41,7 +41,7 @@ from pixelgrove.plans.featurize import COMPONENTS_FOLDER
 from pixelgrove.runtime.stopwatch import Stopwatch
 from pixelgrove.runtime.storage import child, materialize, require_apart
 from pixelgrove.sources.datasets import export_components_csv
-from pixelgrove.sources.reports import FIELD_TYPES, RUN_PREFIX, read_reports, write_reports
+from pixelgrove.sources.reports import RUN_FACTS, RUN_PREFIX, read_reports, write_reports
 from pixelgrove.sources.tables import from_records
 from pixelgrove.sources.trees import scan_files, scan_first_available
 
@@ -190,10 +190,9 @@ class TrainingRun:
 
     def write_report(self) -> DataFrame:
         """Store the facts and timings as JSON, and return them as read back."""
-        schema = ", ".join(f"{name} {kind}" for name, kind in FIELD_TYPES.items())
         location = child(self.folder, "report")
         record = self.facts | {"timings": self.clock.timings}
-        write_reports(from_records(self.spark, [record], schema), location)
+        write_reports(from_records(self.spark, [record], RUN_FACTS), location)
         log.info("Wrote the report to %s", location)
         return read_reports(self.spark, location)
 

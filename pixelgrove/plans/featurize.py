@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelgrove.operators.extraction import Extractor, extract_features, featurize, labelled_images
 from pixelgrove.operators.features import feature_shape
-from pixelgrove.operators.reduction import COMPONENTS, pca_project
+from pixelgrove.operators.reduction import COMPONENTS, PrincipalComponents
 from pixelgrove.runtime.storage import child, materialize, require_apart
 from pixelgrove.sources.datasets import (
     export_components_csv,
@@ -62,6 +62,7 @@ def export_photo_components(
     target = child(results, COMPONENTS_FOLDER)
     require_apart(spark, root, target)
     images = labelled_images(scan_files(spark, root, walk=walk))
-    points = pca_project(materialize(extract_features(images, extractor)), components)
-    export_components_csv(points, target, components, single_file=single_file)
-    return read_components_csv(spark, target, components)
+    features = materialize(extract_features(images, extractor))
+    model = PrincipalComponents(components).fit(features)
+    export_components_csv(model.transform(features), target, model.count, single_file=single_file)
+    return read_components_csv(spark, target, model.count)

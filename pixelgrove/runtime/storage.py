@@ -50,6 +50,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def existing(spark: SparkSession, location: str) -> str:
+    """:func:`qualified` for an input, which must be there."""
+    if not exists(spark, location):
+        raise FileNotFoundError(f"{location} does not exist")
+    return qualified(spark, location)
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a small folder; none if it is missing."""
     file_system, path = _resolve(spark, folder)

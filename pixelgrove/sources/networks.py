@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.functions.networks import MAX_NETWORK_BYTES, OnnxNetwork, TileLayer, TileNetwork
+from pixelgrove.runtime.storage import existing
 
 MAX_LAYERS = 1_000
 
@@ -30,7 +31,7 @@ def network_from_table(layers: DataFrame) -> TileNetwork:
 
 def read_onnx_network(spark: SparkSession, location: str, **settings) -> OnnxNetwork:
     """The model in one ONNX file; ``settings`` are further fields of :class:`OnnxNetwork`."""
-    files = spark.read.format("binaryFile").load(location)
+    files = spark.read.format("binaryFile").load(existing(spark, location))
     found = files.where(F.col("length") <= MAX_NETWORK_BYTES).select("content").take(2)
     if len(found) != 1:
         raise ValueError(f"{location} is not one model file of at most {MAX_NETWORK_BYTES} bytes")

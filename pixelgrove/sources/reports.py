@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixelgrove.functions.times import utc_stamp
 from pixelgrove.sources.tables import TIMINGS
@@ -52,11 +53,9 @@ SECTIONS = {
         "total_seconds": "double",
     },
 }
-FIELD_TYPES = {
-    "run_id": "bigint",
-    "started_at": "timestamp",
-    **{name: kind for fields in SECTIONS.values() for name, kind in fields.items()},
-}
+RUN_FACTS = "run_id bigint, started_at timestamp, " + ", ".join(
+    f"{name} {kind}" for fields in SECTIONS.values() for name, kind in fields.items()
+)
 JSON_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -65,15 +64,11 @@ def write_reports(runs: DataFrame, location: str) -> None:
 
     ``runs`` has ``run_id``, ``started_at`` and ``timings``, and any other fields of the sections.
     """
-    runs = runs.withColumn("total_seconds", _total_seconds(F.col("timings.elapsed")))
-    sections = (
-        F.struct(*(name for name in fields if name in runs.columns)).alias(section)
-        for section, fields in SECTIONS.items()
-    )
-    records = runs.select(
+    timed = runs.withColumn("total_seconds", _total_seconds(F.col("timings.elapsed")))
+    records = timed.to(StructType.fromDDL(RUN_FACTS)).select(
         "run_id",
         F.concat(F.lit(RUN_PREFIX), utc_stamp("started_at")).alias("run_name"),
-        *sections,
+        *(F.struct(*fields).alias(section) for section, fields in SECTIONS.items()),
         F.col("started_at").alias("timestamp"),
     )
     records.write.mode("overwrite").options(**JSON_FORMAT, ignoreNullFields=False).json(location)

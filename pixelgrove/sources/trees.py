@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.functions.paths import is_hidden
-from pixelgrove.runtime.storage import child, qualified
+from pixelgrove.runtime.storage import child, existing
 from pixelgrove.sources.walking import list_files, read_contents, reading_tasks
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def scan_files(
     """
     if walk:
         return read_contents(list_files(spark, root).where(is_scanned(ending)), root)
-    prefix = child(qualified(spark, root), "")
+    prefix = child(existing(spark, root), "")
     files = (
         spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter="*" + _literal_glob(ending))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.runtime.shipping import ship_package
-from pixelgrove.runtime.storage import exists, materialize, qualified
+from pixelgrove.runtime.storage import existing, materialize, qualified
 
 ENTRIES = "path string, modification_time timestamp, length bigint, unvisited boolean"
 ENTRY_TYPE = pa.struct(
@@ -43,10 +43,8 @@ def list_files(
     spark: SparkSession, root: str, entries_per_visit: int = ENTRIES_PER_VISIT
 ) -> DataFrame:
     """``path``, ``modification_time`` and ``length`` of every file below ``root``."""
-    if not exists(spark, root):
-        raise FileNotFoundError(f"The root folder {root} does not exist")
+    uri = existing(spark, root)
     ship_package(spark)
-    uri = qualified(spark, root)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _open(uri)

@@ -1,0 +1,49 @@
+"""Joins and numbering that must give the same rows whether or not one side can be broadcast."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from pixelgrove.operators import layout
+from pixelgrove.sources.tables import from_records
+from tests.support.compare import assert_rows, plan_of
+
+GROUP_SIZES = {"hot": 40, None: 9, "a": 3, "b": 2, "c": 1, "unlisted": 2}
+
+
+@pytest.mark.parametrize("limit", [1, 2, 100])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_rows_get_their_groups_facts(spark, how, limit):
+    members = [(key, number) for key, size in GROUP_SIZES.items() for number in range(size)]
+    sizes = {key: size for key, size in GROUP_SIZES.items() if key != "unlisted"} | {"unused": 0}
+    rows = from_records(spark, members, "key string, number int")
+    facts = from_records(spark, sizes.items(), "key string, size int")
+    expected = [
+        {"key": key, "number": number, "size": sizes.get(key)}
+        for key, number in members
+        if how == "left" or key in sizes
+    ]
+    assert_rows(layout.join_group_facts(rows, facts, "key", "size", how, limit), expected)
+
+
+def test_a_side_is_only_pinned_up_to_the_limit(spark):
+    assert layout.pin_if_small(spark.range(3), 3).count() == 3
+    assert layout.pin_if_small(spark.range(4), 3) is None
+
+
+def test_many_rows_are_numbered_range_by_range(spark, tiny_broadcasts, with_setting):
+    with_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = layout.with_position(spark.range(500), "position", F.desc("id"))
+    assert_rows(numbered, [{"id": number, "position": 500 - number} for number in range(500)])
+
+
+def test_only_small_scans_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert layout.spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
+    assert "Exchange" not in plan_of(layout.spread(spark.range(0, 100, 1, cores + 1)))
+
+
+def test_groups_are_cut_before_the_shuffle(spark):
+    rows = spark.range(100).withColumn("key", F.col("id") % 2)
+    first = layout.first_per_group(rows, ["key"], [F.desc("id")], 2, "rank")
+    assert "Partial" in plan_of(first).split("Exchange")[1]
+    assert sorted(map(tuple, first.collect())) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
