@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pixelgrove.functions.networks import ERROR_POLICIES, INPUT_SIDE
 from pixelgrove.operators.extraction import Extractor, HandcraftedExtractor, NetworkExtractor
 from pixelgrove.operators.features import FEATURE_WIDTH
-from pixelgrove.operators.layout import spread
+from pixelgrove.runtime.layout import spread
 from pixelgrove.operators.learners import DEEP_FOREST, MAIN_FOREST, UNREDUCED_FOREST, Forest
 from pixelgrove.operators.reduction import COMPONENTS
 from pixelgrove.operators.thinning import KEEP_PER_FOLDER

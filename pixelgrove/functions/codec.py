@@ -6,24 +6,15 @@ the executor's JVM; ``ImageCodec.java`` is compiled on first use by the compiler
 """
 
 from importlib import resources
-from weakref import WeakKeyDictionary, WeakSet
+from weakref import WeakKeyDictionary
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from pixelgrove.functions.batches import PIXELS
 from pixelgrove.runtime.shipping import publish_archive
 
-# Each class of ImageCodec.java that is a Spark function, with the type it returns.
-RETURN_TYPES = {
-    "Decode": PIXELS,
-    "IsReadable": "boolean",
-    "HeaderSize": "struct<width:int,height:int>",
-    "EncodeJpeg": "binary",
-}
-
-_jar_of_context = WeakKeyDictionary()
-_ready_sessions = WeakSet()
+_codec_of_context = WeakKeyDictionary()
 
 
 def decode_pixels(content: Column | str) -> Column:
@@ -31,50 +22,37 @@ def decode_pixels(content: Column | str) -> Column:
 
     Grey is repeated, palettes are looked up and alpha is dropped without blending.
     """
-    return _call("Decode", content)
+    return _call("decode", content)
 
 
 def is_readable(content: Column | str) -> Column:
     """Whether :func:`decode_pixels` would give pixels. Never null."""
-    return _call("IsReadable", content)
+    return _call("isReadable", content)
 
 
 def image_size(content: Column | str) -> Column:
     """The ``width`` and ``height`` in the file's header, without decoding; zeros if it has none."""
-    return _call("HeaderSize", content)
+    return _call("headerSize", content)
 
 
 def encode_jpeg(pixels: Column | str) -> Column:
     """The bytes of a baseline JPEG file that shows ``pixels``."""
-    return _call("EncodeJpeg", pixels)
+    return _call("encodeJpeg", pixels)
 
 
 def _call(function: str, argument: Column | str) -> Column:
-    _register(SparkSession.active())
-    return F.call_function(f"pixelgrove_{function}", argument)
-
-
-def _register(spark: SparkSession) -> None:
-    if spark in _ready_sessions:
-        return
-    context = spark.sparkContext
-    if context not in _jar_of_context:
-        _jar_of_context[context] = _build_jar(spark)
-    spark.sql(f'ADD JAR "{_jar_of_context[context]}"')
-    # registerJavaFunction needs generic type information, which Janino does not emit.
-    loader = spark._jsparkSession.sharedState().jarClassLoader()
-    for function, return_type in RETURN_TYPES.items():
-        spark._jsparkSession.udf().register(
-            f"pixelgrove_{function}",
-            loader.loadClass(f"pixelgrove.ImageCodec${function}").newInstance(),
-            spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(return_type),
-        )
-    _ready_sessions.add(spark)
-
-
-def _build_jar(spark: SparkSession) -> str:
+    spark = SparkSession.active()
+    if spark.sparkContext not in _codec_of_context:
+        _codec_of_context[spark.sparkContext] = _install(spark)
+    column = F.col(argument) if isinstance(argument, str) else argument
+    return Column(getattr(_codec_of_context[spark.sparkContext], function)(column._jc))
+
+
+def _install(spark: SparkSession) -> JavaObject:
+    """Compile the codec, send it to all present and future executors, and return an instance."""
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(resources.files(__package__).joinpath("ImageCodec.java").read_text())
     classes = compiler.getBytecodes()
     entries = ((name.replace(".", "/") + ".class", classes[name]) for name in classes)
-    return publish_archive(spark, "pixelgrove-codec.jar", entries)
+    spark._jsc.addJar(publish_archive(spark, "pixelgrove-codec.jar", entries))
+    return compiler.getClassLoader().loadClass("pixelgrove.ImageCodec").newInstance()

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, SparkSession
 
-from pixelgrove.functions.batches import in_chunks, over_batches, to_images
-from pixelgrove.functions.pixels import unit_range
+from pixelgrove.functions.batches import IMAGES_PER_CHUNK, in_chunks, over_batches, to_images
+from pixelgrove.functions.pixels import to_unit_range
 from pixelgrove.functions.resampling import stretch
 
 INPUT_SIDE = 224
@@ -160,20 +160,23 @@ def embed(
 
     def infer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         forward = weights.value.load()
+        inputs = np.empty((batch_size, side, side, 3), np.float32)
 
         @cache
         def substitute() -> np.ndarray | None:
             if on_error == "raise":
                 raise ValueError("An image cannot be read, and on_error is 'raise'")
-            blank = _pooled(forward(np.zeros((1, side, side, 3), np.float32)), pooling)[0]
+            blank = _pooled(forward(np.zeros_like(inputs[:1])), pooling)[0]
             return {"null": None, "zeros": np.zeros_like(blank), "blank": blank}[on_error]
 
         def vectors_of(images: list[np.ndarray]) -> Iterator[np.ndarray]:
             for start in range(0, len(images), batch_size):
-                squares = [stretch(image, side, side) for image in images[start : start + batch_size]]
-                yield from _pooled(forward(unit_range(np.stack(squares))), pooling)
+                batch = inputs[: len(images) - start]
+                for square, image in zip(batch, images[start:]):
+                    square[...] = stretch(image, side, side)
+                yield from _pooled(forward(to_unit_range(batch)), pooling)
 
-        for chunk in in_chunks(batches, max(batch_size, 128)):
+        for chunk in in_chunks(batches, max(batch_size, IMAGES_PER_CHUNK)):
             images = to_images(chunk)
             vectors = vectors_of([image for image in images if image is not None])
             rows = [substitute() if image is None else next(vectors) for image in images]

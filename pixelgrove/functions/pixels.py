@@ -46,13 +46,14 @@ def alter(pixels: Column | str, angle: Column, flipped: Column, factor: Column)
 
 def normalize(pixels: Column | str) -> Column:
     """The samples as floats from -1 to 1, the input range of an image network."""
-    return per_image(lambda image: unit_range(image).ravel(), "array<float>", pixels)
+    return per_image(lambda image: to_unit_range(np.float32(image.ravel())), "array<float>", pixels)
 
 
-def unit_range(samples: np.ndarray) -> np.ndarray:
-    """``v / 127.5 - 1`` for 8-bit samples, arranged so that only one step rounds."""
-    centred = np.subtract(samples, 127.5, dtype=np.float32)
-    return np.divide(centred, 127.5, out=centred)
+def to_unit_range(samples: np.ndarray) -> np.ndarray:
+    """Turn floats from 0..255 into ``v / 127.5 - 1`` in place, such that only one step rounds."""
+    samples -= 127.5
+    samples /= 127.5
+    return samples
 
 
 def _rotated(image: np.ndarray, degrees: float) -> np.ndarray:

@@ -10,6 +10,8 @@ WEIGHT_STEPS = 1 << 22
 # Target rows are computed in bands, since each band draws on only a few source rows.
 BAND_ROWS = 32
 
+LEVEL_RANGE = np.int16(0), np.int16(255)
+
 
 def _triangle(x: np.ndarray) -> np.ndarray:
     return np.maximum(1 - x, 0)
@@ -32,21 +34,22 @@ METHODS = ("nearest", *KERNELS)
 
 def stretch(image: np.ndarray, width: int, height: int, method: str = "bicubic") -> np.ndarray:
     """Resample an 8-bit image, with or without a channel axis: across first, then down."""
-    across = _stretch_rows(image.swapaxes(0, 1), width, method)
-    return _stretch_rows(across.swapaxes(0, 1), height, method)
+    across = _stretch_first_axis(np.moveaxis(image, 0, -1), width, method)
+    return _stretch_first_axis(np.moveaxis(across, -1, 0), height, method)
 
 
-def _stretch_rows(image: np.ndarray, target: int, method: str) -> np.ndarray:
+def _stretch_first_axis(image: np.ndarray, target: int, method: str) -> np.ndarray:
     source = len(image)
     if method == "nearest" or source == target:
         return image[(2 * np.arange(target) + 1) * source // (2 * target)]
     samples = image.astype(np.float64, order="C").reshape(source, -1)
-    result = np.empty((target, samples.shape[1]), np.uint8)
+    levels = np.empty((target, samples.shape[1]), np.int16)
     for target_rows, source_rows, weights in _bands(source, target, method):
         mixed = weights @ samples[source_rows]
         mixed += 0.5
-        result[target_rows] = mixed.clip(0.0, 255.0, out=mixed)
-    return result.reshape(target, *image.shape[1:])
+        levels[target_rows] = mixed
+    levels.clip(*LEVEL_RANGE, out=levels)
+    return levels.astype(np.uint8).reshape(target, *image.shape[1:])
 
 
 @lru_cache(maxsize=256)

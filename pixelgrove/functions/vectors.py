@@ -1,5 +1,7 @@
 """Built-in expressions over feature vectors, which are plain arrays outside MLlib."""
 
+import math
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,17 +19,20 @@ def zeros_if_missing(values: Column | str, width: int) -> Column:
 
 def is_finite_vector(values: Column, width: int) -> Column:
     """Whether the array has exactly ``width`` elements, none null, NaN or infinite."""
-    infinity = float("inf")
-    # array_contains gives null, not false, if it finds no NaN but meets a null element.
-    has_gap = F.array_contains(values, F.lit(float("nan")).cast("float"))
-    is_bounded = (F.array_min(values) > -infinity) & (F.array_max(values) < infinity)
-    return F.coalesce((F.size(values) == width) & ~has_gap & is_bounded, F.lit(False))
+    # Spark sorts NaN above infinity, so the maximum shows both.
+    return _is_whole(values, width) & (F.array_max(values) < math.inf)
+
+
+def pad_or_cut(values: Column, width: int) -> Column:
+    """Cut an array to ``width`` or pad it with zeros on the right. A null array is all padding."""
+    return F.slice(F.concat(F.coalesce(values, F.array()), zeros(width)), 1, width)
 
 
-def fit_width(values: Column | str, width: int) -> Column:
-    """Cut an array to ``width`` or pad it with zeros on the right. Nulls count as zeros."""
-    padded = F.slice(F.concat(F.coalesce(values, F.array()), zeros(width)), 1, width)
-    return F.transform(padded, lambda value: F.coalesce(value, F.lit(0).cast("float")))
+def fit_width(values: Column, width: int) -> Column:
+    """Like :func:`pad_or_cut`, and null elements become zeros too."""
+    filled = F.transform(pad_or_cut(values, width), lambda value: F.coalesce(value, F.lit(0).cast("float")))
+    # transform is interpreted element by element, so arrays that need no repair avoid it.
+    return F.when(_is_whole(values, width), values).otherwise(filled)
 
 
 def to_vector(values: Column | str, width: int) -> Column:
@@ -72,3 +77,10 @@ def pool_features(feature_map: Column | str, channels: int) -> Column:
         return (total * channels / F.size(feature_map)).cast("float")
 
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.lit(channels - 1)), channel_mean))
+
+
+def _is_whole(values: Column, width: int) -> Column:
+    """Whether the array has ``width`` elements, none null or minus infinity. Never null itself."""
+    # array_contains gives null, not false, if it finds nothing but meets a null element.
+    has_gap = F.array_contains(values, F.lit(-math.inf).cast("float"))
+    return F.coalesce((F.size(values) == width) & ~has_gap, F.lit(False))

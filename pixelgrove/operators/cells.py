@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pixelgrove.functions.batches import in_chunks, over_batches, to_matrix
 from pixelgrove.functions.draws import uniform_draw
-from pixelgrove.operators.layout import broadcast_if_small, first_per_group, full_width
+from pixelgrove.runtime.layout import broadcast_if_small, first_per_group, full_width
 from pixelgrove.operators.scoring import (
     class_codes,
     nearest_pairs,
@@ -35,7 +35,10 @@ from pixelgrove.operators.scoring import (
 )
 from pixelgrove.runtime.storage import materialize
 
+# Sending a query to a cell costs about as much as comparing it with this many candidates.
+MIN_CELL_ROWS = 500
 MAX_PIVOTS = 16_384
+
 CALIBRATION_QUERIES = 512
 QUERIES_PER_CHUNK = 256
 
@@ -103,13 +106,13 @@ def _draw(rows: DataFrame, key: str, count: int, total: int) -> pa.Table:
 
 def _draw_pivots(candidates: DataFrame, k: int, other_label: bool) -> pa.Table:
     total = candidates.count()
-    pivots = _draw(candidates, "path", max(min(math.isqrt(total), MAX_PIVOTS), 2 * k), total)
+    count = min(math.isqrt(total), total // MIN_CELL_ROWS, MAX_PIVOTS)
+    pivots = _draw(candidates, "path", max(count, 2 * k), total)
     if other_label and pivots.num_rows:
         commonest = max(pc.value_counts(pivots["label"]).to_pylist(), key=lambda row: row["counts"])
         if pivots.num_rows - commonest["counts"] < k:
             # One class fills the draw, and its queries need k pivots of other classes.
-            is_other = (F.col("label") != commonest["values"])
-            others = candidates.where(is_other)
+            others = candidates.where(F.col("label") != commonest["values"])
             own = pivots.filter(pc.equal(pivots["label"], commonest["values"]))
             pivots = pa.concat_tables([own, _draw(others, "path", k, others.count())])
     return pivots

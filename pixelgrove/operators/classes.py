@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelgrove.operators.layout import fetch_if_small, join_group_facts, with_position
+from pixelgrove.runtime.layout import fetch_if_small, join_group_facts, with_position
 from pixelgrove.runtime.storage import materialize
 
 # MLlib classifiers keep numbers for every class in every tree node and every gradient.

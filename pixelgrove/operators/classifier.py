@@ -3,10 +3,10 @@
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import ClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import IndexToString, StandardScalerModel, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,13 +112,11 @@ def fit_pipeline(
 
     The features are scaled and, if ``components`` is given, reduced to that many.
     """
-    sizes = class_sizes(training)
-    if not sizes:
+    preparation, values = _fit_preparation(training, components)
+    if not values:
         raise ValueError("There are no labelled rows to train on")
-    preparation, width = _fit_preparation(training, components)
-    values = sum(sizes.values()) * width
     prepared = _prepare(training.select("path", "label", "features"), preparation, values)
-    decision = _fit_decision(TrainingSet(prepared, values), list(sizes), learners)
+    decision = _fit_decision(TrainingSet(prepared, values), learners)
     return ImageClassifier(PipelineModel(preparation + decision))
 
 
@@ -134,19 +132,18 @@ def evaluate_holdout(
     With ``rebalance`` the classifiers, but not scaling or reduction, count each training row as
     often as its new column ``copies`` says. Weights have that effect without copying any row.
     """
-    sizes = class_sizes(rows.where(is_training()))
     columns = [*(f"{learner.name}_label" for learner in learners), PREDICTION]
-    if not sizes:
+    preparation, values = _fit_preparation(rows.where(is_training()), components)
+    if not values:
         unknown = dict.fromkeys(columns, F.lit(None).cast("string"))
-        copies = {"copies": F.lit(0)} if rebalance else {}
-        predictions = rows.drop("features").withColumns(copies | unknown)
+        predictions = (_with_copies(rows) if rebalance else rows).drop("features").withColumns(unknown)
         return Holdout(None, None, predictions, dict.fromkeys(columns, dict.fromkeys(SCORES)))
 
-    preparation, width = _fit_preparation(rows.where(is_training()), components)
-    values = sum(sizes.values()) * width
-    prepared = _prepare(_with_copies(rows) if rebalance else rows, preparation, values)
+    prepared = _prepare(rows, preparation, values)
+    if rebalance:
+        prepared = _lay_out(_with_copies(prepared), values)
     training = TrainingSet(prepared.where(is_training()), values, "copies" if rebalance else None)
-    decision = _fit_decision(training, list(sizes), learners)
+    decision = _fit_decision(training, learners)
     predicted = _with_verdict(PipelineModel(decision).transform(prepared), decision)
     predictions = materialize(predicted.select(*prepared.drop(INPUT).columns, *columns))
     classifier = ImageClassifier(PipelineModel(preparation + decision))
@@ -168,19 +165,25 @@ def top_feature_importances(
 
 
 def _fit_preparation(training: DataFrame, components: int | None) -> tuple[list[Transformer], int]:
-    """The stages from ``features`` to the classifiers' input, and the width of that input."""
-    if components is None:
-        stages = fit_scaler(training, INPUT).stages
-        return stages, len(stages[-1].std)
-    reduction = PrincipalComponents(components, outputCol="_components").fit(training)
-    return [reduction, ArrayToVector("_components", INPUT)], reduction.count
+    """The stages from ``features`` to the classifiers' input, and the values in all of that input."""
+    if components is not None:
+        reduction = PrincipalComponents(components, outputCol="_components").fit(training)
+        return [reduction, ArrayToVector("_components", INPUT)], reduction.rows * reduction.count
+    rows = training.count()
+    if not rows:
+        return [], 0
+    to_vector, scaler = fit_scaler(training, INPUT).stages
+    return [to_vector, scaler], rows * len(scaler.std)
 
 
 def _prepare(rows: DataFrame, preparation: list[Transformer], values: int) -> DataFrame:
+    inputs = PipelineModel(preparation).transform(rows)
+    return _lay_out(inputs.select(*rows.drop("features").columns, INPUT), values)
+
+
+def _lay_out(inputs: DataFrame, values: int) -> DataFrame:
     """Store the classifiers' input in an order fixed by the data, so that seeded models repeat."""
     tasks = math.ceil(max(math.sqrt(values / VALUES_FOR_ONE_TASK), values / MAX_VALUES_PER_TASK))
-    others = rows.drop("features").columns
-    inputs = PipelineModel(preparation).transform(rows).select(*others, INPUT)
     return materialize(inputs.repartition(tasks, "path").sortWithinPartitions("path", INPUT))
 
 
@@ -189,18 +192,17 @@ def _with_copies(rows: DataFrame) -> DataFrame:
     return copies_to_balance(rows.where(is_training())).unionByName(untouched)
 
 
-def _fit_decision(
-    training: TrainingSet, labels: list[str], learners: Sequence[Learner]
-) -> list[Transformer]:
+def _fit_decision(training: TrainingSet, learners: Sequence[Learner]) -> list[Transformer]:
     """The label index, then each classifier followed by the stage that names its classes."""
     if len(learners) not in (1, 3):
         raise ValueError("Give one classifier, or three that vote")
-    # "keep" lets the fitted model pass rows whose label is null or was not trained on.
+    labels = list(class_sizes(training.rows))
+    # "keep" adds a spare index for unknown labels. The fitted model needs it to pass any row;
+    # training needs it only for a lone class, since MLlib's trees insist on two.
     indexer = StringIndexerModel.from_labels(labels, "label", TARGET, handleInvalid="keep")
-    indexed = TrainingSet(indexer.transform(training.rows), training.values, training.weight)
-    models: list[ClassificationModel] = in_parallel(
-        training.rows.sparkSession, lambda learner: learner.fit(indexed), learners
-    )
+    no_spare = {indexer.handleInvalid: "error"} if len(labels) > 1 else {}
+    indexed = replace(training, rows=indexer.transform(training.rows, no_spare))
+    models = in_parallel(training.rows.sparkSession, lambda learner: learner.fit(indexed), learners)
     stages = [indexer]
     for learner, model in zip(learners, models):
         name = learner.name

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pixelgrove.functions.descriptors import color_and_texture
 from pixelgrove.functions.networks import Network, embed
-from pixelgrove.functions.vectors import fit_width
+from pixelgrove.functions.vectors import pad_or_cut
 from pixelgrove.operators.images import decode_images, with_label
 
 
@@ -30,7 +30,7 @@ class HandcraftedExtractor:
     width: int = 512
 
     def __call__(self, pixels: Column) -> Column:
-        return fit_width(color_and_texture(pixels, self.input_side), self.width)
+        return pad_or_cut(color_and_texture(pixels, self.input_side), self.width)
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,7 @@ def usable_rows(table: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
 
 def conform_feature_vectors(table: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
     """Replace ``features`` by ``dense_features``: exactly ``width`` doubles, none of them null."""
-    dense = fit_width("features", width).cast("array<double>")
+    dense = fit_width(F.col("features"), width).cast("array<double>")
     return table.withColumn("dense_features", dense).drop("features")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pixelgrove.functions.codec import decode_pixels, is_readable
 from pixelgrove.functions.descriptors import HISTOGRAM_BINS, channel_totals
 from pixelgrove.functions.paths import IMAGE_EXTENSIONS, extension_of, folder_of, label_from_path
-from pixelgrove.operators.layout import join_group_facts
+from pixelgrove.runtime.layout import join_group_facts
 
 
 def with_label(files: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol
 
 from pyspark import inheritable_thread_target
@@ -15,6 +15,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixelgrove.functions.draws import SEED
 
@@ -27,6 +28,9 @@ FOREST_VALUES_PER_TASK = 1 << 25
 # A forest on fewer partitions than this is grown as several groves side by side.
 FOREST_TASKS = 8
 
+# MLlib's usual budget for the histograms of one pass, which the groves share.
+HISTOGRAM_MEGABYTES = 256
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -60,12 +64,17 @@ class Logistic:
     max_iterations: int = 100
 
     def fit(self, training: TrainingSet) -> Model:
+        # Exactly balanced classes start with intercepts of exactly 0, for which MLlib does not clear
+        # its work buffer: the first loss is wrong, and can end the fit. A tiny imbalance avoids that.
+        nudge = F.when(F.col(TARGET) == 0, 1 + 1e-6).otherwise(1.0)
+        weight = nudge * F.col(training.weight) if training.weight else nudge
+        nudged = replace(training, rows=training.rows.withColumn("_weight", weight), weight="_weight")
         return LogisticRegression(
             family="multinomial",
             regParam=self.penalty,
             maxIter=self.max_iterations,
-            **training.columns_for(self.name),
-        ).fit(training.rows)
+            **nudged.columns_for(self.name),
+        ).fit(nudged.rows)
 
 
 @dataclass(frozen=True)
@@ -97,6 +106,7 @@ class Forest:
     def fit(self, training: TrainingSet) -> Model:
         spark = training.rows.sparkSession
         tasks = math.ceil(training.values / FOREST_VALUES_PER_TASK)
+        groves = min(max(FOREST_TASKS // tasks, 1), self.trees)
         rows = training.rows.coalesce(tasks)
         forest = RandomForestClassifier(
             numTrees=self.trees,
@@ -106,18 +116,19 @@ class Forest:
             subsamplingRate=self.subsample,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
+            # Without this cache, all trees so far are serialised into every task.
             cacheNodeIds=True,
+            maxMemoryInMB=HISTOGRAM_MEGABYTES // groves,
             **training.columns_for(self.name),
         )
-        count = min(max(FOREST_TASKS // tasks, 1), self.trees)
-        if count == 1:
+        if groves == 1:
             return forest.fit(rows)
 
         def grow(grove: int) -> Model:
-            trees = len(range(grove, self.trees, count))
-            return forest.fit(rows, {forest.numTrees: trees, forest.seed: self.seed + grove * tasks})
+            trees, seed = len(range(grove, self.trees, groves)), self.seed + grove * tasks
+            return forest.fit(rows, {forest.numTrees: trees, forest.seed: seed})
 
-        return _unite(spark, forest, in_parallel(spark, grow, range(count)))
+        return _unite(spark, forest, in_parallel(spark, grow, range(groves)))
 
 
 MAIN_FOREST = Forest()
@@ -143,6 +154,6 @@ def _unite(spark: SparkSession, forest: RandomForestClassifier, groves: list[Mod
     models = spark._jvm.org.apache.spark.ml.classification
     array = spark.sparkContext._gateway.new_array(models.DecisionTreeClassificationModel, len(trees))
     array[:] = trees
-    first = groves[0]
-    united = models.RandomForestClassificationModel(forest.uid, array, first.numFeatures, first.numClasses)
-    return forest._copyValues(RandomForestClassificationModel(united))
+    shape = groves[0].numFeatures, groves[0].numClasses
+    united = models.RandomForestClassificationModel(forest.uid, array, *shape)
+    return RandomForestClassificationModel(united).copy(forest.extractParamMap())

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from pixelgrove.functions.vectors import euclidean_distance
 from pixelgrove.operators.cells import search_by_cells
 from pixelgrove.operators.classes import first_of_each_class, labelled
-from pixelgrove.operators.layout import broadcast_if_small, fetch_if_small
+from pixelgrove.runtime.layout import broadcast_if_small, fetch_if_small
 from pixelgrove.operators.scoring import search_by_scan
 
+ANCHOR_CLASSES = 5
+LOOKALIKES = 3
+
 # Up to this many queries are broadcast: 40 MB of doubles at 1280 dimensions.
 BROADCAST_QUERIES = 4_000
 
@@ -47,14 +50,14 @@ def nearest_to_point(points: DataFrame, point: Sequence[float], k: int) -> DataF
     return points.select("path", "label", distance.alias("distance")).orderBy("distance", "path").limit(k)
 
 
-def cross_class_neighbors(points: DataFrame, classes: int | None = 5, k: int = 3) -> DataFrame:
-    """For one anchor in each of the first ``classes``, the ``k`` nearest rows of other classes.
+def class_anchors(rows: DataFrame, classes: int | None = ANCHOR_CLASSES) -> DataFrame:
+    """The row with the lowest path in each of the first ``classes`` by label, or in every class."""
+    anchors = first_of_each_class(rows)
+    return anchors if classes is None else anchors.orderBy("label").limit(classes)
 
-    Classes are taken in label order, or all of them for None. A class's anchor is its lowest path.
-    """
-    anchors = first_of_each_class(points)
-    if classes is not None:
-        anchors = anchors.orderBy("label").limit(classes)
+
+def cross_class_neighbors(anchors: DataFrame, points: DataFrame, k: int = LOOKALIKES) -> DataFrame:
+    """For each of the ``anchors``, which are points too, the ``k`` nearest rows of other classes."""
     found = nearest_neighbors(anchors.withColumnRenamed("path", "query_id"), points, k, other_label=True)
     return found.select(
         F.col("label").alias("anchor_label"),
@@ -66,7 +69,7 @@ def cross_class_neighbors(points: DataFrame, classes: int | None = 5, k: int = 3
     )
 
 
-def lookalikes_of_every_row(points: DataFrame, k: int = 3, recall: float = 0.97) -> DataFrame:
+def lookalikes_of_every_row(points: DataFrame, k: int = LOOKALIKES, recall: float = 0.97) -> DataFrame:
     """For every labelled row, ``k`` near rows of other classes, of which about ``recall`` are nearest.
 
     Distances are always exact, and reruns agree. ``points`` should be stored or materialized.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pixelgrove.functions.draws import SEED, uniform_draw
 from pixelgrove.operators.classes import labelled
-from pixelgrove.operators.layout import full_width, join_group_facts
+from pixelgrove.runtime.layout import full_width, join_group_facts
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.2

@@ -1,5 +1,7 @@
 """Putting all feature dimensions on one scale."""
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -35,12 +37,31 @@ def fit_scaler(
     return PipelineModel([to_vector, scaler.fit(to_vector.transform(rows))])
 
 
+def fit_scaling(rows: DataFrame, **options: bool) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives any feature table the array ``scaled``, by the statistics of ``rows``."""
+    if rows.isEmpty():
+        return lambda table: table.withColumn("scaled", F.lit(None).cast("array<double>"))
+    scaler = fit_scaler(rows, "scaled", **options)
+    scaled = to_array("scaled").alias("scaled")
+    return lambda table: scaler.transform(table).select(*table.columns, scaled)
+
+
 def scale_features(rows: DataFrame, *, with_std: bool = True, with_mean: bool = False) -> DataFrame:
     """Add ``scaled``: each feature over its dimension's sample standard deviation.
 
     A constant dimension becomes 0. No mean is subtracted unless asked, so zeros stay zero.
     """
-    if rows.isEmpty():
-        return rows.withColumn("scaled", F.col("features").cast("array<double>"))
-    scaler = fit_scaler(rows, "scaled", with_std=with_std, with_mean=with_mean)
-    return scaler.transform(rows).select(*rows.columns, to_array("scaled").alias("scaled"))
+    return fit_scaling(rows, with_std=with_std, with_mean=with_mean)(rows)
+
+
+def dimension_stats(rows: DataFrame) -> DataFrame:
+    """Count, mean and sample standard deviation per dimension of finite features, batch or stream.
+
+    Each task folds its values into one running moment per dimension before anything is shuffled.
+    """
+    values = rows.select(F.posexplode("features").alias("dimension", "value"))
+    return values.groupBy("dimension").agg(
+        F.count("*").alias("samples"),
+        F.avg("value").alias("mean_value"),
+        F.coalesce(F.stddev_samp("value"), F.lit(0.0)).alias("std_value"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from pixelgrove.functions.batches import to_matrix
-from pixelgrove.operators.layout import first_per_group
+from pixelgrove.runtime.layout import first_per_group
 from pixelgrove.runtime.shipping import ship_package
 
 # Temporary matrices hold at most about this many numbers.

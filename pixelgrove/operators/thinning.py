@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pixelgrove.functions.codec import decode_pixels
 from pixelgrove.functions.hashes import hamming_distance, is_hashed, perceptual_hash
 from pixelgrove.operators.images import named_images
-from pixelgrove.operators.layout import broadcast_if_small, full_width, join_group_facts
+from pixelgrove.runtime.layout import broadcast_if_small, full_width, join_group_facts
 from pixelgrove.operators.traversal import farthest_first
 
 KEEP_PER_FOLDER = 5

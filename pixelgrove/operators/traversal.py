@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pixelgrove.functions.batches import over_batches
 from pixelgrove.functions.hashes import HASH_WORDS, WORD_BITS, hamming_distance, is_hashed
-from pixelgrove.operators.layout import join_group_facts, pin_if_small
+from pixelgrove.runtime.layout import join_group_facts, pin_if_small
 from pixelgrove.runtime.storage import materialize
 
 # The most rows of one folder that a task gathers.

@@ -29,7 +29,7 @@ from pixelgrove.operators.learners import (
     Learner,
     ensemble,
 )
-from pixelgrove.operators.neighbors import as_points, cross_class_neighbors
+from pixelgrove.operators.neighbors import as_points, class_anchors, cross_class_neighbors
 from pixelgrove.operators.reduction import (
     COMPONENTS,
     PrincipalComponents,
@@ -105,7 +105,7 @@ def explore_photos(
         points = run.points()
         with run.clock.stage("chart_tables"):
             plotted = as_points(points.withColumn("plotted", F.slice("components", 1, 2)), "plotted")
-            run.write_table("lookalikes", cross_class_neighbors(plotted))
+            run.write_table("lookalikes", cross_class_neighbors(class_anchors(plotted), plotted))
             run.write_model_tables()
         with run.clock.stage("component_export"):
             export_components_csv(points, matrix, run.facts["pca_components"], single_file=single_file)

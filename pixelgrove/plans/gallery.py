@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelgrove.operators.extraction import Extractor, extract_features, labelled_images
-from pixelgrove.operators.layout import spread
-from pixelgrove.operators.neighbors import as_points, attach_content, cross_class_neighbors
+from pixelgrove.runtime.layout import spread
+from pixelgrove.operators.neighbors import (
+    ANCHOR_CLASSES,
+    LOOKALIKES,
+    as_points,
+    attach_content,
+    class_anchors,
+    cross_class_neighbors,
+)
 from pixelgrove.operators.reduction import PrincipalComponents
 from pixelgrove.runtime.storage import materialize
 
 
-def build_gallery(files: DataFrame, extractor: Extractor, classes: int = 5, k: int = 3) -> DataFrame:
+def build_gallery(files: DataFrame, extractor: Extractor, classes: int = ANCHOR_CLASSES, k: int = LOOKALIKES) -> DataFrame:
     """One anchor of each of the first ``classes`` and its ``k`` look-alikes, with their bytes.
 
     Look-alikes are the nearest images of other classes in the plane of the first two principal
@@ -19,8 +26,7 @@ def build_gallery(files: DataFrame, extractor: Extractor, classes: int = 5, k: i
     features = materialize(extract_features(labelled_images(spread(files)), extractor))
     plane = PrincipalComponents(2).fit(features)
     points = materialize(as_points(plane.transform(features), "components"))
-
-    anchors = points.groupBy("label").agg(F.min("path").alias("path")).orderBy("label").limit(classes)
+    anchors = class_anchors(points, classes)
     themselves = anchors.select(
         F.col("path").alias("anchor_path"),
         F.lit(0).alias("neighbor_rank"),
@@ -29,7 +35,7 @@ def build_gallery(files: DataFrame, extractor: Extractor, classes: int = 5, k: i
         "label",
         F.lit(0.0).alias("distance"),
     )
-    lookalikes = cross_class_neighbors(points, classes, k).withColumnsRenamed(
+    lookalikes = cross_class_neighbors(anchors, points, k).withColumnsRenamed(
         {"neighbor_path": "path", "neighbor_label": "label"}
     )
     return attach_content(themselves.unionByName(lookalikes), files)

@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.operators.extraction import Extractor, extract_features, featurize
 from pixelgrove.operators.images import decode_images, filter_valid_images, with_label
-from pixelgrove.operators.layout import first_per_group, full_width
+from pixelgrove.runtime.layout import broadcast_if_small, first_per_group, full_width
 from pixelgrove.sources.commits import AppendOnlyDataset, KeyedDataset
 from pixelgrove.sources.tables import FEATURES
 
@@ -46,14 +46,11 @@ class FeatureStore:
         readable = filter_valid_images(uploads.select("path", "modification_time", "upload_id", "content"))
         order = [F.desc("modification_time"), F.desc("upload_id")]
         newest = first_per_group(readable, ["path"], order, 1, "_age")
-        stored = self.read().select(
-            "path", F.col("modification_time").alias("stored_time"), F.col("upload_id").alias("stored_id")
-        )
-        time, stored_time = F.col("modification_time"), F.col("stored_time")
-        wins_tie = (time == stored_time) & (F.col("upload_id") > F.col("stored_id"))
-        winners = newest.join(stored, "path", "left").where(
-            stored_time.isNull() | (time > stored_time) | wins_tie
-        )
+        # For a small batch, this turns the comparison with a huge store into a scan of three columns.
+        touched = broadcast_if_small(uploads.select("path"))
+        stored = self.dataset.versions().join(touched, "path", "left_semi")
+        is_not_older = (F.col("old.path") == F.col("new.path")) & (_version("old") >= _version("new"))
+        winners = newest.alias("new").join(stored.alias("old"), is_not_older, "left_anti")
         self.dataset.upsert(self._featurized(winners.repartition(full_width(uploads.sparkSession))))
 
     def _featurized(self, files: DataFrame) -> DataFrame:
@@ -80,3 +77,9 @@ def featurize_remaining(
         features = featurize(remaining.where(in_slice), extractor)
         dataset.append(features.withColumn("attempt", F.lit(attempt)))
     return dataset.read()
+
+
+def _version(side: str) -> Column:
+    """Orders versions by time. At equal times an original file beats every upload."""
+    upload_id = F.col(f"{side}.upload_id")
+    return F.struct(f"{side}.modification_time", upload_id.isNull().alias("is_original"), upload_id)

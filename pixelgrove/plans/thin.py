@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pixelgrove.functions.paths import folder_of
 from pixelgrove.operators.extraction import Extractor, featurize
 from pixelgrove.operators.images import named_images
-from pixelgrove.operators.layout import spread
+from pixelgrove.runtime.layout import spread
 from pixelgrove.operators.thinning import (
     DROP,
     KEEP_PER_FOLDER,

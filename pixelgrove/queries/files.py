@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pixelgrove.functions import text
 from pixelgrove.functions.codec import image_size
 from pixelgrove.operators import classes, images
-from pixelgrove.queries.inputs import LABEL_SQL, photo_files
+from pixelgrove.runtime.layout import spread
+from pixelgrove.queries.inputs import LABEL_SQL
 from pixelgrove.sources.tables import read_table
 from pixelgrove.sources.trees import is_scanned
 
@@ -14,12 +15,13 @@ COLLECTIONS = ("photo_files", "image_files", "image_uploads")
 
 
 def _scanned_photos(spark: SparkSession, folder: str) -> DataFrame:
-    return images.with_label(photo_files(spark, folder).where(is_scanned()))
+    return images.with_label(read_table(spark, folder, "photo_files").where(is_scanned()))
 
 
 def validate_photos(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each scanned photo is a complete image, so that damage shows before costly work."""
-    return images.validate_images(_scanned_photos(spark, folder)).select("path", "label", "is_valid")
+    validated = images.validate_images(spread(_scanned_photos(spark, folder)))
+    return validated.select("path", "label", "is_valid")
 
 
 def filter_valid_images(spark: SparkSession, folder: str) -> DataFrame:

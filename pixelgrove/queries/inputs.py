@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelgrove.functions.networks import TileNetwork
 from pixelgrove.operators.features import usable_rows
-from pixelgrove.operators.layout import spread
+from pixelgrove.runtime.layout import spread
 from pixelgrove.sources.networks import network_from_table
 from pixelgrove.sources.tables import read_table
 

@@ -8,10 +8,10 @@ from pixelgrove.operators.extraction import NetworkExtractor
 from pixelgrove.operators.features import FEATURE_WIDTH, finite_vectors
 from pixelgrove.operators.neighbors import as_points
 from pixelgrove.operators.reduction import pca_project
-from pixelgrove.operators.scaling import scale_features
+from pixelgrove.operators.scaling import dimension_stats, fit_scaling
 from pixelgrove.plans.gallery import build_gallery
 from pixelgrove.queries.inputs import FINITE_VECTORS_SQL, USABLE_ROWS_SQL, backbone, usable_features
-from pixelgrove.queries.reduction import SCALED_FEATURES_SQL
+from pixelgrove.queries.reduction import DIMENSION_STATS_SQL, SCALED_FEATURES_SQL
 from pixelgrove.runtime.storage import materialize
 from pixelgrove.sources.tables import read_table
 
@@ -20,8 +20,8 @@ NEAREST_IMAGES = 5
 
 def cross_class_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """For an example of each of 5 classes, the 3 nearest images of other classes in the 2-D plot."""
-    points = as_points(pca_project(usable_features(spark, folder), 2), "components")
-    return neighbors.cross_class_neighbors(materialize(points))
+    points = materialize(as_points(pca_project(usable_features(spark, folder), 2), "components"))
+    return neighbors.cross_class_neighbors(neighbors.class_anchors(points), points)
 
 
 CLASS_LOOKALIKES_SQL = f"""
@@ -43,8 +43,10 @@ QUALIFY neighbor_rank <= 3
 
 def class_lookalikes_all_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """For the example of every class, the 3 nearest images of other classes over all dimensions."""
-    points = as_points(scale_features(usable_features(spark, folder)), "scaled")
-    return neighbors.cross_class_neighbors(points, classes=None)
+    rows = usable_features(spark, folder)
+    scale = fit_scaling(rows)
+    anchors = as_points(scale(neighbors.class_anchors(rows, classes=None)), "scaled")
+    return neighbors.cross_class_neighbors(anchors, as_points(scale(rows), "scaled"))
 
 
 def approx_lookalikes_every_image(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,20 +82,23 @@ def nearest_to_probes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-NEAREST_TO_ORIGIN_SQL = f"""
-SELECT path, label, list_distance(features::DOUBLE[], repeat([0]::DOUBLE[], 1280)) AS distance
+NEAREST_TO_MEAN_SQL = f"""
+SELECT path, label,
+       list_distance(
+           features::DOUBLE[],
+           (SELECT list(mean_value ORDER BY dimension) FROM ({DIMENSION_STATS_SQL}))
+       ) AS distance
 FROM {USABLE_ROWS_SQL}
-WHERE distance > 0
 ORDER BY distance, path
 LIMIT {NEAREST_IMAGES}
 """
 
 
 def nearest_to_point(spark: SparkSession, folder: str) -> DataFrame:
-    """The 5 images nearest to the zero vector without being it: those that a network barely sees."""
-    is_zero = (F.array_min("features") == 0) & (F.array_max("features") == 0)
-    points = as_points(usable_features(spark, folder).where(~is_zero), "features")
-    return neighbors.nearest_to_point(points, [0.0] * FEATURE_WIDTH, NEAREST_IMAGES)
+    """The 5 least distinctive images: those nearest to the mean of all features."""
+    rows = usable_features(spark, folder)
+    mean = dimension_stats(rows).orderBy("dimension").limit(FEATURE_WIDTH).toArrow()["mean_value"]
+    return neighbors.nearest_to_point(as_points(rows, "features"), mean.to_numpy(), NEAREST_IMAGES)
 
 
 def lookalike_gallery(spark: SparkSession, folder: str) -> DataFrame:

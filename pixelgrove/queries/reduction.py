@@ -8,15 +8,27 @@ from pixelgrove.queries.inputs import USABLE_ROWS_SQL, usable_features
 from pixelgrove.runtime.storage import scratch_folder
 from pixelgrove.sources import datasets
 
-SCALED_FEATURES_SQL = f"""
-WITH cells AS (
-    SELECT path, label, unnest(range(1280)) AS dimension, unnest(features)::DOUBLE AS value
+FEATURE_CELLS_SQL = f"""(
+    SELECT path, label, unnest(range(1280))::INT AS dimension, unnest(features)::DOUBLE AS value
     FROM {USABLE_ROWS_SQL}
-), deviations AS (
-    SELECT dimension, stddev_samp(value) AS deviation FROM cells GROUP BY dimension
-)
-SELECT path, label, list(if(deviation > 0, value / deviation, 0) ORDER BY dimension) AS scaled
-FROM cells JOIN deviations USING (dimension)
+)"""
+
+DIMENSION_STATS_SQL = f"""
+SELECT dimension, count(*) AS samples, avg(value) AS mean_value,
+       coalesce(stddev_samp(value), 0) AS std_value
+FROM {FEATURE_CELLS_SQL}
+GROUP BY dimension
+"""
+
+
+def scaler_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dimension's mean, and the standard deviation that scaling divides it by."""
+    return scaling.dimension_stats(usable_features(spark, folder))
+
+
+SCALED_FEATURES_SQL = f"""
+SELECT path, label, list(if(std_value > 0, value / std_value, 0) ORDER BY dimension) AS scaled
+FROM {FEATURE_CELLS_SQL} JOIN ({DIMENSION_STATS_SQL}) USING (dimension)
 GROUP BY path, label
 """
 

@@ -65,6 +65,11 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def stored_bytes(scan: DataFrame) -> int:
+    """The total size of the files behind a plain file scan, from the listing Spark already has."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies in the source, which writing to it would change."""
     shorter, longer = sorted(child(qualified(spark, place), "") for place in (source, target))

@@ -6,21 +6,23 @@ read. Nothing is overwritten or deleted. A dataset must have only one writer at
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pixelgrove.runtime.storage import child, entry_names
+from pixelgrove.runtime.layout import broadcast_if_small, first_per_group
+from pixelgrove.runtime.storage import child, entry_names, stored_bytes
 from pixelgrove.sources.datasets import is_complete
 from pixelgrove.sources.tables import from_records
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 COMMIT_NAME = re.compile(rf"(\d{{8}})-({SNAPSHOT}|{CHANGES})")
 
-# Readers merge the changes since the last snapshot, so their number is kept small.
-CHANGES_PER_SNAPSHOT = 32
+# Changes are folded into a new snapshot once they are many and also a fair share of the old one's
+# size. Each row is then rewritten only a few times on average, however large the dataset grows.
+MIN_CHANGES_TO_FOLD = 32
+MIN_SHARE_TO_FOLD = 0.5
 
 
 class AppendOnlyDataset:
@@ -52,30 +54,34 @@ class KeyedDataset:
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have distinct keys: all or, if the job stops, none."""
         _commit(rows.select(self.schema.names), self.root, CHANGES)
-        if len(_live_commits(self.spark, self.root)) > CHANGES_PER_SNAPSHOT:
-            self.compact()
+        base, *changes = _live_commits(self.spark, self.root)
+        if len(changes) >= MIN_CHANGES_TO_FOLD:
+            base_bytes, changed_bytes = (stored_bytes(self._scan(part)) for part in ([base], changes))
+            if changed_bytes >= MIN_SHARE_TO_FOLD * base_bytes:
+                self.compact()
 
     def compact(self) -> None:
         """Fold all changes into a snapshot. Earlier subfolders are not read from then on."""
         self.replace(self.read())
 
+    def versions(self) -> DataFrame:
+        """The current rows and some that they replaced. Unlike :meth:`read`, this is a plain scan."""
+        return self._scan(_live_commits(self.spark, self.root))
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the result."""
         commits = _live_commits(self.spark, self.root)
-        base = _read(self.spark, self.schema, commits[:1])
         if len(commits) < 2:
-            return base
-        changes = reduce(
-            DataFrame.unionByName,
-            (
-                _read(self.spark, self.schema, [commit]).withColumn("_commit", F.lit(number))
-                for number, commit in enumerate(commits[1:])
-            ),
-        )
-        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_commit")))
-        newest = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
-        return base.join(changes, same_key, "left_anti").unionByName(newest.select(base.columns))
+            return self._scan(commits)
+        base, changes = self._scan(commits[:1]), self._scan(commits[1:])
+        # The subfolders' numbers are padded, so later files sort higher.
+        newest = first_per_group(changes, self.key, [F.desc("_metadata.file_path")], 1, "_age")
+        changed = broadcast_if_small(changes.select(self.key))
+        same_key = [base[name].eqNullSafe(changed[name]) for name in self.key]
+        return base.join(changed, same_key, "left_anti").unionByName(newest.drop("_age"))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return _read(self.spark, self.schema, folders)
 
 
 def _commit_names(spark: SparkSession, root: str) -> list[re.Match]:

@@ -1,17 +1,21 @@
 """Feature tables as Parquet datasets, and component matrices as CSV."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.functions.vectors import component_columns, component_names
-from pixelgrove.runtime.storage import child, exists
+from pixelgrove.runtime.storage import child, entry_names, exists
 from pixelgrove.sources.tables import FEATURES
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# How the names begin that Spark and its committers leave in an output folder.
+OUTPUT_NAME = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging)")
+
 # Quoting as in RFC 4180, which other tools expect, and no trimming of labels.
 CSV_FORMAT = {
     "header": True,
@@ -27,9 +31,17 @@ def is_complete(spark: SparkSession, location: str) -> bool:
     return exists(spark, child(location, SUCCESS_MARKER))
 
 
+def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
+    """A writer that replaces earlier Spark output at ``location``, and refuses to replace anything else."""
+    foreign = [name for name in entry_names(rows.sparkSession, location) if not OUTPUT_NAME.match(name)]
+    if foreign:
+        raise FileExistsError(f"{location} is not an earlier result: it holds {foreign[0]!r}")
+    return rows.write.mode("overwrite")
+
+
 def replace_dataset(rows: DataFrame, location: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of any earlier dataset, and return them as stored."""
-    rows.write.mode("overwrite").parquet(location)
+    replacing(rows, location).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -39,7 +51,7 @@ def write_features(features: DataFrame, location: str, *, legacy: bool = False)
     ``legacy`` chooses the list layout that older Hive and Impala readers need.
     """
     with _setting(features.sparkSession, "spark.sql.parquet.writeLegacyFormat", legacy):
-        features.select("path", "label", "features").write.mode("overwrite").parquet(location)
+        replacing(features.select("path", "label", "features"), location).parquet(location)
 
 
 def read_features(spark: SparkSession, location: str) -> DataFrame:
@@ -59,7 +71,7 @@ def export_components_csv(
         # Unlike coalesce, repartition leaves the work before the write on all cores.
         rows = rows.repartition(1)
     matrix = rows.select("path", "label", *component_columns("components", count))
-    matrix.write.mode("overwrite").options(**CSV_FORMAT).csv(location)
+    replacing(matrix, location).options(**CSV_FORMAT).csv(location)
 
 
 def read_components_csv(spark: SparkSession, location: str, count: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixelgrove.functions.times import utc_stamp
+from pixelgrove.sources.datasets import replacing
 from pixelgrove.sources.tables import TIMINGS
 
 RUN_PREFIX = "results_"
@@ -71,7 +72,7 @@ def write_reports(runs: DataFrame, location: str) -> None:
         *(F.struct(*fields).alias(section) for section, fields in SECTIONS.items()),
         F.col("started_at").alias("timestamp"),
     )
-    records.write.mode("overwrite").options(**JSON_FORMAT, ignoreNullFields=False).json(location)
+    replacing(records, location).options(**JSON_FORMAT, ignoreNullFields=False).json(location)
 
 
 def read_reports(spark: SparkSession, location: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.functions.paths import is_hidden
-from pixelgrove.runtime.storage import child, existing
+from pixelgrove.runtime.storage import child, existing, stored_bytes
 from pixelgrove.sources.walking import list_files, read_contents, reading_tasks
 
 log = logging.getLogger(__name__)
@@ -35,9 +35,9 @@ def scan_files(
     source holds the whole listing in one process, which is fine up to some millions of files.
     Beyond that, ``walk=True`` lists the tree on the executors instead.
     """
-    if walk:
-        return read_contents(list_files(spark, root).where(is_scanned(ending)), root)
     prefix = child(existing(spark, root), "")
+    if walk or _misreads_names(spark, prefix):
+        return read_contents(list_files(spark, root).where(is_scanned(ending)), root)
     files = (
         spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter="*" + _literal_glob(ending))
@@ -50,8 +50,7 @@ def scan_files(
         "content",
     )
     # By default Spark packs at most 32 files into a task, however small they are.
-    listed_bytes = int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = reading_tasks(spark, len(files._jdf.inputFiles()), listed_bytes)
+    tasks = reading_tasks(spark, len(files._jdf.inputFiles()), stored_bytes(files))
     return relative.where(is_scanned(ending)).coalesce(tasks)
 
 
@@ -67,5 +66,10 @@ def scan_first_available(spark: SparkSession, roots: Mapping[str, str], **option
     raise FileNotFoundError("No image root can be loaded. Tried " + "; ".join(failures))
 
 
+def _misreads_names(spark: SparkSession, root: str) -> bool:
+    """A JVM started without a UTF-8 locale silently skips local files with accented names."""
+    return root.startswith("file:") and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
+
+
 def _literal_glob(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)

@@ -93,9 +93,10 @@ def read_contents(listing: DataFrame, root: str) -> DataFrame:
 
 
 def reading_tasks(spark: SparkSession, files: int, total_bytes: int) -> int:
-    """How many tasks should share the reading of some files: at least one per core."""
-    cost = total_bytes + files * OPEN_COST_BYTES
-    return max(spark.sparkContext.defaultParallelism, math.ceil(cost / BYTES_PER_TASK))
+    """How many tasks should share the reading of some files: whole waves, so that no core idles."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil((total_bytes + files * OPEN_COST_BYTES) / (cores * BYTES_PER_TASK))
+    return cores * max(waves, 1)
 
 
 def write_tree(files: DataFrame, root: str) -> int:

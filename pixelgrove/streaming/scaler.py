@@ -1,29 +1,16 @@
 """The scaling statistics of a growing feature table, without reading old rows again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelgrove.operators.features import FEATURE_WIDTH, usable_rows
+from pixelgrove.operators.scaling import dimension_stats
 from pixelgrove.sources.commits import KeyedDataset
 from pixelgrove.streaming.inbox import start, table_folder
 
 STATISTICS = "dimension int, samples bigint, mean_value double, std_value double"
 
 
-def dimension_stats(features: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
-    """Count, mean and sample standard deviation per dimension of the usable rows, batch or stream.
-
-    Each task folds its values into ``width`` running moments before anything is shuffled.
-    """
-    values = usable_rows(features, width).select(F.posexplode("features").alias("dimension", "value"))
-    return values.groupBy("dimension").agg(
-        F.count("*").alias("samples"),
-        F.avg("value").alias("mean_value"),
-        F.coalesce(F.stddev_samp("value"), F.lit(0.0)).alias("std_value"),
-    )
-
-
 def scaler_stats(spark: SparkSession, folder: str) -> KeyedDataset:
     """The table that :func:`track_scaler_stats` keeps in ``folder``."""
     return KeyedDataset(spark, table_folder(folder), STATISTICS, key=["dimension"])
@@ -32,10 +19,10 @@ def scaler_stats(spark: SparkSession, folder: str) -> KeyedDataset:
 def track_scaler_stats(
     features: DataFrame, folder: str, width: int = FEATURE_WIDTH, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`dimension_stats` of a stream current. Its state is one row per dimension."""
+    """Keep the statistics of a stream's usable rows current. The state is one row per dimension."""
 
     def store(statistics: DataFrame, batch_id: int) -> None:
         scaler_stats(statistics.sparkSession, folder).replace(statistics)
 
-    writer = dimension_stats(features, width).writeStream.outputMode("complete")
+    writer = dimension_stats(usable_rows(features, width)).writeStream.outputMode("complete")
     return start(writer.foreachBatch(store), folder, interval)

@@ -1,7 +1,10 @@
 """Decoding and encoding. All damaged files are made up for these tests."""
 
+import zipfile
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pixelgrove.functions.codec import decode_pixels, encode_jpeg, image_size, is_readable
 from tests.support import formats
@@ -106,6 +109,8 @@ def test_size_needs_only_the_header(spark, jpeg):
     assert sizes == dict.fromkeys(files, (0, 0)) | {"jpeg": (64, 40), "png": (7, 5), "bmp": (7, 5)}
 
 
-def test_functions_work_in_a_further_session(spark):
-    assert apply(spark.newSession(), is_readable, {"png": write_png(IMAGE)}) == {"png": True}
-    assert apply(spark, is_readable, {"png": write_png(IMAGE)}) == {"png": True}
+def test_functions_work_in_a_further_session_with_jars_of_its_own(spark, tmp_path):
+    other = spark.newSession()
+    zipfile.ZipFile(tmp_path / "unrelated.jar", "w").close()
+    other.sql(f"ADD JAR '{tmp_path}/unrelated.jar'")
+    assert other.range(1).select(is_readable(F.lit(write_png(IMAGE)))).first()[0]

@@ -81,6 +81,14 @@ def test_rebalancing_lifts_a_rare_class(spark):
         assert by_path(holdout.predictions, PREDICTION)["rare/0"] == expected
 
 
+def test_exactly_balanced_heavy_weights_are_learned(spark):
+    rows = clustered_features({"common": 6000, "rare": 1}, width=100)
+    training = feature_table(spark, rows).withColumn("split", F.lit("train"))
+    holdout = evaluate_holdout(training, [LOGISTIC], components=None, rebalance=True)
+    assert holdout.classifier.pipeline.stages[-2].summary.objectiveHistory[0] == pytest.approx(np.log(2))
+    assert by_path(holdout.predictions, PREDICTION) == {path: label for path, label, _ in rows}
+
+
 @pytest.mark.parametrize("components", [None, 3])
 def test_a_saved_model_scores_a_table_without_labels(spark, table, tmp_path, components):
     fit_pipeline(table, [FOREST], components).save(str(tmp_path / "model"))

@@ -32,7 +32,7 @@ def test_content_decides_what_is_an_image(spark):
 
 def test_each_file_is_decoded_once(spark):
     decoded = images.decode_images(file_table(spark, FILES)).select("pixels.width", "pixels.data")
-    assert plan_of(decoded).count("pixelgrove_Decode") == 1
+    assert plan_of(decoded).count("ImageCodec.Decode") == 1
 
 
 def test_discovery_counts_each_whole_folder(spark, either_join):

@@ -48,7 +48,8 @@ def either_search(request, monkeypatch):
 @pytest.mark.parametrize("classes", [2, None])
 def test_anchors_find_their_nearest_in_other_classes(spark, either_search, classes):
     rows = crowded_points()
-    found = neighbors.cross_class_neighbors(from_records(spark, rows, POINTS), classes, k=4)
+    points = from_records(spark, rows, POINTS)
+    found = neighbors.cross_class_neighbors(neighbors.class_anchors(points, classes), points, k=4)
     assert_rows(found, plain.class_neighbors(*unzipped(rows), classes, k=4))
 
 
@@ -64,7 +65,8 @@ def test_queries_need_no_label(spark, either_search):
 
 
 def test_a_scan_does_not_shuffle_the_candidates(spark):
-    found = neighbors.cross_class_neighbors(from_records(spark, crowded_points(), POINTS))
+    points = from_records(spark, crowded_points(), POINTS)
+    found = neighbors.cross_class_neighbors(neighbors.class_anchors(points), points)
     assert "Join" not in plan_of(found) and "Exchange" not in plan_of(found).split("MapInArrow")[1]
 
 

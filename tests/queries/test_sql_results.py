@@ -30,10 +30,11 @@ STATEMENTS = {
     classes.dataset_counts: classes.SPLIT_COUNTS_SQL,
     classes.sample_capped: classes.SAMPLED_ROWS_SQL,
     classes.rebalance_classes: classes.REBALANCED_ROWS_SQL,
+    reduction.scaler_stats: reduction.DIMENSION_STATS_SQL,
     reduction.scale_features: reduction.SCALED_FEATURES_SQL,
     neighbors.class_lookalikes_all_dimensions: neighbors.CLASS_LOOKALIKES_SQL,
     neighbors.nearest_to_probes: neighbors.NEAREST_TO_PROBES_SQL,
-    neighbors.nearest_to_point: neighbors.NEAREST_TO_ORIGIN_SQL,
+    neighbors.nearest_to_point: neighbors.NEAREST_TO_MEAN_SQL,
     evaluation.join_predictions: evaluation.JOINED_PREDICTIONS_SQL,
     evaluation.ensemble_vote: evaluation.MAJORITY_VOTES_SQL,
     evaluation.confusion_counts: evaluation.CONFUSION_COUNTS_SQL,

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pixelgrove.operators import layout
+from pixelgrove.runtime import layout
 from pixelgrove.sources.tables import from_records
 from tests.support.compare import assert_rows, plan_of
 

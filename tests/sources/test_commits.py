@@ -10,6 +10,7 @@ from pixelgrove.sources import commits
 from pixelgrove.sources.commits import AppendOnlyDataset, KeyedDataset
 from pixelgrove.sources.models import load_or_fit
 from pixelgrove.sources.tables import from_records
+from tests.support.compare import plan_of
 
 SCHEMA = "name string, value int"
 
@@ -40,13 +41,22 @@ def test_the_last_write_of_a_key_wins(keyed, rows):
 
 
 def test_changes_are_folded_before_they_pile_up(keyed, rows, monkeypatch):
-    monkeypatch.setattr(commits, "CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(commits, "MIN_CHANGES_TO_FOLD", 2)
     for number in range(7):
         keyed.upsert(rows((f"key {number}", number), ("latest", number)))
         assert len({Path(file).parent for file in keyed.read().inputFiles()}) <= 3
     assert content(keyed) == [*((f"key {number}", number) for number in range(7)), ("latest", 6)]
 
 
+def test_small_changes_neither_rewrite_nor_shuffle_a_large_snapshot(spark, keyed, rows, monkeypatch):
+    monkeypatch.setattr(commits, "MIN_CHANGES_TO_FOLD", 2)
+    keyed.replace(spark.range(20_000).selectExpr("md5(string(id)) AS name", "int(id) AS value"))
+    for number in range(3):
+        keyed.upsert(rows(("latest", number)))
+    assert len(list(Path(keyed.root).glob("*-snapshot"))) == 1
+    assert "BroadcastHashJoin" in plan_of(keyed.read()) and keyed.read().count() == 20_001
+
+
 def test_a_failed_write_leaves_the_old_content(keyed, rows):
     keyed.replace(rows(("a", 1)))
     failing = F.when(F.col("value") < 3, F.col("value")).otherwise(F.raise_error("executor lost"))

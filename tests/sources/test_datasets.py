@@ -27,6 +27,14 @@ def test_features_come_back_exactly_in_either_layout(spark, tmp_path, legacy, li
     assert spark.conf.get("spark.sql.parquet.writeLegacyFormat") == "false"
 
 
+def test_a_folder_that_holds_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "holiday.jpg").write_bytes(b"x")
+    for location in (tmp_path, tmp_path / "holiday.jpg"):
+        with pytest.raises(FileExistsError, match="holiday.jpg"):
+            datasets.write_features(feature_table(spark, []), str(location))
+    assert (tmp_path / "holiday.jpg").read_bytes() == b"x"
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_components_and_awkward_text_survive_csv(spark, tmp_path, single_file):
     rows = [(f"#{label}/x", label, [1 / 3, -1e-300]) for label in AWKWARD_LABELS] + [("path", "label", [0, 1])]
