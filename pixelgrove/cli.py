@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pixelgrove.functions.networks import ERROR_POLICIES, INPUT_SIDE
 from pixelgrove.operators.extraction import Extractor, HandcraftedExtractor, NetworkExtractor
 from pixelgrove.operators.features import FEATURE_WIDTH
-from pixelgrove.runtime.layout import spread
 from pixelgrove.operators.learners import DEEP_FOREST, MAIN_FOREST, UNREDUCED_FOREST, Forest
 from pixelgrove.operators.reduction import COMPONENTS
 from pixelgrove.operators.thinning import KEEP_PER_FOLDER
 from pixelgrove.plans import classify, featurize, store, thin
+from pixelgrove.runtime.layout import spread
 from pixelgrove.runtime.session import build_session
 from pixelgrove.runtime.storage import require_apart
 from pixelgrove.sources.networks import network_from_table, read_onnx_network
@@ -61,7 +61,10 @@ def build_parser() -> argparse.ArgumentParser:
     keep = _option("--keep", "images to keep per folder", type=int, default=KEEP_PER_FOLDER)
     width = _option("--width", "values per feature vector", type=int, default=FEATURE_WIDTH)
     on_error = _option(
-        "--on-error", "what a network gives unreadable files", choices=ERROR_POLICIES, default="blank"
+        "--on-error",
+        "what a network gives unreadable files",
+        choices=ERROR_POLICIES,
+        default="blank",
     )
     main_forest, deep_forest = _forest_options(MAIN_FOREST), _forest_options(DEEP_FOREST)
     plain_forest = _forest_options(UNREDUCED_FOREST)

@@ -21,13 +21,17 @@ IMAGES_PER_CHUNK = 128
 BatchFunction = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
 
-def over_batches(function: BatchFunction, return_type: DataType | str, values: Column | str) -> Column:
+def over_batches(
+    function: BatchFunction, return_type: DataType | str, values: Column | str
+) -> Column:
     """Apply ``function`` to the stream of Arrow batches that a task sees of one column."""
     ship_package(SparkSession.active())
     return F.arrow_udf(function, return_type)(values)
 
 
-def per_image(kernel: Callable, return_type: str, pixels: Column | str, *arguments: Column) -> Column:
+def per_image(
+    kernel: Callable, return_type: str, pixels: Column | str, *arguments: Column
+) -> Column:
     """Apply ``kernel(image, *arguments)`` to every image. Null pixels give null.
 
     The kernel gets a height x width x 3 array of bytes, and returns one too if ``return_type`` is

@@ -67,7 +67,11 @@ def color_and_texture(pixels: Column | str, side: int) -> Column:
     def describe(image):
         square = stretch(image, side, side)
         counts = _level_counts(square)
-        parts = [_binned(counts, HISTOGRAM_BINS), np.column_stack(_spread(counts)), _texture(square)]
+        parts = [
+            _binned(counts, HISTOGRAM_BINS),
+            np.column_stack(_spread(counts)),
+            _texture(square),
+        ]
         return np.concatenate(parts, axis=None, dtype=np.float32)
 
     return per_image(describe, "array<float>", pixels)

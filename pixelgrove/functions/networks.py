@@ -23,6 +23,9 @@ MAX_NETWORK_BYTES = 1 << 30
 ERROR_POLICIES = ("null", "zeros", "blank", "raise")
 POOLINGS = ("average", "flatten")
 
+# The ONNX field numbers of a model's graph, a graph's output and an output's name.
+ONNX_GRAPH, ONNX_OUTPUT, ONNX_NAME = 7, 12, 1
+
 Forward = Callable[[np.ndarray], np.ndarray]
 
 
@@ -128,8 +131,9 @@ class OnnxNetwork:
     def _with_feature_output(self) -> bytes:
         if self.feature_tensor is None:
             return self.model
-        # Concatenated protobuf messages merge. The numbers are ONNX's for graph, output and name.
-        return self.model + message_field(7, message_field(12, message_field(1, self.feature_tensor.encode())))
+        # Concatenated protobuf messages merge, so this adds an output to the model's graph.
+        name = message_field(ONNX_NAME, self.feature_tensor.encode())
+        return self.model + message_field(ONNX_GRAPH, message_field(ONNX_OUTPUT, name))
 
 
 def message_field(number: int, payload: bytes) -> bytes:

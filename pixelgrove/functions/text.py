@@ -6,5 +6,4 @@ from pyspark.sql import functions as F
 
 def collapse_whitespace(text: Column | str) -> Column:
     """Shrink every run of ASCII white space to one space. Nothing is trimmed."""
-    # A lone space is by far the commonest run and needs no change, so it is not matched.
-    return F.regexp_replace(text, r"\s\s+|[\t-\r]", " ")
+    return F.regexp_replace(text, r"\s+", " ")

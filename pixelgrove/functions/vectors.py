@@ -30,7 +30,8 @@ def pad_or_cut(values: Column, width: int) -> Column:
 
 def fit_width(values: Column, width: int) -> Column:
     """Like :func:`pad_or_cut`, and null elements become zeros too."""
-    filled = F.transform(pad_or_cut(values, width), lambda value: F.coalesce(value, F.lit(0).cast("float")))
+    zero = F.lit(0).cast("float")
+    filled = F.transform(pad_or_cut(values, width), lambda value: F.coalesce(value, zero))
     # transform is interpreted element by element, so arrays that need no repair avoid it.
     return F.when(_is_whole(values, width), values).otherwise(filled)
 
@@ -68,7 +69,7 @@ def euclidean_distance(left: Column | str, right: Column | str) -> Column:
 
 
 def pool_features(feature_map: Column | str, channels: int) -> Column:
-    """Each channel's mean over all positions of a map flattened with the channel varying fastest."""
+    """Each channel's mean over a map that was flattened with the channel varying fastest."""
     last = F.size(feature_map) - 1
 
     def channel_mean(channel: Column) -> Column:

@@ -23,7 +23,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pixelgrove.functions.batches import in_chunks, over_batches, to_matrix
 from pixelgrove.functions.draws import uniform_draw
-from pixelgrove.runtime.layout import broadcast_if_small, first_per_group, full_width
 from pixelgrove.operators.scoring import (
     class_codes,
     nearest_pairs,
@@ -33,6 +32,7 @@ from pixelgrove.operators.scoring import (
     search_by_scan,
     squared_distances,
 )
+from pixelgrove.runtime.layout import broadcast_if_small, first_per_group, full_width
 from pixelgrove.runtime.storage import materialize
 
 # Sending a query to a cell costs about as much as comparing it with this many candidates.
@@ -118,7 +118,9 @@ def _draw_pivots(candidates: DataFrame, k: int, other_label: bool) -> pa.Table:
     return pivots
 
 
-def _depth_for_recall(queries: DataFrame, residents: DataFrame, cells: Cells, recall: float) -> float:
+def _depth_for_recall(
+    queries: DataFrame, residents: DataFrame, cells: Cells, recall: float
+) -> float:
     sample = _draw(queries, "query_id", CALIBRATION_QUERIES, queries.count())
     truth = search_by_scan(sample, queries.schema, residents, cells.k, cells.other_label).toArrow()
     if not truth.num_rows:
@@ -139,7 +141,8 @@ def _home_cell(cells: Broadcast) -> Column:
 def _cells_to_visit(cells: Broadcast, depth: float) -> Column:
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in in_chunks(batches, QUERIES_PER_CHUNK):
-            rows, visited = np.nonzero(cells.value.depths(pa.Table.from_struct_array(chunk)) <= depth)
+            depths = cells.value.depths(pa.Table.from_struct_array(chunk))
+            rows, visited = np.nonzero(depths <= depth)
             offsets = np.searchsorted(rows, np.arange(len(chunk) + 1))
             yield pa.ListArray.from_arrays(offsets, visited.astype(np.int32))
 
@@ -169,7 +172,9 @@ def _score_tiles(visitors: DataFrame, residents: DataFrame, k: int, other_label:
     def score(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         if not queries.num_rows or not candidates.num_rows:
             return to_arrow_schema(schema).empty_table()
-        return nearest_pairs(queries.drop_columns(tile), candidates.drop_columns(tile), k, other_label)
+        return nearest_pairs(
+            queries.drop_columns(tile), candidates.drop_columns(tile), k, other_label
+        )
 
     parts = broadcast_if_small(
         part_counts(visitors, "visitor_part").join(part_counts(residents, "resident_part"), "cell")

@@ -32,14 +32,14 @@ def class_distribution(rows: DataFrame) -> DataFrame:
 
 
 def class_balance(rows: DataFrame) -> DataFrame:
-    """Per class, its size, the smallest class's size, and the ``ratio`` of the second to the first."""
+    """Per class, its size, the smallest class's size, and the ``ratio`` of that to its own."""
     sizes = class_distribution(labelled(rows))
     compared = sizes.withColumn("min_images", sizes.agg(F.min("images")).scalar())
     return compared.withColumn("ratio", F.col("min_images") / F.col("images"))
 
 
 def distinct_labels(rows: DataFrame) -> DataFrame:
-    """Each class with its ``images`` and ``label_index``: from 0, commonest first, ties by label."""
+    """Each class with its ``images`` and ``label_index``: commonest first, ties by label."""
     sizes = class_distribution(labelled(rows))
     ranked = with_position(sizes, "label_index", F.desc("images"), "label")
     return ranked.withColumn("label_index", F.col("label_index") - 1.0)

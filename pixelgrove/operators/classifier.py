@@ -83,8 +83,8 @@ class ImageClassifier:
             "features", F.when(is_usable, given).otherwise(zeros(width))
         )
         predicted = _with_verdict(self.pipeline.transform(repaired), self.pipeline.stages)
-        restored = predicted.withColumn("features", F.col("_given"))
-        return restored.select(*rows.columns, F.when(is_usable, F.col(PREDICTION)).alias(PREDICTION))
+        prediction = F.when(is_usable, F.col(PREDICTION)).alias(PREDICTION)
+        return predicted.withColumn("features", F.col("_given")).select(*rows.columns, prediction)
 
     def _stage(self, kind: type):
         return next((stage for stage in self.pipeline.stages if isinstance(stage, kind)), None)
@@ -136,7 +136,8 @@ def evaluate_holdout(
     preparation, values = _fit_preparation(rows.where(is_training()), components)
     if not values:
         unknown = dict.fromkeys(columns, F.lit(None).cast("string"))
-        predictions = (_with_copies(rows) if rebalance else rows).drop("features").withColumns(unknown)
+        described = _with_copies(rows) if rebalance else rows
+        predictions = described.drop("features").withColumns(unknown)
         return Holdout(None, None, predictions, dict.fromkeys(columns, dict.fromkeys(SCORES)))
 
     prepared = _prepare(rows, preparation, values)
@@ -151,7 +152,10 @@ def evaluate_holdout(
 
 
 def top_feature_importances(
-    spark: SparkSession, forest: RandomForestClassificationModel | None, count: int = 20, prefix: str = "PCA_"
+    spark: SparkSession,
+    forest: RandomForestClassificationModel | None,
+    count: int = 20,
+    prefix: str = "PCA_",
 ) -> DataFrame:
     """The ``count`` inputs, numbered from 0, that lower a forest's impurity most."""
     importances = [] if forest is None else forest.featureImportances.toArray().tolist()
@@ -165,7 +169,7 @@ def top_feature_importances(
 
 
 def _fit_preparation(training: DataFrame, components: int | None) -> tuple[list[Transformer], int]:
-    """The stages from ``features`` to the classifiers' input, and the values in all of that input."""
+    """The stages from ``features`` to the classifiers' input, and that input's size in values."""
     if components is not None:
         reduction = PrincipalComponents(components, outputCol="_components").fit(training)
         return [reduction, ArrayToVector("_components", INPUT)], reduction.rows * reduction.count
@@ -206,7 +210,10 @@ def _fit_decision(training: TrainingSet, learners: Sequence[Learner]) -> list[Tr
     stages = [indexer]
     for learner, model in zip(learners, models):
         name = learner.name
-        stages += [model, IndexToString(inputCol=f"{name}_index", outputCol=f"{name}_label", labels=labels)]
+        stages += [
+            model,
+            IndexToString(inputCol=f"{name}_index", outputCol=f"{name}_label", labels=labels),
+        ]
     return stages
 
 

@@ -10,6 +10,7 @@ from pixelgrove.functions.descriptors import color_and_texture
 from pixelgrove.functions.networks import Network, embed
 from pixelgrove.functions.vectors import pad_or_cut
 from pixelgrove.operators.images import decode_images, with_label
+from pixelgrove.runtime.storage import materialize
 
 
 class Extractor(Protocol):
@@ -64,3 +65,8 @@ def labelled_images(files: DataFrame) -> DataFrame:
     """``path``, ``label`` and ``pixels`` of the readable files that lie in a class folder."""
     labelled = with_label(files).where(F.col("label").isNotNull())
     return decode_images(labelled).select("path", "label", "pixels")
+
+
+def labelled_features(files: DataFrame, extractor: Extractor) -> DataFrame:
+    """The features of :func:`labelled_images`, extracted once for the many passes of a fit."""
+    return materialize(extract_features(labelled_images(files), extractor))

@@ -1,9 +1,9 @@
-"""The three MLlib classifiers, their standard settings, and how their training rows are laid out."""
+"""The three MLlib classifiers with their standard settings."""
 
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
 from pyspark import inheritable_thread_target
@@ -34,7 +34,7 @@ HISTOGRAM_MEGABYTES = 256
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of :data:`INPUT` and :data:`TARGET`, how many feature values they hold, and any weight."""
+    """Rows of :data:`INPUT` and :data:`TARGET`, their number of feature values, and any weight."""
 
     rows: DataFrame
     values: int
@@ -64,11 +64,14 @@ class Logistic:
     max_iterations: int = 100
 
     def fit(self, training: TrainingSet) -> Model:
-        # Exactly balanced classes start with intercepts of exactly 0, for which MLlib does not clear
-        # its work buffer: the first loss is wrong, and can end the fit. A tiny imbalance avoids that.
+        # Exactly balanced classes start with intercepts of exactly 0, for which MLlib does not
+        # clear its work buffer. The first loss is then wrong and can end the fit at once. A tiny
+        # imbalance avoids that.
         nudge = F.when(F.col(TARGET) == 0, 1 + 1e-6).otherwise(1.0)
         weight = nudge * F.col(training.weight) if training.weight else nudge
-        nudged = replace(training, rows=training.rows.withColumn("_weight", weight), weight="_weight")
+        nudged = TrainingSet(
+            training.rows.withColumn("_weight", weight), training.values, "_weight"
+        )
         return LogisticRegression(
             family="multinomial",
             regParam=self.penalty,
@@ -152,7 +155,9 @@ def _unite(spark: SparkSession, forest: RandomForestClassifier, groves: list[Mod
     """One stock MLlib model of all groves' trees, which are independent in any forest."""
     trees = [tree for grove in groves for tree in grove._java_obj.trees()]
     models = spark._jvm.org.apache.spark.ml.classification
-    array = spark.sparkContext._gateway.new_array(models.DecisionTreeClassificationModel, len(trees))
+    array = spark.sparkContext._gateway.new_array(
+        models.DecisionTreeClassificationModel, len(trees)
+    )
     array[:] = trees
     shape = groves[0].numFeatures, groves[0].numClasses
     united = models.RandomForestClassificationModel(forest.uid, array, *shape)

@@ -48,8 +48,8 @@ def per_class_metrics(
         .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumns(
             {
-                "class_precision": F.coalesce(F.try_divide(correct_rows, predicted_rows), F.lit(0.0)),
-                "class_recall": F.coalesce(F.try_divide(correct_rows, true_rows), F.lit(0.0)),
+                "class_precision": F.zeroifnull(F.try_divide(correct_rows, predicted_rows)),
+                "class_recall": F.zeroifnull(F.try_divide(correct_rows, true_rows)),
                 "class_f1": 2 * correct_rows / (true_rows + predicted_rows),
             }
         )
@@ -121,7 +121,7 @@ def ensemble_vote(predictions: DataFrame) -> DataFrame:
 
 
 def score_runs(runs: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Add the forest's ``test_samples``, ``accuracy`` and ``f1_score``, and ``ensemble_accuracy``."""
+    """Add to each run its forest's ``test_samples`` and scores, and its ``ensemble_accuracy``."""
     of_forest = scorable_predictions(predictions.where(F.col("model_name") == VOTERS[0]))
     forest = classification_metrics(of_forest, "label_index", "prediction", ["run_id"])
     is_correct = (F.col("prediction") == F.col("label_index")).cast("double")

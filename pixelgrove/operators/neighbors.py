@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pixelgrove.functions.vectors import euclidean_distance
 from pixelgrove.operators.cells import search_by_cells
 from pixelgrove.operators.classes import first_of_each_class, labelled
-from pixelgrove.runtime.layout import broadcast_if_small, fetch_if_small
 from pixelgrove.operators.scoring import search_by_scan
+from pixelgrove.runtime.layout import broadcast_if_small, fetch_if_small
 
 ANCHOR_CLASSES = 5
 LOOKALIKES = 3
@@ -47,7 +47,11 @@ def nearest_neighbors(
 def nearest_to_point(points: DataFrame, point: Sequence[float], k: int) -> DataFrame:
     """``path``, ``label`` and ``distance`` of the ``k`` rows nearest to one point."""
     distance = euclidean_distance("point", F.lit(np.asarray(point, np.float64)))
-    return points.select("path", "label", distance.alias("distance")).orderBy("distance", "path").limit(k)
+    return (
+        points.select("path", "label", distance.alias("distance"))
+        .orderBy("distance", "path")
+        .limit(k)
+    )
 
 
 def class_anchors(rows: DataFrame, classes: int | None = ANCHOR_CLASSES) -> DataFrame:
@@ -57,9 +61,9 @@ def class_anchors(rows: DataFrame, classes: int | None = ANCHOR_CLASSES) -> Data
 
 
 def cross_class_neighbors(anchors: DataFrame, points: DataFrame, k: int = LOOKALIKES) -> DataFrame:
-    """For each of the ``anchors``, which are points too, the ``k`` nearest rows of other classes."""
-    found = nearest_neighbors(anchors.withColumnRenamed("path", "query_id"), points, k, other_label=True)
-    return found.select(
+    """For each point in ``anchors``, the ``k`` nearest rows of other classes."""
+    queries = anchors.withColumnRenamed("path", "query_id")
+    return nearest_neighbors(queries, points, k, other_label=True).select(
         F.col("label").alias("anchor_label"),
         "neighbor_rank",
         F.col("query_id").alias("anchor_path"),
@@ -69,10 +73,13 @@ def cross_class_neighbors(anchors: DataFrame, points: DataFrame, k: int = LOOKAL
     )
 
 
-def lookalikes_of_every_row(points: DataFrame, k: int = LOOKALIKES, recall: float = 0.97) -> DataFrame:
-    """For every labelled row, ``k`` near rows of other classes, of which about ``recall`` are nearest.
+def lookalikes_of_every_row(
+    points: DataFrame, k: int = LOOKALIKES, recall: float = 0.97
+) -> DataFrame:
+    """For every labelled row, ``k`` near rows of other classes.
 
-    Distances are always exact, and reruns agree. ``points`` should be stored or materialized.
+    About the share ``recall`` of them are truly the nearest. Distances are always exact, and reruns
+    agree. ``points`` should be stored or materialized.
     """
     points = labelled(points)
     found = search_by_cells(points.withColumnRenamed("path", "query_id"), points, k, True, recall)

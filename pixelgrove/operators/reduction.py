@@ -118,7 +118,7 @@ def projection_2d(
 def explained_variance(
     spark: SparkSession, model: PrincipalComponentsModel, count: int | None = None
 ) -> DataFrame:
-    """``ratio`` and ``cumulative`` share of variance per ``component``: the first ``count``, or all."""
+    """The variance ``ratio``, also ``cumulative``, of the first ``count`` components or of all."""
     shares = enumerate(model.shares[:count], start=1)
     return cumulative_variance(from_records(spark, shares, "component int, ratio double"))
 
@@ -185,5 +185,6 @@ class _ModelReader(DefaultParamsReader):
         model = super().load(path)
         stored = self.sparkSession.read.parquet(child(path, "data")).toArrow().sort_by("dimension")
         model.rows = stored["rows"][0].as_py()
-        model.variances, model.loadings = stored["variance"].to_numpy(), to_matrix(stored["loadings"])
+        model.variances = stored["variance"].to_numpy()
+        model.loadings = to_matrix(stored["loadings"])
         return model

@@ -22,7 +22,9 @@ DRAW_RANGES = 1024
 COPIES_PER_RUN = 10_000
 
 
-def train_test_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def train_test_split(
+    rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add ``split``: ``test`` with chance ``test_share``, else ``train``. Not stratified."""
     is_test = uniform_draw("path", "split", seed) < test_share
     return rows.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
@@ -46,7 +48,7 @@ def dataset_counts(split_rows: DataFrame) -> DataFrame:
 def sample_capped(
     rows: DataFrame, about: int = SAMPLE_ROWS, seed: int = SEED, total: int | None = None
 ) -> DataFrame:
-    """A uniform sample of ``about`` rows, or all if they are fewer. A known ``total`` saves a count."""
+    """A uniform sample of ``about`` rows, or all if fewer. A known ``total`` saves a count."""
     population = rows.agg(F.count("*")).scalar() if total is None else F.lit(total)
     return rows.where(uniform_draw("path", "sample", seed) * population < about)
 
@@ -65,7 +67,8 @@ def copies_to_balance(rows: DataFrame, seed: int = SEED, *, amplify: bool = Fals
     # Only in the range where a class's remainder runs out must rows be ranked.
     in_last_range = F.col("_range") == F.col("_last_range")
     rank = F.row_number().over(Window.partitionBy("label").orderBy(draw, "path"))
-    settled = planned.where(~in_last_range).withColumn("_extra", F.col("_range") < F.col("_last_range"))
+    in_earlier_range = F.col("_range") < F.col("_last_range")
+    settled = planned.where(~in_last_range).withColumn("_extra", in_earlier_range)
     ranked = planned.where(in_last_range).withColumn("_extra", rank <= F.col("_left_over"))
     copies = F.col("_share") + F.col("_extra").cast("int")
     return settled.unionByName(ranked).select(*rows.columns, copies.alias("copies"))

@@ -38,7 +38,7 @@ def fit_scaler(
 
 
 def fit_scaling(rows: DataFrame, **options: bool) -> Callable[[DataFrame], DataFrame]:
-    """A function that gives any feature table the array ``scaled``, by the statistics of ``rows``."""
+    """A function that adds ``scaled`` to any feature table, by the statistics of ``rows``."""
     if rows.isEmpty():
         return lambda table: table.withColumn("scaled", F.lit(None).cast("array<double>"))
     scaler = fit_scaler(rows, "scaled", **options)

@@ -65,7 +65,8 @@ def class_codes(queries: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np
     """Numbers for the labels of both tables, equal exactly where the labels are."""
     known = pc.unique(candidates["label"])
     return tuple(
-        pc.index_in(table["label"], known).fill_null(-1).to_numpy() for table in (queries, candidates)
+        pc.index_in(table["label"], known).fill_null(-1).to_numpy()
+        for table in (queries, candidates)
     )
 
 
@@ -84,13 +85,17 @@ def nearest_pairs(queries: pa.Table, candidates: pa.Table, k: int, other_label:
 
 def pair_schema(queries: StructType, candidates: StructType) -> StructType:
     """The query's columns, the candidate's as ``neighbor_...``, and ``distance``; no points."""
-    left = [(field.name, field.dataType) for field in queries if field.name != "point"]
-    right = [(f"neighbor_{field.name}", field.dataType) for field in candidates if field.name != "point"]
-    return StructType([StructField(*field) for field in [*left, *right, ("distance", DoubleType())]])
+    fields = [
+        StructField(prefix + field.name, field.dataType)
+        for prefix, side in (("", queries), ("neighbor_", candidates))
+        for field in side
+        if field.name != "point"
+    ]
+    return StructType(fields).add("distance", DoubleType())
 
 
 def rank_pairs(pairs: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest pairs of every query, with ``neighbor_rank``; ties go to the lowest path."""
+    """The ``k`` nearest pairs of every query, with ``neighbor_rank``; ties go by path."""
     return first_per_group(pairs, ["query_id"], ["distance", "neighbor_path"], k, "neighbor_rank")
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pixelgrove.functions.codec import decode_pixels
 from pixelgrove.functions.hashes import hamming_distance, is_hashed, perceptual_hash
 from pixelgrove.operators.images import named_images
-from pixelgrove.runtime.layout import broadcast_if_small, full_width, join_group_facts
 from pixelgrove.operators.traversal import farthest_first
+from pixelgrove.runtime.layout import broadcast_if_small, full_width, join_group_facts
 
 KEEP_PER_FOLDER = 5
 KEEP, DROP, UNREADABLE = "keep", "drop", "unreadable"
@@ -58,7 +58,7 @@ def kept_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def remaining_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The rows that thinning does not drop: picks, unreadable files and files that are no images."""
+    """The rows that thinning does not drop: picks, unreadable images and other files."""
     # Most rows are dropped, so the wide table is joined with the few paths that stay.
     dropped = manifest.where(F.col("action") == DROP)
     staying = rows.select("path").join(dropped, "path", "left_anti")

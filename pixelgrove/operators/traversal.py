@@ -27,7 +27,15 @@ GATHER_ROWS = 10_000
 # The most large folders whose bit counts and picks, some kilobytes each, are broadcast.
 BROADCAST_FOLDERS = 10_000
 
-RESULT_COLUMNS = ["folder", "path", "phash", "images", "total_distance", "pick_order", "nearest_distance"]
+RESULT_COLUMNS = [
+    "folder",
+    "path",
+    "phash",
+    "images",
+    "total_distance",
+    "pick_order",
+    "nearest_distance",
+]
 
 
 def farthest_first(
@@ -37,7 +45,7 @@ def farthest_first(
 
     ``images`` counts the folder's hashed rows and ``total_distance`` sums the row's distances to
     them. ``pick_order`` counts from 1 and is null for rows that are not picked.
-    ``nearest_distance`` is the distance to the nearest pick, or for a pick to the nearest earlier one.
+    ``nearest_distance`` is to the nearest pick, or for a pick to the nearest earlier one.
     """
     if picks < 1:
         raise ValueError("A traversal picks at least one image per folder")
@@ -57,7 +65,9 @@ def _traverse_gathered(hashed: DataFrame, picks: int, words: int) -> DataFrame:
         for folders in batches:
             hashes = folders.flatten().flatten().to_numpy().view(np.uint64).reshape(-1, words)
             offsets = folders.offsets.to_numpy() - folders.offsets[0].as_py()
-            walks = [_traverse_folder(members, picks) for members in np.split(hashes, offsets[1:-1])]
+            walks = [
+                _traverse_folder(members, picks) for members in np.split(hashes, offsets[1:-1])
+            ]
             totals, order, nearest = (np.concatenate(column) for column in zip(*walks))
             places = pa.StructArray.from_arrays(
                 [totals, pa.array(order, mask=order == 0), pa.array(nearest, mask=order == 1)],
@@ -71,7 +81,11 @@ def _traverse_gathered(hashed: DataFrame, picks: int, words: int) -> DataFrame:
         hashed.groupBy("folder")
         .agg(members)
         .withColumn("places", over_batches(traverse, f"array<{place}>", "members.phash"))
-        .select("folder", F.size("members").cast("bigint").alias("images"), F.inline(F.arrays_zip("members", "places")))
+        .select(
+            "folder",
+            F.size("members").cast("bigint").alias("images"),
+            F.inline(F.arrays_zip("members", "places")),
+        )
         .select("folder", "members.*", "images", "places.*")
     )
 
@@ -98,12 +112,16 @@ def _traverse_in_place(rows: DataFrame, picks: int, words: int) -> DataFrame:
     scored = materialize(_with_total_distance(rows.drop("images"), words))
 
     def distance_to(chosen: Column) -> Column:
-        distances = F.transform(chosen, lambda pick: hamming_distance(F.col("phash"), pick.phash, words))
+        distances = F.transform(
+            chosen, lambda pick: hamming_distance(F.col("phash"), pick.phash, words)
+        )
         return F.array_min(distances)
 
     def best(score: Column) -> Column:
         is_open = ~F.array_contains("chosen.path", F.col("path"))
-        return F.min(F.when(is_open, F.struct((-score).cast("bigint").alias("rank"), "path", "phash")))
+        return F.min(
+            F.when(is_open, F.struct((-score).cast("bigint").alias("rank"), "path", "phash"))
+        )
 
     nothing = F.array().cast("array<struct<rank:bigint,path:string,phash:array<bigint>>>")
     state, score = scored.withColumn("chosen", nothing), F.col("total_distance")

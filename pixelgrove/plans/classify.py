@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 from pixelgrove.functions.vectors import leading_components, to_array
 from pixelgrove.operators.classes import class_sizes
 from pixelgrove.operators.classifier import PREDICTION, evaluate_holdout, top_feature_importances
-from pixelgrove.operators.extraction import (
-    Extractor,
-    HandcraftedExtractor,
-    extract_features,
-    labelled_images,
-)
+from pixelgrove.operators.extraction import Extractor, HandcraftedExtractor, labelled_features
 from pixelgrove.operators.learners import (
     DEEP_FOREST,
     INPUT,
@@ -29,7 +24,7 @@ from pixelgrove.operators.learners import (
     Learner,
     ensemble,
 )
-from pixelgrove.operators.neighbors import as_points, class_anchors, cross_class_neighbors
+from pixelgrove.operators.neighbors import class_anchors, cross_class_neighbors
 from pixelgrove.operators.reduction import (
     COMPONENTS,
     PrincipalComponents,
@@ -39,7 +34,7 @@ from pixelgrove.operators.reduction import (
 from pixelgrove.operators.sampling import dataset_counts, sample_capped, train_test_split
 from pixelgrove.plans.featurize import COMPONENTS_FOLDER
 from pixelgrove.runtime.stopwatch import Stopwatch
-from pixelgrove.runtime.storage import child, materialize, require_apart
+from pixelgrove.runtime.storage import child, require_apart
 from pixelgrove.sources.datasets import export_components_csv
 from pixelgrove.sources.reports import RUN_FACTS, RUN_PREFIX, read_reports, write_reports
 from pixelgrove.sources.tables import from_records
@@ -75,7 +70,8 @@ def classify_photos(
     if run.train(photos, extractor, ensemble(forest), components):
         with run.clock.stage("chart_tables"):
             sample = sample_capped(run.points(), total=run.facts["total_images"])
-            run.write_table("points_2d", sample.select("path", "label", *leading_components("components")))
+            coordinates = leading_components("components")
+            run.write_table("points_2d", sample.select("path", "label", *coordinates))
             run.write_model_tables()
     return run.write_report()
 
@@ -104,11 +100,13 @@ def explore_photos(
     if run.train(photos, extractor, ensemble(forest), components):
         points = run.points()
         with run.clock.stage("chart_tables"):
-            plotted = as_points(points.withColumn("plotted", F.slice("components", 1, 2)), "plotted")
+            plotted = points.select("path", "label", F.slice("components", 1, 2).alias("point"))
             run.write_table("lookalikes", cross_class_neighbors(class_anchors(plotted), plotted))
             run.write_model_tables()
         with run.clock.stage("component_export"):
-            export_components_csv(points, matrix, run.facts["pca_components"], single_file=single_file)
+            export_components_csv(
+                points, matrix, run.facts["pca_components"], single_file=single_file
+            )
     return run.write_report()
 
 
@@ -145,13 +143,17 @@ class TrainingRun:
         self.holdout = None
 
     def train(
-        self, files: DataFrame, extractor: Extractor, learners: Sequence[Learner], components: int | None
+        self,
+        files: DataFrame,
+        extractor: Extractor,
+        learners: Sequence[Learner],
+        components: int | None,
     ) -> bool:
         """Extract features, split, fit and score. False if there was nothing to train on."""
         with self.clock.stage("feature_extraction"):
-            rows = train_test_split(materialize(extract_features(labelled_images(files), extractor)))
+            features = labelled_features(files, extractor)
         with self.clock.stage("model_training"):
-            self.holdout = evaluate_holdout(rows, learners, components)
+            self.holdout = evaluate_holdout(train_test_split(features), learners, components)
         with self.clock.stage("class_counts"):
             self._describe_data(self.holdout.predictions)
         self.facts |= {"extractor": extractor.name, "input_side": extractor.input_side}
@@ -185,7 +187,9 @@ class TrainingRun:
     def write_model_tables(self) -> None:
         """Store the variance profile and the forest's most important components."""
         reduction, forest = self.holdout.classifier.reduction, self.holdout.classifier.forest
-        self.write_table("variance_profile", explained_variance(self.spark, reduction, reduction.count))
+        self.write_table(
+            "variance_profile", explained_variance(self.spark, reduction, reduction.count)
+        )
         self.write_table("top_importances", top_feature_importances(self.spark, forest))
 
     def write_report(self) -> DataFrame:

@@ -35,15 +35,21 @@ def train_with_augmentation(
     The split comes first, so no version of a test image is trained on. Predictions are for the
     unchanged images, and ``examples`` says how many training examples each of them gave.
     """
-    images = with_augmented_copies(train_test_split(labelled_images(files)), is_training(), augmentation)
-    holdout = evaluate_holdout(materialize(extract_features(images, extractor)), [learner], components)
+    images = train_test_split(labelled_images(files))
+    versions = with_augmented_copies(images, is_training(), augmentation)
+    features = materialize(extract_features(versions, extractor))
+    holdout = evaluate_holdout(features, [learner], components)
     examples = F.when(is_training(), 2).otherwise(0).alias("examples")
     unchanged = holdout.predictions.where(~F.col("augmented"))
-    return unchanged.select("path", "label", "split", examples, PREDICTION), holdout.scores[PREDICTION]
+    predictions = unchanged.select("path", "label", "split", examples, PREDICTION)
+    return predictions, holdout.scores[PREDICTION]
 
 
 def compare_extractors(
-    files: DataFrame, network: Extractor, learner: Learner = Logistic(), components: int = COMPONENTS
+    files: DataFrame,
+    network: Extractor,
+    learner: Learner = Logistic(),
+    components: int = COMPONENTS,
 ) -> tuple[DataFrame, dict[str, Scores]]:
     """Train one classifier on hand-crafted and one on reduced network features, on the same split.
 
@@ -59,7 +65,8 @@ def compare_extractors(
         holdout = evaluate_holdout(features, [learner], reductions[name])
         log.info("Test scores with %s features: %s", name, holdout.scores[PREDICTION])
         named = F.col(PREDICTION).alias(f"{name}_label")
-        return holdout.predictions.select("path", "label", "split", named), holdout.scores[PREDICTION]
+        predictions = holdout.predictions.select("path", "label", "split", named)
+        return predictions, holdout.scores[PREDICTION]
 
     (left, right), scores = zip(*in_parallel(files.sparkSession, judge, list(extractors)))
     return left.join(right.drop("label", "split"), "path"), dict(zip(extractors, scores))

@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelgrove.operators.extraction import Extractor, extract_features, featurize, labelled_images
+from pixelgrove.operators.extraction import Extractor, featurize, labelled_features
 from pixelgrove.operators.features import feature_shape
 from pixelgrove.operators.reduction import COMPONENTS, PrincipalComponents
-from pixelgrove.runtime.storage import child, materialize, require_apart
+from pixelgrove.runtime.storage import child, require_apart
 from pixelgrove.sources.datasets import (
     export_components_csv,
     read_components_csv,
@@ -58,11 +58,10 @@ def export_photo_components(
     single_file: bool = False,
     walk: bool = False,
 ) -> DataFrame:
-    """Write the principal components of the readable, labelled photos to ``<results>/components``."""
+    """Write the components of the readable, labelled photos as CSV to ``<results>/components``."""
     target = child(results, COMPONENTS_FOLDER)
     require_apart(spark, root, target)
-    images = labelled_images(scan_files(spark, root, walk=walk))
-    features = materialize(extract_features(images, extractor))
+    features = labelled_features(scan_files(spark, root, walk=walk), extractor)
     model = PrincipalComponents(components).fit(features)
     export_components_csv(model.transform(features), target, model.count, single_file=single_file)
     return read_components_csv(spark, target, model.count)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelgrove.operators.extraction import Extractor, extract_features, labelled_images
-from pixelgrove.runtime.layout import spread
+from pixelgrove.operators.extraction import Extractor, labelled_features
 from pixelgrove.operators.neighbors import (
     ANCHOR_CLASSES,
     LOOKALIKES,
@@ -14,16 +13,19 @@ from pixelgrove.operators.neighbors import (
     cross_class_neighbors,
 )
 from pixelgrove.operators.reduction import PrincipalComponents
+from pixelgrove.runtime.layout import spread
 from pixelgrove.runtime.storage import materialize
 
 
-def build_gallery(files: DataFrame, extractor: Extractor, classes: int = ANCHOR_CLASSES, k: int = LOOKALIKES) -> DataFrame:
+def build_gallery(
+    files: DataFrame, extractor: Extractor, classes: int = ANCHOR_CLASSES, k: int = LOOKALIKES
+) -> DataFrame:
     """One anchor of each of the first ``classes`` and its ``k`` look-alikes, with their bytes.
 
     Look-alikes are the nearest images of other classes in the plane of the first two principal
     components. The anchor itself has ``neighbor_rank`` 0.
     """
-    features = materialize(extract_features(labelled_images(spread(files)), extractor))
+    features = labelled_features(spread(files), extractor)
     plane = PrincipalComponents(2).fit(features)
     points = materialize(as_points(plane.transform(features), "components"))
     anchors = class_anchors(points, classes)

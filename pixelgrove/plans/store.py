@@ -13,7 +13,10 @@ from pixelgrove.sources.tables import FEATURES
 
 log = logging.getLogger(__name__)
 
-STORE = "path string, label string, modification_time timestamp, upload_id bigint, features array<float>"
+STORE = (
+    "path string, label string, modification_time timestamp, upload_id bigint, "
+    "features array<float>"
+)
 
 # A stop loses at most the work on one slice of about this many files.
 FILES_PER_SLICE = 50_000_000
@@ -35,7 +38,8 @@ class FeatureStore:
 
     def rebuild(self, files: DataFrame) -> None:
         """Make the readable rows of a file table the whole store. They have no ``upload_id``."""
-        self.dataset.replace(self._featurized(files.withColumn("upload_id", F.lit(None).cast("bigint"))))
+        originals = files.withColumn("upload_id", F.lit(None).cast("bigint"))
+        self.dataset.replace(self._featurized(originals))
 
     def merge(self, uploads: DataFrame) -> None:
         """Store each path's newest readable upload, unless the stored version is at least as new.
@@ -43,14 +47,13 @@ class FeatureStore:
         Among uploads of one time the greatest ``upload_id`` wins, also across merges, so neither
         repeating a merge nor dividing it changes the outcome. Only the winners are featurised.
         """
-        readable = filter_valid_images(uploads.select("path", "modification_time", "upload_id", "content"))
         order = [F.desc("modification_time"), F.desc("upload_id")]
-        newest = first_per_group(readable, ["path"], order, 1, "_age")
-        # For a small batch, this turns the comparison with a huge store into a scan of three columns.
+        newest = first_per_group(filter_valid_images(uploads), ["path"], order, 1, "_age")
+        # For a small batch, a huge store is only scanned in three columns, not shuffled.
         touched = broadcast_if_small(uploads.select("path"))
         stored = self.dataset.versions().join(touched, "path", "left_semi")
-        is_not_older = (F.col("old.path") == F.col("new.path")) & (_version("old") >= _version("new"))
-        winners = newest.alias("new").join(stored.alias("old"), is_not_older, "left_anti")
+        is_beaten = [F.col("old.path") == F.col("new.path"), _version("old") >= _version("new")]
+        winners = newest.alias("new").join(stored.alias("old"), is_beaten, "left_anti")
         self.dataset.upsert(self._featurized(winners.repartition(full_width(uploads.sparkSession))))
 
     def _featurized(self, files: DataFrame) -> DataFrame:

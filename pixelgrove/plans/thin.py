@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pixelgrove.functions.paths import folder_of
 from pixelgrove.operators.extraction import Extractor, featurize
 from pixelgrove.operators.images import named_images
-from pixelgrove.runtime.layout import spread
 from pixelgrove.operators.thinning import (
     DROP,
     KEEP_PER_FOLDER,
@@ -19,6 +18,7 @@ from pixelgrove.operators.thinning import (
     remaining_rows,
 )
 from pixelgrove.plans.featurize import FEATURES_FOLDER
+from pixelgrove.runtime.layout import spread
 from pixelgrove.runtime.storage import child, entry_names, materialize, require_apart
 from pixelgrove.sources.datasets import replace_dataset
 from pixelgrove.sources.walking import list_files, read_contents, write_tree
@@ -27,7 +27,12 @@ log = logging.getLogger(__name__)
 
 
 def thin_tree(
-    spark: SparkSession, root: str, new_root: str, keep: int = KEEP_PER_FOLDER, *, resume: bool = False
+    spark: SparkSession,
+    root: str,
+    new_root: str,
+    keep: int = KEEP_PER_FOLDER,
+    *,
+    resume: bool = False,
 ) -> DataFrame:
     """Copy the tree at ``root`` to ``new_root`` without its dropped images; return the manifest.
 
@@ -52,7 +57,8 @@ def thin_table(files: DataFrame, results: str, keep: int = KEEP_PER_FOLDER) -> D
     the source's columns, and a ``summary`` of the files found, readable and dropped per folder.
     """
     hashes = materialize(hash_images(spread(files)))
-    manifest = replace_dataset(prune_manifest(hashes, keep).drop("phash"), child(results, "manifest"))
+    decisions = prune_manifest(hashes, keep).drop("phash")
+    manifest = replace_dataset(decisions, child(results, "manifest"))
     replace_dataset(remaining_rows(files, manifest), child(results, "remaining_files"))
     summary = replace_dataset(prune_summary(hashes, keep), child(results, "summary"))
     total = summary.where("is_total").first()
@@ -68,7 +74,7 @@ def thin_table(files: DataFrame, results: str, keep: int = KEEP_PER_FOLDER) -> D
 def thin_and_featurize(
     files: DataFrame, results: str, extractor: Extractor, keep: int = KEEP_PER_FOLDER
 ) -> DataFrame:
-    """Store features of only the kept images in ``<results>/features``, and return them as stored."""
+    """Store features of only the kept images in ``<results>/features``, and read them back."""
     files = spread(files)
     manifest = prune_manifest(materialize(hash_images(files)), keep)
     features = featurize(kept_rows(files, manifest), extractor)

@@ -36,7 +36,8 @@ def join_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The outputs of the three models side by side, joined as if each had its own table."""
     known = _predictions(spark, folder).where(metrics.is_known("prediction")).distinct()
     outputs = {
-        model: known.where(F.col("model_name") == model).drop("model_name") for model in metrics.VOTERS
+        model: known.where(F.col("model_name") == model).drop("model_name")
+        for model in metrics.VOTERS
     }
     return metrics.join_predictions(outputs, key=["run_id", "path"])
 
@@ -73,7 +74,10 @@ WITH counts AS (
            count(*) FILTER (label_index = class_index) AS true_rows,
            count(*) FILTER (prediction = class_index) AS predicted_rows,
            count(*) FILTER (label_index = prediction) AS correct_rows
-    FROM (SELECT *, unnest(list_distinct([label_index, prediction])) AS class_index FROM {SCORABLE_SQL})
+    FROM (
+        SELECT *, unnest(list_distinct([label_index, prediction])) AS class_index
+        FROM {SCORABLE_SQL}
+    )
     GROUP BY ALL
 )
 SELECT run_id, model_name, class_index,
@@ -132,9 +136,13 @@ FROM model_runs LEFT JOIN forest USING (run_id) LEFT JOIN votes USING (run_id)
 
 def run_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The settings, scores and duration of every run, as read back from its nested JSON report."""
-    runs = read_table(spark, folder, "model_runs").withColumn("num_classes", F.array_size("classes"))
+    runs = read_table(spark, folder, "model_runs").withColumn(
+        "num_classes", F.array_size("classes")
+    )
     location = scratch_folder(spark, "reports")
     write_reports(metrics.score_runs(runs, _predictions(spark, folder)), location)
     settings = ["extractor", "pca_components", "num_trees", "max_depth", "num_classes"]
     scores = ["test_samples", "accuracy", "f1_score", "ensemble_accuracy"]
-    return read_reports(spark, location).select("run_id", "run_name", *settings, *scores, "total_seconds")
+    return read_reports(spark, location).select(
+        "run_id", "run_name", *settings, *scores, "total_seconds"
+    )

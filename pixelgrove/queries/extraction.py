@@ -28,7 +28,7 @@ def handcrafted_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embed_images(spark: SparkSession, folder: str) -> DataFrame:
-    """The network features of every file; null if it is unreadable, so that it cannot pass for data."""
+    """The network features of every file; null, which cannot pass for data, if unreadable."""
     return _features(spark, folder, NetworkExtractor(backbone(spark, folder), on_error="null"))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pixelgrove.functions import text
 from pixelgrove.functions.codec import image_size
 from pixelgrove.operators import classes, images
-from pixelgrove.runtime.layout import spread
 from pixelgrove.queries.inputs import LABEL_SQL
+from pixelgrove.runtime.layout import spread
 from pixelgrove.sources.tables import read_table
 from pixelgrove.sources.trees import is_scanned
 
@@ -81,4 +81,4 @@ SELECT doc_id, regexp_replace(text, '[ \t\n\v\f\r]+', ' ', 'g') AS cleaned FROM
 def collapse_whitespace(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its runs of white space shrunk to one space."""
     cleaned = text.collapse_whitespace(F.col("text")).alias("cleaned")
-    return read_table(spark, folder, "documents").select("doc_id", cleaned)
+    return spread(read_table(spark, folder, "documents")).select("doc_id", cleaned)

@@ -19,7 +19,7 @@ NEAREST_IMAGES = 5
 
 
 def cross_class_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    """For an example of each of 5 classes, the 3 nearest images of other classes in the 2-D plot."""
+    """For an example of each of 5 classes, the 3 nearest images of other classes in 2-D."""
     points = materialize(as_points(pca_project(usable_features(spark, folder), 2), "components"))
     return neighbors.cross_class_neighbors(neighbors.class_anchors(points), points)
 
@@ -50,7 +50,7 @@ def class_lookalikes_all_dimensions(spark: SparkSession, folder: str) -> DataFra
 
 
 def approx_lookalikes_every_image(spark: SparkSession, folder: str) -> DataFrame:
-    """For every image, 3 look-alikes of other classes over 100 components; a few are not the nearest."""
+    """For every image, 3 look-alikes of other classes over 100 components, found approximately."""
     points = as_points(pca_project(usable_features(spark, folder)), "components")
     return neighbors.lookalikes_of_every_row(materialize(points))
 

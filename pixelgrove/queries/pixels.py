@@ -42,7 +42,9 @@ def normalize_pixels(spark: SparkSession, folder: str) -> DataFrame:
 
 def rotate_images(spark: SparkSession, folder: str) -> DataFrame:
     """Every readable image turned by 20 degrees on its own canvas."""
-    rotated = _decoded(spark, folder).withColumn("pixels", pixels.rotate("pixels", ROTATION_DEGREES))
+    rotated = _decoded(spark, folder).withColumn(
+        "pixels", pixels.rotate("pixels", ROTATION_DEGREES)
+    )
     return rotated.select("path", *_size_and_samples())
 
 
@@ -64,7 +66,7 @@ def adjust_brightness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def augment_images(spark: SparkSession, folder: str) -> DataFrame:
-    """A repeatable variation of every image with the draws behind it; unreadable files pass through."""
+    """A repeatable variation of every image, with its draws; unreadable files pass through."""
     decoded = images.decode_images(image_files(spark, folder), keep_unreadable=True)
     original = F.when(F.col("pixels").isNull(), F.col("content"))
     varied = augmentation.augment_images(decoded.withColumn("original", original))

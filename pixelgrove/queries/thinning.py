@@ -26,7 +26,8 @@ starts AS (
     QUALIFY row_number() OVER (PARTITION BY folder ORDER BY total_distance DESC, path) = 1
 ),
 picks AS (
-    SELECT folder, 1 AS pick_order, path, NULL::INT AS nearest_distance, [path] AS chosen FROM starts
+    SELECT folder, 1 AS pick_order, path, NULL::INT AS nearest_distance, [path] AS chosen
+    FROM starts
     UNION ALL
     SELECT d.folder, p.pick_order + 1, d.path, min(d.distance), list_append(p.chosen, d.path)
     FROM picks p JOIN distances d USING (folder)
@@ -59,7 +60,9 @@ def most_distant_image(spark: SparkSession, folder: str) -> DataFrame:
     return thinning.most_distant_image(_hashes(spark, folder))
 
 
-DIVERSE_SUBSETS_SQL = f"{TRAVERSAL_SQL} SELECT folder, pick_order, path, nearest_distance FROM picks"
+DIVERSE_SUBSETS_SQL = (
+    f"{TRAVERSAL_SQL} SELECT folder, pick_order, path, nearest_distance FROM picks"
+)
 
 
 def diverse_subset(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +80,7 @@ FROM image_hashes
 
 
 def prune_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """For every file, whether thinning keeps it, drops it, or leaves it because it is unreadable."""
+    """For every file, whether thinning keeps it, drops it, or leaves it as unreadable."""
     return thinning.prune_manifest(_hashes(spark, folder)).select("path", "folder", "action")
 
 
@@ -121,7 +124,10 @@ marked AS (
     WHERE p.pick_order = 5
 ),
 gaps AS (
-    SELECT folder, min(distance) AS gap FROM marked WHERE other_kept AND NOT kept GROUP BY folder, path
+    SELECT folder, min(distance) AS gap
+    FROM marked
+    WHERE other_kept AND NOT kept
+    GROUP BY folder, path
 )
 SELECT folder, count(DISTINCT path) AS images,
        avg(distance) AS mean_before,
@@ -134,7 +140,7 @@ GROUP BY folder, cover_radius
 
 
 def thinning_diversity_gain(spark: SparkSession, folder: str) -> DataFrame:
-    """Per thinned folder, how much more varied the kept images are and how well they cover the rest."""
+    """Per thinned folder, how varied the kept images are and how well they cover the rest."""
     return thinning.diversity_gain(_hashes(spark, folder))
 
 
@@ -145,5 +151,6 @@ def thin_image_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 def thin_then_featurize(spark: SparkSession, folder: str) -> DataFrame:
     """The stored network features of only the images that thinning keeps."""
-    files, extractor = read_table(spark, folder, "image_files"), NetworkExtractor(backbone(spark, folder))
+    files = read_table(spark, folder, "image_files")
+    extractor = NetworkExtractor(backbone(spark, folder))
     return thin_and_featurize(files, scratch_folder(spark, "working-set"), extractor)

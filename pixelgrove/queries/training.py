@@ -21,7 +21,9 @@ from pixelgrove.queries.inputs import backbone, image_features, image_files, usa
 ROW = ("path", "label", "split")
 
 
-def _holdout(spark: SparkSession, folder: str, *learners: Learner, rebalance: bool = False) -> Holdout:
+def _holdout(
+    spark: SparkSession, folder: str, *learners: Learner, rebalance: bool = False
+) -> Holdout:
     rows = train_test_split(usable_features(spark, folder))
     return evaluate_holdout(rows, learners, rebalance=rebalance)
 
@@ -75,7 +77,7 @@ def train_on_augmented(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_feature_extractors(spark: SparkSession, folder: str) -> DataFrame:
-    """Every image's class by hand-crafted and by network features, with one classifier and split."""
+    """Every image's class by hand-crafted and by network features, on the same split."""
     extractor = NetworkExtractor(backbone(spark, folder))
     predictions, _ = compare_extractors(image_files(spark, folder), extractor)
     return predictions

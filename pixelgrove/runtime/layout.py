@@ -47,7 +47,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def join_group_facts(
-    rows: DataFrame, facts: DataFrame, key: str, size: str, how: str = "inner", limit: int | None = None
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    size: str,
+    how: str = "inner",
+    limit: int | None = None,
 ) -> DataFrame:
     """Give each row the columns of its group's row in ``facts``. Null is a group like any other.
 
@@ -73,7 +78,9 @@ def with_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame
     if pinned is not None:
         position = F.row_number().over(Window.orderBy(*order))
         return pinned.coalesce(1).withColumn(name, position.cast("bigint"))
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     offsets = ranged.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
     position = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))

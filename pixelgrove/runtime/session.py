@@ -1,11 +1,12 @@
-"""A Spark session with settings that suit many small image files."""
+"""A Spark session with settings that suit image and feature tables."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # SQL settings that apply unless the deployment has chosen its own.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Vectors and images compress so well that a few megabytes are already work for several cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # Streams remember every upload id, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,7 +24,7 @@ def build_session(name: str = "pixelgrove", settings: dict[str, str] | None = No
         .config(map=settings or {})
         .getOrCreate()
     )
-    chosen: SparkConf = spark.sparkContext.getConf()
+    chosen = spark.sparkContext.getConf()
     for key, value in PREFERRED_SETTINGS.items():
         if not chosen.contains(key):
             spark.conf.set(key, value)

@@ -56,7 +56,9 @@ class KeyedDataset:
         _commit(rows.select(self.schema.names), self.root, CHANGES)
         base, *changes = _live_commits(self.spark, self.root)
         if len(changes) >= MIN_CHANGES_TO_FOLD:
-            base_bytes, changed_bytes = (stored_bytes(self._scan(part)) for part in ([base], changes))
+            base_bytes, changed_bytes = (
+                stored_bytes(self._scan(part)) for part in ([base], changes)
+            )
             if changed_bytes >= MIN_SHARE_TO_FOLD * base_bytes:
                 self.compact()
 
@@ -65,7 +67,7 @@ class KeyedDataset:
         self.replace(self.read())
 
     def versions(self) -> DataFrame:
-        """The current rows and some that they replaced. Unlike :meth:`read`, this is a plain scan."""
+        """The current rows and some that they replaced. This is a plain scan, without a join."""
         return self._scan(_live_commits(self.spark, self.root))
 
     def read(self) -> DataFrame:

@@ -32,8 +32,10 @@ def is_complete(spark: SparkSession, location: str) -> bool:
 
 
 def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
-    """A writer that replaces earlier Spark output at ``location``, and refuses to replace anything else."""
-    foreign = [name for name in entry_names(rows.sparkSession, location) if not OUTPUT_NAME.match(name)]
+    """A writer that replaces earlier Spark output at ``location``, but never anything else."""
+    foreign = [
+        name for name in entry_names(rows.sparkSession, location) if not OUTPUT_NAME.match(name)
+    ]
     if foreign:
         raise FileExistsError(f"{location} is not an earlier result: it holds {foreign[0]!r}")
     return rows.write.mode("overwrite")

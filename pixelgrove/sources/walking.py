@@ -54,7 +54,9 @@ def list_files(
                 entries = file_system.get_file_info(fs.FileSelector(base + waiting.popleft()))
                 budget -= len(entries) + 1
                 waiting += [e.path[len(base) :] for e in entries if e.type == fs.FileType.Directory]
-                yield _entries((e.path[len(base) :], e.mtime, e.size, False) for e in entries if e.is_file)
+                yield _entries(
+                    (e.path[len(base) :], e.mtime, e.size, False) for e in entries if e.is_file
+                )
             yield _entries((folder, None, None, True) for folder in waiting)
 
     files, folders = None, spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))

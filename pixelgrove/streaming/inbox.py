@@ -26,4 +26,6 @@ def table_folder(folder: str) -> str:
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Look for new files every ``interval``, or without one process what is there and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", child(folder, "checkpoint")).trigger(**trigger).start()
+    return (
+        writer.option("checkpointLocation", child(folder, "checkpoint")).trigger(**trigger).start()
+    )

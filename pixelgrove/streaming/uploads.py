@@ -18,12 +18,12 @@ from pixelgrove.operators.extraction import (
     Extractor,
     HandcraftedExtractor,
     extract_features,
-    labelled_images,
+    labelled_features,
 )
 from pixelgrove.operators.images import decode_images, validate_images, with_label
 from pixelgrove.operators.learners import UNREDUCED_FOREST, Learner
 from pixelgrove.plans.store import FeatureStore
-from pixelgrove.runtime.storage import child, materialize
+from pixelgrove.runtime.storage import child
 from pixelgrove.sources.commits import KeyedDataset
 from pixelgrove.sources.models import load_or_fit
 from pixelgrove.streaming.inbox import start, table_folder
@@ -40,7 +40,7 @@ def feature_store(spark: SparkSession, folder: str, extractor: Extractor) -> Fea
 def featurize_uploads(
     uploads: DataFrame, folder: str, extractor: Extractor, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge every batch into a feature store. A replayed batch changes nothing, so no state is kept."""
+    """Merge every batch into a feature store. A replay changes nothing, so no state is kept."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         feature_store(batch.sparkSession, folder, extractor).merge(batch)
@@ -95,11 +95,15 @@ def classify_uploads(
     """
 
     def fit() -> ImageClassifier:
-        return fit_pipeline(materialize(extract_features(labelled_images(collection), extractor)), learners)
+        return fit_pipeline(labelled_features(collection, extractor), learners)
 
-    classifier = load_or_fit(uploads.sparkSession, child(folder, "model"), ImageClassifier.load, fit)
+    classifier = load_or_fit(
+        uploads.sparkSession, child(folder, "model"), ImageClassifier.load, fit
+    )
     images = decode_images(uploads, keep_unreadable=True)
-    features = extract_features(images.withColumn("is_valid", F.col("pixels").isNotNull()), extractor)
+    features = extract_features(
+        images.withColumn("is_valid", F.col("pixels").isNotNull()), extractor
+    )
     prediction = F.when(F.col("is_valid"), F.col(PREDICTION)).alias(PREDICTION)
     predictions = (
         classifier.predict(features)

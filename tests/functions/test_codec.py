@@ -22,7 +22,9 @@ def apply(spark, function, files: dict) -> dict:
 
 @pytest.fixture(scope="module")
 def jpeg(spark):
-    encoded = pixel_table(spark, {"smooth": SMOOTH, "missing": None}).withColumn("jpeg", encode_jpeg("pixels"))
+    encoded = pixel_table(spark, {"smooth": SMOOTH, "missing": None}).withColumn(
+        "jpeg", encode_jpeg("pixels")
+    )
     contents = by_path(encoded, "jpeg")
     assert contents["missing"] is None
     return contents["smooth"]
@@ -40,7 +42,10 @@ def test_every_colour_mode_becomes_rgb_with_its_stored_values(spark):
         "gray": (write_png(gray, formats.GRAY), as_gray),
         "gray with alpha": (write_png(np.dstack([gray, alpha]), formats.GRAY_ALPHA), as_gray),
         "palette": (write_png(gray, formats.PALETTE, see_through), palette[gray]),
-        "gamma": (write_png(IMAGE, extra_chunks=png_chunk(b"gAMA", (25000).to_bytes(4, "big"))), IMAGE),
+        "gamma": (
+            write_png(IMAGE, extra_chunks=png_chunk(b"gAMA", (25000).to_bytes(4, "big"))),
+            IMAGE,
+        ),
         "16 bits": (write_png((IMAGE.astype(int) * 257).astype(">u2")), IMAGE),
         "dot": (write_bmp(IMAGE[:1, :1]), IMAGE[:1, :1]),
     }
@@ -64,7 +69,9 @@ def test_jpeg_pixels_agree_with_sparks_image_source(spark, jpeg, tmp_path):
 
 def test_a_file_cut_anywhere_is_unreadable(spark, jpeg):
     wholes = {"jpeg": jpeg, "png": write_png(IMAGE), "bmp": write_bmp(IMAGE)}
-    cut = {f"{name} to {end}": data[:end] for name, data in wholes.items() for end in range(len(data))}
+    cut = {
+        f"{name} to {end}": data[:end] for name, data in wholes.items() for end in range(len(data))
+    }
     padded = {f"{name} padded": data + bytes(9) for name, data in wholes.items()}
     readable = apply(spark, is_readable, wholes | cut | padded)
     assert {name for name, verdict in readable.items() if verdict} == {*wholes, *padded}
@@ -74,7 +81,7 @@ def test_junk_is_unreadable_and_stops_nothing(spark, jpeg):
     junk = {
         "null": None,
         "page": ERROR_PAGE,
-        "gif": b"GIF89a\x01\0\x01\0\x80\0\0\0\0\0\xff\xff\xff,\0\0\0\0\x01\0\x01\0\0\x02\x02D\x01\0;",
+        "gif": b"GIF89a\x01\0\x01\0\x80\0\0\0\0\0\0\0\0,\0\0\0\0\x01\0\x01\0\0\x02\x02D\x01\0;",
         "signature only": b"BM" + bytes(80),
         "jpeg without its middle": jpeg[:-100] + jpeg[-2:],
         "enormous canvas": formats.png_header(40_000, 15_000) + write_png(IMAGE)[33:],

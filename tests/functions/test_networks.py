@@ -22,7 +22,7 @@ def vectors(spark, network, **options) -> dict:
 
 
 def onnx_model(steps: list[tuple[str, str, str]], shape: tuple[int, ...]) -> bytes:
-    """A model of (operator, input, output) steps from the tensor ``image`` to the tensor ``out``."""
+    """A model of (operator, input, output) steps from the tensor ``image`` to ``out``."""
 
     def text(field: int, value: str) -> bytes:
         return message_field(field, value.encode())
@@ -64,13 +64,19 @@ def test_batching_changes_no_bit(spark):
 
 
 def test_onnx_model_is_cut_at_an_inner_tensor(spark, tmp_path):
-    steps = [("Relu", "image", "map"), ("GlobalAveragePool", "map", "pooled"), ("Neg", "pooled", "out")]
+    steps = [
+        ("Relu", "image", "map"),
+        ("GlobalAveragePool", "map", "pooled"),
+        ("Neg", "pooled", "out"),
+    ]
     (tmp_path / "model.onnx").write_bytes(onnx_model(steps, (3, 16, 16)))
     feature_map = np.maximum(plain.resize(IMAGES["tall"], 16, 16) / 127.5 - 1, 0)
     means = feature_map.mean(axis=(0, 1))
 
     def features(tensor, **options):
-        network = read_onnx_network(spark, tmp_path / "model.onnx", feature_tensor=tensor, input_side=16)
+        network = read_onnx_network(
+            spark, tmp_path / "model.onnx", feature_tensor=tensor, input_side=16
+        )
         return vectors(spark, network, **options)["tall"]
 
     assert features(None) == pytest.approx(-means, abs=1e-6)

@@ -28,8 +28,14 @@ TRANSFORMS = {
     "half turn": (lambda p: pixels.rotate(p, 180), lambda image: image[::-1, ::-1]),
     "flip": (pixels.flip, lambda image: image[:, ::-1]),
     "flip twice": (lambda p: pixels.flip(pixels.flip(p)), lambda image: image),
-    "darken": (lambda p: pixels.adjust_brightness(p, 0.7), lambda image: plain.brighten(image, 0.7)),
-    "lighten": (lambda p: pixels.adjust_brightness(p, 1.2), lambda image: plain.brighten(image, 1.2)),
+    "darken": (
+        lambda p: pixels.adjust_brightness(p, 0.7),
+        lambda image: plain.brighten(image, 0.7),
+    ),
+    "lighten": (
+        lambda p: pixels.adjust_brightness(p, 1.2),
+        lambda image: plain.brighten(image, 1.2),
+    ),
 }
 
 
@@ -45,7 +51,10 @@ MEASURES = {
     "normalize": (pixels.normalize, lambda image: image.ravel() / 127.5 - 1),
     "gray": (descriptors.to_grayscale, lambda image: plain.gray(image).ravel()),
     "histogram": (descriptors.color_histogram, plain.histogram),
-    "7 bins": (lambda p: descriptors.color_histogram(p, 7), lambda image: plain.histogram(image, 7)),
+    "7 bins": (
+        lambda p: descriptors.color_histogram(p, 7),
+        lambda image: plain.histogram(image, 7),
+    ),
 }
 
 
@@ -61,7 +70,9 @@ def test_measures(spark, name):
 def test_channel_stats_of_one_pixel(spark):
     stats = results(spark, descriptors.channel_stats)["dot"]
     levels = IMAGES["dot"].ravel().tolist()
-    assert [tuple(row.values()) for row in stats] == [(c, v, 0, v, v) for c, v in zip("RGB", levels)]
+    assert [tuple(row.values()) for row in stats] == [
+        (c, v, 0, v, v) for c, v in zip("RGB", levels)
+    ]
 
 
 def test_gradients_are_null_along_a_single_pixel(spark):
@@ -73,7 +84,9 @@ def test_gradients_are_null_along_a_single_pixel(spark):
 
 def test_handcrafted_features(spark):
     for path, features in results(spark, HandcraftedExtractor()).items():
-        np.testing.assert_allclose(features, plain.handcrafted(IMAGES[path]), 1e-7, 1e-9, err_msg=path)
+        np.testing.assert_allclose(
+            features, plain.handcrafted(IMAGES[path]), 1e-7, 1e-9, err_msg=path
+        )
 
 
 def test_perceptual_hashes(spark):
@@ -104,7 +117,9 @@ def test_nested_transforms_share_one_python_step(spark):
 @settings(deadline=None, database=None)
 @given(SIDES, SIDES, SIDES, SIDES, st.sampled_from(["bicubic", "lanczos"]))
 def test_stretching_equals_whole_number_arithmetic(height, width, new_height, new_width, method):
-    image, kernel = noise_image(height, width), plain.cubic if method == "bicubic" else plain.lanczos
+    image, kernel = (
+        noise_image(height, width), plain.cubic if method == "bicubic" else plain.lanczos
+    )
     expected = plain.resize(image, new_width, new_height, kernel)
     np.testing.assert_array_equal(stretch(image, new_width, new_height, method), expected)
 
@@ -112,7 +127,9 @@ def test_stretching_equals_whole_number_arithmetic(height, width, new_height, ne
 @settings(deadline=None, database=None)
 @given(SIDES, SIDES, SIDES, st.integers(0, 255), st.sampled_from(METHODS))
 def test_stretching_keeps_a_single_colour(height, width, side, level, method):
-    assert (stretch(np.full((height, width, 3), level, np.uint8), side, side, method) == level).all()
+    assert (
+        stretch(np.full((height, width, 3), level, np.uint8), side, side, method) == level
+    ).all()
 
 
 def test_nearest_stretching_repeats_pixels():

@@ -57,11 +57,17 @@ def test_importances_sum_to_one(spark, voted):
 def test_test_rows_and_partitioning_influence_no_stage(table, voted):
     rows = train_test_split(table).repartition(7)
     tampered = rows.withColumn("label", F.when(is_training(), F.col("label")).otherwise("unseen"))
-    outlier = feature_table(table.sparkSession, [("outlier", "fig", [1e6] * 12)]).withColumn("split", F.lit("test"))
+    outlier = feature_table(table.sparkSession, [("outlier", "fig", [1e6] * 12)]).withColumn(
+        "split", F.lit("test")
+    )
     again = evaluate_holdout(tampered.unionByName(outlier), [FOREST], components=4)
-    np.testing.assert_allclose(again.classifier.reduction.loadings, voted.classifier.reduction.loadings, atol=1e-12)
+    np.testing.assert_allclose(
+        again.classifier.reduction.loadings, voted.classifier.reduction.loadings, atol=1e-12
+    )
     assert again.classifier.forest.featureImportances == voted.classifier.forest.featureImportances
-    assert by_path(voted.predictions, "rf_label").items() <= by_path(again.predictions, "rf_label").items()
+    assert by_path(voted.predictions, "rf_label").items() <= by_path(
+        again.predictions, "rf_label"
+    ).items()
     assert again.classifier.labels == ["plum", "fig", ""]
 
 
@@ -74,7 +80,9 @@ def test_a_large_training_set_grows_one_forest_on_many_partitions(table, monkeyp
 
 
 def test_rebalancing_lifts_a_rare_class(spark):
-    blurred = [(f"common/{n}", "common", [n % 10]) for n in range(200)] + [(f"rare/{n}", "rare", [9]) for n in range(8)]
+    blurred = [(f"common/{n}", "common", [n % 10]) for n in range(200)] + [
+        (f"rare/{n}", "rare", [9]) for n in range(8)
+    ]
     rows = train_test_split(feature_table(spark, blurred))
     for rebalance, expected in ((False, "common"), (True, "rare")):
         holdout = evaluate_holdout(rows, [LOGISTIC], components=None, rebalance=rebalance)
@@ -85,14 +93,21 @@ def test_exactly_balanced_heavy_weights_are_learned(spark):
     rows = clustered_features({"common": 6000, "rare": 1}, width=100)
     training = feature_table(spark, rows).withColumn("split", F.lit("train"))
     holdout = evaluate_holdout(training, [LOGISTIC], components=None, rebalance=True)
-    assert holdout.classifier.pipeline.stages[-2].summary.objectiveHistory[0] == pytest.approx(np.log(2))
+    assert holdout.classifier.pipeline.stages[-2].summary.objectiveHistory[0] == pytest.approx(
+        np.log(2)
+    )
     assert by_path(holdout.predictions, PREDICTION) == {path: label for path, label, _ in rows}
 
 
 @pytest.mark.parametrize("components", [None, 3])
 def test_a_saved_model_scores_a_table_without_labels(spark, table, tmp_path, components):
     fit_pipeline(table, [FOREST], components).save(str(tmp_path / "model"))
-    odd = [("null", None, None), ("zero", None, [0] * 12), ("short", None, [1]), ("nan", None, [nan] * 12)]
+    odd = [
+        ("null", None, None),
+        ("zero", None, [0] * 12),
+        ("short", None, [1]),
+        ("nan", None, [nan] * 12),
+    ]
     loose = feature_table(spark, ROWS + odd).drop("label")
     scored = ImageClassifier.load(str(tmp_path / "model")).predict(loose)
     assert scored.columns == ["path", "features", PREDICTION]
@@ -112,6 +127,8 @@ def test_a_single_training_row_is_enough(table):
 
 def test_without_training_rows_there_is_no_model(table):
     holdout = evaluate_holdout(table.limit(1).withColumn("split", F.lit("test")), [FOREST])
-    assert holdout.classifier is None and by_path(holdout.predictions, PREDICTION) == {"plum/0": None}
+    assert holdout.classifier is None and by_path(
+        holdout.predictions, PREDICTION
+    ) == {"plum/0": None}
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_pipeline(table.limit(0), [FOREST])

@@ -46,7 +46,9 @@ def test_preview_sorts_by_bytes_and_filters_in_the_scan(spark, table, tmp_path):
 
 
 def test_unlabelled_rows_are_on_neither_side(table):
-    inside, outside = (by_path(classes.filter_class(table, "Q 2", exclude=side), "label") for side in (False, True))
+    inside, outside = (
+        by_path(classes.filter_class(table, "Q 2", exclude=side), "label") for side in (False, True)
+    )
     assert set(inside) == {"p3", "p4"} and len(outside) == 7
     sides = dict.fromkeys(inside, "class") | dict.fromkeys(outside, "others")
     assert by_path(classes.mark_class(table, "Q 2"), "side") == sides
@@ -71,6 +73,8 @@ def test_too_many_classes_for_a_model_are_refused(table, monkeypatch):
 
 
 def test_representatives_are_the_lowest_paths(table, either_join):
-    chosen = classes.class_representatives(features.usable_rows(table, width=2)).orderBy("class_rank")
+    chosen = classes.class_representatives(
+        features.usable_rows(table, width=2)
+    ).orderBy("class_rank")
     expected = [("Q 10", 1, "p10", [1, 2]), ("Q 2", 2, "p3", [0, 0]), ("q 2", 3, "p6", [5, 6])]
     assert list(map(tuple, chosen.collect())) == expected

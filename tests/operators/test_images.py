@@ -20,12 +20,19 @@ from tests.support.compare import by_path, plan_of, records
 from tests.support.formats import write_bmp, write_png
 
 IMAGE = plain.resize(noise_image(2, 3), 48, 32)
-FILES = {"a/x.jpg": write_png(IMAGE), "y.txt": write_bmp(IMAGE), "a/z.png": ERROR_PAGE, "a/lost.png": None}
+FILES = {
+    "a/x.jpg": write_png(IMAGE),
+    "y.txt": write_bmp(IMAGE),
+    "a/z.png": ERROR_PAGE,
+    "a/lost.png": None,
+}
 
 
 def test_content_decides_what_is_an_image(spark):
     files = file_table(spark, FILES)
-    assert by_path(images.filter_valid_images(files), "content") == {p: FILES[p] for p in ("a/x.jpg", "y.txt")}
+    assert by_path(images.filter_valid_images(files), "content") == {
+        p: FILES[p] for p in ("a/x.jpg", "y.txt")
+    }
     assert set(by_path(images.decode_images(files), "pixels")) == {"a/x.jpg", "y.txt"}
     assert set(by_path(images.decode_images(files, keep_unreadable=True), "pixels")) == set(FILES)
 
@@ -36,22 +43,47 @@ def test_each_file_is_decoded_once(spark):
 
 
 def test_discovery_counts_each_whole_folder(spark, either_join):
-    paths = ["a/b/1.JPG", "a/b/.2.tiff", "c/b/1.webp", "a/1.Bmp", "x.png", "y.jpeg", "a/1.tif", "a/1.jpg.bak", "png"]
+    paths = [
+        "a/b/1.JPG",
+        "a/b/.2.tiff",
+        "c/b/1.webp",
+        "a/1.Bmp",
+        "x.png",
+        "y.jpeg",
+        "a/1.tif",
+        "a/1.jpg.bak",
+        "png",
+    ]
     found = images.discover_images(file_table(spark, dict.fromkeys(paths, b"")))
     assert by_path(found, "folder_files") == dict(zip(paths, [2, 2, 1, 1, 2, 2]))
 
 
 def test_union_keeps_repeated_rows(spark):
     uploads = upload_table(spark, [(1, "k/x.png", 0, b"abc")] * 2 + [(2, "y.png", 0, None)])
-    union = images.union_collections({"files": file_table(spark, {"k/x.png": b"a"}), "uploads": uploads})
+    union = images.union_collections(
+        {"files": file_table(spark, {"k/x.png": b"a"}), "uploads": uploads}
+    )
     rows = union.select("collection", "label", "length").orderBy("length").collect()
-    assert list(map(tuple, rows)) == [("uploads", None, None), ("files", "k", 1), *[("uploads", "k", 3)] * 2]
+    assert list(map(tuple, rows)) == [
+        ("uploads", None, None),
+        ("files", "k", 1),
+        *[("uploads", "k", 3)] * 2,
+    ]
 
 
 def test_larger_images_weigh_more_in_a_class_profile(spark):
-    table = pixel_table(spark, {"a": np.full((1, 1, 3), 255, np.uint8), "b": np.full((1, 3, 3), (15, 255, 255), np.uint8)})
-    profile = {row["channel"]: row for row in records(images.class_color_profile(images.with_label(table)))}
-    assert (profile["R"]["label"], profile["R"]["images"], profile["R"]["mean_value"]) == (None, 2, 75)
+    table = pixel_table(
+        spark,
+        {"a": np.full((1, 1, 3), 255, np.uint8), "b": np.full((1, 3, 3), (15, 255, 255), np.uint8)},
+    )
+    profile = {
+        row["channel"]: row for row in records(images.class_color_profile(images.with_label(table)))
+    }
+    assert (
+        profile["R"]["label"],
+        profile["R"]["images"],
+        profile["R"]["mean_value"],
+    ) == (None, 2, 75)
     assert profile["R"]["std_value"] == pytest.approx(np.std([255, 15, 15, 15]))
     assert profile["R"]["histogram"] == [3, *[0] * 14, 1]
     assert profile["G"]["std_value"] == 0
@@ -76,6 +108,9 @@ def test_only_wanted_images_get_a_varied_copy(spark):
 def test_augmented_jpegs_show_the_variation(spark):
     mirror_only = Augmentation(chance=1, angles=(0, 0), factors=(1, 1))
     encoded = augmentation.augment_to_jpeg(file_table(spark, FILES), mirror_only)
-    assert by_path(encoded.where(~F.col("is_valid")), "content") == {"a/z.png": ERROR_PAGE, "a/lost.png": None}
+    assert by_path(encoded.where(~F.col("is_valid")), "content") == {
+        "a/z.png": ERROR_PAGE,
+        "a/lost.png": None,
+    }
     for pixels in by_path(images.decode_images(encoded), "pixels").values():
         assert np.abs(as_image(pixels).astype(int) - IMAGE[:, ::-1]).mean() < 4

@@ -43,14 +43,18 @@ def test_scores_equal_mllibs_with_classes_missing_on_either_side(spark):
     table = from_records(spark, pairs, PAIRS)
     scores = metrics.classification_metrics(table, "label", "prediction").first()
     for ours, theirs in MLLIB_NAMES.items():
-        assert scores[ours] == pytest.approx(MulticlassClassificationEvaluator(metricName=theirs).evaluate(table))
+        assert scores[ours] == pytest.approx(
+            MulticlassClassificationEvaluator(metricName=theirs).evaluate(table)
+        )
 
 
 def test_scores_of_a_worked_example(spark):
     table = from_records(spark, [(0, 0), (0, 0), (0, 1), (1, 1), (1, 0), (2, 1)], PAIRS)
     scores = metrics.classification_metrics(table, "label", "prediction").first()
     assert tuple(scores) == pytest.approx((6, 0.5, 4 / 9, 0.5, 7 / 15))
-    never_predicted = metrics.per_class_metrics(table, "label", "prediction").where("class_index = 2")
+    never_predicted = metrics.per_class_metrics(
+        table, "label", "prediction"
+    ).where("class_index = 2")
     assert tuple(never_predicted.first()) == (2, 1, 0, 0, 0, 0, 0)
 
 
@@ -60,18 +64,31 @@ def test_no_rows_have_no_scores(spark):
 
 
 def test_only_images_with_all_three_predictions_get_a_vote(predictions):
-    voted = {row["path"]: (row["label_index"], row["prediction"]) for row in records(metrics.ensemble_vote(predictions))}
+    voted = {
+        row["path"]: (row["label_index"], row["prediction"])
+        for row in records(metrics.ensemble_vote(predictions))
+    }
     assert voted == {"agreed": (0, 0), "outvoted": (2, 2), "all differ": (None, 3)}
 
 
 def test_separate_tables_line_up_by_key(spark):
-    first = from_records(spark, [("a", 1, 7), ("b", 2, 8)], "path string, prediction int, label int")
-    second = from_records(spark, [("b", 3, 0), ("c", 4, 0)], "path string, prediction int, label int")
+    first = from_records(
+        spark, [("a", 1, 7), ("b", 2, 8)], "path string, prediction int, label int"
+    )
+    second = from_records(
+        spark, [("b", 3, 0), ("c", 4, 0)], "path string, prediction int, label int"
+    )
     joined = metrics.join_predictions({"rf": first, "lr": second})
     assert records(joined) == [{"path": "b", "rf_pred": 2, "label": 8, "lr_pred": 3}]
 
 
 def test_runs_without_a_forest_still_have_a_row(spark, predictions):
-    scored = metrics.score_runs(from_records(spark, [(1,), (2,), (3,)], "run_id bigint"), predictions)
-    rows = scored.select("run_id", "test_samples", "accuracy", "ensemble_accuracy").orderBy("run_id").collect()
+    scored = metrics.score_runs(
+        from_records(spark, [(1,), (2,), (3,)], "run_id bigint"), predictions
+    )
+    rows = (
+        scored.select("run_id", "test_samples", "accuracy", "ensemble_accuracy")
+        .orderBy("run_id")
+        .collect()
+    )
     assert list(map(tuple, rows)) == [(1, 3, 2 / 3, 1.0), (2, 0, None, None), (3, 0, None, None)]

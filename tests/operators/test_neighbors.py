@@ -19,12 +19,17 @@ def crowded_points() -> list[tuple]:
     grid = random.integers(-4, 5, (300, 3)).astype(float)
     grid[::3] = 0
     labels = random.choice(["hot", "hot", "a", "B", "b", "é"], 300).tolist()
-    rows = [(f"p{number}", label, point.tolist()) for number, (label, point) in enumerate(zip(labels, grid))]
+    rows = [
+        (f"p{number}", label, point.tolist())
+        for number, (label, point) in enumerate(zip(labels, grid))
+    ]
     return [*rows, ("far", "a", [1e4, 0.0, 0.0]), ("unlabelled", None, [0.0, 0.0, 0.0])]
 
 
 def unzipped(rows: list[tuple]) -> tuple[list[dict], np.ndarray]:
-    return [{"path": path, "label": label} for path, label, _ in rows], np.array([row[2] for row in rows])
+    return [{"path": path, "label": label} for path, label, _ in rows], np.array(
+        [row[2] for row in rows]
+    )
 
 
 def true_lookalikes(rows: list[tuple], k: int = 3) -> list[dict]:
@@ -57,11 +62,21 @@ def test_queries_need_no_label(spark, either_search):
     rows, probes = crowded_points(), {7: [0.0, 0.0, 0.0], 8: [3.5, -4.0, 9.0], 9: [9e3, 0.0, 0.0]}
     queries = from_records(spark, probes.items(), "query_id bigint, point array<double>")
     expected = [
-        {"query_id": probe, "neighbor_path": path, "neighbor_label": label, "distance": far, "neighbor_rank": rank}
+        {
+            "query_id": probe,
+            "neighbor_path": path,
+            "neighbor_label": label,
+            "distance": far,
+            "neighbor_rank": rank,
+        }
         for probe, point in probes.items()
-        for rank, (far, path, label) in enumerate(plain.nearest(point, *unzipped(rows), k=5), start=1)
+        for rank, (far, path, label) in enumerate(
+            plain.nearest(point, *unzipped(rows), k=5), start=1
+        )
     ]
-    assert_rows(neighbors.nearest_neighbors(queries, from_records(spark, rows, POINTS), 5), expected)
+    assert_rows(
+        neighbors.nearest_neighbors(queries, from_records(spark, rows, POINTS), 5), expected
+    )
 
 
 def test_a_scan_does_not_shuffle_the_candidates(spark):
@@ -74,7 +89,10 @@ def test_a_scan_does_not_shuffle_the_candidates(spark):
 def test_full_recall_is_exact(spark, monkeypatch, tile_rows):
     monkeypatch.setattr(cells, "TILE_ROWS", tile_rows)
     rows = crowded_points()
-    assert_rows(neighbors.lookalikes_of_every_row(from_records(spark, rows, POINTS), recall=1), true_lookalikes(rows))
+    assert_rows(
+        neighbors.lookalikes_of_every_row(from_records(spark, rows, POINTS), recall=1),
+        true_lookalikes(rows),
+    )
 
 
 @pytest.mark.parametrize(
@@ -83,25 +101,35 @@ def test_full_recall_is_exact(spark, monkeypatch, tile_rows):
 def test_few_candidates_give_few_rows(spark, sizes):
     rows = clustered_features(sizes)
     found = neighbors.lookalikes_of_every_row(from_records(spark, rows, POINTS))
-    expected = [{"path": row["path"], "neighbor_rank": row["neighbor_rank"]} for row in true_lookalikes(rows)]
+    expected = [
+        {"path": row["path"], "neighbor_rank": row["neighbor_rank"]}
+        for row in true_lookalikes(rows)
+    ]
     assert_rows(found.select("path", "neighbor_rank"), expected)
 
 
 def test_approximate_search_reaches_its_recall_on_shapeless_data_and_repeats(spark):
     random = np.random.default_rng(1)
-    rows = [(f"p{number}", f"class {number % 4}", random.normal(size=20).tolist()) for number in range(900)]
+    rows = [
+        (f"p{number}", f"class {number % 4}", random.normal(size=20).tolist())
+        for number in range(900)
+    ]
     table = from_records(spark, rows, POINTS)
     found = records(neighbors.lookalikes_of_every_row(table, recall=0.9))
     true_pairs = {(row["path"], row["neighbor_path"]) for row in true_lookalikes(rows)}
     assert len(found) == len(true_pairs)
-    assert np.mean([(row["path"], row["neighbor_path"]) in true_pairs for row in found]) == pytest.approx(0.9, abs=0.03)
+    assert np.mean(
+        [(row["path"], row["neighbor_path"]) in true_pairs for row in found]
+    ) == pytest.approx(0.9, abs=0.03)
     assert_rows(neighbors.lookalikes_of_every_row(table.repartition(7), recall=0.9), found)
 
 
 def test_nearest_to_one_point(spark):
     rows = crowded_points()
     found = neighbors.nearest_to_point(from_records(spark, rows, POINTS), (1, 2, 3), 6)
-    assert [row.path for row in found.collect()] == [hit[1] for hit in plain.nearest((1, 2, 3), *unzipped(rows), 6)]
+    assert [row.path for row in found.collect()] == [
+        hit[1] for hit in plain.nearest((1, 2, 3), *unzipped(rows), 6)
+    ]
 
 
 def test_a_file_is_attached_to_each_of_its_hits(spark, either_join):

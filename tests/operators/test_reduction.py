@@ -56,7 +56,10 @@ def test_too_few_rows(spark, rows):
     model = PrincipalComponents(3).fit(table)
     profile = reduction.explained_variance(spark, model)
     assert profile.count() == 0
-    assert list(map(tuple, reduction.components_for_threshold(profile).collect())) == [(95, None, None), (99, None, None)]
+    assert list(map(tuple, reduction.components_for_threshold(profile).collect())) == [
+        (95, None, None),
+        (99, None, None),
+    ]
     assert reduction.projection_2d(table, model).count() == rows
 
 
@@ -104,5 +107,11 @@ def test_a_saved_model_projects_alike(spark, tmp_path):
 
 def test_an_unreachable_threshold_is_null(spark):
     shares = from_records(spark, [(3, 0.125), (1, 0.5), (2, 0.25)], "component int, ratio double")
-    needed = reduction.components_for_threshold(reduction.cumulative_variance(shares), (50, 80, 99), configured=2)
-    assert [tuple(row.values()) for row in records(needed)] == [(50, 1, 1), (80, 3, None), (99, None, None)]
+    needed = reduction.components_for_threshold(
+        reduction.cumulative_variance(shares), (50, 80, 99), configured=2
+    )
+    assert [tuple(row.values()) for row in records(needed)] == [
+        (50, 1, 1),
+        (80, 3, None),
+        (99, None, None),
+    ]

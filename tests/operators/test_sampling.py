@@ -14,13 +14,19 @@ CLASS_SIZES = {"hot": 3000, "near": 2999, "third": 1000, "odd": 700, "lone": 1,
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    members = [(f"{label}/{number}", label) for label, size in CLASS_SIZES.items() for number in range(size)]
+    members = [
+        (f"{label}/{number}", label)
+        for label, size in CLASS_SIZES.items()
+        for number in range(size)
+    ]
     return from_records(spark, members, "path string, label string")
 
 
 def test_a_rows_side_depends_on_its_path_alone(rows):
     sides = by_path(sampling.train_test_split(rows), "split")
-    assert Counter(sides.values())["test"] == pytest.approx(0.2 * len(sides), abs=1.8 * len(sides) ** 0.5)
+    assert Counter(sides.values())["test"] == pytest.approx(
+        0.2 * len(sides), abs=1.8 * len(sides) ** 0.5
+    )
     some = rows.where(F.col("label") == "odd").repartition(7).withColumn("label", F.lit("renamed"))
     assert by_path(sampling.train_test_split(some), "split").items() <= sides.items()
     assert by_path(sampling.train_test_split(rows, seed=1), "split") != sides
@@ -28,7 +34,11 @@ def test_a_rows_side_depends_on_its_path_alone(rows):
 
 def test_counts_add_up(rows):
     counts = sampling.dataset_counts(sampling.train_test_split(rows)).first()
-    assert counts.train_samples + counts.test_samples == counts.total_images == sum(CLASS_SIZES.values())
+    assert (
+        counts.train_samples + counts.test_samples
+        == counts.total_images
+        == sum(CLASS_SIZES.values())
+    )
     assert counts.num_classes == 5
 
 
@@ -71,7 +81,9 @@ def test_copies_of_one_row_are_made_by_many_tasks(rows, monkeypatch):
 
 
 def test_amplifying_squares_the_imbalance(rows):
-    amplified = sampling.rebalance_classes(rows.where(F.col("label").isin("odd", "hot")), amplify=True)
+    amplified = sampling.rebalance_classes(
+        rows.where(F.col("label").isin("odd", "hot")), amplify=True
+    )
     assert dict(amplified.groupBy("label").count().collect()) == {"odd": 700, "hot": 3000**2 // 700}
 
 

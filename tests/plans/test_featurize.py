@@ -20,12 +20,21 @@ IMAGES = {
 
 @pytest.mark.parametrize("walk", [False, True])
 def test_a_rerun_replaces_what_a_stopped_run_left(spark, root, results, extractor, walk):
-    plant_tree(results / "features", {"part-0.parquet": b"half", "_temporary/0/task_1/part-1.parquet": b"half"})
+    plant_tree(
+        results / "features",
+        {"part-0.parquet": b"half", "_temporary/0/task_1/part-1.parquet": b"half"},
+    )
     expected = [
-        {"path": path, "label": plain.label_of(path), "features": plain.embedding(image, small_layers())}
+        {
+            "path": path,
+            "label": plain.label_of(path),
+            "features": plain.embedding(image, small_layers()),
+        }
         for path, image in IMAGES.items()
     ]
-    assert_rows(featurize_photos(spark, root, str(results), extractor, walk=walk), expected, atol=1e-5)
+    assert_rows(
+        featurize_photos(spark, root, str(results), extractor, walk=walk), expected, atol=1e-5
+    )
 
 
 def test_images_go_from_file_to_features_without_a_shuffle(spark, root, extractor):
@@ -41,11 +50,26 @@ def test_results_may_not_replace_the_photos(spark, tmp_path, extractor):
 
 
 @pytest.mark.parametrize("asked, kept", [(2, 2), (100, 10)])
-def test_components_cover_the_readable_labelled_photos(spark, root, results, extractor, asked, kept):
+def test_components_cover_the_readable_labelled_photos(
+    spark, root, results, extractor, asked, kept
+):
     paths = [path for path, image in IMAGES.items() if image is not None and "/" in path]
-    points, _ = plain.principal_components(np.array([plain.embedding(IMAGES[path], small_layers()) for path in paths]), 2)
-    exported = export_photo_components(spark, root, str(results), extractor, components=asked, single_file=True)
-    expected = [{"path": path, "label": plain.label_of(path), "components": point} for path, point in zip(paths, points)]
-    assert_rows(exported.selectExpr("path", "label", "slice(components, 1, 2) AS components"), expected, atol=1e-3)
+    points, _ = plain.principal_components(
+        np.array([plain.embedding(IMAGES[path], small_layers()) for path in paths]), 2
+    )
+    exported = export_photo_components(
+        spark, root, str(results), extractor, components=asked, single_file=True
+    )
+    expected = [
+        {"path": path, "label": plain.label_of(path), "components": point}
+        for path, point in zip(paths, points)
+    ]
+    assert_rows(
+        exported.selectExpr("path", "label", "slice(components, 1, 2) AS components"),
+        expected,
+        atol=1e-3,
+    )
     (matrix,) = (results / "components").glob("*.csv")
-    assert matrix.read_text().split("\n")[0] == "path,label," + ",".join(f"PC{n + 1}" for n in range(kept))
+    assert matrix.read_text().split("\n")[0] == "path,label," + ",".join(
+        f"PC{n + 1}" for n in range(kept)
+    )

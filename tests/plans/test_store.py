@@ -13,13 +13,15 @@ from tests.support.formats import write_png
 
 @dataclass(frozen=True)
 class WidthExtractor:
-    """Gives an image's width and a mark of who extracted it, and can be made to fail on one width."""
+    """Gives an image's width and a mark of who extracted it; can fail on one width."""
 
     mark: int = 0
     fails_at: int = -1
 
     def __call__(self, pixels):
-        width = F.when(pixels.width == self.fails_at, F.raise_error("executor lost")).otherwise(pixels.width)
+        width = F.when(
+            pixels.width == self.fails_at, F.raise_error("executor lost")
+        ).otherwise(pixels.width)
         return F.array(width, F.lit(self.mark)).cast("array<float>")
 
 
@@ -54,7 +56,13 @@ def store(spark, tmp_path):
 def test_only_newer_readable_versions_are_extracted(spark, store):
     store(mark=1).merge(upload_table(spark, UPLOADS))
     store(mark=2).merge(upload_table(spark, UPLOADS))
-    expected = {"k/same": [1, 0], "k/replaced": [12, 1], "k/tied": [3, 0], "k/damaged": [17, 1], "new": [18, 1]}
+    expected = {
+        "k/same": [1, 0],
+        "k/replaced": [12, 1],
+        "k/tied": [3, 0],
+        "k/damaged": [17, 1],
+        "new": [18, 1],
+    }
     assert by_path(store().read(), "features") == expected
     assert by_path(store().read(), "upload_id") == dict(zip(expected, [None, 2, None, 7, 8]))
 
@@ -67,7 +75,9 @@ def test_a_stop_during_the_merge_leaves_the_old_store(spark, store):
 
 
 def test_a_second_attempt_does_only_what_the_first_left(spark, tmp_path):
-    files = file_table(spark, {f"k/{width}": png(width) for width in range(1, 31)} | {"k/damaged": ERROR_PAGE})
+    files = file_table(
+        spark, {f"k/{width}": png(width) for width in range(1, 31)} | {"k/damaged": ERROR_PAGE}
+    )
     slices = iter([WidthExtractor(mark=1)] * 2)
 
     def stops_in_the_third_slice(pixels):
@@ -78,8 +88,13 @@ def test_a_second_attempt_does_only_what_the_first_left(spark, tmp_path):
     finished = featurize_remaining(files, str(tmp_path), WidthExtractor(mark=2), files_per_slice=8)
     attempts = by_path(finished, "attempt")
     assert len(attempts) == 31 and set(attempts.values()) == {1, 2}
-    assert {path: features[1] for path, features in by_path(finished, "features").items()} == attempts
+    assert (
+        {path: features[1] for path, features in by_path(finished, "features").items()} == attempts
+    )
 
     commits = set(tmp_path.iterdir())
-    assert by_path(featurize_remaining(files, str(tmp_path), WidthExtractor(mark=3)), "attempt") == attempts
+    assert (
+        by_path(featurize_remaining(files, str(tmp_path), WidthExtractor(mark=3)), "attempt")
+        == attempts
+    )
     assert set(tmp_path.iterdir()) == commits

@@ -11,7 +11,11 @@ from tests.support.formats import read_image
 
 FILES = orchard()
 MANIFEST = plain.manifest(
-    {path: plain.perceptual_hash(read_image(data)) for path, data in FILES.items() if plain.has_image_name(path)}
+    {
+        path: plain.perceptual_hash(read_image(data))
+        for path, data in FILES.items()
+        if plain.has_image_name(path)
+    }
 )
 DROPPED = {row["path"] for row in MANIFEST if row["action"] == "drop"}
 STAYING = {path: content for path, content in FILES.items() if path not in DROPPED}
@@ -45,5 +49,8 @@ def test_thinning_a_table_replaces_its_three_datasets(spark, results):
     remaining = pq.read_table(results / "remaining_files")
     assert remaining.column_names == ["path", "modification_time", "length", "content"]
     assert {row["path"]: row["content"] for row in remaining.to_pylist()} == STAYING
-    summary = {row["folder"]: row["files_dropped"] for row in pq.read_table(results / "summary").to_pylist()}
+    summary = {
+        row["folder"]: row["files_dropped"]
+        for row in pq.read_table(results / "summary").to_pylist()
+    }
     assert summary["lot/Red, Ripe"] == 16

@@ -11,7 +11,9 @@ from tests.support.compare import by_path, records, table_records
 
 
 def held_out_accuracy(rows: list[dict], column: str = "predicted_label") -> float:
-    assert {row[column] for row in rows} <= {row["label"] for row in rows if row["split"] == "train"}
+    assert {row[column] for row in rows} <= {
+        row["label"] for row in rows if row["split"] == "train"
+    }
     return np.mean([row[column] == row["label"] for row in rows if row["split"] == "test"])
 
 
@@ -19,7 +21,10 @@ def held_out_accuracy(rows: list[dict], column: str = "predicted_label") -> floa
 def predictions_of(spark, tables):
     """Runs a query and checks that it returns every usable row once, on the usual split."""
     sides = by_path(classes.train_test_split(spark, tables), "split")
-    usable = [(row["path"], row["label"], sides[row["path"]]) for row in samples.usable_features(tables)[0]]
+    usable = [
+        (row["path"], row["label"], sides[row["path"]])
+        for row in samples.usable_features(tables)[0]
+    ]
 
     def run(query) -> list[dict]:
         rows = records(query(spark, tables))
@@ -74,7 +79,8 @@ def test_forest_relies_on_the_leading_components(spark, tables):
 
 def test_loose_photos_mostly_get_the_nearest_class(spark, tables):
     rows, matrix = samples.usable_features(tables)
-    labels, deviations = np.array([row["label"] for row in rows], object), matrix.std(axis=0, ddof=1)
+    labels = np.array([row["label"] for row in rows], object)
+    deviations = matrix.std(axis=0, ddof=1)
     deviations[deviations == 0] = np.inf
     centres = {label: matrix[labels == label].mean(axis=0) for label in set(labels)}
     loose = {
@@ -88,7 +94,9 @@ def test_loose_photos_mostly_get_the_nearest_class(spark, tables):
     }
 
     def nearest_class(vector):
-        return min(centres, key=lambda label: np.linalg.norm((centres[label] - vector) / deviations))
+        return min(
+            centres, key=lambda label: np.linalg.norm((centres[label] - vector) / deviations)
+        )
 
     agree = [label == nearest_class(loose[path]) for path, label in predicted.items() if label]
     assert np.mean(agree) >= 0.75

@@ -1,4 +1,4 @@
-"""Reduction and search on the sample tables, against a singular value decomposition and brute force."""
+"""Reduction and search on the sample tables, against plain linear algebra and brute force."""
 
 from collections import defaultdict
 
@@ -80,7 +80,9 @@ def test_nearly_all_approximate_lookalikes_are_true_ones(spark, tables, rows, po
         distances = np.where(labels == row["label"], np.inf, np.linalg.norm(points - point, axis=1))
         assert len(set(others)) == len(found[row["path"]]) == 3
         assert [hit["neighbor_label"] for hit in hits] == list(labels[others])
-        assert [hit["distance"] for hit in hits] == pytest.approx(sorted(distances[others]), abs=1e-8)
+        assert [hit["distance"] for hit in hits] == pytest.approx(
+            sorted(distances[others]), abs=1e-8
+        )
         true_hits += (distances[others] <= np.sort(distances)[2] + 1e-9).sum()
     assert true_hits / (3 * len(rows)) >= 0.94
 

@@ -37,7 +37,9 @@ def test_a_local_session_gets_one_folder_of_its_own(tmp_path, monkeypatch):
     assert Path(folder).parent == tmp_path and storage.shared_folder(session) == folder
 
 
-@pytest.mark.parametrize("target", ["/data/photos", "file:///data/photos/", "/data", "/data/photos/out"])
+@pytest.mark.parametrize(
+    "target", ["/data/photos", "file:///data/photos/", "/data", "/data/photos/out"]
+)
 def test_overlapping_targets_are_refused(spark, target):
     with pytest.raises(ValueError, match="overlaps"):
         storage.require_apart(spark, "/data/photos", target)

@@ -48,7 +48,9 @@ def test_changes_are_folded_before_they_pile_up(keyed, rows, monkeypatch):
     assert content(keyed) == [*((f"key {number}", number) for number in range(7)), ("latest", 6)]
 
 
-def test_small_changes_neither_rewrite_nor_shuffle_a_large_snapshot(spark, keyed, rows, monkeypatch):
+def test_small_changes_neither_rewrite_nor_shuffle_a_large_snapshot(
+    spark, keyed, rows, monkeypatch
+):
     monkeypatch.setattr(commits, "MIN_CHANGES_TO_FOLD", 2)
     keyed.replace(spark.range(20_000).selectExpr("md5(string(id)) AS name", "int(id) AS value"))
     for number in range(3):

@@ -65,7 +65,9 @@ def test_only_the_first_root_that_loads_is_read(spark, root, tmp_path):
         "copy": root,
         "older copy": plant_tree(tmp_path / "older", {"old.jpg": b"x"}),
     }
-    assert by_path(scan_first_available(spark, roots), "root_name") == dict.fromkeys(SCANNED, "copy")
+    assert by_path(
+        scan_first_available(spark, roots), "root_name"
+    ) == dict.fromkeys(SCANNED, "copy")
 
 
 def test_the_error_names_every_root_tried(spark, tmp_path):
@@ -80,14 +82,18 @@ def test_listing_finds_hidden_and_empty_files(spark, root, entries_per_visit):
 
 
 def test_both_ways_of_listing_agree_on_times(spark, root):
-    scanned, walked = (by_path(scan_files(spark, root, walk=walk), "modification_time") for walk in (False, True))
+    scanned, walked = (
+        by_path(scan_files(spark, root, walk=walk), "modification_time") for walk in (False, True)
+    )
     assert all(abs(scanned[path] - walked[path]).total_seconds() < 0.002 for path in SCANNED)
 
 
 def test_a_table_becomes_a_tree_and_may_be_written_again(spark, tmp_path):
     files = SCANNED | SKIPPED
     for _ in range(2):
-        assert walking.write_tree(file_table(spark, files), str(tmp_path / "new root")) == len(files)
+        assert walking.write_tree(
+            file_table(spark, files), str(tmp_path / "new root")
+        ) == len(files)
         assert tree_contents(tmp_path / "new root") == files
 
 

@@ -78,7 +78,9 @@ def file_table(spark: SparkSession, files: dict[str, bytes | None]) -> DataFrame
 
 def upload_table(spark: SparkSession, uploads: list[tuple]) -> DataFrame:
     """From tuples of upload id, path, hours after noon and content."""
-    rows = [(id_, path, NOON + timedelta(hours=hours), NOON, data) for id_, path, hours, data in uploads]
+    rows = [
+        (id_, path, NOON + timedelta(hours=hours), NOON, data) for id_, path, hours, data in uploads
+    ]
     return from_records(spark, rows, UPLOADS)
 
 
@@ -105,7 +107,9 @@ def clustered_features(sizes: dict[str, int], width: int = 12, seed: int = 0) ->
     random, rows = np.random.default_rng(seed), []
     for label, size in sizes.items():
         vectors = random.normal(random.normal(0, 4, width), 1, (size, width)).astype(np.float32)
-        rows += [(f"{label}/{number}", label, vector.tolist()) for number, vector in enumerate(vectors)]
+        rows += [
+            (f"{label}/{number}", label, vector.tolist()) for number, vector in enumerate(vectors)
+        ]
     return rows
 
 
@@ -119,7 +123,9 @@ def small_layers() -> list[dict]:
             "kernel_size": side,
             "in_channels": inputs,
             "out_channels": outputs,
-            "weights": np.float32(random.normal(0, 0.5 / side, side * side * inputs * outputs)).tolist(),
+            "weights": np.float32(
+                random.normal(0, 0.5 / side, side * side * inputs * outputs)
+            ).tolist(),
             "bias": np.float32(random.uniform(0.5, 2, outputs)).tolist(),
         }
         for number, (side, inputs, outputs) in enumerate(shapes)
@@ -127,4 +133,6 @@ def small_layers() -> list[dict]:
 
 
 def small_network(spark: SparkSession) -> TileNetwork:
-    return network_from_table(from_records(spark, small_layers()[::-1], SCHEMAS["backbone_weights"]))
+    return network_from_table(
+        from_records(spark, small_layers()[::-1], SCHEMAS["backbone_weights"])
+    )

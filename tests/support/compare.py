@@ -44,7 +44,8 @@ def assert_rows(result: DataFrame, expected: list[dict], rel: float = 1e-9, atol
         for name, kind in result.dtypes:
             where = f"{name} of {order(got)[0][:2]}"
             if kind in ("double", "array<double>", "array<float>") and wanted[name] is not None:
-                assert np.array_equal(np.equal(got[name], None), np.equal(wanted[name], None)), where
+                gaps = (np.equal(value, None) for value in (got[name], wanted[name]))
+                assert np.array_equal(*gaps), where
                 left, right = (np.array(value, float) for value in (got[name], wanted[name]))
                 np.testing.assert_allclose(left, right, rel, atol, err_msg=where)
             else:

@@ -98,7 +98,9 @@ def handcrafted(image: np.ndarray | None) -> list[float]:
     if image is None:
         return [0.0] * 512
     square = resize(image, 128, 128)
-    return [*histogram(square), *np.ravel(channel_stats(square)), *gradient_stats(square)] + [0] * 448
+    return (
+        [*histogram(square), *np.ravel(channel_stats(square)), *gradient_stats(square)] + [0] * 448
+    )
 
 
 def perceptual_hash(image: np.ndarray | None) -> list[int] | None:
@@ -109,7 +111,9 @@ def perceptual_hash(image: np.ndarray | None) -> list[int] | None:
     waves = np.array([np.cos(np.pi * u * (2 * np.arange(64) + 1) / 128) for u in range(16)])
     terms = np.einsum("yx,uy,vx->uv", square, waves, waves, optimize=True).ravel()
     median = np.sort(terms)[127:129].mean()
-    bits = int("".join("1" if term - median > 1e-6 else "0" for term in terms), 2).to_bytes(32, "big")
+    bits = int(
+        "".join("1" if term - median > 1e-6 else "0" for term in terms), 2
+    ).to_bytes(32, "big")
     return [int.from_bytes(bits[at : at + 8], "big", signed=True) for at in range(0, 32, 8)]
 
 
@@ -139,7 +143,7 @@ def scale(matrix: np.ndarray) -> np.ndarray:
 
 
 def principal_components(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The components of the scaled rows and all variance shares, by singular value decomposition."""
+    """The components of the scaled rows and all variance shares, from singular values."""
     scaled = scale(matrix)
     _, singular, axes = np.linalg.svd(scaled - scaled.mean(axis=0), full_matrices=False)
     signed = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:count]]
@@ -153,13 +157,17 @@ def nearest(point, rows: list[dict], points: np.ndarray, k: int, unlike: str | N
     return [entry for entry in ranked if unlike is None or entry[2] not in (unlike, None)][:k]
 
 
-def class_neighbors(rows: list[dict], points: np.ndarray, classes: int | None, k: int) -> list[dict]:
+def class_neighbors(
+    rows: list[dict], points: np.ndarray, classes: int | None, k: int
+) -> list[dict]:
     found = []
     for label in sorted({row["label"] for row in rows} - {None})[:classes]:
         path, at = min((row["path"], at) for at, row in enumerate(rows) if row["label"] == label)
         for rank, hit in enumerate(nearest(points[at], rows, points, k, unlike=label), start=1):
             anchor = {"anchor_label": label, "neighbor_rank": rank, "anchor_path": path}
-            found.append(anchor | {"neighbor_path": hit[1], "neighbor_label": hit[2], "distance": hit[0]})
+            found.append(
+                anchor | {"neighbor_path": hit[1], "neighbor_label": hit[2], "distance": hit[0]}
+            )
     return found
 
 
@@ -195,5 +203,7 @@ def manifest(hashes: dict[str, list[int] | None]) -> list[dict]:
     for path in hashes:
         order = places.get(path, {}).get("pick_order")
         action = "keep" if order else "drop" if path in places else "unreadable"
-        rows.append({"path": path, "folder": folder_of(path), "action": action, "pick_order": order})
+        rows.append(
+            {"path": path, "folder": folder_of(path), "action": action, "pick_order": order}
+        )
     return rows

@@ -22,7 +22,9 @@ def readable_images(folder: str) -> dict[str, np.ndarray]:
 @cache
 def layers(folder: str) -> list[dict]:
     rows = sorted(table_records(folder, "backbone_weights"), key=lambda row: row["layer_no"])
-    return [row | {"weights": np.array(row["weights"]), "bias": np.array(row["bias"])} for row in rows]
+    return [
+        row | {"weights": np.array(row["weights"]), "bias": np.array(row["bias"])} for row in rows
+    ]
 
 
 @cache
