@@ -19,6 +19,7 @@ from pixelgrove.runtime.session import build_session
 from pixelgrove.runtime.storage import require_apart
 from pixelgrove.sources.networks import network_from_table, read_onnx_network
 from pixelgrove.sources.tables import FEATURES, FILES, UPLOADS
+from pixelgrove.sources.trees import SCAN_METHODS, Scan
 from pixelgrove.streaming import scaler, uploads
 from pixelgrove.streaming.inbox import read_inbox
 
@@ -51,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
         for add_options in options:
             add_options(job)
 
-    walk = _option("--walk", "list a very large tree on the executors", action="store_true")
+    on_all = _option("--reduce-on-all", "fit the reduction on test rows too", action="store_true")
     legacy = _option("--legacy", "use the older Parquet list layout", action="store_true")
     single = _option("--single-file", "write the CSV as one file", action="store_true")
     resume = _option("--resume", "continue a stopped copy in new_root", action="store_true")
@@ -68,13 +69,15 @@ def build_parser() -> argparse.ArgumentParser:
     )
     main_forest, deep_forest = _forest_options(MAIN_FOREST), _forest_options(DEEP_FOREST)
     plain_forest = _forest_options(UNREDUCED_FOREST)
-    features, stream = _extractor_options, _stream_options
+    features, scan, stream = _extractor_options, _scan_options, _stream_options
 
-    add("featurize", _featurize, "root results", features, on_error, legacy, walk)
-    add("export-components", _export, "root results", features, reduce, single, walk)
-    add("classify", _classify, "root results", features, fallback, reduce, main_forest, walk)
-    add("explore", _explore, "root results", features, reduce, deep_forest, single, walk)
-    add("classify-handcrafted", _classify_handcrafted, "root results", plain_forest, walk)
+    add("featurize", _featurize, "root results", features, on_error, legacy, scan)
+    add("export-components", _export, "root results", features, reduce, single, scan)
+    add(
+        "classify", _classify, "root results", features, fallback, reduce, on_all, main_forest, scan
+    )
+    add("explore", _explore, "root results", features, reduce, on_all, deep_forest, single, scan)
+    add("classify-handcrafted", _classify_handcrafted, "root results", plain_forest, scan)
     add("thin-tree", _thin_tree, "root new_root", keep, resume)
     add("thin-table", _thin_table, "files results", keep)
     add("resume-featurize", _resume_featurize, "files dataset", features, on_error)
@@ -90,33 +93,35 @@ def _featurize(spark: SparkSession, args: Arguments) -> None:
     """Store the features of a photo tree as Parquet."""
     extractor = _extractor(spark, args, args.on_error)
     featurize.featurize_photos(
-        spark, args.root, args.results, extractor, legacy=args.legacy, walk=args.walk
+        spark, args.root, args.results, extractor, legacy=args.legacy, scan=_scan(args)
     )
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write the principal components of a photo tree as CSV."""
-    options = _picked(args, "components", "single_file", "walk")
+    options = _picked(args, "components", "single_file") | {"scan": _scan(args)}
     extractor = _extractor(spark, args)
     featurize.export_photo_components(spark, args.root, args.results, extractor, **options)
 
 
 def _classify(spark: SparkSession, args: Arguments) -> None:
     """Train three classifiers on a photo tree and report their scores."""
-    options = _picked(args, "fallback_root", "components", "walk") | {"forest": _forest(args)}
+    options = _picked(args, "fallback_root", "components", "reduce_on_all")
+    options |= {"forest": _forest(args), "scan": _scan(args)}
     classify.classify_photos(spark, args.root, args.results, _extractor(spark, args), **options)
 
 
 def _explore(spark: SparkSession, args: Arguments) -> None:
     """Like classify, with a deeper forest, look-alikes and the component matrix."""
-    options = _picked(args, "components", "single_file", "walk") | {"forest": _forest(args)}
+    options = _picked(args, "components", "single_file", "reduce_on_all")
+    options |= {"forest": _forest(args), "scan": _scan(args)}
     classify.explore_photos(spark, args.root, args.results, _extractor(spark, args), **options)
 
 
 def _classify_handcrafted(spark: SparkSession, args: Arguments) -> None:
     """Train a forest on the colour and texture of a photo tree and report its scores."""
     forest = _forest(args)
-    classify.classify_handcrafted(spark, args.root, args.results, forest=forest, walk=args.walk)
+    classify.classify_handcrafted(spark, args.root, args.results, forest=forest, scan=_scan(args))
 
 
 def _thin_tree(spark: SparkSession, args: Arguments) -> None:
@@ -193,6 +198,12 @@ def _forest_options(preset: Forest) -> Options:
     return add_options
 
 
+def _scan_options(job: argparse.ArgumentParser) -> None:
+    how = "list the root with Spark, walk it on the executors, or read it as a Parquet table"
+    _option("--scan", how, choices=SCAN_METHODS, default=Scan.method)(job)
+    _option("--ending", "take the file names that end in this", default=Scan.ending)(job)
+
+
 def _stream_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--interval", help="keep running, with a batch every so often: '5 minutes'")
     job.add_argument("--files-per-batch", type=int, help="the most inbox files in one batch")
@@ -207,6 +218,10 @@ def _extractor(spark: SparkSession, args: Arguments, on_error: str = "zeros") ->
     return NetworkExtractor(network_from_table(spark.read.parquet(args.weights)), on_error)
 
 
+def _scan(args: Arguments) -> Scan:
+    return Scan(args.ending, args.scan)
+
+
 def _forest(args: Arguments) -> Forest:
     return replace(args.preset, trees=args.trees, max_depth=args.max_depth)
 

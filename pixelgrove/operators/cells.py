@@ -34,6 +34,7 @@ from pixelgrove.operators.scoring import (
 )
 from pixelgrove.runtime.layout import broadcast_if_small, first_per_group, full_width
 from pixelgrove.runtime.storage import materialize
+from pixelgrove.sources.tables import from_records
 
 # Sending a query to a cell costs about as much as comparing it with this many candidates.
 MIN_CELL_ROWS = 500
@@ -85,12 +86,15 @@ def search_by_cells(
     """
     pivots = _draw_pivots(candidates, k, other_label)
     if not pivots.num_rows:
-        return search_by_scan(pivots, queries.schema, candidates, k, other_label)
+        schema = pair_schema(queries.schema, candidates.schema)
+        return rank_pairs(from_records(queries.sparkSession, [], schema), k)
     cells = queries.sparkSession.sparkContext.broadcast(Cells(pivots, k, other_label))
 
     # Of equal candidates only the k lowest paths can ever win, however many copies there are.
+    # Their hash comes first so that sorting them rarely has to compare arrays.
     alike = [name for name in ("label", "point") if name in candidates.columns]
-    contenders = first_per_group(candidates, alike, ["path"], k, "_copy").drop("_copy")
+    copies = [F.xxhash64(*alike), *alike]
+    contenders = first_per_group(candidates, copies, ["path"], k, "_copy").drop("_copy")
     residents = materialize(contenders.withColumn("cell", _home_cell(cells)))
     depth = 1.0 if recall >= 1 else _depth_for_recall(queries, residents, cells.value, recall)
     routes = materialize(queries.withColumn("cell", _cells_to_visit(cells, depth)))

@@ -19,6 +19,7 @@ from pixelgrove.operators.metrics import classification_metrics
 from pixelgrove.operators.reduction import COMPONENTS, PrincipalComponents, PrincipalComponentsModel
 from pixelgrove.operators.sampling import copies_to_balance, is_training
 from pixelgrove.operators.scaling import ArrayToVector, fit_scaler
+from pixelgrove.runtime.stopwatch import Stopwatch
 from pixelgrove.runtime.storage import materialize
 from pixelgrove.sources.tables import from_records
 
@@ -112,9 +113,9 @@ def fit_pipeline(
 
     The features are scaled and, if ``components`` is given, reduced to that many.
     """
-    preparation, values = _fit_preparation(training, components)
-    if not values:
+    if training.isEmpty():
         raise ValueError("There are no labelled rows to train on")
+    preparation, values = _fit_preparation(training, components)
     prepared = _prepare(training.select("path", "label", "features"), preparation, values)
     decision = _fit_decision(TrainingSet(prepared, values), learners)
     return ImageClassifier(PipelineModel(preparation + decision))
@@ -126,29 +127,39 @@ def evaluate_holdout(
     components: int | None = COMPONENTS,
     *,
     rebalance: bool = False,
+    reduce_on_all: bool = False,
+    clock: Stopwatch | None = None,
 ) -> Holdout:
     """Like :func:`fit_pipeline` on the training rows of a ``split``; no stage sees a test row.
 
     With ``rebalance`` the classifiers, but not scaling or reduction, count each training row as
     often as its new column ``copies`` says. Weights have that effect without copying any row.
+
+    ``reduce_on_all`` does let scaling and reduction see the features of test rows. The components
+    then describe the whole collection, at the price of slightly flattering scores.
     """
+    clock = clock or Stopwatch()
     columns = [*(f"{learner.name}_label" for learner in learners), PREDICTION]
-    preparation, values = _fit_preparation(rows.where(is_training()), components)
-    if not values:
-        unknown = dict.fromkeys(columns, F.lit(None).cast("string"))
-        described = _with_copies(rows) if rebalance else rows
-        predictions = described.drop("features").withColumns(unknown)
-        return Holdout(None, None, predictions, dict.fromkeys(columns, dict.fromkeys(SCORES)))
-
-    prepared = _prepare(rows, preparation, values)
-    if rebalance:
-        prepared = _lay_out(_with_copies(prepared), values)
-    training = TrainingSet(prepared.where(is_training()), values, "copies" if rebalance else None)
-    decision = _fit_decision(training, learners)
-    predicted = _with_verdict(PipelineModel(decision).transform(prepared), decision)
-    predictions = materialize(predicted.select(*prepared.drop(INPUT).columns, *columns))
+    training_rows = rows.where(is_training())
+    if training_rows.isEmpty():
+        return _untrained(_with_copies(rows) if rebalance else rows, columns)
+
+    with clock.stage("preparation"):
+        preparation, values = _fit_preparation(rows if reduce_on_all else training_rows, components)
+        prepared = _prepare(rows, preparation, values)
+        if rebalance:
+            prepared = _lay_out(_with_copies(prepared), values)
+    with clock.stage("model_training"):
+        weight = "copies" if rebalance else None
+        decision = _fit_decision(
+            TrainingSet(prepared.where(is_training()), values, weight), learners
+        )
+    with clock.stage("evaluation"):
+        predicted = _with_verdict(PipelineModel(decision).transform(prepared), decision)
+        predictions = materialize(predicted.select(*prepared.drop(INPUT).columns, *columns))
+        scores = _test_scores(predictions, columns)
     classifier = ImageClassifier(PipelineModel(preparation + decision))
-    return Holdout(classifier, prepared, predictions, _test_scores(predictions, columns))
+    return Holdout(classifier, prepared, predictions, scores)
 
 
 def top_feature_importances(
@@ -168,16 +179,19 @@ def top_feature_importances(
     return from_records(spark, records, schema)
 
 
+def _untrained(rows: DataFrame, columns: list[str]) -> Holdout:
+    unknown = dict.fromkeys(columns, F.lit(None).cast("string"))
+    scores = {column: dict.fromkeys(SCORES) for column in columns}
+    return Holdout(None, None, rows.drop("features").withColumns(unknown), scores)
+
+
 def _fit_preparation(training: DataFrame, components: int | None) -> tuple[list[Transformer], int]:
     """The stages from ``features`` to the classifiers' input, and that input's size in values."""
     if components is not None:
         reduction = PrincipalComponents(components, outputCol="_components").fit(training)
         return [reduction, ArrayToVector("_components", INPUT)], reduction.rows * reduction.count
-    rows = training.count()
-    if not rows:
-        return [], 0
     to_vector, scaler = fit_scaler(training, INPUT).stages
-    return [to_vector, scaler], rows * len(scaler.std)
+    return [to_vector, scaler], training.count() * len(scaler.std)
 
 
 def _prepare(rows: DataFrame, preparation: list[Transformer], values: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """From decoded images to feature vectors, by hand-crafted measures or by a frozen network."""
 
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,42 +14,51 @@ from pixelgrove.runtime.storage import materialize
 
 
 class Extractor(Protocol):
-    """Turns a pixel column into a column of vectors, and says how for a run's report."""
+    """One way of describing images by vectors."""
 
-    name: str
-    input_side: int
+    def __call__(self, pixels: Column) -> Column:
+        """An array of floats for each image."""
 
-    def __call__(self, pixels: Column) -> Column: ...
+    def describe(self) -> dict[str, str | int]:
+        """The settings, as fields of a run's report."""
 
 
 @dataclass(frozen=True)
 class HandcraftedExtractor:
     """Colour and texture measures, padded with zeros to ``width``; all zeros for null pixels."""
 
-    name: ClassVar[str] = "handcrafted"
     input_side: int = 128
     width: int = 512
 
     def __call__(self, pixels: Column) -> Column:
         return pad_or_cut(color_and_texture(pixels, self.input_side), self.width)
 
+    def describe(self) -> dict[str, str | int]:
+        return {
+            "extractor": "handcrafted",
+            "input_side": self.input_side,
+            "feature_dimension": self.width,
+        }
+
 
 @dataclass(frozen=True)
 class NetworkExtractor:
     """The output of a frozen network; see :func:`pixelgrove.functions.networks.embed`."""
 
-    name: ClassVar[str] = "network"
     network: Network
     on_error: str = "zeros"
     pooling: str = "average"
 
-    @property
-    def input_side(self) -> int:
-        return self.network.input_side
-
     def __call__(self, pixels: Column) -> Column:
         return embed(pixels, self.network, pooling=self.pooling, on_error=self.on_error)
 
+    def describe(self) -> dict[str, str | int]:
+        return {
+            "extractor": "network",
+            "input_side": self.network.input_side,
+            "weights_bytes": self.network.nbytes,
+        }
+
 
 def extract_features(images: DataFrame, extractor: Extractor) -> DataFrame:
     """Replace the bytes and pixels of decoded images by their ``features``."""

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelgrove.functions.batches import over_batches
-from pixelgrove.functions.hashes import HASH_WORDS, WORD_BITS, hamming_distance, is_hashed
-from pixelgrove.runtime.layout import join_group_facts, pin_if_small
+from pixelgrove.functions.hashes import HASH_WORDS, hamming_distance, is_hashed
+from pixelgrove.runtime.layout import join_group_facts, settle
+from pixelgrove.runtime.shipping import ship_package
 from pixelgrove.runtime.storage import materialize
 
 # The most rows of one folder that a task gathers.
@@ -27,15 +28,8 @@ GATHER_ROWS = 10_000
 # The most large folders whose bit counts and picks, some kilobytes each, are broadcast.
 BROADCAST_FOLDERS = 10_000
 
-RESULT_COLUMNS = [
-    "folder",
-    "path",
-    "phash",
-    "images",
-    "total_distance",
-    "pick_order",
-    "nearest_distance",
-]
+PLACE = ("total_distance", "pick_order", "nearest_distance")
+PLACES = "array<struct<total_distance:bigint,pick_order:int,nearest_distance:int>>"
 
 
 def farthest_first(
@@ -51,51 +45,39 @@ def farthest_first(
         raise ValueError("A traversal picks at least one image per folder")
     hashed = hashes.where(is_hashed("phash", words)).select("folder", "path", "phash")
     sizes = hashed.groupBy("folder").agg(F.count("*").alias("images"))
-    large_folders = _computed(sizes.where(F.col("images") > gather_rows))
+    large_folders = settle(sizes.where(F.col("images") > gather_rows))
     if large_folders.isEmpty():
-        return _traverse_gathered(hashed, picks, words)
+        return _traverse_gathered(hashed, picks)
     tagged = _with_folder_facts(hashed, large_folders, "left")
-    ordinary = _traverse_gathered(tagged.where(F.col("images").isNull()), picks, words)
-    large = _traverse_in_place(materialize(tagged.where(F.col("images").isNotNull())), picks, words)
-    return ordinary.unionByName(large)
+    ordinary = tagged.where(F.col("images").isNull()).drop("images")
+    large = tagged.where(F.col("images").isNotNull()).drop("images")
+    return _traverse_gathered(ordinary, picks).unionByName(_traverse_in_place(large, picks, words))
 
 
-def _traverse_gathered(hashed: DataFrame, picks: int, words: int) -> DataFrame:
+def _traverse_gathered(hashed: DataFrame, picks: int) -> DataFrame:
     def traverse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for folders in batches:
-            hashes = folders.flatten().flatten().to_numpy().view(np.uint64).reshape(-1, words)
             offsets = folders.offsets.to_numpy() - folders.offsets[0].as_py()
-            walks = [
-                _traverse_folder(members, picks) for members in np.split(hashes, offsets[1:-1])
-            ]
+            members = np.split(_words(folders.flatten()), offsets[1:-1])
+            walks = [_traverse_folder(hashes, picks) for hashes in members]
             totals, order, nearest = (np.concatenate(column) for column in zip(*walks))
-            places = pa.StructArray.from_arrays(
-                [totals, pa.array(order, mask=order == 0), pa.array(nearest, mask=order == 1)],
-                RESULT_COLUMNS[-3:],
-            )
-            yield pa.ListArray.from_arrays(offsets, places)
-
-    members = F.sort_array(F.collect_list(F.struct("path", "phash"))).alias("members")
-    place = "struct<total_distance:bigint,pick_order:int,nearest_distance:int>"
+            places = [totals, pa.array(order, mask=order == 0), pa.array(nearest, mask=order == 1)]
+            yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(places, PLACE))
+
+    members = F.sort_array(F.collect_list(F.struct("path", "phash")))
     return (
         hashed.groupBy("folder")
-        .agg(members)
-        .withColumn("places", over_batches(traverse, f"array<{place}>", "members.phash"))
-        .select(
-            "folder",
-            F.size("members").cast("bigint").alias("images"),
-            F.inline(F.arrays_zip("members", "places")),
-        )
+        .agg(F.count("*").alias("images"), members.alias("members"))
+        .withColumn("places", over_batches(traverse, PLACES, "members.phash"))
+        .select("folder", "images", F.inline(F.arrays_zip("members", "places")))
         .select("folder", "members.*", "images", "places.*")
     )
 
 
 def _traverse_folder(hashes: np.ndarray, picks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Summed distance, pick order (0 for none) and nearest distance of hashes in path order."""
-    count = len(hashes)
-    bits = np.unpackbits(hashes.view(np.uint8), axis=1)
-    ones = bits.sum(axis=0, dtype=np.int64)
-    totals = ones.sum() + bits @ (count - 2 * ones)
+    count, bits = len(hashes), _bits(hashes)
+    totals = _summed_distances(bits, bits.sum(axis=0, dtype=np.int64), count)
     order = np.zeros(count, np.int32)
     nearest = np.full(count, bits.shape[1], np.int32)
     scores = totals
@@ -109,60 +91,83 @@ def _traverse_folder(hashes: np.ndarray, picks: int) -> tuple[np.ndarray, np.nda
 
 
 def _traverse_in_place(rows: DataFrame, picks: int, words: int) -> DataFrame:
-    scored = materialize(_with_total_distance(rows.drop("images"), words))
+    """Each step scans the rows once and shuffles only one candidate per folder and task."""
 
     def distance_to(chosen: Column) -> Column:
-        distances = F.transform(
-            chosen, lambda pick: hamming_distance(F.col("phash"), pick.phash, words)
-        )
-        return F.array_min(distances)
-
-    def best(score: Column) -> Column:
-        is_open = ~F.array_contains("chosen.path", F.col("path"))
-        return F.min(
-            F.when(is_open, F.struct((-score).cast("bigint").alias("rank"), "path", "phash"))
+        own = F.col("phash")
+        return F.array_min(F.transform(chosen, lambda other: hamming_distance(own, other, words)))
+
+    scored = materialize(_with_total_distance(rows))
+    candidates, picked = scored.withColumn("score", F.col("total_distance")), None
+    for step in range(picks):
+        best = F.min(F.struct(-F.col("score"), "path", "phash")).alias("best")
+        winners = candidates.groupBy("folder", "images").agg(best)
+        pick = F.struct(F.lit(step).alias("step"), "best.path", "best.phash").alias("pick")
+        latest = settle(winners.select("folder", "images", pick))
+        picked = latest if picked is None else picked.unionByName(latest)
+        chosen = F.sort_array(F.collect_list("pick")).alias("chosen")
+        folders = picked.groupBy("folder", "images").agg(chosen)
+        facts = folders.select(
+            "folder",
+            "images",
+            F.col("chosen.path").alias("paths"),
+            F.col("chosen.phash").alias("hashes"),
         )
+        state = _with_folder_facts(scored.drop("images"), facts)
+        unpicked = state.where(~F.array_contains("paths", F.col("path")))
+        candidates = unpicked.withColumn("score", distance_to(F.col("hashes")))
 
-    nothing = F.array().cast("array<struct<rank:bigint,path:string,phash:array<bigint>>>")
-    state, score = scored.withColumn("chosen", nothing), F.col("total_distance")
-    for _ in range(picks):
-        chosen = F.array_compact(F.array_append(F.first("chosen"), best(score)))
-        folders = state.groupBy("folder").agg(F.count("*").alias("images"), chosen.alias("chosen"))
-        state, score = _with_folder_facts(scored, folders), distance_to(F.col("chosen"))
-
-    order = F.nullif(F.array_position("chosen.path", F.col("path")), F.lit(0)).cast("int")
-    earlier = F.slice("chosen", 1, F.coalesce(order - 1, F.lit(picks)))
+    order = F.nullif(F.array_position("paths", F.col("path")), F.lit(0)).cast("int")
+    earlier = F.slice("hashes", 1, F.coalesce(order - 1, F.lit(picks)))
     placed = state.withColumns({"pick_order": order, "nearest_distance": distance_to(earlier)})
-    return placed.select(RESULT_COLUMNS)
+    return placed.select(*rows.columns, "images", *PLACE)
 
 
-def _with_total_distance(rows: DataFrame, words: int) -> DataFrame:
-    def bit(position: Column) -> Column:
-        word = F.get("phash", (position / WORD_BITS).cast("int"))
-        return F.bit_get(word, position % WORD_BITS)
-
-    positions = F.sequence(F.lit(0), F.lit(words * WORD_BITS - 1))
-    counts = F.sort_array(F.collect_list(F.struct("position", "ones")))["ones"]
+def _with_total_distance(rows: DataFrame) -> DataFrame:
+    """Add ``images`` and ``total_distance`` from bit counts that each batch adds up for itself."""
+    ship_package(rows.sparkSession)
+    ones = F.sort_array(F.collect_list(F.struct("position", "ones")))["ones"]
     folders = (
-        rows.withColumn("position", F.explode(positions))
+        rows.select("folder", "phash")
+        .mapInArrow(_count_bits, "folder string, images bigint, ones array<bigint>")
+        .select("folder", "images", F.posexplode("ones").alias("position", "ones"))
         .groupBy("folder", "position")
-        .agg(F.count("*").alias("images"), F.sum(bit(F.col("position"))).alias("ones"))
+        .agg(F.sum("images").alias("images"), F.sum("ones").alias("ones"))
         .groupBy("folder", "images")
-        .agg(counts.alias("ones"))
+        .agg(ones.alias("ones"))
     )
+    total = over_batches(_sum_distances, "bigint", F.struct("phash", "ones", "images"))
+    return _with_folder_facts(rows, folders).withColumn("total_distance", total).drop("ones")
 
-    def add_differences(total: Column, position: Column) -> Column:
-        ones = F.get("ones", position)
-        return total + F.when(bit(position) == 1, F.col("images") - ones).otherwise(ones)
 
-    total = F.aggregate(positions, F.lit(0).cast("bigint"), add_differences)
-    return _with_folder_facts(rows, folders).select(*rows.columns, total.alias("total_distance"))
+def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        folders = batch["folder"].dictionary_encode()
+        codes = folders.indices.to_numpy()
+        images = np.bincount(codes)
+        bits = _bits(_words(batch["phash"])[codes.argsort()])
+        ones = [part.sum(axis=0, dtype=np.int64) for part in np.split(bits, images.cumsum()[:-1])]
+        yield pa.record_batch({"folder": folders.dictionary, "images": images, "ones": ones})
 
 
-def _with_folder_facts(rows: DataFrame, folders: DataFrame, how: str = "inner") -> DataFrame:
-    return join_group_facts(rows, folders, "folder", "images", how, BROADCAST_FOLDERS)
+def _sum_distances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for hashes, ones, images in (batch.flatten() for batch in batches):
+        bits = _bits(_words(hashes))
+        counts = ones.flatten().to_numpy().reshape(bits.shape)
+        yield pa.array(_summed_distances(bits, counts, images.to_numpy()[:, None]))
+
+
+def _summed_distances(bits: np.ndarray, ones: np.ndarray, images: np.ndarray | int) -> np.ndarray:
+    return np.where(bits, images - ones, ones).sum(axis=1)
+
+
+def _words(hashes: pa.Array) -> np.ndarray:
+    return hashes.flatten().to_numpy().view(np.uint64).reshape(len(hashes), -1)
 
 
-def _computed(rows: DataFrame) -> DataFrame:
-    pinned = pin_if_small(rows)
-    return materialize(rows) if pinned is None else pinned
+def _bits(words: np.ndarray) -> np.ndarray:
+    return np.unpackbits(words.view(np.uint8), axis=1)
+
+
+def _with_folder_facts(rows: DataFrame, folders: DataFrame, how: str = "inner") -> DataFrame:
+    return join_group_facts(rows, folders, "folder", "images", how, BROADCAST_FOLDERS)

@@ -38,7 +38,7 @@ from pixelgrove.runtime.storage import child, require_apart
 from pixelgrove.sources.datasets import export_components_csv
 from pixelgrove.sources.reports import RUN_FACTS, RUN_PREFIX, read_reports, write_reports
 from pixelgrove.sources.tables import from_records
-from pixelgrove.sources.trees import scan_files, scan_first_available
+from pixelgrove.sources.trees import Scan, scan_files, scan_first_available
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,8 @@ def classify_photos(
     fallback_root: str | None = None,
     forest: Forest = MAIN_FOREST,
     components: int = COMPONENTS,
-    walk: bool = False,
+    reduce_on_all: bool = False,
+    scan: Scan = Scan(),
 ) -> DataFrame:
     """Reduce the photos' features, train three classifiers on them, and let these vote.
 
@@ -66,8 +67,8 @@ def classify_photos(
     roots = {"main": root} | ({"fallback": fallback_root} if fallback_root else {})
     run = TrainingRun(spark, results)
     with run.clock.stage("data_loading"):
-        photos = scan_first_available(spark, roots, walk=walk)
-    if run.train(photos, extractor, ensemble(forest), components):
+        photos = scan_first_available(spark, roots, scan)
+    if run.train(photos, extractor, ensemble(forest), components, reduce_on_all):
         with run.clock.stage("chart_tables"):
             sample = sample_capped(run.points(), total=run.facts["total_images"])
             coordinates = leading_components("components")
@@ -84,8 +85,9 @@ def explore_photos(
     *,
     forest: Forest = DEEP_FOREST,
     components: int = COMPONENTS,
+    reduce_on_all: bool = False,
     single_file: bool = False,
-    walk: bool = False,
+    scan: Scan = Scan(),
 ) -> DataFrame:
     """Like :func:`classify_photos` with a deeper forest, and with more to look at afterwards.
 
@@ -96,8 +98,8 @@ def explore_photos(
     require_apart(spark, root, matrix)
     run = TrainingRun(spark, results)
     with run.clock.stage("data_loading"):
-        photos = scan_files(spark, root, walk=walk)
-    if run.train(photos, extractor, ensemble(forest), components):
+        photos = scan_files(spark, root, scan)
+    if run.train(photos, extractor, ensemble(forest), components, reduce_on_all):
         points = run.points()
         with run.clock.stage("chart_tables"):
             plotted = points.select("path", "label", F.slice("components", 1, 2).alias("point"))
@@ -116,7 +118,7 @@ def classify_handcrafted(
     results: str,
     *,
     forest: Forest = UNREDUCED_FOREST,
-    walk: bool = False,
+    scan: Scan = Scan(),
 ) -> DataFrame:
     """Train a forest on scaled colour and texture features, with no network and no reduction.
 
@@ -124,7 +126,7 @@ def classify_handcrafted(
     """
     run = TrainingRun(spark, results)
     with run.clock.stage("data_loading"):
-        photos = scan_files(spark, root, walk=walk)
+        photos = scan_files(spark, root, scan)
     if run.train(photos, HandcraftedExtractor(), [forest], components=None):
         with run.clock.stage("pca_analysis"):
             analysis = PrincipalComponents(PROFILED_COMPONENTS, "components", scale=False)
@@ -148,15 +150,17 @@ class TrainingRun:
         extractor: Extractor,
         learners: Sequence[Learner],
         components: int | None,
+        reduce_on_all: bool = False,
     ) -> bool:
         """Extract features, split, fit and score. False if there was nothing to train on."""
         with self.clock.stage("feature_extraction"):
-            features = labelled_features(files, extractor)
-        with self.clock.stage("model_training"):
-            self.holdout = evaluate_holdout(train_test_split(features), learners, components)
+            rows = train_test_split(labelled_features(files, extractor))
+        self.holdout = evaluate_holdout(
+            rows, learners, components, reduce_on_all=reduce_on_all, clock=self.clock
+        )
         with self.clock.stage("class_counts"):
             self._describe_data(self.holdout.predictions)
-        self.facts |= {"extractor": extractor.name, "input_side": extractor.input_side}
+        self.facts |= extractor.describe()
         if self.holdout.classifier is None:
             log.warning("No readable, labelled photo fell into the training set")
             return False
@@ -215,6 +219,7 @@ class TrainingRun:
         self.facts |= scores[f"{Forest.name}_label"] | {
             "ensemble_accuracy": scores[PREDICTION]["accuracy"] if voted else None,
             "feature_dimension": classifier.width,
+            "model_type": type(forest).__name__,
             "num_trees": len(forest.treeWeights),
             "max_depth": forest.getMaxDepth(),
             "min_rows_per_leaf": forest.getMinInstancesPerNode(),

@@ -14,7 +14,7 @@ from pixelgrove.sources.datasets import (
     read_features,
     write_features,
 )
-from pixelgrove.sources.trees import scan_files
+from pixelgrove.sources.trees import Scan, scan_files
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ def featurize_photos(
     extractor: Extractor,
     *,
     legacy: bool = False,
-    walk: bool = False,
+    scan: Scan = Scan(),
 ) -> DataFrame:
     """Store the features of every photo below ``root`` in ``<results>/features``, and check them.
 
@@ -37,7 +37,7 @@ def featurize_photos(
     """
     target = child(results, FEATURES_FOLDER)
     require_apart(spark, root, target)
-    photos = scan_files(spark, root, walk=walk)
+    photos = scan_files(spark, root, scan)
     write_features(featurize(photos, extractor), target, legacy=legacy)
 
     stored = read_features(spark, target)
@@ -56,12 +56,12 @@ def export_photo_components(
     *,
     components: int = COMPONENTS,
     single_file: bool = False,
-    walk: bool = False,
+    scan: Scan = Scan(),
 ) -> DataFrame:
     """Write the components of the readable, labelled photos as CSV to ``<results>/components``."""
     target = child(results, COMPONENTS_FOLDER)
     require_apart(spark, root, target)
-    features = labelled_features(scan_files(spark, root, walk=walk), extractor)
+    features = labelled_features(scan_files(spark, root, scan), extractor)
     model = PrincipalComponents(components).fit(features)
     export_components_csv(model.transform(features), target, model.count, single_file=single_file)
     return read_components_csv(spark, target, model.count)

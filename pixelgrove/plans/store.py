@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelgrove.operators.extraction import Extractor, extract_features, featurize
 from pixelgrove.operators.images import decode_images, filter_valid_images, with_label
-from pixelgrove.runtime.layout import broadcast_if_small, first_per_group, full_width
+from pixelgrove.runtime.layout import broadcast_if_small, first_per_group
 from pixelgrove.sources.commits import AppendOnlyDataset, KeyedDataset
 from pixelgrove.sources.tables import FEATURES
 
@@ -54,7 +54,10 @@ class FeatureStore:
         stored = self.dataset.versions().join(touched, "path", "left_semi")
         is_beaten = [F.col("old.path") == F.col("new.path"), _version("old") >= _version("new")]
         winners = newest.alias("new").join(stored.alias("old"), is_beaten, "left_anti")
-        self.dataset.upsert(self._featurized(winners.repartition(full_width(uploads.sparkSession))))
+        # Spark would size the last stage by its few bytes rather than by the cost of extraction.
+        cores = uploads.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, uploads.rdd.getNumPartitions())
+        self.dataset.upsert(self._featurized(winners.repartition(tasks, "path", "upload_id")))
 
     def _featurized(self, files: DataFrame) -> DataFrame:
         return extract_features(decode_images(with_label(files)), self.extractor)

@@ -9,13 +9,13 @@ from pixelgrove.operators import classes, images
 from pixelgrove.queries.inputs import LABEL_SQL
 from pixelgrove.runtime.layout import spread
 from pixelgrove.sources.tables import read_table
-from pixelgrove.sources.trees import is_scanned
+from pixelgrove.sources.trees import Scan
 
 COLLECTIONS = ("photo_files", "image_files", "image_uploads")
 
 
 def _scanned_photos(spark: SparkSession, folder: str) -> DataFrame:
-    return images.with_label(read_table(spark, folder, "photo_files").where(is_scanned()))
+    return images.with_label(read_table(spark, folder, "photo_files").where(Scan().takes()))
 
 
 def validate_photos(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,12 @@ def pin_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame | None:
     return None if head is None else rows.sparkSession.createDataFrame(head, rows.schema)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Narrow rows, computed for repeated use: pinned if they are few, else in the shared folder."""
+    pinned = pin_if_small(rows)
+    return materialize(rows) if pinned is None else pinned
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark one side of a join for broadcast if it proves small; otherwise leave it to a shuffle."""
     pinned = pin_if_small(rows)
@@ -92,7 +98,7 @@ def with_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame
 
 
 def first_per_group(
-    rows: DataFrame, group: list[str], order: list[Column | str], count: int, rank: str
+    rows: DataFrame, group: list[Column | str], order: list[Column | str], count: int, rank: str
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 

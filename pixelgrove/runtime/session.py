@@ -1,5 +1,8 @@
 """A Spark session with settings that suit image and feature tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # SQL settings that apply unless the deployment has chosen its own.
@@ -29,3 +32,14 @@ def build_session(name: str = "pixelgrove", settings: dict[str, str] | None = No
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def sql_setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change one SQL setting for the actions and streams that start inside a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

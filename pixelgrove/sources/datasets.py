@@ -1,13 +1,12 @@
 """Feature tables as Parquet datasets, and component matrices as CSV."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.functions.vectors import component_columns, component_names
+from pixelgrove.runtime.session import sql_setting
 from pixelgrove.runtime.storage import child, entry_names, exists
 from pixelgrove.sources.tables import FEATURES
 
@@ -52,7 +51,7 @@ def write_features(features: DataFrame, location: str, *, legacy: bool = False)
 
     ``legacy`` chooses the list layout that older Hive and Impala readers need.
     """
-    with _setting(features.sparkSession, "spark.sql.parquet.writeLegacyFormat", legacy):
+    with sql_setting(features.sparkSession, "spark.sql.parquet.writeLegacyFormat", legacy):
         replacing(features.select("path", "label", "features"), location).parquet(location)
 
 
@@ -84,13 +83,3 @@ def read_components_csv(spark: SparkSession, location: str, count: int) -> DataF
     reader = spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, nullValue="\0")
     components = F.expr(f"array({', '.join(names)})").alias("components")
     return reader.csv(location, mode="FAILFAST").select("path", "label", components)
-
-
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: bool) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

@@ -25,6 +25,7 @@ SECTIONS = {
         "extractor": "string",
         "input_side": "int",
         "feature_dimension": "int",
+        "weights_bytes": "bigint",
     },
     "pca_analysis": {
         "pca_components": "int",
@@ -34,6 +35,7 @@ SECTIONS = {
         "components_for_threshold": "int",
     },
     "model": {
+        "model_type": "string",
         "num_trees": "int",
         "max_depth": "int",
         "min_rows_per_leaf": "int",

@@ -6,6 +6,7 @@ Paths are relative to the root, so a tree gives the same rows wherever it is kep
 import logging
 import re
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,34 +14,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.functions.paths import is_hidden
+from pixelgrove.runtime.layout import spread
 from pixelgrove.runtime.storage import child, existing, stored_bytes
+from pixelgrove.sources.tables import FILES
 from pixelgrove.sources.walking import list_files, read_contents, reading_tasks
 
 log = logging.getLogger(__name__)
 
-PHOTO_ENDING = ".jpg"
+SCAN_METHODS = ("list", "walk", "packed")
 
 
-def is_scanned(ending: str = PHOTO_ENDING) -> Column:
-    """Whether :func:`scan_files` takes a file, for use on a tree that is packed into a table."""
-    return F.col("path").endswith(ending) & (F.col("length") > 0) & ~is_hidden("path")
+@dataclass(frozen=True)
+class Scan:
+    """Which files a scan takes, and how it finds them.
 
+    It takes the names that end in ``ending``, in exactly that case. It skips empty files, and names
+    or folders that start with ``_`` or a dot. The ``method`` is one of:
 
-def scan_files(
-    spark: SparkSession, root: str, ending: str = PHOTO_ENDING, *, walk: bool = False
-) -> DataFrame:
-    """The files at any depth below ``root`` whose names end in ``ending``, in exactly that case.
-
-    Empty files, and names or folders that start with ``_`` or a dot, are skipped. Spark's own file
-    source holds the whole listing in one process, which is fine up to some millions of files.
-    Beyond that, ``walk=True`` lists the tree on the executors instead.
+    - ``list``: Spark's file source. It works on every Hadoop file system but holds the listing in
+      one process, which is fine up to some millions of files.
+    - ``walk``: the executors list the tree, so it may have any number of files.
+    - ``packed``: the root is a Parquet table of files, the quickest way to read many small ones.
     """
+
+    ending: str = ".jpg"
+    method: str = "list"
+
+    def __post_init__(self) -> None:
+        if self.method not in SCAN_METHODS:
+            raise ValueError(f"Unknown method {self.method!r}; choose one of {SCAN_METHODS}")
+
+    def takes(self) -> Column:
+        """Whether the scan takes a row of a file table."""
+        return F.col("path").endswith(self.ending) & (F.col("length") > 0) & ~is_hidden("path")
+
+
+def scan_files(spark: SparkSession, root: str, scan: Scan = Scan()) -> DataFrame:
+    """The files at any depth below ``root``, which is a local folder or a file-system URI."""
     prefix = child(existing(spark, root), "")
-    if walk or _misreads_names(spark, prefix):
-        return read_contents(list_files(spark, root).where(is_scanned(ending)), root)
+    if scan.method == "packed":
+        return spread(spark.read.schema(FILES).parquet(root).where(scan.takes()))
+    if scan.method == "walk" or _misreads_names(spark, prefix):
+        return read_contents(list_files(spark, root).where(scan.takes()), root)
     files = (
         spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*" + _literal_glob(ending))
+        .options(recursiveFileLookup=True, pathGlobFilter="*" + _literal_glob(scan.ending))
         .load(_literal_glob(prefix))
     )
     relative = files.select(
@@ -51,17 +69,20 @@ def scan_files(
     )
     # By default Spark packs at most 32 files into a task, however small they are.
     tasks = reading_tasks(spark, len(files._jdf.inputFiles()), stored_bytes(files))
-    return relative.where(is_scanned(ending)).coalesce(tasks)
+    return relative.where(scan.takes()).coalesce(tasks)
 
 
-def scan_first_available(spark: SparkSession, roots: Mapping[str, str], **options) -> DataFrame:
+def scan_first_available(
+    spark: SparkSession, roots: Mapping[str, str], scan: Scan = Scan()
+) -> DataFrame:
     """:func:`scan_files` of the first of the named roots that loads, with its ``root_name``."""
     failures = []
     for name, root in roots.items():
         try:
-            return scan_files(spark, root, **options).withColumn("root_name", F.lit(name))
+            return scan_files(spark, root, scan).withColumn("root_name", F.lit(name))
         except (PySparkException, Py4JJavaError, OSError) as error:
-            failures.append(f"{name} ({root}): {str(error).splitlines()[0]}")
+            reason = str(getattr(error, "java_exception", error)).partition("\n")[0]
+            failures.append(f"{name} ({reason})")
             log.warning("Cannot load root %s", failures[-1])
     raise FileNotFoundError("No image root can be loaded. Tried " + "; ".join(failures))
 

@@ -5,11 +5,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pixelgrove.operators.features import FEATURE_WIDTH, usable_rows
 from pixelgrove.operators.scaling import dimension_stats
+from pixelgrove.runtime.session import sql_setting
 from pixelgrove.sources.commits import KeyedDataset
 from pixelgrove.streaming.inbox import start, table_folder
 
 STATISTICS = "dimension int, samples bigint, mean_value double, std_value double"
 
+# The state is tiny however large the table is, and every partition of it costs files in each batch.
+STATE_PARTITIONS = 4
+
 
 def scaler_stats(spark: SparkSession, folder: str) -> KeyedDataset:
     """The table that :func:`track_scaler_stats` keeps in ``folder``."""
@@ -25,4 +29,5 @@ def track_scaler_stats(
         scaler_stats(statistics.sparkSession, folder).replace(statistics)
 
     writer = dimension_stats(usable_rows(features, width)).writeStream.outputMode("complete")
-    return start(writer.foreachBatch(store), folder, interval)
+    with sql_setting(features.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        return start(writer.foreachBatch(store), folder, interval)

@@ -71,6 +71,11 @@ def test_test_rows_and_partitioning_influence_no_stage(table, voted):
     assert again.classifier.labels == ["plum", "fig", ""]
 
 
+def test_the_reduction_may_be_fitted_on_all_rows(table, voted):
+    on_all = evaluate_holdout(train_test_split(table), [Tree()], components=4, reduce_on_all=True)
+    assert voted.classifier.reduction.rows < on_all.classifier.reduction.rows == len(ROWS)
+
+
 def test_a_large_training_set_grows_one_forest_on_many_partitions(table, monkeypatch):
     monkeypatch.setattr(learners, "FOREST_VALUES_PER_TASK", 100)
     monkeypatch.setattr("pixelgrove.operators.classifier.MAX_VALUES_PER_TASK", 100)

@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import PythonException
 
 from pixelgrove.sources import walking
-from pixelgrove.sources.trees import scan_files, scan_first_available
+from pixelgrove.sources.trees import Scan, scan_files, scan_first_available
 from tests.support.builders import file_table, plant_tree, tree_contents
 from tests.support.compare import by_path
 
+TREE_SCANS = [Scan(method="list"), Scan(method="walk")]
 SCANNED = {
     "top.jpg": b"1",
     "Class A/x.jpg": b"22",
@@ -33,24 +34,30 @@ def root(tmp_path):
     return plant_tree(tmp_path / "photos [2025] 5%", SCANNED | SKIPPED)
 
 
-@pytest.mark.parametrize("walk", [False, True])
+@pytest.mark.parametrize("scan", TREE_SCANS)
 @pytest.mark.parametrize("spelling", ["{}", "file://{}/"])
-def test_scan_gives_relative_paths_unchanged(spark, root, spelling, walk):
-    files = scan_files(spark, spelling.format(root), walk=walk)
+def test_scan_gives_relative_paths_unchanged(spark, root, spelling, scan):
+    files = scan_files(spark, spelling.format(root), scan)
     assert files.columns == ["path", "modification_time", "length", "content"]
     assert by_path(files, "content") == SCANNED
     assert by_path(files, "length") == {path: len(content) for path, content in SCANNED.items()}
 
 
+def test_a_packed_tree_is_scanned_alike(spark, tmp_path):
+    file_table(spark, SCANNED | SKIPPED).write.parquet(str(tmp_path / "packed"))
+    files = scan_files(spark, str(tmp_path / "packed"), Scan(method="packed"))
+    assert by_path(files, "content") == SCANNED
+
+
 def test_scan_takes_any_ending(spark, root):
-    assert list(by_path(scan_files(spark, root, ".JPG"), "length")) == ["Class A/b.JPG"]
+    assert list(by_path(scan_files(spark, root, Scan(".JPG")), "length")) == ["Class A/b.JPG"]
 
 
-@pytest.mark.parametrize("walk", [False, True])
-def test_an_empty_root_has_no_rows_and_a_missing_one_fails(spark, tmp_path, walk):
-    assert scan_files(spark, str(tmp_path), walk=walk).count() == 0
+@pytest.mark.parametrize("scan", TREE_SCANS)
+def test_an_empty_root_has_no_rows_and_a_missing_one_fails(spark, tmp_path, scan):
+    assert scan_files(spark, str(tmp_path), scan).count() == 0
     with pytest.raises(FileNotFoundError, match="absent"):
-        scan_files(spark, str(tmp_path / "absent"), walk=walk)
+        scan_files(spark, str(tmp_path / "absent"), scan)
 
 
 def test_small_files_share_tasks(spark, tmp_path):
@@ -83,7 +90,7 @@ def test_listing_finds_hidden_and_empty_files(spark, root, entries_per_visit):
 
 def test_both_ways_of_listing_agree_on_times(spark, root):
     scanned, walked = (
-        by_path(scan_files(spark, root, walk=walk), "modification_time") for walk in (False, True)
+        by_path(scan_files(spark, root, scan), "modification_time") for scan in TREE_SCANS
     )
     assert all(abs(scanned[path] - walked[path]).total_seconds() < 0.002 for path in SCANNED)
 
