@@ -16,9 +16,9 @@ from pixelgrove.operators.thinning import KEEP_PER_FOLDER
 from pixelgrove.plans import classify, featurize, store, thin
 from pixelgrove.runtime.layout import spread
 from pixelgrove.runtime.session import build_session
-from pixelgrove.runtime.storage import require_apart
+from pixelgrove.runtime.storage import existing
 from pixelgrove.sources.networks import network_from_table, read_onnx_network
-from pixelgrove.sources.tables import FEATURES, FILES, UPLOADS
+from pixelgrove.sources.tables import FEATURES, UPLOADS
 from pixelgrove.sources.trees import SCAN_METHODS, Scan
 from pixelgrove.streaming import scaler, uploads
 from pixelgrove.streaming.inbox import read_inbox
@@ -131,8 +131,7 @@ def _thin_tree(spark: SparkSession, args: Arguments) -> None:
 
 def _thin_table(spark: SparkSession, args: Arguments) -> None:
     """Thin a Parquet table of files, with a manifest and a summary."""
-    require_apart(spark, args.files, args.results)
-    thin.thin_table(spark.read.parquet(args.files), args.results, args.keep)
+    thin.thin_table(_table(spark, args.files), args.results, args.keep)
 
 
 def _resume_featurize(spark: SparkSession, args: Arguments) -> None:
@@ -146,7 +145,7 @@ def _merge_uploads(spark: SparkSession, args: Arguments) -> None:
     features = store.FeatureStore(spark, args.store, _extractor(spark, args))
     if args.rebuild_from:
         features.rebuild(_file_table(spark, args.rebuild_from))
-    features.merge(spark.read.schema(UPLOADS).parquet(args.uploads))
+    features.merge(_table(spark, args.uploads))
 
 
 def _stream_features(spark: SparkSession, args: Arguments) -> None:
@@ -215,7 +214,7 @@ def _extractor(spark: SparkSession, args: Arguments, on_error: str = "zeros") ->
     if args.onnx:
         settings = _picked(args, "feature_tensor", "input_side")
         return NetworkExtractor(read_onnx_network(spark, args.onnx, **settings), on_error)
-    return NetworkExtractor(network_from_table(spark.read.parquet(args.weights)), on_error)
+    return NetworkExtractor(network_from_table(_table(spark, args.weights)), on_error)
 
 
 def _scan(args: Arguments) -> Scan:
@@ -226,12 +225,16 @@ def _forest(args: Arguments) -> Forest:
     return replace(args.preset, trees=args.trees, max_depth=args.max_depth)
 
 
+def _table(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.parquet(existing(spark, location))
+
+
 def _file_table(spark: SparkSession, location: str) -> DataFrame:
-    return spread(spark.read.schema(FILES).parquet(location))
+    return spread(_table(spark, location))
 
 
 def _inbox(spark: SparkSession, args: Arguments, schema: str) -> DataFrame:
-    return read_inbox(spark, args.inbox, schema, args.files_per_batch)
+    return read_inbox(spark, existing(spark, args.inbox), schema, args.files_per_batch)
 
 
 def _picked(args: Arguments, *names: str) -> dict:

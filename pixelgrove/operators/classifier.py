@@ -1,4 +1,4 @@
-"""Fitting scaling, reduction, label index and classifiers as one model, and judging it."""
+"""Fitting scaling, reduction, label index and classifiers as one model, and scoring it."""
 
 import logging
 import math

@@ -25,11 +25,13 @@ INPUT, TARGET = "model_input", "label_index"
 # that node. A forest therefore trains fastest on few partitions, of up to this many feature values.
 FOREST_VALUES_PER_TASK = 1 << 25
 
-# A forest on fewer partitions than this is grown as several groves side by side.
-FOREST_TASKS = 8
+# To use the other cores, it is then grown as several groves side by side. All machines of up to
+# this many cores divide it alike, and so grow the same trees.
+SMALL_MACHINE_CORES = 8
+MAX_GROVES = 50
 
-# MLlib's usual budget for the histograms of one pass, which the groves share.
-HISTOGRAM_MEGABYTES = 256
+# The histograms of one pass may take as much memory as a task's rows do, within these megabytes.
+HISTOGRAM_MEGABYTES = 32, 256
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,9 @@ class Forest:
     def fit(self, training: TrainingSet) -> Model:
         spark = training.rows.sparkSession
         tasks = math.ceil(training.values / FOREST_VALUES_PER_TASK)
-        groves = min(max(FOREST_TASKS // tasks, 1), self.trees)
+        cores = max(spark.sparkContext.defaultParallelism, SMALL_MACHINE_CORES)
+        groves = min(max(cores // tasks, 1), self.trees, MAX_GROVES)
+        least, most = HISTOGRAM_MEGABYTES
         rows = training.rows.coalesce(tasks)
         forest = RandomForestClassifier(
             numTrees=self.trees,
@@ -121,7 +125,7 @@ class Forest:
             seed=self.seed,
             # Without this cache, all trees so far are serialised into every task.
             cacheNodeIds=True,
-            maxMemoryInMB=HISTOGRAM_MEGABYTES // groves,
+            maxMemoryInMB=min(max(8 * training.values // tasks >> 20, least), most),
             **training.columns_for(self.name),
         )
         if groves == 1:

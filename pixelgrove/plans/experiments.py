@@ -60,7 +60,7 @@ def compare_extractors(
     vectors = {name: extractor(F.col("pixels")) for name, extractor in extractors.items()}
     rows = materialize(train_test_split(labelled_images(files)).withColumns(vectors).drop("pixels"))
 
-    def judge(name: str) -> tuple[DataFrame, Scores]:
+    def evaluate(name: str) -> tuple[DataFrame, Scores]:
         features = rows.select("path", "label", "split", F.col(name).alias("features"))
         holdout = evaluate_holdout(features, [learner], reductions[name])
         log.info("Test scores with %s features: %s", name, holdout.scores[PREDICTION])
@@ -68,5 +68,5 @@ def compare_extractors(
         predictions = holdout.predictions.select("path", "label", "split", named)
         return predictions, holdout.scores[PREDICTION]
 
-    (left, right), scores = zip(*in_parallel(files.sparkSession, judge, list(extractors)))
+    (left, right), scores = zip(*in_parallel(files.sparkSession, evaluate, list(extractors)))
     return left.join(right.drop("label", "split"), "path"), dict(zip(extractors, scores))

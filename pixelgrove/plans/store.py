@@ -1,6 +1,7 @@
 """Keeping stored features current without extracting any of them twice."""
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ STORE = (
     "features array<float>"
 )
 
-# A stop loses at most the work on one slice of about this many files.
-FILES_PER_SLICE = 50_000_000
+# A stop loses at most the work on one slice. Slices stay few, because each scans the source again,
+# which costs about a hundredth of what extraction does.
+FILES_PER_SLICE = 100_000
+MAX_SLICES = 16
 
 
 class FeatureStore:
@@ -77,7 +80,7 @@ def featurize_remaining(
     remaining = files.join(stored, "path", "left_anti")
     count = remaining.count()
     log.info("Attempt %d has %d files to featurise", attempt, count)
-    slices = -(-count // files_per_slice)
+    slices = min(math.ceil(count / files_per_slice), MAX_SLICES)
     for number in range(slices):
         in_slice = F.pmod(F.xxhash64("path", F.lit(attempt)), slices) == number
         features = featurize(remaining.where(in_slice), extractor)

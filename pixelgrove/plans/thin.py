@@ -19,7 +19,13 @@ from pixelgrove.operators.thinning import (
 )
 from pixelgrove.plans.featurize import FEATURES_FOLDER
 from pixelgrove.runtime.layout import spread
-from pixelgrove.runtime.storage import child, entry_names, materialize, require_apart
+from pixelgrove.runtime.storage import (
+    child,
+    entry_names,
+    materialize,
+    require_apart,
+    require_unread,
+)
 from pixelgrove.sources.datasets import replace_dataset
 from pixelgrove.sources.walking import list_files, read_contents, write_tree
 
@@ -56,6 +62,7 @@ def thin_table(files: DataFrame, results: str, keep: int = KEEP_PER_FOLDER) -> D
     Three datasets below ``results`` are replaced: the ``manifest``, the ``remaining_files`` with
     the source's columns, and a ``summary`` of the files found, readable and dropped per folder.
     """
+    require_unread(files, results)
     hashes = materialize(hash_images(spread(files)))
     decisions = prune_manifest(hashes, keep).drop("phash")
     manifest = replace_dataset(decisions, child(results, "manifest"))
@@ -75,8 +82,10 @@ def thin_and_featurize(
     files: DataFrame, results: str, extractor: Extractor, keep: int = KEEP_PER_FOLDER
 ) -> DataFrame:
     """Store features of only the kept images in ``<results>/features``, and read them back."""
+    target = child(results, FEATURES_FOLDER)
+    require_unread(files, target)
     files = spread(files)
     manifest = prune_manifest(materialize(hash_images(files)), keep)
     features = featurize(kept_rows(files, manifest), extractor)
     working_set = features.select("path", folder_of("path").alias("folder"), "label", "features")
-    return replace_dataset(working_set, child(results, FEATURES_FOLDER))
+    return replace_dataset(working_set, target)

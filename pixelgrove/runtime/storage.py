@@ -1,7 +1,9 @@
 """The cluster's shared folder, and single small files on any Hadoop file system."""
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,6 +79,13 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"The target {target} overlaps the source {source}")
 
 
+def require_unread(source: DataFrame, target: str) -> None:
+    """Refuse a target that holds files which ``source`` reads."""
+    one_per_folder = {posixpath.dirname(file): file for file in source.inputFiles()}
+    for file in one_per_folder.values():
+        require_apart(source.sparkSession, unquote(file), target)
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> str:
     """Create one new file and return its encoded URI."""
     file_system, path = _resolve(spark, location)

@@ -12,7 +12,7 @@ from pixelgrove.runtime.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[8]",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",

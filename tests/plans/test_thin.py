@@ -54,3 +54,10 @@ def test_thinning_a_table_replaces_its_three_datasets(spark, results):
         for row in pq.read_table(results / "summary").to_pylist()
     }
     assert summary["lot/Red, Ripe"] == 16
+
+
+def test_thinning_never_replaces_its_own_source(spark, tmp_path):
+    source = str(tmp_path / "earlier run" / "remaining_files")
+    file_table(spark, FILES).write.parquet(source)
+    with pytest.raises(ValueError, match="overlaps"):
+        thin_table(spark.read.parquet(source), str(tmp_path / "earlier run"))
