@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The standard seed of all draws and models.
 SEED = 42
 
 # Thirteen hex digits are 52 bits, which a double holds exactly.

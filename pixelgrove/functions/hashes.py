@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pixelgrove.functions.batches import per_image
 from pixelgrove.functions.resampling import stretch
 
+# A standard hash has 16 x 16 bits, in four words.
 HASH_SIZE = 16
 WORD_BITS = 64
 HASH_WORDS = HASH_SIZE**2 // WORD_BITS

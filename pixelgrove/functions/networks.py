@@ -14,6 +14,7 @@ from pixelgrove.functions.batches import IMAGES_PER_CHUNK, in_chunks, over_batch
 from pixelgrove.functions.pixels import to_unit_range
 from pixelgrove.functions.resampling import stretch
 
+# The side, in pixels, of the square that common image networks take.
 INPUT_SIDE = 224
 
 # Every Python worker holds its own copy of the weights.

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -163,7 +163,11 @@ def _score_tiles(visitors: DataFrame, residents: DataFrame, k: int, other_label:
     def part_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{name}s"))
 
-    def tiled(rows: DataFrame, key: str, own: str, other: str):
+    parts = broadcast_if_small(
+        part_counts(visitors, "visitor_part").join(part_counts(residents, "resident_part"), "cell")
+    )
+
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         other_parts = F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}s") - 1)
         keyed = rows.join(parts, "cell").select(
             # New aliases keep the sides distinct when both come from one table.
@@ -180,9 +184,6 @@ def _score_tiles(visitors: DataFrame, residents: DataFrame, k: int, other_label:
             queries.drop_columns(tile), candidates.drop_columns(tile), k, other_label
         )
 
-    parts = broadcast_if_small(
-        part_counts(visitors, "visitor_part").join(part_counts(residents, "resident_part"), "cell")
-    )
     left = tiled(visitors, "query_id", "visitor_part", "resident_part")
     right = tiled(residents, "path", "resident_part", "visitor_part")
     return left.cogroup(right).applyInArrow(score, schema)

@@ -30,8 +30,8 @@ FOREST_VALUES_PER_TASK = 1 << 25
 SMALL_MACHINE_CORES = 8
 MAX_GROVES = 50
 
-# The histograms of one pass may take as much memory as a task's rows do, within these megabytes.
-HISTOGRAM_MEGABYTES = 32, 256
+# The histograms of one pass may take as much memory as a task's rows do, within these bounds.
+MIN_HISTOGRAM_MB, MAX_HISTOGRAM_MB = 32, 256
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,8 @@ class Learner(Protocol):
 
     name: str
 
-    def fit(self, training: TrainingSet) -> Model: ...
+    def fit(self, training: TrainingSet) -> Model:
+        """A fitted MLlib model."""
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,7 @@ class Forest:
         tasks = math.ceil(training.values / FOREST_VALUES_PER_TASK)
         cores = max(spark.sparkContext.defaultParallelism, SMALL_MACHINE_CORES)
         groves = min(max(cores // tasks, 1), self.trees, MAX_GROVES)
-        least, most = HISTOGRAM_MEGABYTES
+        task_megabytes = 8 * training.values // (tasks << 20)
         rows = training.rows.coalesce(tasks)
         forest = RandomForestClassifier(
             numTrees=self.trees,
@@ -125,7 +126,7 @@ class Forest:
             seed=self.seed,
             # Without this cache, all trees so far are serialised into every task.
             cacheNodeIds=True,
-            maxMemoryInMB=min(max(8 * training.values // tasks >> 20, least), most),
+            maxMemoryInMB=min(max(task_megabytes, MIN_HISTOGRAM_MB), MAX_HISTOGRAM_MB),
             **training.columns_for(self.name),
         )
         if groves == 1:
@@ -138,6 +139,7 @@ class Forest:
         return _unite(spark, forest, in_parallel(spark, grow, range(groves)))
 
 
+# The standard forests: of classification, of exploration, and for features that are not reduced.
 MAIN_FOREST = Forest()
 DEEP_FOREST = Forest(trees=150, max_depth=30, min_rows_per_leaf=2, subsample=0.8)
 UNREDUCED_FOREST = Forest(trees=150, max_depth=20, min_rows_per_leaf=2)

@@ -15,6 +15,7 @@ from pixelgrove.operators.classes import first_of_each_class, labelled
 from pixelgrove.operators.scoring import search_by_scan
 from pixelgrove.runtime.layout import broadcast_if_small, fetch_if_small
 
+# A standard look-alike report shows this many classes, and this many neighbours for each.
 ANCHOR_CLASSES = 5
 LOOKALIKES = 3
 

@@ -23,6 +23,7 @@ from pixelgrove.operators.sampling import SAMPLE_ROWS, sample_capped
 from pixelgrove.runtime.storage import child
 from pixelgrove.sources.tables import from_records
 
+# The standard number of principal components.
 COMPONENTS = 100
 
 # An axis with less than this share of the largest variance holds only rounding noise.

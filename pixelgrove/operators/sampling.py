@@ -12,11 +12,13 @@ from pixelgrove.operators.classes import labelled
 from pixelgrove.runtime.layout import full_width, join_group_facts
 
 TRAIN, TEST = "train", "test"
+
+# The standard share of test rows, and the standard size of a sample for plotting.
 TEST_SHARE = 0.2
 SAMPLE_ROWS = 1000
 
 # Each class is cut into this many ranges of its rows' draws, and only one of them is ever sorted.
-DRAW_RANGES = 1024
+DRAW_RANGES = 16_384
 
 # The copies of one row are made in runs of this length, each of which may go to another task.
 COPIES_PER_RUN = 10_000

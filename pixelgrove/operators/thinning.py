@@ -14,7 +14,9 @@ from pixelgrove.operators.images import named_images
 from pixelgrove.operators.traversal import farthest_first
 from pixelgrove.runtime.layout import broadcast_if_small, full_width, join_group_facts
 
+# How many images a folder keeps by default.
 KEEP_PER_FOLDER = 5
+
 KEEP, DROP, UNREADABLE = "keep", "drop", "unreadable"
 
 # For pairwise distances a folder is cut into blocks of about this many rows.

@@ -42,6 +42,7 @@ from pixelgrove.sources.trees import Scan, scan_files, scan_first_available
 
 log = logging.getLogger(__name__)
 
+# A report says how many components hold this share of the variance.
 VARIANCE_THRESHOLD = 0.99
 
 # How many components are profiled when the classifier itself uses none.

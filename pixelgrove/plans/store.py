@@ -53,7 +53,7 @@ class FeatureStore:
         order = [F.desc("modification_time"), F.desc("upload_id")]
         newest = first_per_group(filter_valid_images(uploads), ["path"], order, 1, "_age")
         # For a small batch, a huge store is only scanned in three columns, not shuffled.
-        touched = broadcast_if_small(uploads.select("path"))
+        touched = broadcast_if_small(uploads.select("path").distinct())
         stored = self.dataset.versions().join(touched, "path", "left_semi")
         is_beaten = [F.col("old.path") == F.col("new.path"), _version("old") >= _version("new")]
         winners = newest.alias("new").join(stored.alias("old"), is_beaten, "left_anti")

@@ -14,7 +14,8 @@ from pixelgrove.operators.learners import (
     Tree,
     ensemble,
 )
-from pixelgrove.operators.sampling import train_test_split
+from pixelgrove.operators.reduction import COMPONENTS
+from pixelgrove.operators.sampling import is_training, train_test_split
 from pixelgrove.plans.experiments import compare_extractors, train_with_augmentation
 from pixelgrove.queries.inputs import backbone, image_features, image_files, usable_features
 
@@ -56,8 +57,9 @@ def train_on_rebalanced(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 components that the forest of :func:`train_random_forest` relies on most."""
-    fitted = _holdout(spark, folder, MAIN_FOREST).classifier
-    return classifier.top_feature_importances(spark, fitted and fitted.forest)
+    rows = train_test_split(usable_features(spark, folder)).where(is_training())
+    forest = None if rows.isEmpty() else fit_pipeline(rows, [MAIN_FOREST], COMPONENTS).forest
+    return classifier.top_feature_importances(spark, forest)
 
 
 def predict_unlabelled(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,13 @@ log = logging.getLogger(__name__)
 
 SCAN_METHODS = ("list", "walk", "packed")
 
+# Hadoop would look for a checksum file beside each local photo, which is slow and fails on names
+# with a colon.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -59,6 +66,7 @@ def scan_files(spark: SparkSession, root: str, scan: Scan = Scan()) -> DataFrame
     files = (
         spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter="*" + _literal_glob(scan.ending))
+        .options(**WITHOUT_CHECKSUM_FILES)
         .load(_literal_glob(prefix))
     )
     relative = files.select(

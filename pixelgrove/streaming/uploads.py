@@ -6,8 +6,10 @@ state belongs in RocksDB, which :func:`pixelgrove.runtime.session.build_session`
 bytes are always reduced to a few values before any such shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,7 +63,7 @@ def count_uploads(uploads: DataFrame, folder: str, interval: str | None = None)
     counts = (
         validate_images(with_label(uploads))
         .select("upload_id", utc_date("modification_time").alias("file_date"), "label", "is_valid")
-        .dropDuplicates(["upload_id"])
+        .transform(_once_per_upload)
         .groupBy("file_date", "label")
         .agg(
             F.count_if("is_valid").alias("valid_uploads"),
@@ -108,7 +110,17 @@ def classify_uploads(
     predictions = (
         classifier.predict(features)
         .select("upload_id", "path", "is_valid", prediction)
-        .dropDuplicates(["upload_id"])
+        .transform(_once_per_upload)
     )
     writer = predictions.writeStream.format("parquet").option("path", table_folder(folder))
     return start(writer, folder, interval)
+
+
+def _once_per_upload(deliveries: DataFrame) -> DataFrame:
+    # A stream's dropDuplicates shuffles every row, so an upload that is delivered endlessly would
+    # flood one task. Each batch of rows therefore sheds its own repeats first.
+    def shed_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["upload_id"], return_index=True)[1])
+
+    return deliveries.mapInArrow(shed_repeats, deliveries.schema).dropDuplicates(["upload_id"])

@@ -12,7 +12,8 @@ from pixelgrove.runtime.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[8]",
+        # Eight cores, and a second attempt for every task.
+        "spark.master": "local[8,2]",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",

@@ -13,6 +13,7 @@ SCANNED = {
     "top.jpg": b"1",
     "Class A/x.jpg": b"22",
     "A+B/50% %41.jpg": b"22",
+    "A+B/#1 at 12:30?.jpg": b"22",
     "Pêlune, d'Hiver /a=1/[x] {y}*.jpg": b"333",
     "/".join(["deep"] * 12) + "/x.jpg": b"4",
 }
