@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,8 @@ from pixelgrove.operators.thinning import KEEP_PER_FOLDER
 from pixelgrove.plans import classify, featurize, store, thin
 from pixelgrove.runtime.layout import spread
 from pixelgrove.runtime.session import build_session
-from pixelgrove.runtime.storage import existing
+from pixelgrove.runtime.storage import existing, require_apart
+from pixelgrove.sources.datasets import replace_dataset
 from pixelgrove.sources.networks import network_from_table, read_onnx_network
 from pixelgrove.sources.tables import FEATURES, UPLOADS
 from pixelgrove.sources.trees import SCAN_METHODS, Scan
@@ -86,6 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("stream-counts", _stream_counts, "inbox folder", stream)
     add("stream-classes", _stream_classes, "inbox folder files", plain_forest, stream)
     add("stream-scaler", _stream_scaler, "inbox folder", width, stream)
+    add("query", _query, "name tables result")
     return parser
 
 
@@ -174,6 +177,17 @@ def _stream_scaler(spark: SparkSession, args: Arguments) -> None:
     scaler.track_scaler_stats(arriving, args.folder, args.width, args.interval).awaitTermination()
 
 
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Store the result of a ready-made query, such as thinning.diverse_subset, as Parquet."""
+    module, _, function = args.name.partition(".")
+    try:
+        query = getattr(import_module(f"pixelgrove.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise ValueError(f"pixelgrove.queries has no query {args.name}") from None
+    require_apart(spark, args.tables, args.result)
+    replace_dataset(query(spark, existing(spark, args.tables)), args.result)
+
+
 def _option(flag: str, purpose: str, **settings) -> Options:
     default = " (default: %(default)s)" if "default" in settings else ""
     return lambda job: job.add_argument(flag, help=purpose + default, **settings)

@@ -54,5 +54,5 @@ def _install(spark: SparkSession) -> JavaObject:
     compiler.cook(resources.files(__package__).joinpath("ImageCodec.java").read_text())
     classes = compiler.getBytecodes()
     entries = ((name.replace(".", "/") + ".class", classes[name]) for name in classes)
-    spark._jsc.addJar(publish_archive(spark, "pixelgrove-codec.jar", entries))
+    spark._jsc.addJar(publish_archive(spark, ".jar", entries))
     return compiler.getClassLoader().loadClass("pixelgrove.ImageCodec").newInstance()

@@ -159,6 +159,7 @@ def _score_tiles(visitors: DataFrame, residents: DataFrame, k: int, other_label:
     spark = visitors.sparkSession
     tile = ["cell", "visitor_part", "resident_part"]
     schema = pair_schema(visitors.drop("cell").schema, residents.drop("cell").schema)
+    arrow_schema = to_arrow_schema(schema)
 
     def part_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{name}s"))
@@ -179,10 +180,9 @@ def _score_tiles(visitors: DataFrame, residents: DataFrame, k: int, other_label:
 
     def score(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         if not queries.num_rows or not candidates.num_rows:
-            return to_arrow_schema(schema).empty_table()
-        return nearest_pairs(
-            queries.drop_columns(tile), candidates.drop_columns(tile), k, other_label
-        )
+            return arrow_schema.empty_table()
+        sides = queries.drop_columns(tile), candidates.drop_columns(tile)
+        return nearest_pairs(*sides, k, other_label).cast(arrow_schema)
 
     left = tiled(visitors, "query_id", "visitor_part", "resident_part")
     right = tiled(residents, "path", "resident_part", "visitor_part")

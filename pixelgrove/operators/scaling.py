@@ -60,8 +60,10 @@ def dimension_stats(rows: DataFrame) -> DataFrame:
     Each task folds its values into one running moment per dimension before anything is shuffled.
     """
     values = rows.select(F.posexplode("features").alias("dimension", "value"))
+    # Merging partial moments can leave rounding noise where there is no spread at all.
+    varies = F.min("value") < F.max("value")
     return values.groupBy("dimension").agg(
         F.count("*").alias("samples"),
         F.avg("value").alias("mean_value"),
-        F.coalesce(F.stddev_samp("value"), F.lit(0.0)).alias("std_value"),
+        F.when(varies, F.stddev_samp("value")).otherwise(0.0).alias("std_value"),
     )

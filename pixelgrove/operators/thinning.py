@@ -127,19 +127,16 @@ def pairwise_hamming(hashes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
 
     def side(suffix: str, row: Column, column: Column) -> DataFrame:
         keyed = tiled.select(
-            "folder",
-            row.alias("block_a"),
-            column.alias("block_b"),
+            F.struct("folder", row.alias("row"), column.alias("column")).alias("tile"),
             F.col("path").alias(f"path_{suffix}"),
             F.col("phash").alias(f"phash_{suffix}"),
         )
-        return keyed.repartition(full_width(hashes.sparkSession), *tile)
+        return keyed.repartition(full_width(hashes.sparkSession), "tile")
 
-    tile = ["folder", "block_a", "block_b"]
     distance = hamming_distance(F.col("phash_a"), F.col("phash_b")).alias("distance")
     return (
         side("a", block, partner)
-        .join(side("b", partner, block).hint("merge"), tile)
+        .join(side("b", partner, block).hint("merge"), "tile")
         .where(F.col("path_a") < F.col("path_b"))
-        .select("path_a", "path_b", "folder", distance)
+        .select("path_a", "path_b", "tile.folder", distance)
     )

@@ -142,7 +142,7 @@ def _with_total_distance(rows: DataFrame) -> DataFrame:
 
 def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        folders = batch["folder"].dictionary_encode()
+        folders = batch["folder"].dictionary_encode(null_encoding="encode")
         codes = folders.indices.to_numpy()
         images = np.bincount(codes)
         bits = _bits(_words(batch["phash"])[codes.argsort()])

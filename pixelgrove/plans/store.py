@@ -19,10 +19,10 @@ STORE = (
     "features array<float>"
 )
 
-# A stop loses at most the work on one slice. Slices stay few, because each scans the source again,
-# which costs about a hundredth of what extraction does.
+# A stop loses at most the work on one slice, which is one or more buckets of paths. Buckets are few
+# because each slice scans the source again, though that costs far less than extraction.
 FILES_PER_SLICE = 100_000
-MAX_SLICES = 16
+BUCKETS = 16
 
 
 class FeatureStore:
@@ -75,16 +75,20 @@ def featurize_remaining(
     last attempt ended. Each row notes the ``attempt`` that stored it, counting from 1.
     """
     dataset = AppendOnlyDataset(files.sparkSession, root, f"{FEATURES}, attempt int")
-    stored = dataset.read()
-    attempt = 1 + (stored.agg(F.max("attempt")).first()[0] or 0)
-    remaining = files.join(stored, "path", "left_anti")
-    count = remaining.count()
+    stored, bucket = dataset.read(), F.pmod(F.xxhash64("path"), BUCKETS)
+    last_attempts = dict(stored.groupBy(bucket).agg(F.max("attempt")).take(BUCKETS))
+    missing = dict(files.join(stored, "path", "left_anti").groupBy(bucket).count().take(BUCKETS))
+    attempt, count = 1 + max(last_attempts.values(), default=0), sum(missing.values())
     log.info("Attempt %d has %d files to featurise", attempt, count)
-    slices = min(math.ceil(count / files_per_slice), MAX_SLICES)
+
+    slices = min(math.ceil(count / files_per_slice), len(missing))
     for number in range(slices):
-        in_slice = F.pmod(F.xxhash64("path", F.lit(attempt)), slices) == number
-        features = featurize(remaining.where(in_slice), extractor)
-        dataset.append(features.withColumn("attempt", F.lit(attempt)))
+        buckets = sorted(missing)[number::slices]
+        remaining = files.where(bucket.isin(buckets))
+        # A bucket is stored whole or not at all, so only a source that has grown needs this join.
+        if last_attempts.keys() & buckets:
+            remaining = remaining.join(stored, "path", "left_anti")
+        dataset.append(featurize(remaining, extractor).withColumn("attempt", F.lit(attempt)))
     return dataset.read()
 
 

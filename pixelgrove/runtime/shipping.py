@@ -1,14 +1,16 @@
 """Makes this package importable in Python workers, wherever the application was started."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
 from importlib import resources
 from weakref import WeakSet
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from pixelgrove.runtime.storage import child, scratch_folder, write_bytes
+from pixelgrove.runtime.storage import child, is_one_machine, shared_folder, write_bytes
 
 PACKAGE = "pixelgrove"
 
@@ -20,17 +22,24 @@ def ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context not in _supplied_contexts:
         modules = _modules(resources.files(PACKAGE), PACKAGE)
-        context.addPyFile(publish_archive(spark, f"{PACKAGE}-workers.zip", modules))
+        context.addPyFile(publish_archive(spark, ".zip", modules))
         _supplied_contexts.add(context)
 
 
-def publish_archive(spark: SparkSession, name: str, entries: Iterable[tuple[str, bytes]]) -> str:
-    """Write named contents as a zip archive in the shared folder and return its URI."""
+def publish_archive(spark: SparkSession, ending: str, entries: Iterable[tuple[str, bytes]]) -> str:
+    """Write named contents as a new zip archive that executors can fetch, and return its URI.
+
+    A cluster gets it from the shared folder. On one machine it lies among Spark's own files, and so
+    lives exactly as long as the application.
+    """
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
         for entry, content in entries:
             archive.writestr(entry, content)
-    return write_bytes(spark, child(scratch_folder(spark, "code"), name), buffer.getvalue())
+    local = is_one_machine(spark)
+    folder = f"file:{SparkFiles.getRootDirectory()}" if local else shared_folder(spark)
+    name = f"{PACKAGE}-{uuid.uuid4().hex}{ending}"
+    return write_bytes(spark, child(folder, "code", name), buffer.getvalue())
 
 
 def _modules(folder, prefix: str) -> Iterator[tuple[str, bytes]]:

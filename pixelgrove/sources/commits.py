@@ -71,7 +71,10 @@ class KeyedDataset:
         return self._scan(_live_commits(self.spark, self.root))
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the result."""
+        """The current rows. Later writes do not change the result.
+
+        With too many changed keys to broadcast this takes a shuffle, which :meth:`compact` saves.
+        """
         commits = _live_commits(self.spark, self.root)
         if len(commits) < 2:
             return self._scan(commits)

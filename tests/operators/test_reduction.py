@@ -7,7 +7,7 @@ from pyspark.ml.feature import PCA
 from pixelgrove.functions.vectors import to_array
 from pixelgrove.operators import moments, reduction
 from pixelgrove.operators.reduction import PrincipalComponents, PrincipalComponentsModel
-from pixelgrove.operators.scaling import fit_scaler, scale_features
+from pixelgrove.operators.scaling import dimension_stats, fit_scaler, scale_features
 from pixelgrove.sources.tables import from_records
 from tests.support import plain
 from tests.support.builders import feature_table
@@ -48,6 +48,11 @@ def test_scaling_neither_centres_nor_divides_by_zero(spark):
     np.testing.assert_allclose(centred, MATRIX - MATRIX.mean(axis=0), atol=1e-12)
 
 
+def test_constant_dimensions_have_no_spread_at_all(spark):
+    constant = table_of(spark, np.tile(RANDOM.random(50), (343, 1))).repartition(7)
+    assert {row["std_value"] for row in records(dimension_stats(constant))} == {0}
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 def test_too_few_rows(spark, rows):
     table = table_of(spark, MATRIX[:rows])

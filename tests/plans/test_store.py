@@ -98,3 +98,12 @@ def test_a_second_attempt_does_only_what_the_first_left(spark, tmp_path):
         == attempts
     )
     assert set(tmp_path.iterdir()) == commits
+
+
+def test_files_added_to_the_source_are_picked_up_alone(spark, tmp_path):
+    earlier, added = ({f"{name}/{number}": png(1) for number in range(20)} for name in "ab")
+    featurize_remaining(file_table(spark, earlier), str(tmp_path), WidthExtractor())
+    stored = featurize_remaining(
+        file_table(spark, earlier | added), str(tmp_path), WidthExtractor()
+    )
+    assert by_path(stored, "attempt") == dict.fromkeys(earlier, 1) | dict.fromkeys(added, 2)
