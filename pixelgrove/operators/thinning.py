@@ -119,6 +119,7 @@ def pairwise_hamming(hashes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     large_folders = hashed.groupBy("folder").agg(blocks).where(F.col("blocks") > 1)
     count = F.coalesce("blocks", F.lit(1))
     block, partner = F.col("block"), F.col("partner")
+    tile = ["place", "row", "column"]
     tiled = (
         join_group_facts(hashed, large_folders, "folder", "blocks", "left")
         .withColumn("block", F.pmod(F.xxhash64("path"), count))
@@ -127,16 +128,19 @@ def pairwise_hamming(hashes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
 
     def side(suffix: str, row: Column, column: Column) -> DataFrame:
         keyed = tiled.select(
-            F.struct("folder", row.alias("row"), column.alias("column")).alias("tile"),
+            # Inside a struct, the null folder of files at the root equals itself.
+            F.struct("folder").alias("place"),
+            row.alias("row"),
+            column.alias("column"),
             F.col("path").alias(f"path_{suffix}"),
             F.col("phash").alias(f"phash_{suffix}"),
         )
-        return keyed.repartition(full_width(hashes.sparkSession), "tile")
+        return keyed.repartition(full_width(hashes.sparkSession), *tile)
 
     distance = hamming_distance(F.col("phash_a"), F.col("phash_b")).alias("distance")
     return (
         side("a", block, partner)
-        .join(side("b", partner, block).hint("merge"), "tile")
+        .join(side("b", partner, block).hint("merge"), tile)
         .where(F.col("path_a") < F.col("path_b"))
-        .select("path_a", "path_b", "tile.folder", distance)
+        .select("path_a", "path_b", "place.folder", distance)
     )

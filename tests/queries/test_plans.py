@@ -33,7 +33,9 @@ def test_columns_read(spark, tables, query, columns):
         (classes.train_test_split, 0),
         (reduction.pca_project, 0),
         (neighbors.nearest_to_probes, 1),
+        (neighbors.approx_lookalikes_every_image, 3),
         (thinning.prune_manifest, 1),
+        (thinning.pairwise_hamming, 2),
         (evaluation.ensemble_vote, 1),
     ],
 )
