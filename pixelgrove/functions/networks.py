@@ -127,7 +127,11 @@ class OnnxNetwork:
             outputs = session.run([target], {source.name: np.moveaxis(inputs, -1, 1)})[0]
             return np.moveaxis(outputs, 1, -1)
 
-        return forward
+        def one_by_one(inputs: np.ndarray) -> np.ndarray:
+            return np.concatenate([forward(image[None]) for image in inputs])
+
+        # Many models are exported with a fixed batch size of one.
+        return one_by_one if source.shape[0] == 1 else forward
 
     def _with_feature_output(self) -> bytes:
         if self.feature_tensor is None:

@@ -21,13 +21,13 @@ def vectors(spark, network, **options) -> dict:
     return by_path(table.withColumn("vector", embed("pixels", network, **options)), "vector")
 
 
-def onnx_model(steps: list[tuple[str, str, str]], shape: tuple[int, ...]) -> bytes:
+def onnx_model(steps: list[tuple[str, str, str]], shape: tuple[int | str, ...]) -> bytes:
     """A model of (operator, input, output) steps from the tensor ``image`` to ``out``."""
 
     def text(field: int, value: str) -> bytes:
         return message_field(field, value.encode())
 
-    sizes = [text(2, "batch"), *(bytes([8, size]) for size in shape)]
+    sizes = [text(2, size) if isinstance(size, str) else bytes([8, size]) for size in shape]
     floats = b"\x08\x01" + message_field(2, b"".join(message_field(1, size) for size in sizes))
     graph = b"".join(message_field(1, text(1, a) + text(2, b) + text(4, op)) for op, a, b in steps)
     graph += message_field(11, text(1, "image") + message_field(2, message_field(1, floats)))
@@ -69,7 +69,7 @@ def test_onnx_model_is_cut_at_an_inner_tensor(spark, tmp_path):
         ("GlobalAveragePool", "map", "pooled"),
         ("Neg", "pooled", "out"),
     ]
-    (tmp_path / "model.onnx").write_bytes(onnx_model(steps, (3, 16, 16)))
+    (tmp_path / "model.onnx").write_bytes(onnx_model(steps, ("any", 3, 16, 16)))
     feature_map = np.maximum(plain.resize(IMAGES["tall"], 16, 16) / 127.5 - 1, 0)
     means = feature_map.mean(axis=(0, 1))
 
@@ -85,8 +85,10 @@ def test_onnx_model_is_cut_at_an_inner_tensor(spark, tmp_path):
     assert features("map", pooling="flatten") == pytest.approx(feature_map.ravel(), abs=1e-6)
 
 
-def test_onnx_model_may_take_channels_last(spark):
-    network = networks.OnnxNetwork(onnx_model([("Neg", "image", "out")], (8, 8, 3)), input_side=8)
+@pytest.mark.parametrize("batch", ["any", 1])
+def test_onnx_model_may_take_channels_last_and_single_images(spark, batch):
+    model = onnx_model([("Neg", "image", "out")], (batch, 8, 8, 3))
+    network = networks.OnnxNetwork(model, input_side=8)
     assert vectors(spark, network)["plain"] == pytest.approx(1 - np.array([255, 90, 5]) / 127.5)
 
 
