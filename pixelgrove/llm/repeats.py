@@ -197,20 +197,16 @@ class _Steps:
 
     def _repeated_ranges(self, rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
         """The windows with an earlier document in their interval, and who holds the others."""
-        symbols, bounds = flat_bytes(rows["symbols"])
-        parts = bwt.Transforms(symbols, np.diff(bounds), rows["ids"].value_lengths().to_numpy())
-        interleave, common = bwt.merge_transforms(parts, self.window)
-        strings, lengths = (column[interleave] for column in parts.locate())
-        owners = np.repeat(np.arange(len(rows)), parts.strings)[strings]
+        owners, strings, lengths, intervals = _merged_suffixes(rows, self.window)
         ids = rows["ids"].flatten().to_numpy()[strings]
-        intervals = np.flatnonzero(common < self.window)
-        first_ids = np.minimum.reduceat(ids, intervals)
-        repeated = ids > np.repeat(first_ids, np.diff(intervals, append=len(ids)))
-
+        first_ids = np.full(len(ids) + 1, LAST_ID)
+        np.minimum.at(first_ids, intervals, ids)
+        is_window, is_later = lengths >= self.window, ids > first_ids[intervals]
         holds_first = np.zeros(len(rows), bool)
-        holds_first[owners[~repeated & (lengths >= self.window)]] = True
+        holds_first[owners[is_window & ~is_later]] = True
+
         starts = rows["stops"].flatten().to_numpy()[strings] - lengths
-        places = np.sort((owners << 40 | starts)[repeated])
+        places = np.sort((owners << 40 | starts)[is_window & is_later])
         heads = np.flatnonzero(run_heads(places - np.arange(len(places))))
         columns = {
             "shard": rows["shard"].take(places[heads] >> 40),
@@ -239,6 +235,27 @@ class _Steps:
         return removed, b"".join(content[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
+def _merged_suffixes(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
+    """For each suffix of the given transforms: its transform, string, length and merged interval.
+
+    Copied passages give equal transforms, whose rows interleave alike, so each is merged once.
+    """
+    encoded = rows["symbols"].dictionary_encode()
+    kinds, counts = encoded.indices.to_numpy(), rows["ids"].value_lengths().to_numpy()
+    symbols, bounds = flat_bytes(encoded.dictionary)
+    parts = bwt.Transforms(symbols, np.diff(bounds), counts[np.unique(kinds, return_index=True)[1]])
+    interleave, common = bwt.merge_transforms(parts, window)
+    intervals = np.empty_like(interleave)
+    intervals[interleave] = np.cumsum(common < window)
+    strings, lengths = parts.locate()
+
+    sizes = parts.sizes[kinds]
+    merged = expand_ranges(bounds[kinds], sizes)
+    renumbering = np.repeat(np.cumsum(counts) - np.cumsum(parts.strings)[kinds], sizes)
+    owners = np.repeat(np.arange(len(rows)), sizes)
+    return owners, strings[merged] + renumbering, lengths[merged], intervals[merged]
+
+
 def _in_order(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("id", "ascending"), ("order", "ascending")])
 

@@ -119,7 +119,7 @@ class Shard:
     def _anchor_ranges(self, starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
         spans = lengths + self.window - 1
         text = np.concatenate([self.data[at : at + span] for at, span in zip(starts, spans)])
-        hashes = _sliding(_words(text), WORD_BYTES, size, lambda a, b: _mixed(a) + b)
+        hashes = _sliding(_words(text).copy(), WORD_BYTES, size, lambda a, b: a * _MULTIPLIER ^ b)
         anchors = _sliding(hashes, 1, self.window - size + 1, np.minimum)
         offsets = np.cumsum(spans) - spans
         heads = run_heads(anchors)
