@@ -18,7 +18,7 @@ from pixelgrove.llm.tables import salted_lookup, saved, unpacked
 from pixelgrove.runtime.shipping import ship_package
 
 LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
-# A line without one of these starts no notice.
+# A notice has one of these in its first two lines.
 CUE = r"(?i)licen[sc]e|rights reserved|public domain|permission|redistribut|released under"
 # A notice is tried at every length up to this many lines.
 NOTICE_LINES = 24
@@ -51,10 +51,10 @@ class Matcher:
     def best_match(self, text: str, threshold: float) -> tuple[str, float] | None:
         """The licence and cosine of the best notice anywhere in ``text``, if it is good enough."""
         lines = [line for line in text.splitlines() if re.search(r"\w", line)]
+        cued = {at for at, line in enumerate(lines) if re.search(CUE, line)}
         matches = (
             (name == RESERVED, -similarity, -terms, name)
-            for start, line in enumerate(lines)
-            if re.search(CUE, line)
+            for start in cued | {at - 1 for at in cued if at}
             for name, similarity, terms in self._cosines(lines[start : start + NOTICE_LINES])
             if similarity >= threshold
         )

@@ -102,18 +102,17 @@ def find_repeats(
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """The documents without the characters that :func:`find_repeats` touches.
 
-    A document of which nothing is left goes. Other columns and untouched texts are unchanged.
+    A document of which nothing is left goes, and a shortened one has its ``n_chars``, if the table
+    has that column, counted again. Everything else is unchanged.
     """
-    others = F.struct("*").withField("text", F.lit(""))
-    rows = docs.select(others.alias("others"), "doc_id", "text")
-    touched = F.size("removed") > 0
-    text = F.when(touched, F.col("kept").cast("string")).otherwise(F.col("text"))
-    return (
-        find_repeats(rows, window, whole_characters=True)
-        .where(~touched | (F.length("kept") > 0))
-        .select(F.col("others").withField("text", text).alias("row"))
-        .select("row.*")
-    )
+    rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("others"), "doc_id", "text")
+    touched, kept = F.size("removed") > 0, F.col("kept").cast("string")
+    row = F.col("others").withField("text", F.when(touched, kept).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        recounted = F.when(touched, F.length(kept)).otherwise(F.col("others.n_chars"))
+        row = row.withField("n_chars", recounted)
+    left = find_repeats(rows, window, whole_characters=True).where(~touched | (kept != ""))
+    return left.select(row.alias("row")).select("row.*")
 
 
 def _tallied(census: DataFrame, anchor_bytes: int) -> DataFrame:
