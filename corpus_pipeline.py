@@ -5,7 +5,6 @@ shared folder and read again, so losing an executor never repeats an earlier sta
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixelgrove.llm.decontamination import drop_contaminated
 from pixelgrove.llm.mixing import cycling_weights, mix_sources
@@ -27,8 +26,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the 50-byte strings of earlier documents, and count the characters that are left."""
-    return remove_repeats(docs, window=50).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out the 50-byte strings of earlier documents; a document with nothing left goes."""
+    return remove_repeats(docs, window=50)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
