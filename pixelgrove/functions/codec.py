@@ -3,6 +3,8 @@
 Spark's ``image`` source decodes only whole folders and accepts cut-off files. These functions apply
 the same codecs, those of the Java runtime, to any binary column, batch or streaming. They run in
 the executor's JVM; ``ImageCodec.java`` is compiled on first use by the compiler that Spark ships.
+
+Size never makes an image count as damaged. One whose pixels exceed a row's 2 GiB raises an error.
 """
 
 from importlib import resources
@@ -14,25 +16,35 @@ from pyspark.sql import functions as F
 
 from pixelgrove.runtime.shipping import publish_archive
 
+# The first two bytes of each format, in hex.
+SIGNATURES = {"FFD8": "jpeg", "8950": "png", "424D": "bmp", "4949": "tiff", "4D4D": "tiff"}
+
 _codec_of_context = WeakKeyDictionary()
 
 
-def decode_pixels(content: Column | str) -> Column:
+def decode_pixels(content: Column | str, *, tiff: bool = False) -> Column:
     """The 8-bit RGB pixels of a complete JPEG, PNG or BMP, told by content; otherwise null.
 
-    Grey is repeated, palettes are looked up and alpha is dropped without blending.
+    Grey is repeated, palettes are looked up and alpha is dropped without blending. With ``tiff``,
+    here and in the functions below, TIFF is a further accepted format.
     """
-    return _call("decode", content)
+    return _call("decode", content, tiff)
 
 
-def is_readable(content: Column | str) -> Column:
-    """Whether :func:`decode_pixels` would give pixels. Never null."""
-    return _call("isReadable", content)
+def is_readable(content: Column | str, *, tiff: bool = False) -> Column:
+    """Whether the content is a complete image, of any size. Never null."""
+    return _call("isReadable", content, tiff)
 
 
-def image_size(content: Column | str) -> Column:
+def image_size(content: Column | str, *, tiff: bool = False) -> Column:
     """The ``width`` and ``height`` in the file's header, without decoding; zeros if it has none."""
-    return _call("headerSize", content)
+    return _call("headerSize", content, tiff)
+
+
+def image_format(content: Column | str) -> Column:
+    """The format that the first bytes announce, whether or not the file is complete; else null."""
+    formats = F.create_map(*(F.lit(part) for pair in SIGNATURES.items() for part in pair))
+    return formats[F.hex(F.substring(content, 1, 2))]
 
 
 def encode_jpeg(pixels: Column | str) -> Column:
@@ -40,12 +52,12 @@ def encode_jpeg(pixels: Column | str) -> Column:
     return _call("encodeJpeg", pixels)
 
 
-def _call(function: str, argument: Column | str) -> Column:
+def _call(function: str, argument: Column | str, *options: bool) -> Column:
     spark = SparkSession.active()
     if spark.sparkContext not in _codec_of_context:
         _codec_of_context[spark.sparkContext] = _install(spark)
     column = F.col(argument) if isinstance(argument, str) else argument
-    return Column(getattr(_codec_of_context[spark.sparkContext], function)(column._jc))
+    return Column(getattr(_codec_of_context[spark.sparkContext], function)(column._jc, *options))
 
 
 def _install(spark: SparkSession) -> JavaObject:

@@ -5,7 +5,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pixelgrove.functions.batches import per_image
-from pixelgrove.functions.resampling import stretch
+from pixelgrove.functions.resampling import in_strips, stretch
 
 # A standard hash has 16 x 16 bits, in four words.
 HASH_SIZE = 16
@@ -32,7 +32,8 @@ def perceptual_hash(pixels: Column | str, hash_size: int = HASH_SIZE) -> Column:
     luma = np.array(LUMA_WEIGHTS, np.float32) / 65536
 
     def hash_image(image):
-        gray = (image.reshape(-1, 3) @ luma + 0.5).astype(np.uint8).reshape(image.shape[:2])
+        levels = [(strip.reshape(-1, 3) @ luma + 0.5).astype(np.uint8) for strip in in_strips(image)]
+        gray = np.concatenate(levels).reshape(image.shape[:2])
         terms = cosines @ stretch(gray, side, side, "lanczos") @ cosines.T
         return np.packbits(terms - np.median(terms) > NOISE_MARGIN).view(">i8").astype(np.int64)
 

@@ -10,6 +10,9 @@ WEIGHT_STEPS = 1 << 22
 # Target rows are computed in bands, since each band draws on only a few source rows.
 BAND_ROWS = 32
 
+# A large image is turned into floats a strip of about this many samples at a time.
+STRIP_SAMPLES = 1 << 20
+
 LEVEL_RANGE = np.int16(0), np.int16(255)
 
 
@@ -34,8 +37,14 @@ METHODS = ("nearest", *KERNELS)
 
 def stretch(image: np.ndarray, width: int, height: int, method: str = "bicubic") -> np.ndarray:
     """Resample an 8-bit image, with or without a channel axis: across first, then down."""
-    across = _stretch_first_axis(np.moveaxis(image, 0, -1), width, method)
-    return _stretch_first_axis(np.moveaxis(across, -1, 0), height, method)
+    across = [_stretch_first_axis(np.moveaxis(s, 0, -1), width, method) for s in in_strips(image)]
+    return _stretch_first_axis(np.moveaxis(np.concatenate(across, -1), -1, 0), height, method)
+
+
+def in_strips(image: np.ndarray) -> list[np.ndarray]:
+    """The image as views of consecutive rows, each small enough to convert to floats."""
+    rows = max(STRIP_SAMPLES // image[0].size, 1)
+    return [image[top : top + rows] for top in range(0, len(image), rows)]
 
 
 def _stretch_first_axis(image: np.ndarray, target: int, method: str) -> np.ndarray:

@@ -1,16 +1,24 @@
 """Decoding and encoding. All damaged files are made up for these tests."""
 
+import struct
 import zipfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pixelgrove.functions.codec import decode_pixels, encode_jpeg, image_size, is_readable
+from pixelgrove.functions.codec import (
+    decode_pixels,
+    encode_jpeg,
+    image_format,
+    image_size,
+    is_readable,
+)
+from pixelgrove.operators.extraction import HandcraftedExtractor, featurize
 from tests.support import formats
 from tests.support.builders import ERROR_PAGE, as_image, file_table, noise_image, pixel_table
 from tests.support.compare import by_path
-from tests.support.formats import png_chunk, write_bmp, write_png
+from tests.support.formats import png_chunk, write_bmp, write_png, write_tiff
 
 IMAGE = noise_image(5, 7)
 SMOOTH = np.stack([*np.mgrid[0:160:4, 30:222:3], np.full((40, 64), 220)], axis=2).astype(np.uint8)
@@ -116,6 +124,34 @@ def test_size_needs_only_the_header(spark, jpeg):
     assert sizes == dict.fromkeys(files, (0, 0)) | {"jpeg": (64, 40), "png": (7, 5), "bmp": (7, 5)}
 
 
+def test_a_jpeg_cut_after_its_frame_header_gives_its_size(spark, jpeg):
+    cuts = {str(end): jpeg[:end] for end in range(len(jpeg))}
+    sizes = {end: tuple(size.values()) for end, size in apply(spark, image_size, cuts).items()}
+    assert sizes == {end: formats.jpeg_size(content) for end, content in cuts.items()}
+
+
+def test_a_very_large_image_is_valid_and_gets_features_but_a_forged_one_does_not(spark, jpeg):
+    large = write_png(np.full((11_600, 11_600), 200, np.uint8), formats.GRAY)
+    frame = jpeg.index(b"\xff\xc0") + 5
+    files = {
+        "large": large,
+        "forged png": formats.png_header(11_600, 60_000, formats.GRAY) + large[33:],
+        "forged jpeg": jpeg[:frame] + struct.pack(">HH", 30_000, 30_000) + jpeg[frame + 4 :] + large,
+    }
+    assert apply(spark, is_readable, files) == dict(zip(files, [True, False, False]))
+    features = by_path(featurize(file_table(spark, files), HandcraftedExtractor()), "features")
+    assert features["large"][48:52] == [200, 0, 200, 200]
+    assert not any(features["forged png"] + features["forged jpeg"])
+
+
+def test_tiff_is_readable_only_on_request(spark):
+    files = {"tiff": write_tiff(IMAGE), "cut": write_tiff(IMAGE)[:-9], "png": write_png(IMAGE)}
+    assert apply(spark, is_readable, files) == {"tiff": False, "cut": False, "png": True}
+    assert apply(spark, image_format, files) == {"tiff": "tiff", "cut": "tiff", "png": "png"}
+    decoded = apply(spark, lambda content: decode_pixels(content, tiff=True), files)
+    assert decoded["tiff"] == decoded["png"] and decoded["cut"] is None
+
+
 def test_functions_work_in_a_further_session_with_jars_of_its_own(spark, tmp_path):
     other = spark.newSession()
     zipfile.ZipFile(tmp_path / "unrelated.jar", "w").close()

@@ -1,11 +1,13 @@
 """Pixel transforms and measures on odd images, against the plain definitions."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pixelgrove.functions import descriptors, pixels
+from pixelgrove.functions import descriptors, pixels, resampling
 from pixelgrove.functions.hashes import perceptual_hash
 from pixelgrove.functions.resampling import METHODS, stretch
 from pixelgrove.operators.extraction import HandcraftedExtractor
@@ -151,3 +153,14 @@ def test_nearest_stretching_repeats_pixels():
 def test_bad_settings_fail_before_any_job(call):
     with pytest.raises(ValueError):
         call()
+
+
+def test_a_large_image_is_stretched_in_little_memory(monkeypatch):
+    image = np.random.default_rng(0).integers(0, 256, (3000, 4000, 3), np.uint8)
+    tracemalloc.start()
+    in_strips = resampling.stretch(image, 224, 224)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < image.nbytes
+    monkeypatch.setattr(resampling, "STRIP_SAMPLES", image.size)
+    np.testing.assert_array_equal(in_strips, resampling.stretch(image, 224, 224))

@@ -1,4 +1,4 @@
-"""Writing and reading PNG and BMP files by hand, independently of the codecs under test."""
+"""Writing and reading image files by hand, independently of the codecs under test."""
 
 import struct
 import zlib
@@ -32,6 +32,14 @@ def write_bmp(image: np.ndarray) -> bytes:
     return b"BM" + header + lines
 
 
+def write_tiff(image: np.ndarray) -> bytes:
+    height, width, _ = image.shape
+    # Width, height, bits, no compression, RGB, where the strip lies, channels, and its size.
+    tags = {256: width, 257: height, 258: 8, 259: 1, 262: 2, 273: 110, 277: 3, 279: image.size}
+    fields = b"".join(struct.pack("<HHII", tag, 3, 1, value) for tag, value in tags.items())
+    return b"II*\0" + struct.pack("<IH", 8, len(tags)) + fields + bytes(4) + image.tobytes()
+
+
 def read_image(content: bytes | None) -> np.ndarray | None:
     """The RGB pixels of a complete 8-bit PNG or 24-bit BMP; None for anything else."""
     if content and content.startswith(PNG_SIGNATURE) and content.endswith(png_chunk(b"IEND", b"")):
