@@ -1,5 +1,6 @@
 """What a file's path says about it. Text is never trimmed, case-folded or normalised."""
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -29,3 +30,18 @@ def extension_of(path: Column | str) -> Column:
 def is_hidden(path: Column | str) -> Column:
     """Whether the file or a folder above it has a name that starts with ``_`` or a dot."""
     return F.regexp_like(path, F.lit(r"(\A|/)[_.]"))
+
+
+def name_matches(path: Column | str, glob: str) -> Column:
+    """Whether the file's name matches a glob of ``*``, ``?``, ``[a-z]``, ``[!a]`` and ``{a,b}``."""
+    pattern, depth = "", 0
+    for token in re.findall(r"\\.|\[[^]]+]|.", glob, re.S):
+        depth += (token == "{") - (token == "}")
+        special = {"*": ".*", "?": ".", "{": "(?:", "}": ")", ",": "|" if depth else ","}
+        if token[0] == "[" and len(token) > 1:
+            pattern += re.sub(r"^\[!", "[^", token)
+        else:
+            pattern += special.get(token, re.escape(token[-1]))
+    if depth:
+        raise ValueError(f"The braces in {glob!r} do not match")
+    return F.substring_index(path, "/", -1).rlike(rf"(?s)\A{pattern}\z")

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelgrove.functions.paths import is_hidden
+from pixelgrove.functions.paths import is_hidden, name_matches
 from pixelgrove.runtime.layout import spread
 from pixelgrove.runtime.storage import child, existing, stored_bytes
 from pixelgrove.sources.tables import FILES
@@ -21,7 +21,7 @@ from pixelgrove.sources.walking import list_files, read_contents, reading_tasks
 
 log = logging.getLogger(__name__)
 
-SCAN_METHODS = ("list", "walk", "packed")
+SCAN_METHODS = ("walk", "list", "packed")
 
 # Hadoop would look for a checksum file beside each local photo, which is slow and fails on names
 # with a colon.
@@ -35,17 +35,17 @@ WITHOUT_CHECKSUM_FILES = {
 class Scan:
     """Which files a scan takes, and how it finds them.
 
-    It takes the names that end in ``ending``, in exactly that case. It skips empty files, and names
-    or folders that start with ``_`` or a dot. The ``method`` is one of:
+    It takes the names that match ``glob``, such as ``*.{jpg,png}``, in exactly that case. It skips
+    empty files, and names or folders that start with ``_`` or a dot. The ``method`` is one of:
 
-    - ``list``: Spark's file source. It works on every Hadoop file system but holds the listing in
-      one process, which is fine up to some millions of files.
     - ``walk``: the executors list the tree, so it may have any number of files.
+    - ``list``: Spark's file source, for Hadoop file systems that Arrow cannot open. It holds the
+      listing in one process, which is fine up to some millions of files.
     - ``packed``: the root is a Parquet table of files, the quickest way to read many small ones.
     """
 
-    ending: str = ".jpg"
-    method: str = "list"
+    glob: str = "*.jpg"
+    method: str = "walk"
 
     def __post_init__(self) -> None:
         if self.method not in SCAN_METHODS:
@@ -53,19 +53,29 @@ class Scan:
 
     def takes(self) -> Column:
         """Whether the scan takes a row of a file table."""
-        return F.col("path").endswith(self.ending) & (F.col("length") > 0) & ~is_hidden("path")
+        return name_matches("path", self.glob) & (F.col("length") > 0) & ~is_hidden("path")
 
 
-def scan_files(spark: SparkSession, root: str, scan: Scan = Scan()) -> DataFrame:
-    """The files at any depth below ``root``, which is a local folder or a file-system URI."""
+def scan_files(
+    spark: SparkSession, root: str, scan: Scan = Scan(), *, skipping: DataFrame | None = None
+) -> DataFrame:
+    """The files at any depth below ``root``, which is a local folder or a file-system URI.
+
+    Those whose ``path`` is in ``skipping`` are left out, and a walk does not even open them.
+    """
+
+    def taken(files: DataFrame) -> DataFrame:
+        files = files.where(scan.takes())
+        return files if skipping is None else files.join(skipping, "path", "left_anti")
+
     prefix = child(existing(spark, root), "")
     if scan.method == "packed":
-        return spread(spark.read.schema(FILES).parquet(root).where(scan.takes()))
+        return spread(taken(spark.read.schema(FILES).parquet(root)))
     if scan.method == "walk" or _misreads_names(spark, prefix):
-        return read_contents(list_files(spark, root).where(scan.takes()), root)
+        return read_contents(taken(list_files(spark, root)), root)
     files = (
         spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*" + _literal_glob(scan.ending))
+        .options(recursiveFileLookup=True, pathGlobFilter=scan.glob)
         .options(**WITHOUT_CHECKSUM_FILES)
         .load(_literal_glob(prefix))
     )
@@ -76,8 +86,8 @@ def scan_files(spark: SparkSession, root: str, scan: Scan = Scan()) -> DataFrame
         "content",
     )
     # By default Spark packs at most 32 files into a task, however small they are.
-    tasks = reading_tasks(spark, len(files._jdf.inputFiles()), stored_bytes(files))
-    return relative.where(scan.takes()).coalesce(tasks)
+    tasks = reading_tasks(spark, files=0, total_bytes=stored_bytes(files))
+    return taken(relative.coalesce(tasks))
 
 
 def scan_first_available(

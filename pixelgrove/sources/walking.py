@@ -6,11 +6,14 @@ listing is a table like any other, so it can be filtered and joined before any c
 """
 
 import math
+import os
 import posixpath
 import re
 import uuid
 from collections import deque
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,7 +33,8 @@ ENTRY_TYPE = pa.struct(
     }
 )
 
-# After listing this many entries below a folder, a task leaves the rest to the next, wider pass.
+# A task holds at most this many entries at a time. Once it has listed as many below one folder, it
+# leaves all further subfolders to the next, wider pass.
 ENTRIES_PER_VISIT = 10_000
 
 # Opening a file takes about as long as reading this many bytes of it.
@@ -43,22 +47,8 @@ def list_files(
     spark: SparkSession, root: str, entries_per_visit: int = ENTRIES_PER_VISIT
 ) -> DataFrame:
     """``path``, ``modification_time`` and ``length`` of every file below ``root``."""
-    uri = existing(spark, root)
+    visit = partial(_visit, existing(spark, root), entries_per_visit)
     ship_package(spark)
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open(uri)
-        for start in (folder for batch in batches for folder in batch["path"].to_pylist()):
-            waiting, budget = deque([start]), entries_per_visit
-            while waiting and budget > 0:
-                entries = file_system.get_file_info(fs.FileSelector(base + waiting.popleft()))
-                budget -= len(entries) + 1
-                waiting += [e.path[len(base) :] for e in entries if e.type == fs.FileType.Directory]
-                yield _entries(
-                    (e.path[len(base) :], e.mtime, e.size, False) for e in entries if e.is_file
-                )
-            yield _entries((folder, None, None, True) for folder in waiting)
-
     files, folders = None, spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))
     while True:
         found = materialize(folders.mapInArrow(visit, ENTRIES))
@@ -75,23 +65,23 @@ def read_contents(listing: DataFrame, root: str) -> DataFrame:
     ship_package(spark)
     uri = qualified(spark, root)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         file_system, base = _open(uri)
-        for batch in batches:
+        for paths in batches:
             contents, size = [], 0
-            for done, path in enumerate(batch["path"].to_pylist(), start=1):
+            for done, path in enumerate(paths.to_pylist(), start=1):
                 with file_system.open_input_file(base + path) as file:
                     contents.append(file.read())
                 size += len(contents[-1])
-                if size >= BYTES_PER_BATCH or done == len(batch):
-                    rows = batch.slice(done - len(contents), len(contents))
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                if size >= BYTES_PER_BATCH or done == len(paths):
+                    yield pa.array(contents, pa.binary())
                     contents, size = [], 0
 
     files, total_bytes = listing.agg(F.count("*"), F.sum("length")).first()
-    tasks = reading_tasks(spark, files, total_bytes or 0)
-    schema = listing.withColumn("content", F.lit(None).cast("binary")).schema
-    return listing.repartition(tasks, "path").mapInArrow(read, schema)
+    dealt = listing.repartition(reading_tasks(spark, files, total_bytes or 0), "path")
+    # As a column it is read only if it is used, and as a nondeterministic one never twice.
+    return dealt.withColumn("content", read.asNondeterministic()("path"))
 
 
 def reading_tasks(spark: SparkSession, files: int, total_bytes: int) -> int:
@@ -133,8 +123,38 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return file_system, top.rstrip("/") + path.rstrip("/") + "/"
 
 
-def _entries(rows: Iterator[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(list(rows), ENTRY_TYPE))
+def _visit(uri: str, limit: int, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files and the unvisited folders below ``folders``, in batches of at most ``limit``."""
+    file_system, base = _open(uri)
+    starts = (folder for batch in folders for folder in batch["path"].to_pylist())
+    entries = (entry for start in starts for entry in _walk(file_system, base, start, limit))
+    while batch := list(islice(entries, limit)):
+        yield pa.RecordBatch.from_struct_array(pa.array(batch, ENTRY_TYPE))
+
+
+def _walk(file_system: fs.FileSystem, base: str, start: str, budget: int) -> Iterator[tuple]:
+    waiting = deque([start])
+    while waiting and budget > 0:
+        for path, time, size, is_folder in _entries(file_system, base + waiting.popleft()):
+            budget -= 1
+            if is_folder and budget > 0:
+                waiting.append(path[len(base) :])
+            else:
+                yield path[len(base) :], time, size, is_folder
+    yield from ((folder, None, None, True) for folder in waiting)
+
+
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple]:
+    """One folder's entries. Arrow can only list them all at once; a mounted folder is streamed."""
+    if file_system.type_name != "local":
+        for entry in file_system.get_file_info(fs.FileSelector(folder)):
+            yield entry.path, entry.mtime, entry.size, entry.type == fs.FileType.Directory
+        return
+    with os.scandir(folder.encode()) as entries:
+        for entry in entries:
+            if entry.is_file() or entry.is_dir():
+                facts = entry.stat()
+                yield entry.path.decode(), facts.st_mtime_ns // 1000, facts.st_size, entry.is_dir()
 
 
 def _checked(path: str) -> str:

@@ -40,10 +40,16 @@ def test_a_rerun_replaces_what_a_stopped_run_left(spark, root, results, extracto
 
 
 def test_images_go_from_file_to_features_without_a_shuffle(spark, root, extractor):
-    plan = plan_of(featurize(scan_files(spark, root), extractor))
+    plan = plan_of(featurize(scan_files(spark, root, Scan(method="list")), extractor))
     assert "Exchange" not in plan and plan.count("EvalPython") == plan.count("ArrowEvalPython") == 1
 
 
+def test_a_walk_deals_out_only_the_listing_and_reads_only_what_is_used(spark, root, extractor):
+    above, below = plan_of(featurize(scan_files(spark, root), extractor)).split("Exchange")
+    assert above.count("ArrowEvalPython") == 2 and "content" not in below
+    assert "Python" not in plan_of(scan_files(spark, root).select("path"))
+
+
 def test_results_may_not_replace_the_photos(spark, tmp_path, extractor):
     root = plant_tree(tmp_path / "features", orchard())
     with pytest.raises(ValueError, match="overlaps"):

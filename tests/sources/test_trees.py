@@ -1,5 +1,6 @@
 """Reading, listing and writing folder trees."""
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -50,8 +51,26 @@ def test_a_packed_tree_is_scanned_alike(spark, tmp_path):
     assert by_path(files, "content") == SCANNED
 
 
-def test_scan_takes_any_ending(spark, root):
-    assert list(by_path(scan_files(spark, root, Scan(".JPG")), "length")) == ["Class A/b.JPG"]
+@pytest.mark.parametrize("method", ["list", "walk"])
+@pytest.mark.parametrize(
+    "glob, names",
+    [("*.JPG", ["b.JPG"]), ("*.{JPG,jpeg}", ["b.JPG", "c.jpeg"]), ("[!x].jp?*", ["c.jpeg", "d.jpg.gz"])],
+)
+def test_scan_takes_any_glob(spark, root, method, glob, names):
+    found = by_path(scan_files(spark, root, Scan(glob, method)), "length")
+    assert sorted(found) == [f"Class A/{name}" for name in names]
+
+
+def test_by_default_the_executors_list_the_tree(spark, root):
+    assert scan_files(spark, root).inputFiles() == []
+
+
+def test_a_crowded_folder_is_listed_in_bounded_batches(spark, tmp_path):
+    files = {f"bulk/{n}.jpg": b"x" for n in range(300)} | {f"bulk/{n}/y": b"x" for n in range(40)}
+    root = plant_tree(tmp_path, files)
+    batches = list(walking._visit(f"file:{root}", 16, iter([pa.record_batch({"path": [""]})])))
+    assert len(batches) > 300 / 16 and max(map(len, batches)) == 16
+    assert by_path(walking.list_files(spark, root, 16), "length") == dict.fromkeys(files, 1)
 
 
 @pytest.mark.parametrize("scan", TREE_SCANS)
