@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelgrove.runtime.layout import fetch_if_small, join_group_facts, with_position
+from pixelgrove.runtime.layout import fetch_if_small, join_group_facts, listed, with_position
 from pixelgrove.runtime.storage import materialize
 
 # MLlib classifiers keep numbers for every class in every tree node and every gradient.
@@ -61,10 +61,9 @@ def class_sizes(rows: DataFrame) -> dict[str, int]:
 
 
 def first_of_each_class(rows: DataFrame) -> DataFrame:
-    """The row with the lowest path of every class. Each task sends on one row per class."""
-    others = [name for name in rows.columns if name != "label"]
-    first = F.min_by(F.struct(*others), "path").alias("first")
-    return labelled(rows).groupBy("label").agg(first).select("label", "first.*")
+    """The row with the lowest path of every class. It is chosen without reading wide columns."""
+    firsts = labelled(rows).groupBy("label").agg(F.min("path").alias("path"))
+    return listed(rows, firsts)
 
 
 def class_representatives(rows: DataFrame) -> DataFrame:

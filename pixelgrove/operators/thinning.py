@@ -12,7 +12,8 @@ from pixelgrove.functions.codec import decode_pixels
 from pixelgrove.functions.hashes import hamming_distance, is_hashed, perceptual_hash
 from pixelgrove.operators.images import named_images
 from pixelgrove.operators.traversal import farthest_first
-from pixelgrove.runtime.layout import broadcast_if_small, full_width, join_group_facts
+from pixelgrove.runtime.layout import full_width, join_group_facts, listed
+from pixelgrove.runtime.storage import materialize
 
 # How many images a folder keeps by default.
 KEEP_PER_FOLDER = 5
@@ -23,9 +24,9 @@ KEEP, DROP, UNREADABLE = "keep", "drop", "unreadable"
 BLOCK_ROWS = 1_000
 
 
-def hash_images(files: DataFrame) -> DataFrame:
+def hash_images(files: DataFrame, *, tiff: bool = False) -> DataFrame:
     """``path``, ``folder`` and ``phash`` of the files with image names; null if unreadable."""
-    phash = perceptual_hash(decode_pixels("content"))
+    phash = perceptual_hash(decode_pixels("content", tiff=tiff))
     return named_images(files).select("path", "folder", phash.alias("phash"))
 
 
@@ -55,16 +56,14 @@ def prune_manifest(hashes: DataFrame, keep: int = KEEP_PER_FOLDER) -> DataFrame:
 
 def kept_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """The rows of the picked images."""
-    picked = manifest.where(F.col("action") == KEEP).select("path")
-    return rows.join(broadcast_if_small(picked), "path", "left_semi")
+    return listed(rows, manifest.where(F.col("action") == KEEP).select("path"))
 
 
 def remaining_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """The rows that thinning does not drop: picks, unreadable images and other files."""
     # Most rows are dropped, so the wide table is joined with the few paths that stay.
     dropped = manifest.where(F.col("action") == DROP)
-    staying = rows.select("path").join(dropped, "path", "left_anti")
-    return rows.join(broadcast_if_small(staying), "path", "left_semi")
+    return listed(rows, rows.select("path").join(dropped, "path", "left_anti"))
 
 
 def prune_summary(hashes: DataFrame, keep: int = KEEP_PER_FOLDER) -> DataFrame:
@@ -107,6 +106,29 @@ def diversity_gain(hashes: DataFrame, keep: int = KEEP_PER_FOLDER) -> DataFrame:
     return folders.select("folder", "images", "mean_before", mean_after, "cover_radius")
 
 
+def nearest_kept_image(hashes: DataFrame, keep: int = KEEP_PER_FOLDER) -> DataFrame:
+    """For every dropped image, the kept one of its folder that stands in for it, and how closely.
+
+    An image is compared only with its folder's few picks, so the work is linear in the folder.
+    """
+    placed = materialize(farthest_first(hashes, keep).where(F.col("images") > keep))
+    is_kept = F.col("pick_order").isNotNull()
+    picks = F.collect_list(F.struct("path", "phash", "pick_order")).alias("picks")
+    folders = placed.where(is_kept).groupBy("folder", "images").agg(picks)
+
+    def compared(pick: Column) -> Column:
+        distance = hamming_distance(F.col("phash"), pick["phash"]).alias("distance")
+        return F.struct(distance, pick["path"].alias("path"), pick["pick_order"].alias("order"))
+
+    dropped = placed.where(~is_kept).select("path", "folder", "phash")
+    return (
+        join_group_facts(dropped, folders, "folder", size="images")
+        .withColumn("kept", F.array_min(F.transform("picks", compared)))
+        .select("path", "folder", "kept.path", "kept.order", "kept.distance")
+        .toDF("path", "folder", "kept_path", "pick_order", "distance")
+    )
+
+
 def pairwise_hamming(hashes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``distance`` of every two hashed images of one folder, for inspecting a collection.
 

@@ -39,31 +39,35 @@ def thin_tree(
     keep: int = KEEP_PER_FOLDER,
     *,
     resume: bool = False,
+    tiff: bool = False,
 ) -> DataFrame:
     """Copy the tree at ``root`` to ``new_root`` without its dropped images; return the manifest.
 
     ``new_root`` must be missing or empty, unless ``resume`` says that it holds a stopped copy.
+    TIFF files are thinned too if ``tiff`` is set; otherwise they stay, like all unreadable files.
     """
     listing = list_files(spark, root)
     require_apart(spark, root, new_root)
     if not resume and entry_names(spark, new_root):
         raise FileExistsError(f"The new root {new_root} is not empty")
     images = read_contents(named_images(listing).select(listing.columns), root)
-    manifest = materialize(prune_manifest(materialize(hash_images(images)), keep))
+    manifest = materialize(prune_manifest(materialize(hash_images(images, tiff=tiff)), keep))
     written = write_tree(read_contents(remaining_rows(listing, manifest), root), new_root)
     dropped = manifest.where(F.col("action") == DROP).count()
     log.info("Dropped %d files; %d stay in %s", dropped, written, new_root)
     return manifest
 
 
-def thin_table(files: DataFrame, results: str, keep: int = KEEP_PER_FOLDER) -> DataFrame:
+def thin_table(
+    files: DataFrame, results: str, keep: int = KEEP_PER_FOLDER, *, tiff: bool = False
+) -> DataFrame:
     """Thin a table of files and return the manifest as stored.
 
     Three datasets below ``results`` are replaced: the ``manifest``, the ``remaining_files`` with
     the source's columns, and a ``summary`` of the files found, readable and dropped per folder.
     """
     require_unread(files, results)
-    hashes = materialize(hash_images(spread(files)))
+    hashes = materialize(hash_images(spread(files), tiff=tiff))
     decisions = prune_manifest(hashes, keep).drop("phash")
     manifest = replace_dataset(decisions, child(results, "manifest"))
     replace_dataset(remaining_rows(files, manifest), child(results, "remaining_files"))

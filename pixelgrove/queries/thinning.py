@@ -70,6 +70,19 @@ def diverse_subset(spark: SparkSession, folder: str) -> DataFrame:
     return thinning.diverse_subset(_hashes(spark, folder))
 
 
+NEAREST_KEPT_IMAGES_SQL = f"""{TRAVERSAL_SQL}
+SELECT d.path, d.folder, d.other AS kept_path, p.pick_order, d.distance
+FROM distances d JOIN picks p ON p.path = d.other
+WHERE d.path NOT IN (SELECT path FROM picks)
+QUALIFY row_number() OVER (PARTITION BY d.path ORDER BY d.distance, d.other) = 1
+"""
+
+
+def nearest_kept_image(spark: SparkSession, folder: str) -> DataFrame:
+    """For every image that thinning drops, the nearest kept one of its folder and their distance."""
+    return thinning.nearest_kept_image(_hashes(spark, folder))
+
+
 PRUNE_MANIFEST_SQL = f"""{TRAVERSAL_SQL}
 SELECT path, folder,
        CASE WHEN NOT {IS_HASHED_SQL} THEN 'unreadable'

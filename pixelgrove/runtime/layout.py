@@ -1,5 +1,7 @@
 """Keeping work evenly spread when tables are tiny, huge, or dominated by one group."""
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,11 @@ from pixelgrove.runtime.storage import materialize
 # Tables of narrow rows, such as one per class or folder, are broadcast up to this many rows.
 BROADCAST_ROWS = 100_000
 
+# A Bloom filter sets four bits of one 64-bit word per key, and lets about 1% of other keys pass.
+# Beyond its greatest size it lets more pass, which costs work but changes no result.
+KEYS_PER_FILTER_WORD = 4
+MAX_FILTER_WORDS = 1 << 23
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly work on each row.
@@ -41,17 +48,44 @@ def pin_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame | None:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Narrow rows, computed for repeated use: pinned if they are few, else in the shared folder."""
+    """Narrow rows, computed once for repeated use: pinned if few, else in the shared folder."""
+    rows = materialize(rows)
     pinned = pin_if_small(rows)
-    return materialize(rows) if pinned is None else pinned
+    return rows if pinned is None else pinned
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark one side of a join for broadcast if it proves small; otherwise leave it to a shuffle."""
+    """Compute one side of a join once, and mark it for broadcast if it proves small."""
+    rows = materialize(rows)
     pinned = pin_if_small(rows)
     return rows if pinned is None else F.broadcast(pinned)
 
 
+def possibly_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in the stored table ``keys``, and a few others, without a shuffle.
+
+    The keys become a Bloom filter of bounded size, which is broadcast as a table of words.
+    """
+    words = min(keys.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(words))
+    bits = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    one = F.lit(1).cast("bigint")
+    mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, b) for b in bits))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The wide rows whose key is in ``keys``. However many keys, the others go in the scan."""
+    keys = materialize(keys)
+    pinned = pin_if_small(keys)
+    if pinned is not None:
+        return rows.join(F.broadcast(pinned), keys.columns, "left_semi")
+    return possibly_listed(rows, keys).join(keys, keys.columns, "left_semi")
+
+
 def join_group_facts(
     rows: DataFrame,
     facts: DataFrame,
@@ -67,12 +101,11 @@ def join_group_facts(
     no task receives a hot group. ``how`` is ``inner`` or ``left``.
     """
     limit = BROADCAST_ROWS if limit is None else min(limit, BROADCAST_ROWS)
-    facts = facts.withColumnRenamed(key, "_group")
+    facts = materialize(facts.withColumnRenamed(key, "_group"))
     same_group = F.col(key).eqNullSafe(F.col("_group"))
     pinned = pin_if_small(facts, limit)
     if pinned is not None:
         return rows.join(F.broadcast(pinned), same_group, how).drop("_group")
-    facts = materialize(facts)
     largest = F.broadcast(pin_if_small(facts.orderBy(F.desc(size), "_group").limit(limit), limit))
     others = rows.join(largest, same_group, "left_anti").join(facts, same_group, how)
     return rows.join(largest, same_group).unionByName(others).drop("_group")
@@ -80,6 +113,7 @@ def join_group_facts(
 
 def with_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Number narrow rows from 1 in a total ``order``. Many rows are numbered range by range."""
+    rows = materialize(rows)
     pinned = pin_if_small(rows)
     if pinned is not None:
         position = F.row_number().over(Window.orderBy(*order))

@@ -64,3 +64,16 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str):
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(result: DataFrame, column: str) -> list[int]:
+    """How many rows each shuffle that carries ``column`` moved, for a collected, non-adaptive plan."""
+
+    def below(node) -> list[int]:
+        children = (node.children().apply(index) for index in range(node.children().size()))
+        counts = [count for child in children for count in below(child)]
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        return counts
+
+    return below(result._jdf.queryExecution().executedPlan())
