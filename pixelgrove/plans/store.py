@@ -1,14 +1,16 @@
 """Keeping stored features current without extracting any of them twice."""
 
 import logging
-import math
+from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.operators.extraction import Extractor, extract_features, featurize
 from pixelgrove.operators.images import decode_images, filter_valid_images, with_label
-from pixelgrove.runtime.layout import broadcast_if_small, first_per_group
+from pixelgrove.runtime.layout import first_per_group, listed, possibly_listed, spread
+from pixelgrove.runtime.storage import materialize
 from pixelgrove.sources.commits import AppendOnlyDataset, KeyedDataset
 from pixelgrove.sources.tables import FEATURES
 
@@ -19,10 +21,10 @@ STORE = (
     "features array<float>"
 )
 
-# A stop loses at most the work on one slice, which is one or more buckets of paths. Buckets are few
-# because each slice scans the source again, though that costs far less than extraction.
+VERSION = ("path", "modification_time", "upload_id")
+
+# A stop loses at most the work on one slice.
 FILES_PER_SLICE = 100_000
-BUCKETS = 16
 
 
 class FeatureStore:
@@ -44,23 +46,31 @@ class FeatureStore:
         originals = files.withColumn("upload_id", F.lit(None).cast("bigint"))
         self.dataset.replace(self._featurized(originals))
 
-    def merge(self, uploads: DataFrame) -> None:
-        """Store each path's newest readable upload, unless the stored version is at least as new.
+    def merge(self, uploads: DataFrame, *, ties_by_id: bool = False) -> None:
+        """Store each path's newest readable upload, if it is strictly newer than the stored row.
+
+        Among uploads of one time the greatest ``upload_id`` wins. With ``ties_by_id`` that also
+        holds against stored uploads, so that it does not matter how a stream is cut into batches.
+        """
+        self.dataset.upsert(self.changes(uploads, ties_by_id=ties_by_id))
+
+    def changes(self, uploads: DataFrame, *, ties_by_id: bool = False) -> DataFrame:
+        """The rows that :meth:`merge` would store.
 
-        Among uploads of one time the greatest ``upload_id`` wins, also across merges, so neither
-        repeating a merge nor dividing it changes the outcome. Only the winners are featurised.
+        The winners are chosen on narrow rows, and their bytes are featurised where they lie.
         """
+        uploads = spread(uploads)
         order = [F.desc("modification_time"), F.desc("upload_id")]
-        newest = first_per_group(filter_valid_images(uploads), ["path"], order, 1, "_age")
+        valid = filter_valid_images(uploads).select(*VERSION)
+        newest = materialize(first_per_group(valid, ["path"], order, 1, "_age").drop("_age"))
         # For a small batch, a huge store is only scanned in three columns, not shuffled.
-        touched = broadcast_if_small(uploads.select("path").distinct())
-        stored = self.dataset.versions().join(touched, "path", "left_semi")
-        is_beaten = [F.col("old.path") == F.col("new.path"), _version("old") >= _version("new")]
-        winners = newest.alias("new").join(stored.alias("old"), is_beaten, "left_anti")
-        # Spark would size the last stage by its few bytes rather than by the cost of extraction.
-        cores = uploads.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, uploads.rdd.getNumPartitions())
-        self.dataset.upsert(self._featurized(winners.repartition(tasks, "path", "upload_id")))
+        stored = possibly_listed(self.dataset.versions(), newest.select("path"))
+        old, new = (_version(side, ties_by_id) for side in ("old", "new"))
+        is_beaten = [F.col("old.path") == F.col("new.path"), old >= new]
+        winners = materialize(newest.alias("new").join(stored.alias("old"), is_beaten, "left_anti"))
+        features = self._featurized(possibly_listed(uploads, winners))
+        once = first_per_group(features, list(VERSION), ["path"], 1, "_delivery")
+        return once.join(winners, list(VERSION), "left_semi")
 
     def _featurized(self, files: DataFrame) -> DataFrame:
         return extract_features(decode_images(with_label(files)), self.extractor)
@@ -72,27 +82,52 @@ def featurize_remaining(
     """Store the features of those files that the dataset at ``root`` lacks, and return all of it.
 
     The work is committed slice by slice, so calling this again after a stop continues where the
-    last attempt ended. Each row notes the ``attempt`` that stored it, counting from 1.
+    last attempt ended. A slice is made of whole part files of the stored table, so no content is
+    read twice; a part with more than ``files_per_slice`` rows is a slice of its own. Each row notes
+    the ``attempt`` that stored it, counting from 1.
     """
     dataset = AppendOnlyDataset(files.sparkSession, root, f"{FEATURES}, attempt int")
-    stored, bucket = dataset.read(), F.pmod(F.xxhash64("path"), BUCKETS)
-    last_attempts = dict(stored.groupBy(bucket).agg(F.max("attempt")).take(BUCKETS))
-    missing = dict(files.join(stored, "path", "left_anti").groupBy(bucket).count().take(BUCKETS))
-    attempt, count = 1 + max(last_attempts.values(), default=0), sum(missing.values())
-    log.info("Attempt %d has %d files to featurise", attempt, count)
-
-    slices = min(math.ceil(count / files_per_slice), len(missing))
-    for number in range(slices):
-        buckets = sorted(missing)[number::slices]
-        remaining = files.where(bucket.isin(buckets))
-        # A bucket is stored whole or not at all, so only a source that has grown needs this join.
-        if last_attempts.keys() & buckets:
-            remaining = remaining.join(stored, "path", "left_anti")
-        dataset.append(featurize(remaining, extractor).withColumn("attempt", F.lit(attempt)))
+    stored, part = dataset.read(), _part_of(files)
+    attempt = 1 + (stored.agg(F.max("attempt")).first()[0] or 0)
+    located = files.select("path", part.alias("part"))
+    progress = materialize(located.join(stored.select("path", "attempt"), "path", "left"))
+    for parts, begun in _slices(progress, files_per_slice):
+        log.info("Attempt %d featurises %d parts from %s", attempt, len(parts), parts[0])
+        remaining = files.where(part.isin(parts))
+        # A part is stored whole or not at all, so only a source that has changed needs this join.
+        if begun:
+            missing = progress.where(F.col("part").isin(parts) & F.col("attempt").isNull())
+            remaining = listed(remaining, missing.select("path"))
+        features = featurize(spread(remaining), extractor)
+        dataset.append(features.withColumn("attempt", F.lit(attempt)))
     return dataset.read()
 
 
-def _version(side: str) -> Column:
-    """Orders versions by time. At equal times an original file beats every upload."""
-    upload_id = F.col(f"{side}.upload_id")
-    return F.struct(f"{side}.modification_time", upload_id.isNull().alias("is_original"), upload_id)
+def _part_of(files: DataFrame) -> Column:
+    """The stored file that each row lies in. A table that is no plain scan is one part."""
+    try:
+        return files.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return F.lit("the table")
+
+
+def _slices(progress: DataFrame, limit: int) -> Iterator[tuple[list[str], bool]]:
+    """Runs of parts with at most ``limit`` missing rows, and whether they have stored rows too."""
+    counts = progress.groupBy("part").agg(
+        F.count_if(F.col("attempt").isNull()).alias("missing"), F.count("attempt").alias("stored")
+    )
+    parts, size, begun = [], 0, False
+    for row in counts.where(F.col("missing") > 0).orderBy("part").toLocalIterator():
+        if parts and size + row.missing > limit:
+            yield parts, begun
+            parts, size, begun = [], 0, False
+        parts.append(row.part)
+        size, begun = size + row.missing, begun or row.stored > 0
+    if parts:
+        yield parts, begun
+
+
+def _version(side: str, ties_by_id: bool) -> Column:
+    """Orders versions by time, then perhaps by id. An original file beats uploads of its time."""
+    time, upload_id = F.col(f"{side}.modification_time"), F.col(f"{side}.upload_id")
+    return F.struct(time, upload_id.isNull().alias("original"), upload_id) if ties_by_id else time

@@ -16,11 +16,12 @@ from pixelgrove.runtime.storage import child, entry_names, stored_bytes
 from pixelgrove.sources.datasets import is_complete
 from pixelgrove.sources.tables import from_records
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
-COMMIT_NAME = re.compile(rf"(\d{{8}})-({SNAPSHOT}|{CHANGES})")
+# A folded commit holds all changes since the last snapshot.
+SNAPSHOT, FOLDED, CHANGES = "snapshot", "folded", "changes"
+COMMIT_NAME = re.compile(rf"(\d{{8}})-({SNAPSHOT}|{FOLDED}|{CHANGES})")
 
-# Changes are folded into a new snapshot once they are many and also a fair share of the old one's
-# size. Each row is then rewritten only a few times on average, however large the dataset grows.
+# Once changes are many they are folded into one commit, and into a new snapshot if they are also a
+# fair share of the old one's size. So few commits are ever read, and a snapshot is rarely rewritten.
 MIN_CHANGES_TO_FOLD = 32
 MIN_SHARE_TO_FOLD = 0.5
 
@@ -59,7 +60,9 @@ class KeyedDataset:
             base_bytes, changed_bytes = (
                 stored_bytes(self._scan(part)) for part in ([base], changes)
             )
-            if changed_bytes >= MIN_SHARE_TO_FOLD * base_bytes:
+            if base.endswith(SNAPSHOT) and changed_bytes < MIN_SHARE_TO_FOLD * base_bytes:
+                _commit(self._newest(self._scan(changes)), self.root, FOLDED)
+            else:
                 self.compact()
 
     def compact(self) -> None:
@@ -79,11 +82,14 @@ class KeyedDataset:
         if len(commits) < 2:
             return self._scan(commits)
         base, changes = self._scan(commits[:1]), self._scan(commits[1:])
-        # The subfolders' numbers are padded, so later files sort higher.
-        newest = first_per_group(changes, self.key, [F.desc("_metadata.file_path")], 1, "_age")
         changed = broadcast_if_small(changes.select(self.key))
         same_key = [base[name].eqNullSafe(changed[name]) for name in self.key]
-        return base.join(changed, same_key, "left_anti").unionByName(newest.drop("_age"))
+        return base.join(changed, same_key, "left_anti").unionByName(self._newest(changes))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        # The subfolders' numbers are padded, so later files sort higher.
+        order = [F.desc("_metadata.file_path")]
+        return first_per_group(changes, self.key, order, 1, "_age").drop("_age")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return _read(self.spark, self.schema, folders)
@@ -100,11 +106,12 @@ def _commit(rows: DataFrame, root: str, kind: str) -> None:
 
 
 def _live_commits(spark: SparkSession, root: str) -> list[str]:
-    """The finished subfolders from the last snapshot on, oldest first."""
-    live = []
+    """The finished subfolders that no later one has replaced, oldest first."""
+    live, folded = [], False
     for name in reversed(_commit_names(spark, root)):
-        if is_complete(spark, child(root, name[0])):
+        if (name[2] == SNAPSHOT or not folded) and is_complete(spark, child(root, name[0])):
             live.append(child(root, name[0]))
+            folded = name[2] == FOLDED
             if name[2] == SNAPSHOT:
                 break
     return live[::-1]

@@ -45,7 +45,7 @@ def featurize_uploads(
     """Merge every batch into a feature store. A replay changes nothing, so no state is kept."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        feature_store(batch.sparkSession, folder, extractor).merge(batch)
+        feature_store(batch.sparkSession, folder, extractor).merge(batch, ties_by_id=True)
 
     return start(uploads.writeStream.foreachBatch(merge), folder, interval)
 

@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pixelgrove.plans.store import FeatureStore, featurize_remaining
+from pixelgrove.sources.commits import AppendOnlyDataset
 from tests.support.builders import ERROR_PAGE, file_table, noise_image, upload_table
-from tests.support.compare import by_path
+from tests.support.compare import by_path, shuffled_rows
 from tests.support.formats import write_png
 
 
@@ -74,10 +77,50 @@ def test_a_stop_during_the_merge_leaves_the_old_store(spark, store):
     assert by_path(store().read(), "features") == before
 
 
-def test_a_second_attempt_does_only_what_the_first_left(spark, tmp_path):
-    files = file_table(
-        spark, {f"k/{width}": png(width) for width in range(1, 31)} | {"k/damaged": ERROR_PAGE}
-    )
+@pytest.mark.parametrize("ties_by_id, winner", [(False, 1), (True, 2)])
+def test_a_later_merge_of_the_same_time_wins_only_if_ids_break_ties(spark, store, ties_by_id, winner):
+    for upload_id in (1, 2):
+        store().merge(upload_table(spark, [(upload_id, "new", 3, png(5))]), ties_by_id=ties_by_id)
+    assert by_path(store().read(), "upload_id")["new"] == winner
+
+
+def test_a_merge_of_a_large_table_moves_no_content(spark, store, tiny_broadcasts, with_setting):
+    with_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with_setting("spark.sql.adaptive.enabled", "false")
+    changes = store().changes(upload_table(spark, UPLOADS).repartition(9).checkpoint())
+    assert len(changes.collect()) == 3 and shuffled_rows(changes, "content") == []
+
+
+@pytest.fixture
+def stored_table(spark, tmp_path_factory):
+    """Stores files as a Parquet table, two to a part."""
+
+    def store_files(files: dict[str, bytes]):
+        folder, rows = tmp_path_factory.mktemp("files"), sorted(files.items(), key=str, reverse=True)
+        for part in range(0, len(rows), 2):
+            table = pa.table(list(zip(*rows[part : part + 2])), names=["path", "content"])
+            pq.write_table(table, folder / f"part {part}.parquet")
+        return spark.read.parquet(str(folder))
+
+    return store_files
+
+
+def test_each_part_of_the_source_is_read_by_one_of_many_slices(stored_table, tmp_path, monkeypatch):
+    parts_read = []
+
+    def count_parts(dataset, rows):
+        rows.select("path").collect()
+        plan = rows._jdf.queryExecution().sparkPlan()
+        parts_read.append(plan.collectLeaves().head().selectedPartitions().totalNumberOfFiles())
+
+    monkeypatch.setattr(AppendOnlyDataset, "append", count_parts)
+    files = stored_table({f"k/{number}": png(1) for number in range(36)})
+    featurize_remaining(files, str(tmp_path), WidthExtractor(), files_per_slice=2)
+    assert parts_read == [1] * 18
+
+
+def test_a_second_attempt_does_only_what_the_first_left(stored_table, tmp_path):
+    files = stored_table({f"k/{width}": png(width) for width in range(1, 31)} | {"k/x": ERROR_PAGE})
     slices = iter([WidthExtractor(mark=1)] * 2)
 
     def stops_in_the_third_slice(pixels):
@@ -100,10 +143,8 @@ def test_a_second_attempt_does_only_what_the_first_left(spark, tmp_path):
     assert set(tmp_path.iterdir()) == commits
 
 
-def test_files_added_to_the_source_are_picked_up_alone(spark, tmp_path):
-    earlier, added = ({f"{name}/{number}": png(1) for number in range(20)} for name in "ab")
-    featurize_remaining(file_table(spark, earlier), str(tmp_path), WidthExtractor())
-    stored = featurize_remaining(
-        file_table(spark, earlier | added), str(tmp_path), WidthExtractor()
-    )
+def test_files_added_to_the_source_are_picked_up_alone(stored_table, tmp_path):
+    earlier, added = ({f"{name}/{number}": png(1) for number in range(21)} for name in "ab")
+    featurize_remaining(stored_table(earlier), str(tmp_path), WidthExtractor())
+    stored = featurize_remaining(stored_table(earlier | added), str(tmp_path), WidthExtractor())
     assert by_path(stored, "attempt") == dict.fromkeys(earlier, 1) | dict.fromkeys(added, 2)

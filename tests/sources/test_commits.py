@@ -59,6 +59,16 @@ def test_small_changes_neither_rewrite_nor_shuffle_a_large_snapshot(
     assert "BroadcastHashJoin" in plan_of(keyed.read()) and keyed.read().count() == 20_001
 
 
+def test_small_changes_are_folded_among_themselves(spark, keyed, rows, monkeypatch):
+    monkeypatch.setattr(commits, "MIN_CHANGES_TO_FOLD", 3)
+    keyed.replace(spark.range(20_000).selectExpr("md5(string(id)) AS name", "-1 AS value"))
+    for number in range(6):
+        keyed.upsert(rows((f"key {number}", number), ("latest", number)))
+        assert len({Path(file).parent for file in keyed.versions().inputFiles()}) <= 3
+    changed = sorted(keyed.read().where("value >= 0").collect())
+    assert changed == [*((f"key {number}", number) for number in range(6)), ("latest", 5)]
+
+
 def test_a_failed_write_leaves_the_old_content(keyed, rows):
     keyed.replace(rows(("a", 1)))
     failing = F.when(F.col("value") < 3, F.col("value")).otherwise(F.raise_error("executor lost"))
