@@ -1,7 +1,6 @@
 """Fitting scaling, reduction, label index and classifiers as one model, and scoring it."""
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -11,10 +10,10 @@ from pyspark.ml.feature import IndexToString, StandardScalerModel, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelgrove.functions.vectors import is_finite_vector, zeros, zeros_if_missing
+from pixelgrove.functions.vectors import is_finite_vector, to_array, zeros, zeros_if_missing
 from pixelgrove.functions.votes import majority_vote
 from pixelgrove.operators.classes import class_sizes
-from pixelgrove.operators.learners import INPUT, TARGET, Learner, TrainingSet, in_parallel
+from pixelgrove.operators.learners import INPUT, TARGET, Learner, TrainingSet, in_parallel, lay_out
 from pixelgrove.operators.metrics import classification_metrics
 from pixelgrove.operators.reduction import COMPONENTS, PrincipalComponents, PrincipalComponentsModel
 from pixelgrove.operators.sampling import copies_to_balance, is_training
@@ -28,11 +27,6 @@ log = logging.getLogger(__name__)
 PREDICTION = "predicted_label"
 SCORES = ("accuracy", "f1_score", "weighted_precision", "weighted_recall")
 
-# Training makes hundreds of short passes, each of which pays for every task. The number of tasks
-# therefore grows with the square root of the data, until they reach the usual 128 MiB of doubles.
-VALUES_FOR_ONE_TASK = 1 << 18
-MAX_VALUES_PER_TASK = 1 << 24
-
 
 @dataclass(frozen=True)
 class ImageClassifier:
@@ -77,15 +71,36 @@ class ImageClassifier:
         Null or empty features count as zeros. Those of another width, or with a null, NaN or
         infinite element, get a null prediction.
         """
+        predicted = _with_verdict(self.pipeline.transform(self._repaired(rows)), self.pipeline.stages)
+        prediction = F.when(F.col("_usable"), F.col(PREDICTION)).alias(PREDICTION)
+        return predicted.withColumn("features", F.col("_given")).select(*rows.columns, prediction)
+
+    def guess(self, rows: DataFrame, count: int) -> DataFrame:
+        """Replace ``features`` by ``guesses``: the forest's ``count`` likeliest classes, in order.
+
+        A guess has a ``label`` and a ``probability``; ties go by label. Features count as in
+        :meth:`predict`.
+        """
+        forest, stages = self.forest, self.pipeline.stages
+        prepared = PipelineModel(stages[: stages.index(forest)]).transform(self._repaired(rows))
+        scored = forest.transform(prepared, {forest.probabilityCol: "_chances"})
+        ranked = F.zip_with(
+            F.slice(to_array("_chances"), 1, len(self.labels)),
+            F.lit(self.labels),
+            lambda chance, label: F.struct(-chance, label.alias("label"), chance.alias("probability")),
+        )
+        guesses = F.when(F.col("_usable"), F.slice(F.sort_array(ranked), 1, count))
+        return scored.select(*rows.drop("features").columns, guesses.alias("guesses"))
+
+    def _repaired(self, rows: DataFrame) -> DataFrame:
+        """Rows that every stage accepts, with their ``_given`` features and if they are ``_usable``."""
         width = self.width
         given = zeros_if_missing("_given", width)
-        is_usable = is_finite_vector(given, width)
-        repaired = rows.withColumn("_given", F.col("features")).withColumn(
-            "features", F.when(is_usable, given).otherwise(zeros(width))
+        return (
+            rows.withColumn("_given", F.col("features"))
+            .withColumn("_usable", is_finite_vector(given, width))
+            .withColumn("features", F.when(F.col("_usable"), given).otherwise(zeros(width)))
         )
-        predicted = _with_verdict(self.pipeline.transform(repaired), self.pipeline.stages)
-        prediction = F.when(is_usable, F.col(PREDICTION)).alias(PREDICTION)
-        return predicted.withColumn("features", F.col("_given")).select(*rows.columns, prediction)
 
     def _stage(self, kind: type):
         return next((stage for stage in self.pipeline.stages if isinstance(stage, kind)), None)
@@ -148,7 +163,7 @@ def evaluate_holdout(
         preparation, values = _fit_preparation(rows if reduce_on_all else training_rows, components)
         prepared = _prepare(rows, preparation, values)
         if rebalance:
-            prepared = _lay_out(_with_copies(prepared), values)
+            prepared = lay_out(_with_copies(prepared), values)
     with clock.stage("model_training"):
         weight = "copies" if rebalance else None
         decision = _fit_decision(
@@ -196,13 +211,7 @@ def _fit_preparation(training: DataFrame, components: int | None) -> tuple[list[
 
 def _prepare(rows: DataFrame, preparation: list[Transformer], values: int) -> DataFrame:
     inputs = PipelineModel(preparation).transform(rows)
-    return _lay_out(inputs.select(*rows.drop("features").columns, INPUT), values)
-
-
-def _lay_out(inputs: DataFrame, values: int) -> DataFrame:
-    """Store the classifiers' input in an order fixed by the data, so that seeded models repeat."""
-    tasks = math.ceil(max(math.sqrt(values / VALUES_FOR_ONE_TASK), values / MAX_VALUES_PER_TASK))
-    return materialize(inputs.repartition(tasks, "path").sortWithinPartitions("path", INPUT))
+    return lay_out(inputs.select(*rows.drop("features").columns, INPUT), values)
 
 
 def _with_copies(rows: DataFrame) -> DataFrame:

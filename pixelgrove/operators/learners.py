@@ -11,27 +11,25 @@ from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
-    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelgrove.functions.draws import SEED
+from pixelgrove.functions.draws import SEED, uniform_draw
+from pixelgrove.runtime.storage import materialize
 
 INPUT, TARGET = "model_input", "label_index"
 
-# Every partition sends a dense histogram for every open tree node, whether or not it has rows in
-# that node. A forest therefore trains fastest on few partitions, of up to this many feature values.
-FOREST_VALUES_PER_TASK = 1 << 25
+# Training makes hundreds of short passes, each of which pays for every task. The number of tasks
+# therefore grows with the square root of the data, until they reach the usual 128 MiB of doubles.
+VALUES_FOR_ONE_TASK = 1 << 18
+MAX_VALUES_PER_TASK = 1 << 24
 
-# To use the other cores, it is then grown as several groves side by side. All machines of up to
-# this many cores divide it alike, and so grow the same trees.
-SMALL_MACHINE_CORES = 8
-MAX_GROVES = 50
+# What a task of a forest may hold in histograms during one pass.
+HISTOGRAM_MB = 128
 
-# The histograms of one pass may take as much memory as a task's rows do, within these bounds.
-MIN_HISTOGRAM_MB, MAX_HISTOGRAM_MB = 32, 256
+CONCURRENT_FITS = 4
 
 
 @dataclass(frozen=True)
@@ -48,6 +46,23 @@ class TrainingSet:
         weight = {"weightCol": self.weight} if self.weight else {}
         return {**columns, **weight, "rawPredictionCol": "", "probabilityCol": ""}
 
+    def at_most(self, limit: int, seed: int) -> "TrainingSet":
+        """The ``limit`` rows whose paths have the lowest draws, or all if there are no more."""
+        count = self.rows.count()
+        if count <= limit:
+            return self
+        draw = uniform_draw("path", "training", seed)
+        lowest = self.rows.select(draw.alias("draw")).orderBy("draw").limit(limit + 1)
+        drawn = self.rows.where(draw < lowest.agg(F.max("draw")).first()[0])
+        values = math.ceil(self.values * limit / count)
+        return TrainingSet(lay_out(drawn, values), values, self.weight)
+
+
+def lay_out(inputs: DataFrame, values: int) -> DataFrame:
+    """Store the classifiers' input in an order fixed by the data, so that seeded models repeat."""
+    tasks = math.ceil(max(math.sqrt(values / VALUES_FOR_ONE_TASK), values / MAX_VALUES_PER_TASK))
+    return materialize(inputs.repartition(tasks, "path").sortWithinPartitions("path", INPUT))
+
 
 class Learner(Protocol):
     """The settings of one classifier. ``name`` prefixes its output column."""
@@ -99,7 +114,11 @@ class Tree:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest that tries the square root of the features at each node."""
+    """A random forest that tries the square root of the features at each node.
+
+    The trees grow with the rows they see and must fit in one process, so they see at most
+    ``max_training_rows``, drawn by path. The same rows and seed give the same forest on any cluster.
+    """
 
     name: ClassVar[str] = "rf"
     trees: int = 200
@@ -108,15 +127,11 @@ class Forest:
     max_bins: int = 32
     subsample: float = 1.0
     seed: int = SEED
+    max_training_rows: int = 100_000
 
     def fit(self, training: TrainingSet) -> Model:
-        spark = training.rows.sparkSession
-        tasks = math.ceil(training.values / FOREST_VALUES_PER_TASK)
-        cores = max(spark.sparkContext.defaultParallelism, SMALL_MACHINE_CORES)
-        groves = min(max(cores // tasks, 1), self.trees, MAX_GROVES)
-        task_megabytes = 8 * training.values // (tasks << 20)
-        rows = training.rows.coalesce(tasks)
-        forest = RandomForestClassifier(
+        training = training.at_most(self.max_training_rows, self.seed)
+        return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_rows_per_leaf,
@@ -126,17 +141,9 @@ class Forest:
             seed=self.seed,
             # Without this cache, all trees so far are serialised into every task.
             cacheNodeIds=True,
-            maxMemoryInMB=min(max(task_megabytes, MIN_HISTOGRAM_MB), MAX_HISTOGRAM_MB),
+            maxMemoryInMB=HISTOGRAM_MB,
             **training.columns_for(self.name),
-        )
-        if groves == 1:
-            return forest.fit(rows)
-
-        def grow(grove: int) -> Model:
-            trees, seed = len(range(grove, self.trees, groves)), self.seed + grove * tasks
-            return forest.fit(rows, {forest.numTrees: trees, forest.seed: seed})
-
-        return _unite(spark, forest, in_parallel(spark, grow, range(groves)))
+        ).fit(training.rows)
 
 
 # The standard forests: of classification, of exploration, and for features that are not reduced.
@@ -152,19 +159,6 @@ def ensemble(forest: Forest = MAIN_FOREST) -> tuple[Learner, ...]:
 
 def in_parallel(spark: SparkSession, function: Callable, items: Sequence) -> list:
     """Apply ``function`` to a few items at once, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
         return [result.result() for result in running]
-
-
-def _unite(spark: SparkSession, forest: RandomForestClassifier, groves: list[Model]) -> Model:
-    """One stock MLlib model of all groves' trees, which are independent in any forest."""
-    trees = [tree for grove in groves for tree in grove._java_obj.trees()]
-    models = spark._jvm.org.apache.spark.ml.classification
-    array = spark.sparkContext._gateway.new_array(
-        models.DecisionTreeClassificationModel, len(trees)
-    )
-    array[:] = trees
-    shape = groves[0].numFeatures, groves[0].numClasses
-    united = models.RandomForestClassificationModel(forest.uid, array, *shape)
-    return RandomForestClassificationModel(united).copy(forest.extractParamMap())

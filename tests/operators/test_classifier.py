@@ -1,9 +1,11 @@
 """Fitting, applying and saving classifiers on small, well separated classes."""
 
+from dataclasses import replace
 from math import nan
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from pixelgrove.operators import learners
@@ -14,7 +16,7 @@ from pixelgrove.operators.classifier import (
     fit_pipeline,
     top_feature_importances,
 )
-from pixelgrove.operators.learners import Forest, Logistic, Tree
+from pixelgrove.operators.learners import INPUT, Forest, Logistic, Tree
 from pixelgrove.operators.sampling import is_training, train_test_split
 from tests.support.builders import clustered_features, feature_table
 from tests.support.compare import by_path, records
@@ -40,7 +42,7 @@ def test_scores_are_those_of_the_test_rows(voted):
         assert voted.scores[column]["accuracy"] == accuracy >= 0.95
 
 
-def test_groves_make_one_forest_of_different_trees(table):
+def test_a_forest_has_different_trees(table):
     # With random labels, two trees can only be alike if they were grown from the same draws.
     shuffled = table.withColumn("label", F.pmod(F.hash("path"), 3).cast("string"))
     forest = fit_pipeline(shuffled, [FOREST]).forest
@@ -48,10 +50,31 @@ def test_groves_make_one_forest_of_different_trees(table):
     assert len({tree.toDebugString.split("\n", 1)[1] for tree in forest.trees}) == 11
 
 
+def test_a_forest_does_not_depend_on_the_number_of_cores(table, monkeypatch, with_setting):
+    shuffled, outcomes = table.withColumn("label", F.pmod(F.hash("path"), 3).cast("string")), []
+    for cores in (4, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with_setting("spark.sql.shuffle.partitions", cores)
+        model = fit_pipeline(shuffled.repartition(cores), [FOREST])
+        outcomes.append((model.forest.featureImportances, by_path(model.predict(table), PREDICTION)))
+    assert outcomes[0] == outcomes[1] and model.forest.getSeed() == 42
+
+
+def test_a_forest_sees_a_bounded_sample_but_scores_every_row(table, voted):
+    training = learners.TrainingSet(voted.prepared.select("path", INPUT), values=600)
+    drawn = training.at_most(30, seed=42).rows.collect()
+    assert len(drawn) == 30 and training.at_most(len(ROWS), seed=42) is training
+    holdout = evaluate_holdout(train_test_split(table), [replace(FOREST, max_training_rows=1)], 4)
+    assert holdout.classifier.forest.totalNumNodes == FOREST.trees
+    assert len(by_path(holdout.predictions.dropna(), PREDICTION)) == len(ROWS)
+
+
 def test_importances_sum_to_one(spark, voted):
     importances = records(top_feature_importances(spark, voted.classifier.forest))
     assert sum(row["importance"] for row in importances) == pytest.approx(1)
-    assert importances[0]["name"] == "PCA_0"
+    # Three class centres span a plane, so its two axes are the informative ones.
+    assert {row["name"] for row in importances[:2]} == {"PCA_0", "PCA_1"}
+    assert importances[1]["importance"] > 3 * importances[2]["importance"]
 
 
 def test_test_rows_and_partitioning_influence_no_stage(table, voted):
@@ -77,8 +100,7 @@ def test_the_reduction_may_be_fitted_on_all_rows(table, voted):
 
 
 def test_a_large_training_set_grows_one_forest_on_many_partitions(table, monkeypatch):
-    monkeypatch.setattr(learners, "FOREST_VALUES_PER_TASK", 100)
-    monkeypatch.setattr("pixelgrove.operators.classifier.MAX_VALUES_PER_TASK", 100)
+    monkeypatch.setattr(learners, "MAX_VALUES_PER_TASK", 100)
     holdout = evaluate_holdout(train_test_split(table), [FOREST], components=4)
     assert holdout.prepared.rdd.getNumPartitions() > 4
     assert holdout.scores[PREDICTION]["accuracy"] >= 0.95
