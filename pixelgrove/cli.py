@@ -4,17 +4,19 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelgrove.functions.networks import ERROR_POLICIES, INPUT_SIDE
+from pixelgrove.functions.networks import ERROR_POLICIES, INPUT_SIDE, Network, class_layer_input
 from pixelgrove.operators.extraction import Extractor, HandcraftedExtractor, NetworkExtractor
 from pixelgrove.operators.features import FEATURE_WIDTH
-from pixelgrove.operators.learners import DEEP_FOREST, MAIN_FOREST, UNREDUCED_FOREST, Forest
+from pixelgrove.operators.learners import MAIN_FOREST, UNREDUCED_FOREST, Forest
 from pixelgrove.operators.reduction import COMPONENTS
 from pixelgrove.operators.thinning import KEEP_PER_FOLDER
-from pixelgrove.plans import classify, featurize, store, thin
+from pixelgrove.plans import charts, classify, deployment, featurize, ingest, store, thin
+from pixelgrove.plans.classify import DEEP_SETTINGS, MAIN_SETTINGS, UNREDUCED_SETTINGS, Settings
 from pixelgrove.runtime.layout import spread
 from pixelgrove.runtime.session import build_session
 from pixelgrove.runtime.storage import existing, require_apart
@@ -69,20 +71,30 @@ def build_parser() -> argparse.ArgumentParser:
         choices=ERROR_POLICIES,
         default="blank",
     )
-    main_forest, deep_forest = _forest_options(MAIN_FOREST), _forest_options(DEEP_FOREST)
-    plain_forest = _forest_options(UNREDUCED_FOREST)
+    tiff = _option("--tiff", "also read TIFF files", action="store_true")
+    trees = _option("roots", "the trees, each as collection=root", nargs="+")
+    guesses = _option("--guesses", "classes per upload", type=int, default=deployment.GUESSES)
+    slices = _option(
+        "--files-per-slice", "files to commit at once", type=int, default=store.FILES_PER_SLICE
+    )
+    main_forest, plain_forest = _forest_options(MAIN_FOREST), _forest_options(UNREDUCED_FOREST)
+    main, deep, plain = map(_run_options, (MAIN_SETTINGS, DEEP_SETTINGS, UNREDUCED_SETTINGS))
+    network = partial(_extractor_options, handcrafted=False)
     features, scan, stream = _extractor_options, _scan_options, _stream_options
 
     add("featurize", _featurize, "root results", features, on_error, legacy, scan)
     add("export-components", _export, "root results", features, reduce, single, scan)
-    add(
-        "classify", _classify, "root results", features, fallback, reduce, on_all, main_forest, scan
-    )
-    add("explore", _explore, "root results", features, reduce, on_all, deep_forest, single, scan)
-    add("classify-handcrafted", _classify_handcrafted, "root results", plain_forest, scan)
-    add("thin-tree", _thin_tree, "root new_root", keep, resume)
-    add("thin-table", _thin_table, "files results", keep)
-    add("resume-featurize", _resume_featurize, "files dataset", features, on_error)
+    add("classify", _classify, "root results", features, fallback, reduce, on_all, main, scan)
+    add("explore", _explore, "root results", features, reduce, on_all, deep, single, scan)
+    add("classify-handcrafted", _classify_handcrafted, "root results", plain, scan)
+    add("compare-settings", _compare_settings, "root results", features, scan)
+    add("chart-features", _chart_features, "root results", network, plain_forest, scan)
+    add("train-model", _train_model, "files model", network, reduce, main_forest)
+    add("score-uploads", _score_uploads, "uploads model result", guesses)
+    add("ingest", _ingest, "results", trees, scan, tiff)
+    add("thin-tree", _thin_tree, "root new_root", keep, resume, tiff)
+    add("thin-table", _thin_table, "files results", keep, tiff)
+    add("resume-featurize", _resume_featurize, "files dataset", features, on_error, slices)
     add("merge-uploads", _merge_uploads, "uploads store", features, rebuild)
     add("stream-features", _stream_features, "inbox folder", features, stream)
     add("stream-counts", _stream_counts, "inbox folder", stream)
@@ -109,38 +121,66 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _classify(spark: SparkSession, args: Arguments) -> None:
     """Train three classifiers on a photo tree and report their scores."""
-    options = _picked(args, "fallback_root", "components", "reduce_on_all")
-    options |= {"forest": _forest(args), "scan": _scan(args)}
-    classify.classify_photos(spark, args.root, args.results, _extractor(spark, args), **options)
+    inputs = args.root, args.results, _extractor(spark, args), _settings(args)
+    classify.classify_photos(spark, *inputs, fallback_root=args.fallback_root, scan=_scan(args))
 
 
 def _explore(spark: SparkSession, args: Arguments) -> None:
     """Like classify, with a deeper forest, look-alikes and the component matrix."""
-    options = _picked(args, "components", "single_file", "reduce_on_all")
-    options |= {"forest": _forest(args), "scan": _scan(args)}
-    classify.explore_photos(spark, args.root, args.results, _extractor(spark, args), **options)
+    inputs = args.root, args.results, _extractor(spark, args), _settings(args)
+    classify.explore_photos(spark, *inputs, single_file=args.single_file, scan=_scan(args))
 
 
 def _classify_handcrafted(spark: SparkSession, args: Arguments) -> None:
     """Train a forest on the colour and texture of a photo tree and report its scores."""
-    forest = _forest(args)
-    classify.classify_handcrafted(spark, args.root, args.results, forest=forest, scan=_scan(args))
+    classify.classify_handcrafted(spark, args.root, args.results, _settings(args), scan=_scan(args))
+
+
+def _compare_settings(spark: SparkSession, args: Arguments) -> None:
+    """Report a forest's scores on a photo tree under the three standard settings."""
+    extractor = _extractor(spark, args)
+    classify.compare_settings(spark, args.root, args.results, extractor, scan=_scan(args))
+
+
+def _chart_features(spark: SparkSession, args: Arguments) -> None:
+    """Write every photo as a 2-D point under network and under hand-crafted features."""
+    inputs = args.root, args.results, _network(spark, args), _forest(args)
+    charts.chart_feature_spaces(spark, *inputs, scan=_scan(args))
+
+
+def _train_model(spark: SparkSession, args: Arguments) -> None:
+    """Fit a forest on a Parquet table of files, and save it with its network in a new folder."""
+    files, network = _file_table(spark, args.files), _network(spark, args)
+    deployment.train_model(files, args.model, network, _forest(args), args.components)
+
+
+def _score_uploads(spark: SparkSession, args: Arguments) -> None:
+    """Give each upload of a Parquet table its likeliest classes under a saved model."""
+    deployment.score_uploads(_table(spark, args.uploads), args.model, args.result, args.guesses)
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Pack the valid images of some trees into a table, and quarantine the damaged files."""
+    if not all("=" in root for root in args.roots):
+        raise ValueError("Name each tree as collection=root")
+    roots = dict(root.split("=", 1) for root in args.roots)
+    ingest.ingest_trees(spark, roots, args.results, _scan(args), tiff=args.tiff)
 
 
 def _thin_tree(spark: SparkSession, args: Arguments) -> None:
     """Copy a tree, keeping only the most different images of each folder."""
-    thin.thin_tree(spark, args.root, args.new_root, args.keep, resume=args.resume)
+    thin.thin_tree(spark, args.root, args.new_root, args.keep, resume=args.resume, tiff=args.tiff)
 
 
 def _thin_table(spark: SparkSession, args: Arguments) -> None:
     """Thin a Parquet table of files, with a manifest and a summary."""
-    thin.thin_table(_table(spark, args.files), args.results, args.keep)
+    thin.thin_table(_table(spark, args.files), args.results, args.keep, tiff=args.tiff)
 
 
 def _resume_featurize(spark: SparkSession, args: Arguments) -> None:
     """Store the features of a Parquet table of files, skipping those already stored."""
-    extractor = _extractor(spark, args, args.on_error)
-    store.featurize_remaining(_file_table(spark, args.files), args.dataset, extractor)
+    files, extractor = _table(spark, args.files), _extractor(spark, args, args.on_error)
+    store.featurize_remaining(files, args.dataset, extractor, args.files_per_slice)
 
 
 def _merge_uploads(spark: SparkSession, args: Arguments) -> None:
@@ -193,12 +233,15 @@ def _option(flag: str, purpose: str, **settings) -> Options:
     return lambda job: job.add_argument(flag, help=purpose + default, **settings)
 
 
-def _extractor_options(job: argparse.ArgumentParser) -> None:
+def _extractor_options(job: argparse.ArgumentParser, handcrafted: bool = True) -> None:
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--weights", help="a Parquet table of network layers")
     source.add_argument("--onnx", help="a pretrained network as an ONNX file")
-    source.add_argument("--handcrafted", action="store_true", help="use colour and texture instead")
-    job.add_argument("--feature-tensor", help="the tensor at which to cut the ONNX network")
+    if handcrafted:
+        source.add_argument("--handcrafted", action="store_true", help="use colour and texture")
+    cut = job.add_mutually_exclusive_group()
+    cut.add_argument("--feature-tensor", help="the tensor at which to cut the ONNX network")
+    cut.add_argument("--cut-class-layer", action="store_true", help="cut it before its last layer")
     _option("--input-side", "the ONNX network's input size", type=int, default=INPUT_SIDE)(job)
 
 
@@ -207,14 +250,29 @@ def _forest_options(preset: Forest) -> Options:
         job.set_defaults(preset=preset)
         _option("--trees", "trees in the forest", type=int, default=preset.trees)(job)
         _option("--max-depth", "their greatest depth", type=int, default=preset.max_depth)(job)
+        leaf, rows = preset.min_rows_per_leaf, preset.max_training_rows
+        _option("--min-rows-per-leaf", "the smallest leaf", type=int, default=leaf)(job)
+        _option("--max-training-rows", "the most rows that they see", type=int, default=rows)(job)
+
+    return add_options
+
+
+def _run_options(preset: Settings) -> Options:
+    def add_options(job: argparse.ArgumentParser) -> None:
+        job.set_defaults(components=preset.components, reduce_on_all=preset.reduce_on_all)
+        share, threshold = preset.test_share, preset.variance_threshold
+        _option("--test-share", "the share of photos held out", type=float, default=share)(job)
+        _option("--seed", "of the split and the classifiers", type=int, default=preset.seed)(job)
+        _option("--variance-threshold", "the share to report on", type=float, default=threshold)(job)
+        _forest_options(preset.forest)(job)
 
     return add_options
 
 
 def _scan_options(job: argparse.ArgumentParser) -> None:
-    how = "list the root with Spark, walk it on the executors, or read it as a Parquet table"
+    how = "walk the root on the executors, list it with Spark, or read it as a Parquet table"
     _option("--scan", how, choices=SCAN_METHODS, default=Scan.method)(job)
-    _option("--ending", "take the file names that end in this", default=Scan.ending)(job)
+    _option("--glob", "take the file names that match this", default=Scan.glob)(job)
 
 
 def _stream_options(job: argparse.ArgumentParser) -> None:
@@ -225,18 +283,29 @@ def _stream_options(job: argparse.ArgumentParser) -> None:
 def _extractor(spark: SparkSession, args: Arguments, on_error: str = "zeros") -> Extractor:
     if args.handcrafted:
         return HandcraftedExtractor()
-    if args.onnx:
-        settings = _picked(args, "feature_tensor", "input_side")
-        return NetworkExtractor(read_onnx_network(spark, args.onnx, **settings), on_error)
-    return NetworkExtractor(network_from_table(_table(spark, args.weights)), on_error)
+    return NetworkExtractor(_network(spark, args), on_error)
+
+
+def _network(spark: SparkSession, args: Arguments) -> Network:
+    if args.weights:
+        return network_from_table(_table(spark, args.weights))
+    network = read_onnx_network(spark, args.onnx, input_side=args.input_side)
+    cut = class_layer_input(network.model) if args.cut_class_layer else args.feature_tensor
+    return replace(network, feature_tensor=cut)
 
 
 def _scan(args: Arguments) -> Scan:
-    return Scan(args.ending, args.scan)
+    return Scan(args.glob, args.scan)
 
 
 def _forest(args: Arguments) -> Forest:
-    return replace(args.preset, trees=args.trees, max_depth=args.max_depth)
+    sizes = _picked(args, "trees", "max_depth", "min_rows_per_leaf", "max_training_rows")
+    return replace(args.preset, **sizes)
+
+
+def _settings(args: Arguments) -> Settings:
+    names = ("test_share", "seed", "components", "variance_threshold", "reduce_on_all")
+    return Settings(forest=_forest(args), **_picked(args, *names))
 
 
 def _table(spark: SparkSession, location: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Batch inference with a frozen image network."""
 
+import io
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cache
@@ -26,6 +27,9 @@ POOLINGS = ("average", "flatten")
 
 # The ONNX field numbers of a model's graph, a graph's output and an output's name.
 ONNX_GRAPH, ONNX_OUTPUT, ONNX_NAME = 7, 12, 1
+# Those of a graph's node, and of a node's input and operator; and the operators of a dense layer.
+ONNX_NODE, ONNX_INPUT, ONNX_OPERATOR = 1, 1, 4
+DENSE_OPERATORS = (b"Gemm", b"MatMul")
 
 Forward = Callable[[np.ndarray], np.ndarray]
 
@@ -141,6 +145,31 @@ class OnnxNetwork:
         return self.model + message_field(ONNX_GRAPH, message_field(ONNX_OUTPUT, name))
 
 
+def class_layer_input(model: bytes) -> str:
+    """The tensor that feeds the last dense layer of an ONNX classifier, which holds its features."""
+    nodes = [node for graph in _fields(model, ONNX_GRAPH) for node in _fields(graph, ONNX_NODE)]
+    for node in reversed(nodes):
+        if next(_fields(node, ONNX_OPERATOR)) in DENSE_OPERATORS:
+            return next(_fields(node, ONNX_INPUT)).decode()
+    raise ValueError("The model has no dense layer at which to cut it")
+
+
+def _fields(message: bytes, number: int) -> Iterator[bytes]:
+    """The payloads of one length-delimited field of a protobuf message."""
+    stream = io.BytesIO(message)
+
+    def varint() -> int:
+        byte = stream.read(1)[0]
+        return byte if byte < 0x80 else byte - 0x80 + (varint() << 7)
+
+    while stream.tell() < len(message):
+        field, wire_type = divmod(varint(), 8)
+        if wire_type == 0:
+            varint()
+        elif (payload := stream.read({1: 8, 5: 4}.get(wire_type) or varint())) and field == number:
+            yield payload
+
+
 def message_field(number: int, payload: bytes) -> bytes:
     """``payload`` as a length-delimited protobuf field with a number below 16."""
     header, length = bytearray([number << 3 | 2]), len(payload)

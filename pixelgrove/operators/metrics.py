@@ -1,12 +1,14 @@
 """Scores of classifiers, all derived from one small table of confusion counts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelgrove.functions.votes import majority_vote
+from pixelgrove.runtime.layout import broadcast_if_small
+from pixelgrove.sources.tables import from_records
 
 # The voters of an ensemble, of which the first breaks ties: forest, logistic regression and tree.
 VOTERS = ("rf", "lr", "dt")
@@ -135,5 +137,39 @@ def score_runs(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     return scored.withColumn("test_samples", F.coalesce("samples", F.lit(0))).drop("samples")
 
 
+def misclassified_images(predictions: DataFrame, runs: Iterable[Mapping | Sequence]) -> DataFrame:
+    """Per image and true class with any error: how often models err, and what they take it for.
+
+    ``runs`` are in-memory records of ``run_id`` and ``classes``, by which each run's indexes become
+    names. Rows whose true or predicted index has no name are left out; repeated rows count once.
+    """
+    lists = from_records(predictions.sparkSession, runs, "run_id bigint, classes array<string>")
+    names = broadcast_if_small(lists.select("run_id", F.posexplode("classes")).dropna())
+    named = (
+        predictions.distinct()
+        .join(names.toDF("run_id", "label_index", "label"), ["run_id", "label_index"])
+        .join(names.toDF("run_id", "prediction", "guess"), ["run_id", "prediction"])
+    )
+    is_wrong = F.col("guess") != F.col("label")
+    return (
+        named.groupBy("path", "label", "guess")
+        .agg(F.count("*").alias("rows"), F.collect_set("run_id").alias("runs"))
+        .groupBy("path", "label")
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("runs")))).cast("long").alias("runs"),
+            F.sum("rows").alias("predictions"),
+            F.sum(F.when(is_wrong, F.col("rows"))).alias("errors"),
+            F.min(F.when(is_wrong, F.struct(-F.col("rows"), "guess", "rows"))).alias("commonest"),
+        )
+        .where(F.col("errors") > 0)
+        .select(
+            *("path", "label", "runs", "predictions", "errors"),
+            (F.col("errors") / F.col("predictions")).alias("error_rate"),
+            F.col("commonest.guess").alias("mistaken_for"),
+            F.col("commonest.rows").alias("mistaken_count"),
+        )
+    )
+
+
 def _cells(rows: DataFrame, truth: str, prediction: str, by: Sequence[str]) -> DataFrame:
     return rows.groupBy(*by, truth, prediction).agg(F.count("*").alias("images"))

@@ -6,23 +6,26 @@ tables behind its charts. Every job returns its report as read back, as one flat
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelgrove.functions.draws import SEED
 from pixelgrove.functions.vectors import leading_components, to_array
 from pixelgrove.operators.classes import class_sizes
 from pixelgrove.operators.classifier import PREDICTION, evaluate_holdout, top_feature_importances
 from pixelgrove.operators.extraction import Extractor, HandcraftedExtractor, labelled_features
+from pixelgrove.operators.images import union_all
 from pixelgrove.operators.learners import (
     DEEP_FOREST,
     INPUT,
     MAIN_FOREST,
     UNREDUCED_FOREST,
     Forest,
-    Learner,
     ensemble,
+    in_parallel,
 )
 from pixelgrove.operators.neighbors import class_anchors, cross_class_neighbors
 from pixelgrove.operators.reduction import (
@@ -31,7 +34,12 @@ from pixelgrove.operators.reduction import (
     PrincipalComponentsModel,
     explained_variance,
 )
-from pixelgrove.operators.sampling import dataset_counts, sample_capped, train_test_split
+from pixelgrove.operators.sampling import (
+    TEST_SHARE,
+    dataset_counts,
+    sample_capped,
+    train_test_split,
+)
 from pixelgrove.plans.featurize import COMPONENTS_FOLDER
 from pixelgrove.runtime.stopwatch import Stopwatch
 from pixelgrove.runtime.storage import child, require_apart
@@ -42,23 +50,54 @@ from pixelgrove.sources.trees import Scan, scan_files, scan_first_available
 
 log = logging.getLogger(__name__)
 
-# A report says how many components hold this share of the variance.
-VARIANCE_THRESHOLD = 0.99
-
 # How many components are profiled when the classifier itself uses none.
 PROFILED_COMPONENTS = 10
 
 
+@dataclass(frozen=True)
+class Settings:
+    """How a run splits, reduces and learns. ``seed`` drives both the split and the classifiers.
+
+    ``components`` is None for no reduction. The report says how many of them hold the share
+    ``variance_threshold`` of the variance.
+    """
+
+    name: str = "current"
+    test_share: float = TEST_SHARE
+    seed: int = SEED
+    components: int | None = COMPONENTS
+    variance_threshold: float = 0.99
+    reduce_on_all: bool = False
+    forest: Forest = MAIN_FOREST
+
+    @property
+    def seeded_forest(self) -> Forest:
+        """The forest, with the run's seed."""
+        return replace(self.forest, seed=self.seed)
+
+
+# The standard settings: of classification, of exploration, and for hand-crafted features.
+MAIN_SETTINGS = Settings()
+DEEP_SETTINGS = Settings(forest=DEEP_FOREST)
+UNREDUCED_SETTINGS = Settings(components=None, forest=UNREDUCED_FOREST)
+
+# A lighter model than the main one, and the same on another split.
+_EARLIER = Settings("earlier", components=50, variance_threshold=0.95, forest=Forest(100, 15, 2))
+COMPARED_SETTINGS = (
+    MAIN_SETTINGS,
+    _EARLIER,
+    replace(_EARLIER, name="resplit", test_share=0.3, seed=7),
+)
+
+
 def classify_photos(
     spark: SparkSession,
     root: str,
     results: str,
     extractor: Extractor,
+    settings: Settings = MAIN_SETTINGS,
     *,
     fallback_root: str | None = None,
-    forest: Forest = MAIN_FOREST,
-    components: int = COMPONENTS,
-    reduce_on_all: bool = False,
     scan: Scan = Scan(),
 ) -> DataFrame:
     """Reduce the photos' features, train three classifiers on them, and let these vote.
@@ -66,15 +105,11 @@ def classify_photos(
     Besides the report this writes ``points_2d``, ``variance_profile`` and ``top_importances``.
     """
     roots = {"main": root} | ({"fallback": fallback_root} if fallback_root else {})
-    run = TrainingRun(spark, results)
+    run = TrainingRun(spark, results, settings)
     with run.clock.stage("data_loading"):
         photos = scan_first_available(spark, roots, scan)
-    if run.train(photos, extractor, ensemble(forest), components, reduce_on_all):
-        with run.clock.stage("chart_tables"):
-            sample = sample_capped(run.points(), total=run.facts["total_images"])
-            coordinates = leading_components("components")
-            run.write_table("points_2d", sample.select("path", "label", *coordinates))
-            run.write_model_tables()
+    if run.train(run.extract(photos, extractor), voting=True):
+        run.write_chart_tables(run.points(), run.holdout.classifier.reduction)
     return run.write_report()
 
 
@@ -83,29 +118,27 @@ def explore_photos(
     root: str,
     results: str,
     extractor: Extractor,
+    settings: Settings = DEEP_SETTINGS,
     *,
-    forest: Forest = DEEP_FOREST,
-    components: int = COMPONENTS,
-    reduce_on_all: bool = False,
     single_file: bool = False,
     scan: Scan = Scan(),
 ) -> DataFrame:
     """Like :func:`classify_photos` with a deeper forest, and with more to look at afterwards.
 
-    It writes ``lookalikes``, ``variance_profile`` and ``top_importances``, and replaces the CSV
-    matrix of all photos' components in ``<results>/components``.
+    It also writes ``lookalikes``, and replaces the CSV matrix of all photos' components in
+    ``<results>/components``.
     """
     matrix = child(results, COMPONENTS_FOLDER)
     require_apart(spark, root, matrix)
-    run = TrainingRun(spark, results)
+    run = TrainingRun(spark, results, settings)
     with run.clock.stage("data_loading"):
         photos = scan_files(spark, root, scan)
-    if run.train(photos, extractor, ensemble(forest), components, reduce_on_all):
+    if run.train(run.extract(photos, extractor), voting=True):
         points = run.points()
-        with run.clock.stage("chart_tables"):
+        run.write_chart_tables(points, run.holdout.classifier.reduction)
+        with run.clock.stage("lookalikes"):
             plotted = points.select("path", "label", F.slice("components", 1, 2).alias("point"))
             run.write_table("lookalikes", cross_class_neighbors(class_anchors(plotted), plotted))
-            run.write_model_tables()
         with run.clock.stage("component_export"):
             export_components_csv(
                 points, matrix, run.facts["pca_components"], single_file=single_file
@@ -117,55 +150,102 @@ def classify_handcrafted(
     spark: SparkSession,
     root: str,
     results: str,
+    settings: Settings = UNREDUCED_SETTINGS,
     *,
-    forest: Forest = UNREDUCED_FOREST,
     scan: Scan = Scan(),
 ) -> DataFrame:
     """Train a forest on scaled colour and texture features, with no network and no reduction.
 
-    The report also profiles the variance of all photos under the model's own scaling.
+    The report and the chart tables show all photos' components under the model's own scaling.
     """
-    run = TrainingRun(spark, results)
+    run = TrainingRun(spark, results, settings)
     with run.clock.stage("data_loading"):
         photos = scan_files(spark, root, scan)
-    if run.train(photos, HandcraftedExtractor(), [forest], components=None):
+    if run.train(run.extract(photos, HandcraftedExtractor())):
         with run.clock.stage("pca_analysis"):
             analysis = PrincipalComponents(PROFILED_COMPONENTS, "components", scale=False)
-            run.describe_variance(analysis.fit(run.points()))
+            axes = analysis.fit(run.points())
+            run.describe_variance(axes)
+        run.write_chart_tables(axes.transform(run.points()), axes)
     return run.write_report()
 
 
+def compare_settings(
+    spark: SparkSession,
+    root: str,
+    results: str,
+    extractor: Extractor,
+    candidates: Sequence[Settings] = COMPARED_SETTINGS,
+    *,
+    scan: Scan = Scan(),
+) -> DataFrame:
+    """Train a forest under each of the settings, and return their reports side by side.
+
+    Features are extracted once for all. Each report goes below ``<results>/<name>``.
+    """
+    if not candidates or len({settings.name for settings in candidates}) < len(candidates):
+        raise ValueError("Give one or more settings with different names")
+    shared = TrainingRun(spark, results, candidates[0])
+    with shared.clock.stage("data_loading"):
+        photos = scan_files(spark, root, scan)
+    features = shared.extract(photos, extractor)
+
+    def report(settings: Settings) -> DataFrame:
+        run = TrainingRun(spark, child(results, settings.name), settings)
+        run.facts |= extractor.describe()
+        run.clock.timings += shared.clock.timings
+        run.train(features)
+        return run.write_report()
+
+    return union_all(in_parallel(spark, report, candidates))
+
+
 class TrainingRun:
     """The steps that the jobs share, and the ``facts`` that they gather for the report."""
 
-    def __init__(self, spark: SparkSession, results: str) -> None:
-        self.spark, self.clock = spark, Stopwatch()
-        started_at = self.clock.started_at
+    def __init__(self, spark: SparkSession, results: str, settings: Settings) -> None:
+        self.spark, self.settings, self.clock = spark, settings, Stopwatch()
+        started_at, forest = self.clock.started_at, settings.forest
         self.folder = child(results, f"{RUN_PREFIX}{started_at:%Y%m%d_%H%M%S}")
-        self.facts = {"run_id": int(started_at.timestamp() * 1000), "started_at": started_at}
         self.holdout = None
+        self.facts = {
+            "run_id": int(started_at.timestamp() * 1000),
+            "started_at": started_at,
+            "setting": settings.name,
+            "test_share": settings.test_share,
+            "seed": settings.seed,
+            "pca_components": settings.components,
+            "variance_threshold": settings.variance_threshold,
+            "num_trees": forest.trees,
+            "max_depth": forest.max_depth,
+            "min_rows_per_leaf": forest.min_rows_per_leaf,
+            "max_bins": forest.max_bins,
+            "subsample": forest.subsample,
+            "max_training_rows": forest.max_training_rows,
+        }
 
-    def train(
-        self,
-        files: DataFrame,
-        extractor: Extractor,
-        learners: Sequence[Learner],
-        components: int | None,
-        reduce_on_all: bool = False,
-    ) -> bool:
-        """Extract features, split, fit and score. False if there was nothing to train on."""
+    def extract(self, files: DataFrame, extractor: Extractor) -> DataFrame:
+        """The features of the readable, labelled files."""
+        self.facts |= extractor.describe()
         with self.clock.stage("feature_extraction"):
-            rows = train_test_split(labelled_features(files, extractor))
+            return labelled_features(files, extractor)
+
+    def train(self, features: DataFrame, *, voting: bool = False) -> bool:
+        """Split, fit the forest or all voters, and score. False if there was nothing to train on."""
+        settings, forest = self.settings, self.settings.seeded_forest
         self.holdout = evaluate_holdout(
-            rows, learners, components, reduce_on_all=reduce_on_all, clock=self.clock
+            train_test_split(features, settings.test_share, settings.seed),
+            ensemble(forest) if voting else [forest],
+            settings.components,
+            reduce_on_all=settings.reduce_on_all,
+            clock=self.clock,
         )
         with self.clock.stage("class_counts"):
             self._describe_data(self.holdout.predictions)
-        self.facts |= extractor.describe()
         if self.holdout.classifier is None:
             log.warning("No readable, labelled photo fell into the training set")
             return False
-        self._describe_model(voted=len(learners) > 1)
+        self._describe_model(voting)
         return True
 
     def points(self) -> DataFrame:
@@ -176,12 +256,11 @@ class TrainingRun:
         """Note how much variance the model's components hold."""
         shares = model.shares[: model.count]
         totals = enumerate(accumulate(shares), start=1)
-        enough = (count for count, total in totals if total >= VARIANCE_THRESHOLD)
+        enough = (count for count, total in totals if total >= self.settings.variance_threshold)
         self.facts |= {
             "pca_components": model.count,
             "variance_shares": shares,
             "variance_explained": min(sum(shares), 1.0) if shares else None,
-            "variance_threshold": VARIANCE_THRESHOLD,
             "components_for_threshold": next(enough, None),
         }
 
@@ -189,13 +268,18 @@ class TrainingRun:
         """Store a small result table in the run's folder."""
         table.repartition(1).write.parquet(child(self.folder, name))
 
-    def write_model_tables(self) -> None:
-        """Store the variance profile and the forest's most important components."""
-        reduction, forest = self.holdout.classifier.reduction, self.holdout.classifier.forest
-        self.write_table(
-            "variance_profile", explained_variance(self.spark, reduction, reduction.count)
-        )
-        self.write_table("top_importances", top_feature_importances(self.spark, forest))
+    def write_chart_tables(self, points: DataFrame, axes: PrincipalComponentsModel | None) -> None:
+        """Store the forest's main inputs and, given axes, their variance and sampled 2-D points."""
+        classifier = self.holdout.classifier
+        prefix = "feature_" if classifier.reduction is None else "PCA_"
+        with self.clock.stage("chart_tables"):
+            importances = top_feature_importances(self.spark, classifier.forest, prefix=prefix)
+            self.write_table("top_importances", importances)
+            if axes is not None:
+                sample = sample_capped(points, total=self.facts["total_images"])
+                coordinates = leading_components("components")
+                self.write_table("points_2d", sample.select("path", "label", *coordinates))
+                self.write_table("variance_profile", explained_variance(self.spark, axes, axes.count))
 
     def write_report(self) -> DataFrame:
         """Store the facts and timings as JSON, and return them as read back."""
@@ -221,13 +305,7 @@ class TrainingRun:
             "ensemble_accuracy": scores[PREDICTION]["accuracy"] if voted else None,
             "feature_dimension": classifier.width,
             "model_type": type(forest).__name__,
-            "num_trees": len(forest.treeWeights),
-            "max_depth": forest.getMaxDepth(),
-            "min_rows_per_leaf": forest.getMinInstancesPerNode(),
-            "max_bins": forest.getMaxBins(),
-            "subsample": forest.getSubsamplingRate(),
             "input_features": forest.numFeatures,
-            "seed": forest.getSeed(),
         }
         if classifier.reduction is not None:
             self.describe_variance(classifier.reduction)

@@ -1,14 +1,17 @@
 """The classes of a feature table, and repeatable draws from its rows."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.operators import classes, sampling
-from pixelgrove.queries.inputs import DRAW_SQL, USABLE_ROWS_SQL, image_features, usable_features
-
-log = logging.getLogger(__name__)
+from pixelgrove.queries.inputs import (
+    DRAW_SQL,
+    USABLE_ROWS_SQL,
+    image_features,
+    side_table,
+    usable_features,
+)
+from pixelgrove.sources.datasets import replace_dataset
 
 EXAMPLE_CLASS = "Velmora Red"
 
@@ -85,10 +88,12 @@ WHERE label IS NOT NULL
 """
 
 
-def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Every labelled row's side of an 80/20 split that depends on its path alone."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("The split has %s", dataset_counts(spark, folder).first().asDict())
+def train_test_split(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
+    """Every labelled row's side of an 80/20 split that depends on its path alone.
+
+    Its sizes are stored as the table ``counts`` below ``results``, by default a new shared folder.
+    """
+    replace_dataset(dataset_counts(spark, folder), side_table(spark, results, "counts"))
     return sampling.train_test_split(_labels(spark, folder))
 
 

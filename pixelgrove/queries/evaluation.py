@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.operators import metrics
+from pixelgrove.runtime.layout import fetch_if_small
 from pixelgrove.runtime.storage import scratch_folder
 from pixelgrove.sources.reports import read_reports, write_reports
 from pixelgrove.sources.tables import read_table
 
+MAX_RUN_RECORDS = 100_000
+
 OF_EACH_MODEL = {"truth": "label_index", "prediction": "prediction", "by": ("run_id", "model_name")}
 
 SCORABLE_SQL = """(
@@ -55,6 +58,37 @@ def ensemble_vote(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.ensemble_vote(_predictions(spark, folder))
 
 
+MISCLASSIFIED_IMAGES_SQL = f"""
+WITH names AS (
+    SELECT run_id, unnest(range(len(classes))) AS position, unnest(classes) AS name FROM model_runs
+),
+named AS (
+    SELECT p.run_id, path, t.name AS label, g.name AS guess,
+           count(*) OVER (PARTITION BY path, t.name, g.name) AS alike
+    FROM {SCORABLE_SQL} p
+    JOIN names t ON t.run_id = p.run_id AND t.position = label_index
+    JOIN names g ON g.run_id = p.run_id AND g.position = prediction
+    WHERE t.name IS NOT NULL AND g.name IS NOT NULL
+)
+SELECT path, label, count(DISTINCT run_id) AS runs, count(*) AS predictions,
+       count(*) FILTER (guess <> label) AS errors, errors / predictions AS error_rate,
+       first(guess ORDER BY alike DESC, guess) FILTER (guess <> label) AS mistaken_for,
+       max(alike) FILTER (guess <> label) AS mistaken_count
+FROM named
+GROUP BY path, label
+HAVING errors > 0
+"""
+
+
+def misclassified_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The images that the models of all runs get wrong, how often, and mostly as which class."""
+    lists = read_table(spark, folder, "model_runs").select("run_id", "classes")
+    runs = fetch_if_small(lists, MAX_RUN_RECORDS)
+    if runs is None:
+        raise ValueError(f"More than {MAX_RUN_RECORDS} runs cannot be held as records")
+    return metrics.misclassified_images(_predictions(spark, folder), runs.to_pylist())
+
+
 CONFUSION_COUNTS_SQL = f"""
 SELECT run_id, model_name, label_index, prediction, count(*) AS images,
        count(*) / sum(count(*)) OVER (PARTITION BY run_id, model_name, label_index) AS share

@@ -1,13 +1,18 @@
 """The inputs that many queries start from, in Spark and as DuckDB fragments."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelgrove.functions.networks import TileNetwork
 from pixelgrove.operators.features import usable_rows
 from pixelgrove.runtime.layout import spread
+from pixelgrove.runtime.storage import child, scratch_folder
 from pixelgrove.sources.networks import network_from_table
 from pixelgrove.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 LABEL_SQL = "string_split(path, '/')[-2]"
 
 SCANNED_SQL = "length > 0 AND suffix(path, '.jpg') AND NOT regexp_matches(path, '(^|/)[_.]')"
@@ -51,3 +56,10 @@ def usable_features(spark: SparkSession, folder: str) -> DataFrame:
 def backbone(spark: SparkSession, folder: str) -> TileNetwork:
     """The stored frozen network."""
     return network_from_table(read_table(spark, folder, "backbone_weights"))
+
+
+def side_table(spark: SparkSession, results: str | None, name: str) -> str:
+    """Where a query stores the figures that go with its rows: below ``results`` or a new folder."""
+    location = child(results or scratch_folder(spark, "results"), name)
+    log.info("Writing the %s to %s", name, location)
+    return location

@@ -1,10 +1,14 @@
-"""Training classifiers and applying them. Test scores go to the log."""
+"""Training classifiers and applying them.
+
+A query that holds rows out returns its predictions, and stores their test scores as the table
+``scores`` below ``results``, which by default is a new folder in the shared one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.operators import classifier
-from pixelgrove.operators.classifier import PREDICTION, Holdout, evaluate_holdout, fit_pipeline
+from pixelgrove.operators.classifier import PREDICTION, evaluate_holdout, fit_pipeline
 from pixelgrove.operators.extraction import NetworkExtractor
 from pixelgrove.operators.learners import (
     MAIN_FOREST,
@@ -16,42 +20,56 @@ from pixelgrove.operators.learners import (
 )
 from pixelgrove.operators.reduction import COMPONENTS
 from pixelgrove.operators.sampling import is_training, train_test_split
+from pixelgrove.plans.deployment import score_uploads, train_model
 from pixelgrove.plans.experiments import compare_extractors, train_with_augmentation
-from pixelgrove.queries.inputs import backbone, image_features, image_files, usable_features
+from pixelgrove.queries.inputs import (
+    backbone,
+    image_features,
+    image_files,
+    side_table,
+    usable_features,
+)
+from pixelgrove.runtime.storage import scratch_folder
+from pixelgrove.sources.reports import write_scores
+from pixelgrove.sources.tables import read_table
 
 ROW = ("path", "label", "split")
 
 
-def _holdout(
-    spark: SparkSession, folder: str, *learners: Learner, rebalance: bool = False
-) -> Holdout:
+def _predictions(
+    spark: SparkSession, folder: str, results: str | None, *learners: Learner, **options
+) -> DataFrame:
     rows = train_test_split(usable_features(spark, folder))
-    return evaluate_holdout(rows, learners, rebalance=rebalance)
+    holdout = evaluate_holdout(rows, learners, **options)
+    scores = {learner.name: holdout.scores[f"{learner.name}_label"] for learner in learners}
+    vote = {"vote": holdout.scores[PREDICTION]} if len(learners) > 1 else {}
+    write_scores(spark, scores | vote, side_table(spark, results, "scores"))
+    return holdout.predictions
 
 
-def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+def train_random_forest(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Every usable row's class according to a forest on 100 components of the training rows."""
-    return _holdout(spark, folder, MAIN_FOREST).predictions.select(*ROW, PREDICTION)
+    return _predictions(spark, folder, results, MAIN_FOREST).select(*ROW, PREDICTION)
 
 
-def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
+def train_logistic(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Like :func:`train_random_forest`, with a multinomial logistic regression."""
-    return _holdout(spark, folder, Logistic()).predictions.select(*ROW, PREDICTION)
+    return _predictions(spark, folder, results, Logistic()).select(*ROW, PREDICTION)
 
 
-def train_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+def train_decision_tree(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Like :func:`train_random_forest`, with a single tree."""
-    return _holdout(spark, folder, Tree()).predictions.select(*ROW, PREDICTION)
+    return _predictions(spark, folder, results, Tree()).select(*ROW, PREDICTION)
 
 
-def ensemble_classify(spark: SparkSession, folder: str) -> DataFrame:
+def ensemble_classify(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """The predictions of forest, logistic regression and tree on one split, and their vote."""
-    return _holdout(spark, folder, *ensemble()).predictions
+    return _predictions(spark, folder, results, *ensemble())
 
 
-def train_on_rebalanced(spark: SparkSession, folder: str) -> DataFrame:
+def train_on_rebalanced(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Like :func:`train_logistic`, with the small classes of the training rows oversampled."""
-    predictions = _holdout(spark, folder, Logistic(), rebalance=True).predictions
+    predictions = _predictions(spark, folder, results, Logistic(), rebalance=True)
     return predictions.select(*ROW, F.col("copies").cast("int"), PREDICTION)
 
 
@@ -71,15 +89,26 @@ def predict_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
     return model.predict(loose).select("path", PREDICTION)
 
 
-def train_on_augmented(spark: SparkSession, folder: str) -> DataFrame:
+def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every upload's three likeliest classes, from a model that was trained, saved and loaded."""
+    model, uploads = scratch_folder(spark, "model"), read_table(spark, folder, "image_uploads")
+    train_model(image_files(spark, folder), model, backbone(spark, folder))
+    return score_uploads(uploads, model, scratch_folder(spark, "guesses"))
+
+
+def train_on_augmented(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Every image's class according to a model that also saw variations of the training images."""
     extractor = NetworkExtractor(backbone(spark, folder))
-    predictions, _ = train_with_augmentation(image_files(spark, folder), extractor)
+    predictions, scores = train_with_augmentation(image_files(spark, folder), extractor)
+    write_scores(spark, {Logistic.name: scores}, side_table(spark, results, "scores"))
     return predictions
 
 
-def compare_feature_extractors(spark: SparkSession, folder: str) -> DataFrame:
+def compare_feature_extractors(
+    spark: SparkSession, folder: str, results: str | None = None
+) -> DataFrame:
     """Every image's class by hand-crafted and by network features, on the same split."""
     extractor = NetworkExtractor(backbone(spark, folder))
-    predictions, _ = compare_extractors(image_files(spark, folder), extractor)
+    predictions, scores = compare_extractors(image_files(spark, folder), extractor)
+    write_scores(spark, scores, side_table(spark, results, "scores"))
     return predictions

@@ -1,4 +1,6 @@
-"""Loading frozen networks from a table of layers or from an ONNX file."""
+"""Frozen networks as tables of layers and as ONNX files."""
+
+from dataclasses import asdict, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -6,9 +8,13 @@ from pyspark.sql import functions as F
 
 from pixelgrove.functions.networks import MAX_NETWORK_BYTES, OnnxNetwork, TileLayer, TileNetwork
 from pixelgrove.runtime.storage import existing
+from pixelgrove.sources.tables import SCHEMAS, from_records
 
 MAX_LAYERS = 1_000
 
+SAVED_LAYERS = SCHEMAS["backbone_weights"] + ", input_side int"
+SAVED_ONNX = "model binary, feature_tensor string, input_side int, batch_size int"
+
 
 def network_from_table(layers: DataFrame) -> TileNetwork:
     """The network whose layers are the rows of ``layers``, applied in ``layer_no`` order."""
@@ -36,3 +42,32 @@ def read_onnx_network(spark: SparkSession, location: str, **settings) -> OnnxNet
     if len(found) != 1:
         raise ValueError(f"{location} is not one model file of at most {MAX_NETWORK_BYTES} bytes")
     return OnnxNetwork(bytes(found[0].content), **settings)
+
+
+def save_network(spark: SparkSession, network: TileNetwork | OnnxNetwork, location: str) -> None:
+    """Store a network with its settings as a new Parquet table."""
+    if isinstance(network, OnnxNetwork):
+        table = from_records(spark, [asdict(network)], SAVED_ONNX)
+    else:
+        layers = (
+            {
+                "layer_no": number,
+                "kernel_size": layer.tile_side,
+                "in_channels": len(layer.weights) // layer.tile_side**2,
+                "out_channels": len(layer.bias),
+                "weights": layer.weights.ravel(),
+                "bias": layer.bias,
+                "input_side": network.input_side,
+            }
+            for number, layer in enumerate(network.layers)
+        )
+        table = from_records(spark, layers, SAVED_LAYERS)
+    table.coalesce(1).write.parquet(location)
+
+
+def load_network(spark: SparkSession, location: str) -> TileNetwork | OnnxNetwork:
+    """Read what :func:`save_network` wrote."""
+    table = spark.read.parquet(existing(spark, location))
+    if "model" in table.columns:
+        return OnnxNetwork(**table.limit(1).toArrow().to_pylist()[0])
+    return replace(network_from_table(table), input_side=table.select("input_side").first()[0])

@@ -1,12 +1,14 @@
 """Run reports: flat rows in Spark, one nested JSON record per run on disk."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixelgrove.functions.times import utc_stamp
-from pixelgrove.sources.datasets import replacing
-from pixelgrove.sources.tables import TIMINGS
+from pixelgrove.sources.datasets import replace_dataset, replacing
+from pixelgrove.sources.tables import TIMINGS, from_records
 
 RUN_PREFIX = "results_"
 
@@ -15,6 +17,7 @@ SECTIONS = {
     "data": {
         "total_images": "bigint",
         "processed_images": "bigint",
+        "test_share": "double",
         "train_samples": "bigint",
         "test_samples": "bigint",
         "num_classes": "int",
@@ -35,12 +38,14 @@ SECTIONS = {
         "components_for_threshold": "int",
     },
     "model": {
+        "setting": "string",
         "model_type": "string",
         "num_trees": "int",
         "max_depth": "int",
         "min_rows_per_leaf": "int",
         "max_bins": "int",
         "subsample": "double",
+        "max_training_rows": "bigint",
         "input_features": "int",
         "seed": "bigint",
     },
@@ -59,6 +64,10 @@ SECTIONS = {
 RUN_FACTS = "run_id bigint, started_at timestamp, " + ", ".join(
     f"{name} {kind}" for fields in SECTIONS.values() for name, kind in fields.items()
 )
+MODEL_SCORES = (
+    "model string, accuracy double, f1_score double, weighted_precision double, "
+    "weighted_recall double"
+)
 JSON_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -93,6 +102,12 @@ def read_reports(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def write_scores(spark: SparkSession, scores: Mapping[str, Mapping], location: str) -> DataFrame:
+    """Store the test scores of each named model as one row, in place of any earlier scores."""
+    records = [{"model": model, **values} for model, values in scores.items()]
+    return replace_dataset(from_records(spark, records, MODEL_SCORES).coalesce(1), location)
+
+
 def _total_seconds(elapsed: Column) -> Column:
     unknown = F.lit(None).cast("double")
     return F.aggregate(elapsed, unknown, lambda total, part: F.coalesce(total + part, total, part))

@@ -35,6 +35,7 @@ SCHEMAS = {
         "layer_no bigint, kernel_size int, in_channels int, out_channels int, "
         "weights array<float>, bias array<float>"
     ),
+    "network_files": "network_id bigint, content binary",
     "documents": "doc_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }

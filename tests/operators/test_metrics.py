@@ -92,3 +92,19 @@ def test_runs_without_a_forest_still_have_a_row(spark, predictions):
         .collect()
     )
     assert list(map(tuple, rows)) == [(1, 3, 2 / 3, 1.0), (2, 0, None, None), (3, 0, None, None)]
+
+
+def test_misclassified_images_by_hand(spark):
+    runs = [{"run_id": 1, "classes": ["a", "b", "c"]}, (2, ["c", None, "a"]), {"run_id": 3}]
+    rows = [
+        *[("x", 1, "rf", 0, 2)] * 2,
+        ("x", 1, "lr", 0, 1),
+        ("x", 2, "rf", 2, 2),
+        ("y", 1, "rf", 1, 1),
+        *(("z", 2, f"m{n}", 0, index) for n, index in enumerate([1, 3, -1, 0.5, float("nan"), None])),
+        ("z", 3, "rf", 0, 1),
+        ("z", 4, "rf", 0, 1),
+    ]
+    predictions = from_records(spark, rows, SCHEMAS["model_predictions"])
+    found = metrics.misclassified_images(predictions, runs).collect()
+    assert found == [("x", "a", 2, 3, 2, 2 / 3, "b", 1)]

@@ -12,6 +12,7 @@ STATEMENTS = {
     thinning.pairwise_hamming: thinning.PAIR_DISTANCES_SQL,
     thinning.most_distant_image: thinning.MOST_DISTANT_IMAGES_SQL,
     thinning.diverse_subset: thinning.DIVERSE_SUBSETS_SQL,
+    thinning.nearest_kept_image: thinning.NEAREST_KEPT_IMAGES_SQL,
     thinning.prune_manifest: thinning.PRUNE_MANIFEST_SQL,
     thinning.remaining_after_pruning: thinning.REMAINING_HASHES_SQL,
     thinning.prune_summary: thinning.PRUNE_SUMMARY_SQL,
@@ -37,6 +38,7 @@ STATEMENTS = {
     neighbors.nearest_to_point: neighbors.NEAREST_TO_MEAN_SQL,
     evaluation.join_predictions: evaluation.JOINED_PREDICTIONS_SQL,
     evaluation.ensemble_vote: evaluation.MAJORITY_VOTES_SQL,
+    evaluation.misclassified_images: evaluation.MISCLASSIFIED_IMAGES_SQL,
     evaluation.confusion_counts: evaluation.CONFUSION_COUNTS_SQL,
     evaluation.per_class_metrics: evaluation.CLASS_SCORES_SQL,
     evaluation.classification_metrics: evaluation.MODEL_SCORES_SQL,

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from pixelgrove.queries import classes, training
@@ -26,8 +27,8 @@ def predictions_of(spark, tables):
         for row in samples.usable_features(tables)[0]
     ]
 
-    def run(query) -> list[dict]:
-        rows = records(query(spark, tables))
+    def run(query, *options) -> list[dict]:
+        rows = records(query(spark, tables, *options))
         assert sorted((row["path"], row["label"], row["split"]) for row in rows) == sorted(usable)
         return rows
 
@@ -42,8 +43,24 @@ def predictions_of(spark, tables):
         (training.train_decision_tree, 0.35),
     ],
 )
-def test_single_classifiers(predictions_of, query, floor):
-    assert held_out_accuracy(predictions_of(query)) >= floor
+def test_single_classifiers(predictions_of, tmp_path, query, floor):
+    accuracy = held_out_accuracy(predictions_of(query, str(tmp_path)))
+    (scores,) = pq.read_table(tmp_path / "scores").to_pylist()
+    assert scores["accuracy"] == scores["weighted_recall"] == accuracy >= floor
+
+
+def test_the_split_stores_its_counts(spark, tables, tmp_path):
+    sides = Counter(by_path(classes.train_test_split(spark, tables, str(tmp_path)), "split").values())
+    (counts,) = pq.read_table(tmp_path / "counts").to_pylist()
+    assert (counts["train_samples"], counts["test_samples"]) == (sides["train"], sides["test"])
+
+
+def test_a_saved_model_guesses_the_folders_of_uploads(spark, tables):
+    trained = set(map(plain.label_of, samples.readable_images(tables))) - {None}
+    guesses = records(training.score_with_saved_model(spark, tables))
+    known = [row for row in guesses if row["guess_rank"] and plain.label_of(row["path"]) in trained]
+    right = Counter(r["guess_rank"] for r in known if r["predicted_label"] == plain.label_of(r["path"]))
+    assert right[1] >= 0.65 * len(known) / 3 and right.total() >= 0.85 * len(known) / 3
 
 
 def test_ensemble(predictions_of):
