@@ -41,7 +41,8 @@ class Transforms:
         owners = np.arange(len(self.sizes), dtype=np.min_scalar_type(len(self.sizes)))
         return by_symbol[np.argsort(np.repeat(owners, self.sizes)[by_symbol], kind="stable")]
 
-    def locate(self) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def suffixes(self) -> tuple[np.ndarray, np.ndarray]:
         """Each row's string, and the length of its suffix: the suffix array, by pointer jumping."""
         targets, lengths = self.shorter.copy(), np.ones(len(self.symbols), np.int32)
         targets[self.end_rows], lengths[self.end_rows] = self.end_rows, 0
@@ -71,30 +72,46 @@ def merge_transforms(transforms: Transforms, depth: int) -> tuple[np.ndarray, np
     """Interleave all rows by the first ``depth`` symbols of their suffixes.
 
     Returns the rows in merged order, and the prefix that each shares with the one before, up to
-    ``depth``. No suffix is compared, or even known. If an interleave is right for h symbols, dealing
-    its rows out by their preceding symbol, in that order, is right for h + 1. Two neighbours then
-    share h + 1 symbols just if they came from one block of rows that shared h.
+    ``depth``. Each transform's rows keep their order, so no suffix is sorted again. If an
+    interleave is right for h symbols, dealing its rows out by the two symbols before them is right
+    for h + 2. Neighbours then share h + 2 symbols just if they came from one block that shared h.
     """
-    symbols, ends = transforms.symbols, transforms.end_rows
-    longer = np.empty(len(symbols), np.intp)
-    longer[transforms.shorter] = np.arange(len(symbols))
-    first_symbols = np.sort(symbols, kind="stable")
-    always_apart = run_heads(first_symbols) | (first_symbols == END)
-
-    interleave = np.arange(len(symbols))
-    blocks = np.zeros(len(symbols), np.int32)
-    common = np.zeros(len(symbols), np.uint16)
-    for _ in range(depth):
-        # On single bytes, NumPy's stable sort is one counting pass.
-        dealt = np.argsort(symbols.take(interleave), kind="stable")
-        interleave = longer.take(interleave.take(dealt))
-        interleave[: len(ends)] = ends
+    symbols, ends, count = transforms.symbols, transforms.end_rows, len(transforms.symbols)
+    longer = np.empty(count, np.min_scalar_type(count))
+    longer[transforms.shorter] = np.arange(count)
+    pairs, two_longer = symbols[longer].astype(np.uint16) << 8 | symbols, longer[longer]
+    # A suffix that ends within two symbols has its final place from the start.
+    leading = np.sort(pairs, kind="stable")
+    is_short = (leading >> 8 == END) | (leading & 0xFF == END)
+    short_places, always_apart = np.flatnonzero(is_short), is_short | run_heads(leading)
+    short_rows = np.append(ends, longer[ends[np.argsort(symbols[ends], kind="stable")]])
+
+    interleave, blocks = np.arange(count), np.zeros_like(longer)
+    common_pairs = np.zeros(count, np.uint16)
+    for _ in range(0, depth, 2):
+        # On such small keys NumPy's stable sort is a counting sort.
+        dealt = np.argsort(pairs.take(interleave), kind="stable")
+        interleave[:] = two_longer.take(interleave).take(dealt)
+        interleave[short_places] = short_rows
         apart = always_apart | run_heads(blocks.take(dealt))
         if apart.all():
             break
-        common += ~apart
-        blocks = np.cumsum(apart, dtype=np.int32)
-    return interleave, common
+        common_pairs += ~apart
+        blocks[:] = apart
+        np.cumsum(blocks, out=blocks)
+    common = 2 * common_pairs
+    return interleave, np.minimum(common + _agree_after(transforms, interleave, common), depth)
+
+
+def _agree_after(transforms: Transforms, interleave: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Whether neighbours share one more symbol after their ``common`` pairs."""
+    strings, lengths = transforms.suffixes
+    positions = np.cumsum(np.bincount(strings))[strings] - 1 - lengths
+    text = np.empty_like(transforms.symbols)
+    text[positions - 1] = transforms.symbols
+    positions = positions[interleave]
+    own, previous = text[positions + common], text[np.roll(positions, 1) + common]
+    return (own == previous) & (own != END)
 
 
 def _sorted_suffixes(text: np.ndarray, collections: np.ndarray) -> np.ndarray:

@@ -246,7 +246,7 @@ def _merged_suffixes(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...
     interleave, common = bwt.merge_transforms(parts, window)
     intervals = np.empty_like(interleave)
     intervals[interleave] = np.cumsum(common < window)
-    strings, lengths = parts.locate()
+    strings, lengths = parts.suffixes
 
     sizes = parts.sizes[kinds]
     merged = expand_ranges(bounds[kinds], sizes)

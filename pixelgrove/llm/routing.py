@@ -32,6 +32,7 @@ CROWDED = 64
 PAGE_BYTES = 512
 WORD_BYTES = 8
 _PIECE_WINDOWS = 1 << 15
+_SIEVE_MASK = (1 << 20) - 1
 # 2**64 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,8 +45,9 @@ def anchor_sizes(window: int) -> list[int]:
 class Shard:
     """Some documents end to end in the order of their ids, and where their windows are bound.
 
-    Windows are named by their first byte and held as ranges. ``open`` are those without a final
-    bucket yet, and ``routed`` those with one; both are arrays of starts, lengths and buckets.
+    Windows are named by their first byte and held as ranges. ``routed`` are those with a shared
+    anchor, and ``open`` those with a crowded or uncounted one; both are arrays of starts, lengths
+    and buckets. After a census the open ranges are in the order of their anchors' ``keys``.
     """
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, window: int, tallies: int) -> None:
@@ -53,7 +55,7 @@ class Shard:
         self.data, self.bounds = flat_bytes(texts)
         windows = np.maximum(np.diff(self.bounds) - window + 1, 0)
         self.open = np.stack([self.bounds[:-1], windows, np.zeros_like(windows)])
-        self.routed = np.empty((3, 0), np.int64)
+        self.routed, self.keys = np.empty((3, 0), np.int64), np.zeros_like(windows)
 
     def id_at(self, positions: np.ndarray) -> np.ndarray:
         """The id of the document that holds each byte."""
@@ -61,7 +63,7 @@ class Shard:
 
     def census(self, anchor_bytes: int) -> dict[str, pa.Array]:
         """The distinct anchors of the open windows, with first page and count, packed by tally."""
-        starts, lengths, keys = self._anchored(anchor_bytes)
+        starts, lengths, keys = _by_key(self._anchored(anchor_bytes))
         heads = np.flatnonzero(run_heads(keys))
         # One anchor can cover a long periodic run, in which it occurs again and again.
         occurrences = -(-lengths // (self.window - anchor_bytes + 1))
@@ -78,18 +80,20 @@ class Shard:
         verdicts = verdicts.sort_by("tally")
         marks, sizes = _unpacked(verdicts["marks"], np.uint32)
         shared = np.repeat(verdicts["tally"].to_numpy(), sizes) << 32 | marks
-        starts, lengths, keys = self._anchored(anchor_bytes)
+        # Most anchors are unique, and a sieve spares them the sort.
+        sieve, ranges = np.zeros(_SIEVE_MASK + 1, bool), self._anchored(anchor_bytes)
+        sieve[shared & _SIEVE_MASK] = True
+        starts, lengths, keys = _by_key(ranges.compress(sieve[ranges[2] & _SIEVE_MASK], axis=1))
         first, last = (np.searchsorted(keys, shared, side) for side in ("left", "right"))
         chosen = expand_ranges(first, last - first)
         buckets = np.repeat(_unpacked(verdicts["buckets"], np.int32)[0], last - first)
         ranges = np.stack([starts[chosen], lengths[chosen], buckets])
-        self.routed = np.hstack([self.routed, ranges[:, buckets >= 0]])
-        self.open = ranges[:, buckets < 0]
+        self.routed = np.hstack([self.routed, ranges.compress(buckets >= 0, axis=1)])
+        self.open, self.keys = ranges.compress(buckets < 0, axis=1), keys[chosen[buckets < 0]]
 
     def stand_ins(self) -> tuple[np.ndarray, np.ndarray]:
-        """The open windows, and for each the first of this shard with the same bytes."""
-        starts, lengths, keys = self._anchored(self.window)
-        heads = run_heads(keys)
+        """The windows that the last census left open, each with this shard's first equal one."""
+        (starts, lengths, _), heads = self.open, run_heads(self.keys)
         firsts = np.minimum.reduceat(starts, np.flatnonzero(heads))[np.cumsum(heads) - 1]
         windows, firsts = expand_ranges(starts, lengths), np.repeat(firsts, lengths)
         words, last = _words(self.data), self.window - WORD_BYTES
@@ -107,14 +111,13 @@ class Shard:
         return _joined(np.hstack([self.routed, np.stack(singles)]))
 
     def _anchored(self, anchor_bytes: int) -> np.ndarray:
-        """Ranges of open windows with one anchor, by its key: a tally and a 32-bit mark."""
+        """Ranges of open windows with one anchor, and its key: a tally and a 32-bit mark."""
         starts, lengths, _ = cut_ranges(*_joined(self.open * [[1], [1], [0]])[:2], _PIECE_WINDOWS)
         found = [
             self._anchor_ranges(starts[group], lengths[group], anchor_bytes)
             for group in bounded_slices(lengths + self.window, _PIECE_WINDOWS)
         ]
-        ranges = np.hstack([np.empty((3, 0), np.int64), *found])
-        return ranges.take(np.argsort(ranges[2]), axis=1)
+        return np.hstack([np.empty((3, 0), np.int64), *found])
 
     def _anchor_ranges(self, starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
         spans = lengths + self.window - 1
@@ -153,6 +156,10 @@ def tally_anchors(anchor_bytes: int, census: pa.Table) -> pa.Table:
     return pa.table(columns | {k: np.full(len(columns["shard"]), v) for k, v in constants.items()})
 
 
+def _by_key(ranges: np.ndarray) -> np.ndarray:
+    return ranges.take(np.argsort(ranges[2]), axis=1)
+
+
 def _joined(ranges: np.ndarray) -> np.ndarray:
     """Ranges in the order of the text, with neighbours of the same bucket made one."""
     starts, lengths, buckets = ranges.take(np.argsort(ranges[0]), axis=1)

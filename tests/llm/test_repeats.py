@@ -58,7 +58,7 @@ def test_merged_transforms_equal_the_transform_of_all_strings(collections):
     interleave, common = bwt.merge_transforms(parts, depth=40)
     assert parts.symbols[interleave].tolist() == transforms_of([strings]).symbols.tolist()
 
-    numbers, lengths = (column[interleave] for column in parts.locate())
+    numbers, lengths = (column[interleave] for column in parts.suffixes)
     suffixes = [strings[n][len(strings[n]) - length :] for n, length in zip(numbers, lengths)]
     assert suffixes == sorted(string[at:] for string in strings for at in range(len(string) + 1))
     assert common.tolist() == [len(commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
@@ -88,7 +88,7 @@ def test_odd_rows_follow_the_definition(spark):
     assert found(spark, rows, shard_bytes=50_000) == by_definition(rows, 50)
 
 
-@pytest.mark.parametrize("window", [8, 50])
+@pytest.mark.parametrize("window", [9, 50])
 def test_hot_copies_and_passages_over_many_shards(spark, window):
     draw, base, line = random.Random(7), prose(60, 8).split(), prose(5, 9)
     texts = [" ".join(base)] * 120
