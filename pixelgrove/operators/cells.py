@@ -1,13 +1,9 @@
 """Nearest neighbours for any number of queries, as a join on cells of the space.
 
-About the square root of the candidates are drawn as pivots, and every candidate belongs to the cell
-of its nearest pivot. A query's k-th nearest pivot gives a radius that holds k neighbours for sure.
-A cell can hold a nearer one only if its border, the plane halfway between its pivot and the
-query's, lies inside that radius. The border's distance over the radius is the cell's *depth*.
-
-Visiting all cells up to depth 1 is exact. In many dimensions nearly all true neighbours lie in much
-shallower cells, so an approximate search measures on a sample how deep it must go for the wanted
-recall. The number of cells or candidates per query is never capped.
+The candidates are split by k-means, level by level, until a cell holds about :data:`LEAF_ROWS`. At
+each level a query moves on to the cells whose centres are nearest. How many it needs for the wanted
+recall is measured on a sample, and is never capped. Only the first level's centres are broadcast;
+deeper ones are joined like candidates. An exact search keeps all rows in one cell, cut into tiles.
 """
 
 import math
@@ -15,13 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from pixelgrove.functions.batches import in_chunks, over_batches, to_matrix
+from pixelgrove.functions.batches import over_batches, to_lists, to_matrix
 from pixelgrove.functions.draws import uniform_draw
 from pixelgrove.operators.scoring import (
     class_codes,
@@ -30,128 +24,140 @@ from pixelgrove.operators.scoring import (
     pair_schema,
     rank_pairs,
     search_by_scan,
-    squared_distances,
 )
-from pixelgrove.runtime.layout import broadcast_if_small, first_per_group, full_width
+from pixelgrove.runtime.layout import (
+    broadcast_if_small,
+    first_per_group,
+    full_width,
+    join_group_facts,
+)
+from pixelgrove.runtime.shipping import ship_package
 from pixelgrove.runtime.storage import materialize
-from pixelgrove.sources.tables import from_records
 
 # Sending a query to a cell costs about as much as comparing it with this many candidates.
-MIN_CELL_ROWS = 500
-MAX_PIVOTS = 16_384
+LEAF_ROWS = 1024
+# The cells that a typical cell is split into. One that needs far more stays large, and is tiled.
+FAN_OUT = 1024
+SAMPLE_PER_CENTRE = 48
+LLOYD_STEPS = 6
 
 CALIBRATION_QUERIES = 512
-QUERIES_PER_CHUNK = 256
 
 # A crowded cell is split so that a task holds about this many of its queries and of its candidates.
 TILE_ROWS = 10_000
 
 
-class Cells:
-    """The partition of space by a table of pivots."""
-
-    def __init__(self, pivots: pa.Table, k: int, other_label: bool) -> None:
-        self.k, self.other_label = k, other_label
-        self.pivot_labels, self.points = pivots.drop_columns("point"), to_matrix(pivots["point"])
-        self.pivot_cells = self.cell_of(self.points)
-
-    def cell_of(self, points: np.ndarray) -> np.ndarray:
-        """The cell that each point lies in. Of equal pivots, the first owns the cell."""
-        return nearest_rows(points, self.points, 1)[1]
-
-    def depths(self, queries: pa.Table) -> np.ndarray:
-        """The depth of every cell for every query; NaN where nothing can be found."""
-        points = to_matrix(queries["point"])
-        classes = class_codes(queries, self.pivot_labels) if self.other_label else None
-        rows, pivots, distances = nearest_rows(points, self.points, self.k, classes)
-        radius = np.full(len(points), np.nan)
-        np.fmax.at(radius, rows, distances)
-
-        to_pivots, error = squared_distances(points, self.points)
-        from_home, gap_error = squared_distances(self.points[to_pivots.argmin(axis=1)], self.points)
-        excess = to_pivots - to_pivots.min(axis=1, keepdims=True) - 2 * error
-        with np.errstate(divide="ignore", invalid="ignore"):
-            depths = excess / (2 * np.sqrt(from_home + gap_error) * radius[:, None])
-        # The pivots that gave the radius are always visited, so that every query gets k neighbours.
-        depths[rows, self.pivot_cells[pivots]] = 0
-        return np.maximum(depths, 0)
-
-
 def search_by_cells(
     queries: DataFrame, candidates: DataFrame, k: int, other_label: bool, recall: float = 1.0
 ) -> DataFrame:
-    """Each query's ``k`` nearest candidates: all true ones, or about the share ``recall`` of them.
+    """Each query's ``k`` nearest candidates: all true ones, or at least about the share ``recall``.
 
     Both inputs are read several times, so they should be stored or materialized tables.
     """
-    pivots = _draw_pivots(candidates, k, other_label)
-    if not pivots.num_rows:
-        schema = pair_schema(queries.schema, candidates.schema)
-        return rank_pairs(from_records(queries.sparkSession, [], schema), k)
-    cells = queries.sparkSession.sparkContext.broadcast(Cells(pivots, k, other_label))
+    visitors, residents = route_to_cells(queries, candidates, k, other_label, recall)
+    return rank_pairs(_score_tiles(visitors, residents, k, other_label), k)
+
 
+def route_to_cells(
+    queries: DataFrame, candidates: DataFrame, k: int, other_label: bool, recall: float
+) -> tuple[DataFrame, DataFrame]:
+    """A row for each query and ``cell`` that it visits, and the candidates with their ``cell``."""
+    ship_package(queries.sparkSession)
     # Of equal candidates only the k lowest paths can ever win, however many copies there are.
     # Their hash comes first so that sorting them rarely has to compare arrays.
     alike = [name for name in ("label", "point") if name in candidates.columns]
-    copies = [F.xxhash64(*alike), *alike]
-    contenders = first_per_group(candidates, copies, ["path"], k, "_copy").drop("_copy")
-    residents = materialize(contenders.withColumn("cell", _home_cell(cells)))
-    depth = 1.0 if recall >= 1 else _depth_for_recall(queries, residents, cells.value, recall)
-    routes = materialize(queries.withColumn("cell", _cells_to_visit(cells, depth)))
-    visitors = routes.withColumn("cell", F.explode("cell"))
-    return rank_pairs(_score_tiles(visitors, residents, k, other_label), k)
-
-
-def _draw(rows: DataFrame, key: str, count: int, total: int) -> pa.Table:
-    """``count`` of ``total`` rows at random. The filter spares the sort nearly all others."""
-    draw = uniform_draw(F.col(key).cast("string"), f"cells:{key}")
-    return rows.where(draw * total < 2 * count + 100).orderBy(draw, key).limit(count).toArrow()
-
-
-def _draw_pivots(candidates: DataFrame, k: int, other_label: bool) -> pa.Table:
-    total = candidates.count()
-    count = min(math.isqrt(total), total // MIN_CELL_ROWS, MAX_PIVOTS)
-    pivots = _draw(candidates, "path", max(count, 2 * k), total)
-    if other_label and pivots.num_rows:
-        commonest = max(pc.value_counts(pivots["label"]).to_pylist(), key=lambda row: row["counts"])
-        if pivots.num_rows - commonest["counts"] < k:
-            # One class fills the draw, and its queries need k pivots of other classes.
-            others = candidates.where(F.col("label") != commonest["values"])
-            own = pivots.filter(pc.equal(pivots["label"], commonest["values"]))
-            pivots = pa.concat_tables([own, _draw(others, "path", k, others.count())])
-    return pivots
-
-
-def _depth_for_recall(
-    queries: DataFrame, residents: DataFrame, cells: Cells, recall: float
-) -> float:
-    sample = _draw(queries, "query_id", CALIBRATION_QUERIES, queries.count())
-    truth = search_by_scan(sample, queries.schema, residents, cells.k, cells.other_label).toArrow()
-    if not truth.num_rows:
-        return 1.0
-    rows = pc.index_in(truth["query_id"], sample["query_id"]).to_numpy()
-    needed = cells.depths(sample)[rows, truth["neighbor_cell"].to_numpy()]
-    return float(np.quantile(needed, recall))
-
-
-def _home_cell(cells: Broadcast) -> Column:
-    def locate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for points in batches:
-            yield pa.array(cells.value.cell_of(to_matrix(points)), pa.int32())
-
-    return over_batches(locate, "int", "point")
-
-
-def _cells_to_visit(cells: Broadcast, depth: float) -> Column:
-    def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in in_chunks(batches, QUERIES_PER_CHUNK):
-            depths = cells.value.depths(pa.Table.from_struct_array(chunk))
-            rows, visited = np.nonzero(depths <= depth)
-            offsets = np.searchsorted(rows, np.arange(len(chunk) + 1))
-            yield pa.ListArray.from_arrays(offsets, visited.astype(np.int32))
-
-    fields = ["point", "label"] if cells.value.other_label else ["point"]
-    return over_batches(route, "array<int>", F.struct(*fields))
+    contenders = first_per_group(candidates, [F.xxhash64(*alike), *alike], ["path"], k, "_copy")
+    residents = materialize(contenders.drop("_copy").withColumn("cell", F.lit("")))
+    visitors, leaves = queries.withColumn("cell", F.lit("")), residents.count() / LEAF_ROWS
+    if recall >= 1 or leaves <= 1:
+        return visitors, residents
+
+    draw = uniform_draw(F.col("query_id").cast("string"), "cells")
+    sample = queries.orderBy(draw, "query_id").limit(CALIBRATION_QUERIES).toArrow()
+    truth = search_by_scan(sample, queries.schema, residents, k, other_label)
+    truth = materialize(truth.select("query_id", F.col("neighbor_path").alias("path")))
+    levels = math.ceil(math.log(leaves, FAN_OUT))
+    for level in range(levels):
+        descend = _descend_by_join if level else _descend_from_top
+        centres = materialize(_train_centres(residents, levels - level))
+        moved = descend(residents.withColumnRenamed("path", "query_id"), centres, 1, False)
+        residents = moved.withColumnRenamed("query_id", "path")
+        centres = materialize(centres.join(_inhabited_cells(residents, other_label), "path"))
+        wanted = truth.join(residents, "path").select("query_id", "cell")
+        visits = _visits_needed(sample, wanted, centres, other_label, 1 - (1 - recall) / levels)
+        # Every visited cell holds a possible neighbour, so k of them are enough to find k.
+        visitors = descend(visitors, centres, max(visits, k), other_label)
+    return visitors, residents
+
+
+def _train_centres(residents: DataFrame, remaining_levels: int) -> DataFrame:
+    """Centres that split each ``cell``, from a sample of it. Their ``path`` names the new cell."""
+    splits = F.ceil(F.pow(F.col("count") / LEAF_ROWS, 1 / remaining_levels))
+    sizes = residents.groupBy("cell").count().withColumn("splits", F.least(splits, F.lit(4 * FAN_OUT)))
+    drawn = residents.select("cell", "point", uniform_draw("path", "centres").alias("draw"))
+    sample = join_group_facts(drawn, sizes, "cell", size="count").where(
+        F.col("draw") * F.col("count") < SAMPLE_PER_CENTRE * F.col("splits")
+    )
+    return sample.groupBy("cell").applyInArrow(_k_means, "cell string, path string, point array<double>")
+
+
+def _k_means(sample: pa.Table) -> pa.Table:
+    points, cell = to_matrix(sample.sort_by("draw")["point"]), sample["cell"][0].as_py()
+    centres = points[: sample["splits"][0].as_py()].copy()
+    for _ in range(LLOYD_STEPS):
+        homes = nearest_rows(points, centres, 1)[1]
+        used, sizes = np.unique(homes, return_counts=True)
+        sums = np.add.reduceat(points[np.argsort(homes, kind="stable")], np.cumsum(sizes) - sizes)
+        centres[used] = sums / sizes[:, None]
+    names = [f"{cell}/{number}" for number in range(len(centres))]
+    return pa.table({"cell": [cell] * len(names), "path": names, "point": to_lists(centres)})
+
+
+def _inhabited_cells(residents: DataFrame, other_label: bool) -> DataFrame:
+    """Each with its ``label`` if it holds only one class, whose queries can then pass it by."""
+    label = F.col("label") if other_label else F.lit("")
+    sole = F.when(F.min(label) == F.max(label), F.min(label)).alias("label")
+    return residents.groupBy(F.col("cell").alias("path")).agg(sole)
+
+
+def _descend_from_top(rows: DataFrame, centres: DataFrame, count: int, other: bool) -> DataFrame:
+    """Put each row in its ``count`` nearest cells of the first level, without a shuffle."""
+    shared = rows.sparkSession.sparkContext.broadcast(centres.toArrow().sort_by("path"))
+
+    def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names, points = shared.value["path"].combine_chunks(), to_matrix(shared.value["point"])
+        for batch in map(pa.Table.from_struct_array, batches):
+            classes = class_codes(batch, shared.value) if other else None
+            owners, chosen, _ = nearest_rows(to_matrix(batch["point"]), points, count, classes)
+            offsets = np.searchsorted(owners, np.arange(len(batch) + 1))
+            yield pa.ListArray.from_arrays(offsets, names.take(chosen))
+
+    cells = over_batches(nearest, "array<string>", F.struct("point", *["label"] * other))
+    return materialize(rows.withColumn("cell", cells)).withColumn("cell", F.explode("cell"))
+
+
+def _descend_by_join(rows: DataFrame, centres: DataFrame, count: int, other: bool) -> DataFrame:
+    """Move each row from its cells to the ``count`` nearest of those that they are split into."""
+    pairs = rank_pairs(_score_tiles(rows, centres, count, other), count)
+    routes = pairs.groupBy("query_id").agg(F.collect_list("neighbor_path").alias("cell"))
+    routed = rows.drop("cell").dropDuplicates(["query_id"]).join(routes, "query_id")
+    return materialize(routed).withColumn("cell", F.explode("cell"))
+
+
+def _visits_needed(
+    sample: pa.Table, wanted: DataFrame, centres: DataFrame, other_label: bool, recall: float
+) -> int:
+    """How many nearest cells hold the share ``recall`` of the ``wanted`` pairs of query and cell."""
+    schema, width = from_arrow_schema(sample.schema), 32
+    while True:
+        near = search_by_scan(sample, schema, centres, width, other_label)
+        near = near.select("query_id", F.col("neighbor_path").alias("cell"), "neighbor_rank")
+        found = wanted.join(near, wanted.columns, "left").collect()
+        ranks = [row.neighbor_rank or width + 1 for row in found]
+        needed = int(np.quantile(ranks or [0], recall, method="inverted_cdf"))
+        if needed <= width:
+            return needed
+        width *= 8
 
 
 def _score_tiles(visitors: DataFrame, residents: DataFrame, k: int, other_label: bool) -> DataFrame:
@@ -164,13 +170,12 @@ def _score_tiles(visitors: DataFrame, residents: DataFrame, k: int, other_label:
     def part_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{name}s"))
 
-    parts = broadcast_if_small(
-        part_counts(visitors, "visitor_part").join(part_counts(residents, "resident_part"), "cell")
-    )
+    parts = part_counts(visitors, "visitor_part").join(part_counts(residents, "resident_part"), "cell")
+    parts = broadcast_if_small(parts.where(F.col("visitor_parts") * F.col("resident_parts") > 1))
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         other_parts = F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}s") - 1)
-        keyed = rows.join(parts, "cell").select(
+        keyed = rows.join(parts, "cell", "left").fillna(1, parts.columns[1:]).select(
             # New aliases keep the sides distinct when both come from one table.
             *(F.col(name).alias(name) for name in rows.columns),
             F.pmod(F.xxhash64(key), F.col(f"{own}s")).alias(own),

@@ -98,7 +98,8 @@ def test_full_recall_is_exact(spark, monkeypatch, tile_rows):
 @pytest.mark.parametrize(
     "sizes", [{}, {"only": 30}, {"a": 1, "b": 1}, {"nearly all": 400, "rare": 2}], ids=str
 )
-def test_few_candidates_give_few_rows(spark, sizes):
+def test_few_candidates_give_few_rows(spark, monkeypatch, sizes):
+    monkeypatch.setattr(cells, "LEAF_ROWS", 16)
     rows = clustered_features(sizes)
     found = neighbors.lookalikes_of_every_row(from_records(spark, rows, POINTS))
     expected = [
@@ -108,7 +109,8 @@ def test_few_candidates_give_few_rows(spark, sizes):
     assert_rows(found.select("path", "neighbor_rank"), expected)
 
 
-def test_approximate_search_reaches_its_recall_on_shapeless_data_and_repeats(spark):
+def test_approximate_search_reaches_its_recall_on_shapeless_data_and_repeats(spark, monkeypatch):
+    monkeypatch.setattr(cells, "LEAF_ROWS", 16)
     random = np.random.default_rng(1)
     rows = [
         (f"p{number}", f"class {number % 4}", random.normal(size=20).tolist())
@@ -124,6 +126,20 @@ def test_approximate_search_reaches_its_recall_on_shapeless_data_and_repeats(spa
     assert_rows(neighbors.lookalikes_of_every_row(table.repartition(7), recall=0.9), found)
 
 
+def test_two_levels_of_cells_keep_the_recall_and_score_few_pairs(spark, monkeypatch):
+    monkeypatch.setattr(cells, "LEAF_ROWS", 10)
+    monkeypatch.setattr(cells, "FAN_OUT", 12)
+    random = np.random.default_rng(2)
+    rows = [(f"p{n}", f"class {n % 4}", random.random(3).tolist()) for n in range(1000)]
+    table = from_records(spark, rows, POINTS)
+    queries = table.withColumnRenamed("path", "query_id")
+    visitors, residents = cells.route_to_cells(queries, table, 3, True, recall=0.95)
+    scored = set(visitors.join(residents, "cell").select("query_id", "path").collect())
+    assert len(scored) < 0.08 * len(rows) ** 2
+    found = [(row["path"], row["neighbor_path"]) in scored for row in true_lookalikes(rows)]
+    assert np.mean(found) >= 0.93
+
+
 def test_nearest_to_one_point(spark):
     rows = crowded_points()
     found = neighbors.nearest_to_point(from_records(spark, rows, POINTS), (1, 2, 3), 6)
