@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelgrove.llm.tables import packed, unpacked, whole_text
-from pixelgrove.runtime.layout import first_per_group
+from pixelgrove.runtime.layout import first_per_group, pin_if_small
 from pixelgrove.runtime.shipping import ship_package
 
 UNDETERMINED = "und"
@@ -39,21 +39,26 @@ def train_dictionaries(docs: DataFrame, rows_per_language: int = 400) -> dict[st
     Each text offers one excerpt from a position drawn by its hash, so a dictionary is varied and at
     most about 100 kB. Copies count once. Rows without a language or without a letter take no part.
     """
+    texts = docs.select("lang", "text").dropna().where(F.col("text").rlike(LETTER))
+    variety = texts.groupBy("lang").agg(F.approx_count_distinct("text").alias("variety"))
+    variety = pin_if_small(variety, MAX_LANGUAGES)
+    if variety is None:
+        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages")
+    # Only a few times the texts that are needed get as far as a shuffle.
+    is_drawn = F.pmod(F.xxhash64("lang", "text"), F.col("variety")) < 4 * rows_per_language
     starts = F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))
     start = (F.pmod(F.xxhash64("text"), starts) + 1).cast("int")
     excerpts = (
-        docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+        texts.join(F.broadcast(variety), "lang")
+        .where(is_drawn)
         .select("lang", F.substring("text", start, EXCERPT_CHARACTERS).alias("excerpt"))
         .distinct()
     )
     order = [F.xxhash64("excerpt"), "excerpt"]
     chosen = first_per_group(excerpts, ["lang"], order, rows_per_language, "rank")
-    rows = chosen.orderBy("lang", "rank").limit(MAX_LANGUAGES * rows_per_language + 1).collect()
     parts = defaultdict(list)
-    for row in rows:
+    for row in sorted(chosen.collect(), key=lambda row: row.rank):
         parts[row.lang].append(_normalized(row.excerpt))
-    if len(parts) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages")
     return {language: b" ".join(excerpts) for language, excerpts in parts.items()}
 
 
