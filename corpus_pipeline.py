@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. Its result is written as Parquet t
 shared folder and read again, so losing an executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelgrove.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from pixelgrove.llm.repeats import remove_repeats
 from pixelgrove.llm.simhash import drop_near_duplicates
 from pixelgrove.llm.tables import saved
 from pixelgrove.llm.toxicity import drop_toxic, train_toxicity
+from pixelgrove.runtime.session import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store its blocks, shard by shard and in training order."""
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into training blocks.")
+    parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("blocks", help="a new folder for the result")
+    args = parser.parse_args()
+    blocks = run(build_session("corpus pipeline"), args.tables)
+    blocks.repartition("shard").sortWithinPartitions("shard", "slot").write.parquet(args.blocks)
+
+
+if __name__ == "__main__":
+    main()
