@@ -23,6 +23,7 @@ INPUT, TARGET = "model_input", "label_index"
 
 # Training makes hundreds of short passes, each of which pays for every task. The number of tasks
 # therefore grows with the square root of the data, until they reach the usual 128 MiB of doubles.
+MIN_TASKS = 4
 VALUES_FOR_ONE_TASK = 1 << 18
 MAX_VALUES_PER_TASK = 1 << 24
 
@@ -60,8 +61,9 @@ class TrainingSet:
 
 def lay_out(inputs: DataFrame, values: int) -> DataFrame:
     """Store the classifiers' input in an order fixed by the data, so that seeded models repeat."""
-    tasks = math.ceil(max(math.sqrt(values / VALUES_FOR_ONE_TASK), values / MAX_VALUES_PER_TASK))
-    return materialize(inputs.repartition(tasks, "path").sortWithinPartitions("path", INPUT))
+    tasks = max(MIN_TASKS, math.sqrt(values / VALUES_FOR_ONE_TASK), values / MAX_VALUES_PER_TASK)
+    dealt = inputs.repartition(math.ceil(tasks), "path")
+    return materialize(dealt.sortWithinPartitions("path", INPUT))
 
 
 class Learner(Protocol):

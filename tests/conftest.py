@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         # Eight cores, and a second attempt for every task.
         "spark.master": "local[8,2]",
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",

@@ -5,9 +5,9 @@ import pytest
 
 from pixelgrove.plans.thin import thin_table, thin_tree
 from tests.support import plain
-from tests.support.builders import file_table, orchard, plant_tree, tree_contents
+from tests.support.builders import file_table, noise_image, orchard, plant_tree, tree_contents
 from tests.support.compare import assert_rows
-from tests.support.formats import read_image
+from tests.support.formats import read_image, write_tiff
 
 FILES = orchard()
 MANIFEST = plain.manifest(
@@ -56,6 +56,13 @@ def test_thinning_a_table_replaces_its_three_datasets(spark, results):
     assert summary["lot/Red, Ripe"] == 16
 
 
+@pytest.mark.parametrize("tiff, actions", [(False, {"unreadable"}), (True, {"keep", "drop"})])
+def test_tiff_files_are_thinned_only_on_request(spark, results, tiff, actions):
+    files = file_table(spark, {f"k/{n}.tiff": write_tiff(noise_image(8, 8, n)) for n in range(3)})
+    manifest = thin_table(files, str(results), keep=2, tiff=tiff)
+    assert {row.action for row in manifest.collect()} == actions
+
+
 def test_thinning_never_replaces_its_own_source(spark, tmp_path):
     source = str(tmp_path / "earlier run" / "remaining_files")
     file_table(spark, FILES).write.parquet(source)
