@@ -71,8 +71,8 @@ def robust_prune(
     """Each node's diverse out-edges among its candidates, nearest first.
 
     A candidate is dropped once a chosen neighbour is ``alpha`` times nearer to it than the node is.
-    Candidates to which no chosen neighbour is nearer at all go first, so that a dense cluster cannot
-    crowd out the edges that leave it.
+    Candidates to which no chosen neighbour is nearer at all go first, so that a dense cluster
+    cannot crowd out the edges that leave it.
     """
     chosen = np.full((len(nodes), settings.degree), NO_NODE, np.int32)
     for start in range(0, len(nodes), _BATCH):

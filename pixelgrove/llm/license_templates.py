@@ -34,25 +34,25 @@ PHRASES = ("{}", "Licensed under {}", "Released under {}", "This work is license
 
 # The grants and standard headers that the licences themselves prescribe.
 _GNU = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "GNU {}General Public License as published by the Free Software Foundation, either version {} "
-    "of the License, or (at your option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {}General Public License as published by the Free Software Foundation, either version "
+    "{} of the License, or (at your option) any later version."
 )
 _BSD = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the "
-    "distribution."
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code must "
+    "retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
 )
 GRANTS = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions:"
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:"
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "

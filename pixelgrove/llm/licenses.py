@@ -1,7 +1,7 @@
 """Licence scans: what each file says of its licence, or else what its nearest licence file says.
 
 Notices are matched to templates by the cosine of their TF-IDF vectors over words and word pairs,
-where the texts lie. Inheritance is settled once per directory, by joins on the directory's ancestors.
+where the texts lie. Inheritance is settled once per directory, by joins on its ancestors.
 """
 
 import math
@@ -62,7 +62,7 @@ class Matcher:
         return best and (best[3], -best[1])
 
     def _cosines(self, lines: list[str]) -> Iterator[tuple[str, float, int]]:
-        """Add a line at a time to a sparse vector, and give its cosine to each template it meets."""
+        """Grow a sparse vector line by line, and give its cosine to each template it meets."""
         vector, products, squared, last_word = Counter(), Counter(), 0.0, []
         for line in lines:
             words = _words(line)
@@ -87,7 +87,7 @@ def scan_licenses(
       licence file in or above its directory, else ``none``.
     - ``license_path``: the file that decided.
 
-    A licence file that matches no template still hides those above it, and passes on a null licence.
+    A licence file that matches no template still hides those above it, and passes on null.
     Of several in one directory, the best match counts, then the first path. Null and empty texts
     hold no notice, and a null path inherits nothing. Repeated rows each get their own result.
     """
@@ -138,8 +138,9 @@ def _inherited_by_directory(rows: DataFrame) -> DataFrame:
 
 def _ancestors(directory: Column) -> Column:
     """The root, which is the empty text, and every directory down to ``directory`` itself."""
-    depths = F.sequence(F.lit(0), F.regexp_count(directory, F.lit("/")) + 1)
-    return F.transform(depths, lambda n: F.call_function("substring_index", directory, F.lit("/"), n))
+    slash = F.lit("/")
+    depths = F.sequence(F.lit(0), F.regexp_count(directory, slash) + 1)
+    return F.transform(depths, lambda n: F.call_function("substring_index", directory, slash, n))
 
 
 def _words(text: str) -> list[str]:

@@ -75,7 +75,7 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """Per document: its ``size``, its source's size and ``target``, and the tokens ``taken``."""
+        """Per document: its ``size``, its source's size and ``target``, and tokens ``taken``."""
         slots = self.slots.select("source_index", "block", "n_tokens")
         reach = F.coalesce("n_tokens", F.lit(0)) - F.col("offset")
         facts = ("doc_id", "source", "size", "source_size", "target")

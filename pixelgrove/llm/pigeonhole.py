@@ -55,7 +55,7 @@ class Partition:
 
 
 def hamming_links(prints: DataFrame, distance: int) -> DataFrame:
-    """The pairs (``node`` > ``other``) of the distinct values of ``fingerprint`` within ``distance``.
+    """The pairs (``node`` > ``other``) of values of ``fingerprint`` within ``distance``.
 
     A pair may be listed more than once. Buckets of bounded size are probed and their candidates
     verified. Whatever meets in a crowded bucket is joined by :func:`_links_by_midpoint` instead,
@@ -179,7 +179,8 @@ def _bucket_entries(
             for flips in range(max(threshold.max(), 0) + 1):
                 masks = _flip_masks(part.bits, flips)
                 chosen = np.flatnonzero((threshold >= flips) | (flips == 0))
-                for rows in np.array_split(chosen, len(chosen) * len(masks) // PROBES_PER_BATCH + 1):
+                steps = len(chosen) * len(masks) // PROBES_PER_BATCH + 1
+                for rows in np.array_split(chosen, steps):
                     values = (own[rows, None] ^ masks).ravel()
                     yield pa.record_batch(
                         {

@@ -41,8 +41,8 @@ def build_index(
     """Index every row (``vec_id``, ``embedding``) in shards of about ``shard_rows``.
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or holds a null or
-    non-finite value. Rows with one id count once, with the first vector in sort order. Other columns
-    are ignored. Larger shards make searches cheaper, and the building tasks longer.
+    non-finite value. Rows with one id count once, with the first vector in sort order. Other
+    columns are ignored. Larger shards make searches cheaper, and the building tasks longer.
     """
     ship_package(vectors.sparkSession)
     rows = _usable(vectors)

@@ -65,8 +65,8 @@ def write_archives(
     if exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
     ship_package(spark)
-    payload = whole_text("html").cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("body"), F.sha2(payload, 256).alias("digest"))
+    body = whole_text("html").cast("binary")
+    rows = pages.select("page_id", "url", body.alias("body"), F.sha2(body, 256).alias("digest"))
     is_copy = (F.length("body") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
     rows = with_group_minimum(rows, "digest", "page_id", "first")
     rows = rows.withColumn("first", F.when(is_copy, F.col("first")))
@@ -81,7 +81,9 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(folder, "binaryFile").select("path", F.col("length").alias("size"))
 
 
-def read_archives(archives: DataFrame, range_bytes: int = 4 << 20, strict: bool = True) -> DataFrame:
+def read_archives(
+    archives: DataFrame, range_bytes: int = 4 << 20, strict: bool = True
+) -> DataFrame:
     """Every record of the ``archives`` (``path``, ``size``), read in ranges of ``range_bytes``.
 
     A row has the record's ``path`` and ``offset``, the :data:`FIELDS` as text, its ``payload`` and
@@ -96,12 +98,12 @@ def read_archives(archives: DataFrame, range_bytes: int = 4 << 20, strict: bool
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))
     ranges = archives.select("path", F.explode(starts).alias("offset"))
     ranges = ranges.withColumn("exit", F.col("offset") + range_bytes).repartition(tasks)
-    links = ranges.mapInArrow(_find_candidates, "path string, offset long, successor long, exit long")
-    stretches = _reachable(saved(links, "record-candidates"), -(-largest // range_bytes))
+    candidates = saved(ranges.mapInArrow(_find_candidates, CANDIDATES), "record-candidates")
+    stretches = _reachable(candidates, -(-largest // range_bytes))
     if strict:
         ends = stretches.select("path", F.col("exit").alias("size"))
-        if damaged := archives.join(ends, ["path", "size"], "left_anti").agg(F.min("path")).first()[0]:
-            raise ValueError(f"The records of {damaged} break off before its end")
+        if damaged := archives.join(ends, ["path", "size"], "left_anti").orderBy("path").first():
+            raise ValueError(f"The records of {damaged.path} break off before its end")
     schema = ", ".join(f"{name} string" for name in ("path", *FIELDS, "payload_digest"))
     records = stretches.repartition(tasks)
     return records.mapInArrow(_read_records, f"{schema}, offset long, payload binary")
@@ -121,7 +123,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         holder.alias("holder"),
     )
     pages = saved(pages, "page-records")
-    facts = {"payload_bytes": "payload_bytes", "payload_digest": "payload_digest", "first": "page_id"}
+    facts = dict(payload_bytes="payload_bytes", payload_digest="payload_digest", first="page_id")
     responses = (
         pages.where(~is_revisit)
         .groupBy("holder")
@@ -140,9 +142,8 @@ def _reachable(candidates: DataFrame, longest_chain: int) -> DataFrame:
     After r rounds every stretch points 2**r stretches ahead, and the first 2**r are marked.
     """
     arrivals = candidates.select("path", F.explode(F.array("exit", F.lit(0))).alias("offset"))
-    hops = candidates.join(arrivals.distinct(), ["path", "offset"], "left_semi").select(
-        "path", "offset", "exit", F.col("exit").alias("jump"), (F.col("offset") == 0).alias("reached")
-    )
+    hops = candidates.drop("successor").join(arrivals.distinct(), ["path", "offset"], "left_semi")
+    hops = hops.withColumns({"jump": F.col("exit"), "reached": F.col("offset") == 0})
     for _ in range(max(longest_chain - 1, 0).bit_length()):
         hops = saved(hops, "record-chain")
         ahead = hops.select("path", "offset", "jump").toDF("path", "jump", "onward")

@@ -1,4 +1,4 @@
-"""The toxicity, quality and language classifiers. All insults and junk are made up for the tests."""
+"""The toxicity, quality and language classifiers. All insults and junk are made up for them."""
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,11 @@ from tests.llm.support import SYLLABLES, corpus, prose, sorted_rows
 from tests.support.compare import plan_of
 
 LABELS = "doc_id bigint, quality int, toxic int"
-TONGUES = {"aa": SYLLABLES, "bb": ("schö", "ung", "pf", "keit", "ber", "zu"), "cc": ("жи", "ло", "ва")}
+TONGUES = {
+    "aa": SYLLABLES,
+    "bb": ("schö", "ung", "pf", "keit", "ber", "zu"),
+    "cc": ("жи", "ло", "ва"),
+}
 
 
 def insulting(words: int, seed: int) -> str:
@@ -50,7 +54,8 @@ def test_the_sample_is_bounded_and_has_one_row_per_id(spark, training):
 
 def test_toxicity_on_unseen_and_odd_texts(spark, toxicity):
     toxic = [(n, insulting(30, n)) for n in range(1000, 1020)] + [(None, insulting(50_000, 1))]
-    clean = [(n, prose(30, n)) for n in range(2000, 2020)] + [(1, None), (1, ""), (2, prose(50_000, 1))]
+    clean = [(n, prose(30, n)) for n in range(2000, 2020)]
+    clean += [(1, None), (1, ""), (2, prose(50_000, 1))]
     scored = score_toxicity(corpus(spark, toxic + clean + toxic[:1]), toxicity).collect()
     assert len(scored) == len(toxic + clean) + 1
     for row in scored:
@@ -82,7 +87,8 @@ def test_quality_on_unseen_and_odd_texts(spark, training):
 
 
 @pytest.mark.parametrize(
-    "train, score, unlabelled", [(train_toxicity, score_toxicity, 0), (train_quality, score_quality, 1)]
+    "train, score, unlabelled",
+    [(train_toxicity, score_toxicity, 0), (train_quality, score_quality, 1)],
 )
 def test_classifiers_with_one_class_or_no_labels(spark, train, score, unlabelled):
     docs = corpus(spark, [(1, "one"), (2, "two")])

@@ -91,7 +91,7 @@ def test_shard_counts_vary_as_a_multinomial(spark):
 
 
 def test_repeated_rows_null_ids_and_missing_weights(spark):
-    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (None, "d", "x"), (2, "e " * 90, "y"), (3, "f", "z")]
+    rows = [(1, "a b c", "x")] * 2 + [(None, "d", "x"), (2, "e " * 90, "y"), (3, "f", "z")]
     weights = from_records(spark, [("x", 1.0), ("x", 1.0), ("z", 0.0), ("unused", 5.0)], WEIGHTS)
     usage = mix_sources(corpus(spark, rows, SCHEMA), weights, RECIPE).usage()
     expected = [(1, 21.0, 9), (1, 21.0, 9), (2, 0.0, 0), (3, 0.0, 0), (None, 21.0, 3)]

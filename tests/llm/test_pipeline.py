@@ -15,7 +15,8 @@ TOXIC, COPY, QUOTING, LEAKING = set(range(0, 100, 5)), 101, 103, 104
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     texts = {n: prose(40, n) + " you nitwit" * (n in TOXIC) for n in range(100)}
-    texts |= {COPY: texts[1].replace(" ", "\n"), 102: f"{PASSAGE}.", QUOTING: f"Said:{PASSAGE}é" * 2}
+    texts[COPY] = texts[1].replace(" ", "\n")
+    texts |= {102: f"{PASSAGE}.", QUOTING: f"Said:{PASSAGE}é" * 2}
     texts |= {LEAKING: f"{prose(9, 1003)} {QUESTION}", 105: None, 106: "", 107: prose(30_000, 1004)}
     rows = [(n, text, "aa", f"s{n % 4}", text and len(text) or 0) for n, text in texts.items()]
     rows += [rows[2], (None, prose(40, 1005), None, None, None)]

@@ -57,7 +57,7 @@ def test_correlated_bits_share_a_partition():
 
 
 @pytest.mark.parametrize("distance, crowded", [(2, 256), (2, 4), (3, 4), (0, 256)])
-def test_links_equal_brute_force_in_sparse_and_crowded_buckets(spark, monkeypatch, distance, crowded):
+def test_links_in_sparse_and_crowded_buckets(spark, monkeypatch, distance, crowded):
     monkeypatch.setattr(pigeonhole, "CROWDED_BUCKET", crowded)
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(40)] + [2**64 - 1] * 25
