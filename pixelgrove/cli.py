@@ -263,7 +263,7 @@ def _run_options(preset: Settings) -> Options:
         share, threshold = preset.test_share, preset.variance_threshold
         _option("--test-share", "the share of photos held out", type=float, default=share)(job)
         _option("--seed", "of the split and the classifiers", type=int, default=preset.seed)(job)
-        _option("--variance-threshold", "the share to report on", type=float, default=threshold)(job)
+        _option("--variance-threshold", "the share to reach", type=float, default=threshold)(job)
         _forest_options(preset.forest)(job)
 
     return add_options

@@ -32,7 +32,7 @@ def perceptual_hash(pixels: Column | str, hash_size: int = HASH_SIZE) -> Column:
     luma = np.array(LUMA_WEIGHTS, np.float32) / 65536
 
     def hash_image(image):
-        levels = [(strip.reshape(-1, 3) @ luma + 0.5).astype(np.uint8) for strip in in_strips(image)]
+        levels = [(rows.reshape(-1, 3) @ luma + 0.5).astype(np.uint8) for rows in in_strips(image)]
         gray = np.concatenate(levels).reshape(image.shape[:2])
         terms = cosines @ stretch(gray, side, side, "lanczos") @ cosines.T
         return np.packbits(terms - np.median(terms) > NOISE_MARGIN).view(">i8").astype(np.int64)

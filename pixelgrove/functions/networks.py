@@ -146,7 +146,7 @@ class OnnxNetwork:
 
 
 def class_layer_input(model: bytes) -> str:
-    """The tensor that feeds the last dense layer of an ONNX classifier, which holds its features."""
+    """The tensor that feeds the last dense layer of an ONNX classifier, and holds its features."""
     nodes = [node for graph in _fields(model, ONNX_GRAPH) for node in _fields(graph, ONNX_NODE)]
     for node in reversed(nodes):
         if next(_fields(node, ONNX_OPERATOR)) in DENSE_OPERATORS:

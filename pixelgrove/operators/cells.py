@@ -93,12 +93,14 @@ def route_to_cells(
 def _train_centres(residents: DataFrame, remaining_levels: int) -> DataFrame:
     """Centres that split each ``cell``, from a sample of it. Their ``path`` names the new cell."""
     splits = F.ceil(F.pow(F.col("count") / LEAF_ROWS, 1 / remaining_levels))
-    sizes = residents.groupBy("cell").count().withColumn("splits", F.least(splits, F.lit(4 * FAN_OUT)))
+    splits = F.least(splits, F.lit(4 * FAN_OUT))
+    sizes = residents.groupBy("cell").count().withColumn("splits", splits)
     drawn = residents.select("cell", "point", uniform_draw("path", "centres").alias("draw"))
     sample = join_group_facts(drawn, sizes, "cell", size="count").where(
         F.col("draw") * F.col("count") < SAMPLE_PER_CENTRE * F.col("splits")
     )
-    return sample.groupBy("cell").applyInArrow(_k_means, "cell string, path string, point array<double>")
+    schema = "cell string, path string, point array<double>"
+    return sample.groupBy("cell").applyInArrow(_k_means, schema)
 
 
 def _k_means(sample: pa.Table) -> pa.Table:
@@ -147,7 +149,7 @@ def _descend_by_join(rows: DataFrame, centres: DataFrame, count: int, other: boo
 def _visits_needed(
     sample: pa.Table, wanted: DataFrame, centres: DataFrame, other_label: bool, recall: float
 ) -> int:
-    """How many nearest cells hold the share ``recall`` of the ``wanted`` pairs of query and cell."""
+    """How many nearest cells hold the share ``recall`` of the queries' ``wanted`` cells."""
     schema, width = from_arrow_schema(sample.schema), 32
     while True:
         near = search_by_scan(sample, schema, centres, width, other_label)
@@ -170,7 +172,8 @@ def _score_tiles(visitors: DataFrame, residents: DataFrame, k: int, other_label:
     def part_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{name}s"))
 
-    parts = part_counts(visitors, "visitor_part").join(part_counts(residents, "resident_part"), "cell")
+    parts = part_counts(visitors, "visitor_part")
+    parts = parts.join(part_counts(residents, "resident_part"), "cell")
     parts = broadcast_if_small(parts.where(F.col("visitor_parts") * F.col("resident_parts") > 1))
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:

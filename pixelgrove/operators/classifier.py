@@ -71,7 +71,8 @@ class ImageClassifier:
         Null or empty features count as zeros. Those of another width, or with a null, NaN or
         infinite element, get a null prediction.
         """
-        predicted = _with_verdict(self.pipeline.transform(self._repaired(rows)), self.pipeline.stages)
+        predicted = self.pipeline.transform(self._repaired(rows))
+        predicted = _with_verdict(predicted, self.pipeline.stages)
         prediction = F.when(F.col("_usable"), F.col(PREDICTION)).alias(PREDICTION)
         return predicted.withColumn("features", F.col("_given")).select(*rows.columns, prediction)
 
@@ -87,13 +88,13 @@ class ImageClassifier:
         ranked = F.zip_with(
             F.slice(to_array("_chances"), 1, len(self.labels)),
             F.lit(self.labels),
-            lambda chance, label: F.struct(-chance, label.alias("label"), chance.alias("probability")),
+            lambda p, label: F.struct(-p, label.alias("label"), p.alias("probability")),
         )
         guesses = F.when(F.col("_usable"), F.slice(F.sort_array(ranked), 1, count))
         return scored.select(*rows.drop("features").columns, guesses.alias("guesses"))
 
     def _repaired(self, rows: DataFrame) -> DataFrame:
-        """Rows that every stage accepts, with their ``_given`` features and if they are ``_usable``."""
+        """Rows that every stage accepts, with their ``_given`` features and a flag ``_usable``."""
         width = self.width
         given = zeros_if_missing("_given", width)
         return (

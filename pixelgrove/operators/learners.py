@@ -119,7 +119,7 @@ class Forest:
     """A random forest that tries the square root of the features at each node.
 
     The trees grow with the rows they see and must fit in one process, so they see at most
-    ``max_training_rows``, drawn by path. The same rows and seed give the same forest on any cluster.
+    ``max_training_rows``, drawn by path. Equal rows and seeds give equal forests on any cluster.
     """
 
     name: ClassVar[str] = "rf"

@@ -36,8 +36,8 @@ def chart_feature_spaces(
     targets = [child(results, name) for name in TABLES]
     for target in targets:
         require_apart(spark, root, target)
-    pixels = F.col("pixels")
-    vectors = {"features": HandcraftedExtractor()(pixels), "learned": NetworkExtractor(network)(pixels)}
+    extractors = {"features": HandcraftedExtractor(), "learned": NetworkExtractor(network)}
+    vectors = {name: extractor(F.col("pixels")) for name, extractor in extractors.items()}
     images = train_test_split(labelled_images(scan_files(spark, root, scan)))
     rows = materialize(images.withColumns(vectors).drop("pixels"))
 
@@ -52,8 +52,8 @@ def chart_feature_spaces(
     }
     points, shares = [], []
     for name, (table, axes) in planes.items():
-        extractor, coordinates = F.lit(name).alias("extractor"), leading_components("components")
-        points.append(axes.transform(table).select(extractor, "path", "label", "split", *coordinates))
+        extractor, place = F.lit(name).alias("extractor"), leading_components("components")
+        points.append(axes.transform(table).select(extractor, "path", "label", "split", *place))
         shares.append(explained_variance(spark, axes, axes.count).select(extractor, "*"))
     importances = top_feature_importances(spark, classifier.forest, classifier.width, "feature_")
     tables = (union_all(points), union_all(shares), importances)

@@ -231,7 +231,7 @@ class TrainingRun:
             return labelled_features(files, extractor)
 
     def train(self, features: DataFrame, *, voting: bool = False) -> bool:
-        """Split, fit the forest or all voters, and score. False if there was nothing to train on."""
+        """Split, fit the forest or all voters, and score. False without any training row."""
         settings, forest = self.settings, self.settings.seeded_forest
         self.holdout = evaluate_holdout(
             train_test_split(features, settings.test_share, settings.seed),
@@ -279,7 +279,8 @@ class TrainingRun:
                 sample = sample_capped(points, total=self.facts["total_images"])
                 coordinates = leading_components("components")
                 self.write_table("points_2d", sample.select("path", "label", *coordinates))
-                self.write_table("variance_profile", explained_variance(self.spark, axes, axes.count))
+                profile = explained_variance(self.spark, axes, axes.count)
+                self.write_table("variance_profile", profile)
 
     def write_report(self) -> DataFrame:
         """Store the facts and timings as JSON, and return them as read back."""

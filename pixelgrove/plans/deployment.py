@@ -54,7 +54,7 @@ def score_uploads(uploads: DataFrame, model: str, target: str, guesses: int = GU
     files = spread(uploads.select("upload_id", "path", "content"))
     images = decode_images(files, keep_unreadable=True)
     features = extract_features(images.withColumn("is_valid", F.isnotnull("pixels")), extractor)
-    scored = first_per_group(classifier.guess(features, guesses), ["upload_id"], ["path"], 1, "copy")
+    scored = first_per_group(classifier.guess(features, guesses), ["upload_id"], ["path"], 1, "nth")
     ranked = F.posexplode_outer(F.when(F.col("is_valid"), F.col("guesses"))).alias("place", "guess")
     rows = scored.select("upload_id", "path", ranked).select(
         "upload_id",

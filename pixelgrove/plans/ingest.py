@@ -24,7 +24,7 @@ def ingest_trees(
 
     Two datasets below ``results`` are replaced: ``images`` holds the complete images with their
     format and size, and ``quarantine`` all other files. Both keep the bytes unchanged, and ``tiff``
-    accepts TIFF as a further format. Bytes are never shuffled, and only damaged files are read twice.
+    accepts TIFF as a further format. No bytes are shuffled, and only damaged files are read twice.
     """
     images, quarantine = child(results, "images"), child(results, "quarantine")
     for root in roots.values():

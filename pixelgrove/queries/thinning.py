@@ -79,7 +79,7 @@ QUALIFY row_number() OVER (PARTITION BY d.path ORDER BY d.distance, d.other) = 1
 
 
 def nearest_kept_image(spark: SparkSession, folder: str) -> DataFrame:
-    """For every image that thinning drops, the nearest kept one of its folder and their distance."""
+    """For every image that thinning drops, the nearest kept one of its folder, and how near."""
     return thinning.nearest_kept_image(_hashes(spark, folder))
 
 

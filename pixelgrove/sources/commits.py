@@ -21,7 +21,7 @@ SNAPSHOT, FOLDED, CHANGES = "snapshot", "folded", "changes"
 COMMIT_NAME = re.compile(rf"(\d{{8}})-({SNAPSHOT}|{FOLDED}|{CHANGES})")
 
 # Once changes are many they are folded into one commit, and into a new snapshot if they are also a
-# fair share of the old one's size. So few commits are ever read, and a snapshot is rarely rewritten.
+# fair share of the old one's size. So few commits are read, and a snapshot is rarely rewritten.
 MIN_CHANGES_TO_FOLD = 32
 MIN_SHARE_TO_FOLD = 0.5
 

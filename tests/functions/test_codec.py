@@ -136,7 +136,7 @@ def test_a_very_large_image_is_valid_and_gets_features_but_a_forged_one_does_not
     files = {
         "large": large,
         "forged png": formats.png_header(11_600, 60_000, formats.GRAY) + large[33:],
-        "forged jpeg": jpeg[:frame] + struct.pack(">HH", 30_000, 30_000) + jpeg[frame + 4 :] + large,
+        "forged jpeg": jpeg[:frame] + struct.pack(">H", 30_000) * 2 + jpeg[frame + 4 :] + large,
     }
     assert apply(spark, is_readable, files) == dict(zip(files, [True, False, False]))
     features = by_path(featurize(file_table(spark, files), HandcraftedExtractor()), "features")

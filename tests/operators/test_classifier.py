@@ -56,7 +56,8 @@ def test_a_forest_does_not_depend_on_the_number_of_cores(table, monkeypatch, wit
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         with_setting("spark.sql.shuffle.partitions", cores)
         model = fit_pipeline(shuffled.repartition(cores), [FOREST])
-        outcomes.append((model.forest.featureImportances, by_path(model.predict(table), PREDICTION)))
+        predictions = by_path(model.predict(table), PREDICTION)
+        outcomes.append((model.forest.featureImportances, predictions))
     assert outcomes[0] == outcomes[1] and model.forest.getSeed() == 42
 
 

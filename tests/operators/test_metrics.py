@@ -101,7 +101,7 @@ def test_misclassified_images_by_hand(spark):
         ("x", 1, "lr", 0, 1),
         ("x", 2, "rf", 2, 2),
         ("y", 1, "rf", 1, 1),
-        *(("z", 2, f"m{n}", 0, index) for n, index in enumerate([1, 3, -1, 0.5, float("nan"), None])),
+        *(("z", 2, f"m{n}", 0, index) for n, index in enumerate([1, 3, -1, 0.5, nan, None])),
         ("z", 3, "rf", 0, 1),
         ("z", 4, "rf", 0, 1),
     ]

@@ -12,7 +12,8 @@ from tests.support.compare import by_path, records
 
 
 def test_both_planes_and_all_importances_are_stored(spark, root, results, extractor):
-    points = records(chart_feature_spaces(spark, root, str(results), extractor.network, Forest(4, 3)))
+    forest = Forest(trees=4, max_depth=3)
+    points = records(chart_feature_spaces(spark, root, str(results), extractor.network, forest))
     for name, features in (("network", extractor), ("handcrafted", HandcraftedExtractor())):
         rows = [row for row in points if row["extractor"] == name]
         vectors = by_path(labelled_features(scan_files(spark, root), features), "features")

@@ -78,7 +78,7 @@ def test_a_stop_during_the_merge_leaves_the_old_store(spark, store):
 
 
 @pytest.mark.parametrize("ties_by_id, winner", [(False, 1), (True, 2)])
-def test_a_later_merge_of_the_same_time_wins_only_if_ids_break_ties(spark, store, ties_by_id, winner):
+def test_a_later_merge_of_the_same_time_wins_only_by_its_id(spark, store, ties_by_id, winner):
     for upload_id in (1, 2):
         store().merge(upload_table(spark, [(upload_id, "new", 3, png(5))]), ties_by_id=ties_by_id)
     assert by_path(store().read(), "upload_id")["new"] == winner
@@ -96,7 +96,7 @@ def stored_table(spark, tmp_path_factory):
     """Stores files as a Parquet table, two to a part."""
 
     def store_files(files: dict[str, bytes]):
-        folder, rows = tmp_path_factory.mktemp("files"), sorted(files.items(), key=str, reverse=True)
+        folder, rows = tmp_path_factory.mktemp("files"), list(files.items())
         for part in range(0, len(rows), 2):
             table = pa.table(list(zip(*rows[part : part + 2])), names=["path", "content"])
             pq.write_table(table, folder / f"part {part}.parquet")

@@ -50,7 +50,8 @@ def test_single_classifiers(predictions_of, tmp_path, query, floor):
 
 
 def test_the_split_stores_its_counts(spark, tables, tmp_path):
-    sides = Counter(by_path(classes.train_test_split(spark, tables, str(tmp_path)), "split").values())
+    rows = classes.train_test_split(spark, tables, str(tmp_path))
+    sides = Counter(by_path(rows, "split").values())
     (counts,) = pq.read_table(tmp_path / "counts").to_pylist()
     assert (counts["train_samples"], counts["test_samples"]) == (sides["train"], sides["test"])
 
@@ -59,7 +60,8 @@ def test_a_saved_model_guesses_the_folders_of_uploads(spark, tables):
     trained = set(map(plain.label_of, samples.readable_images(tables))) - {None}
     guesses = records(training.score_with_saved_model(spark, tables))
     known = [row for row in guesses if row["guess_rank"] and plain.label_of(row["path"]) in trained]
-    right = Counter(r["guess_rank"] for r in known if r["predicted_label"] == plain.label_of(r["path"]))
+    hits = [row for row in known if row["predicted_label"] == plain.label_of(row["path"])]
+    right = Counter(row["guess_rank"] for row in hits)
     assert right[1] >= 0.65 * len(known) / 3 and right.total() >= 0.85 * len(known) / 3
 
 

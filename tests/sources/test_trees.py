@@ -54,7 +54,11 @@ def test_a_packed_tree_is_scanned_alike(spark, tmp_path):
 @pytest.mark.parametrize("method", ["list", "walk"])
 @pytest.mark.parametrize(
     "glob, names",
-    [("*.JPG", ["b.JPG"]), ("*.{JPG,jpeg}", ["b.JPG", "c.jpeg"]), ("[!x].jp?*", ["c.jpeg", "d.jpg.gz"])],
+    [
+        ("*.JPG", ["b.JPG"]),
+        ("*.{JPG,jpeg}", ["b.JPG", "c.jpeg"]),
+        ("[!x].jp?*", ["c.jpeg", "d.jpg.gz"]),
+    ],
 )
 def test_scan_takes_any_glob(spark, root, method, glob, names):
     found = by_path(scan_files(spark, root, Scan(glob, method)), "length")

@@ -67,7 +67,7 @@ def plan_of(result: DataFrame) -> str:
 
 
 def shuffled_rows(result: DataFrame, column: str) -> list[int]:
-    """How many rows each shuffle that carries ``column`` moved, for a collected, non-adaptive plan."""
+    """The rows moved by each shuffle that carries ``column``, in a collected, non-adaptive plan."""
 
     def below(node) -> list[int]:
         children = (node.children().apply(index) for index in range(node.children().size()))
