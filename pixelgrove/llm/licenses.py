@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,40 +42,44 @@ class Matcher:
         users = Counter(term for term, _ in uses)
         self.rarest = math.log(1 + licenses)
         self.idf = {term: math.log(1 + licenses / count) for term, count in users.items()}
-        self.postings = defaultdict(list)
+        postings = defaultdict(list)
         for template, terms in enumerate(counts):
             vector = {term: count * self.idf[term] for term, count in terms.items()}
             length = math.hypot(*vector.values())
             for term, weight in vector.items():
-                self.postings[term].append((template, weight / length))
+                postings[term].append((template, weight / length))
+        self.postings = {term: [*map(np.array, zip(*pairs))] for term, pairs in postings.items()}
 
     def best_match(self, text: str, threshold: float) -> tuple[str, float] | None:
         """The licence and cosine of the best notice anywhere in ``text``, if it is good enough."""
         lines = [line for line in text.splitlines() if re.search(r"\w", line)]
         cued = {at for at, line in enumerate(lines) if re.search(CUE, line)}
+        starts = cued | {at - 1 for at in cued if at}
         matches = (
             (name == RESERVED, -similarity, -terms, name)
-            for start in cued | {at - 1 for at in cued if at}
-            for name, similarity, terms in self._cosines(lines[start : start + NOTICE_LINES])
+            for notice in {tuple(lines[start : start + NOTICE_LINES]) for start in starts}
+            for name, similarity, terms in self._cosines(notice)
             if similarity >= threshold
         )
         best = min(matches, default=None)
         return best and (best[3], -best[1])
 
-    def _cosines(self, lines: list[str]) -> Iterator[tuple[str, float, int]]:
-        """Grow a sparse vector line by line, and give its cosine to each template it meets."""
-        vector, products, squared, last_word = Counter(), Counter(), 0.0, []
+    def _cosines(self, lines: Sequence[str]) -> Iterator[tuple[str, float, int]]:
+        """Grow a sparse vector line by line, with its nearest template and size at each step."""
+        vector, products, squared, last_word = Counter(), np.zeros(len(self.names)), 0.0, []
         for line in lines:
             words = _words(line)
-            for term in _terms(last_word + words)[len(last_word) :]:
-                weight = self.idf.get(term, self.rarest)
+            for term, count in Counter(_terms(last_word + words)[len(last_word) :]).items():
+                weight = count * self.idf.get(term, self.rarest)
                 squared += weight * (2 * vector[term] + weight)
                 vector[term] += weight
-                for template, share in self.postings.get(term, ()):
-                    products[template] += weight * share
+                if term in self.postings:
+                    templates, shares = self.postings[term]
+                    products[templates] += weight * shares
             last_word = words[-1:]
-            for template, product in products.items():
-                yield self.names[template], round(product / math.sqrt(squared), 9), len(vector)
+            if products.any():
+                cosine = round(float(products.max()) / math.sqrt(squared), 9)
+                yield self.names[products.argmax()], cosine, len(vector)
 
 
 def scan_licenses(

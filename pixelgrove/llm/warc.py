@@ -42,6 +42,7 @@ FIELDS = {
     "page_id": "page-id",
     "refers_to_record": "warc-refers-to",
 }
+CANDIDATES = "path string, offset long, successor long, exit long"
 RANGES_PER_TASK = 16
 
 
