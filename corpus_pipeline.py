@@ -2,6 +2,11 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the cluster's
 shared folder and read again, so losing an executor never repeats an earlier stage.
+
+The first four stages keep all columns, whatever their names, and take texts of any length. Null and
+empty texts are neither toxic nor contaminated; they are copies of each other, so one stays, and it
+adds nothing to the mix. Repeated rows are copies too. Ties go to the smaller id, a null id comes
+last, a null source is a source of its own, and an empty table stays empty.
 """
 
 import argparse
