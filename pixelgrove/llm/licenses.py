@@ -20,7 +20,10 @@ from pixelgrove.runtime.shipping import ship_package
 
 LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 # A notice has one of these in its first two lines.
-CUE = r"(?i)licen[sc]e|rights reserved|unencumbered|permission|redistribut|released under"
+CUE = (
+    r"(?i)licen[sc]e|rights reserved|unencumbered|permission|redistribut|released under"
+    r"|gplv|cc[ -]by|cc0"
+)
 # A notice is tried at every length up to this many lines.
 NOTICE_LINES = 24
 MAX_TEMPLATE_CHARACTERS = 16 << 20
