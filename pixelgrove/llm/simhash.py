@@ -41,12 +41,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -
 
     Null ids come last. Among rows with the same id, a hash of the text decides.
     """
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")
     firsts = _members(docs, shingle, distance).groupBy("root").agg(F.min(rank).alias("first"))
-    keepers = firsts.select(F.struct("first.doc_id", "first.text_hash").alias("key"))
-    rows = packed(docs, key=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    once = first_per_group(rows, ["key"], ["key"], 1, "copy")
-    return once.join(keepers, "key", "left_semi").select("row.*")
+    keepers = firsts.select(F.zeroifnull("first.doc_id").alias("id"), "first.row_hash")
+    rows = packed(docs, id=F.zeroifnull("doc_id"), row_hash=_row_hash())
+    once = first_per_group(rows, keepers.columns, ["id"], 1, "copy")
+    return once.join(keepers, keepers.columns, "left_semi").select("row.*")
 
 
 def simhash(content: bytes, shingle: int = 3) -> int:
@@ -65,6 +65,10 @@ def simhash(content: bytes, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little")
 
 
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def _fingerprint(text: Column, shingle: int) -> Column:
     @F.arrow_udf("long")
     def fingerprints(contents: pa.Array) -> pa.Array:
@@ -80,7 +84,7 @@ def _members(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
         raise ValueError("A shingle needs at least one word")
     ship_package(docs.sparkSession)
     fingerprint = _fingerprint(whole_text(), shingle).alias("fingerprint")
-    prints = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint)
+    prints = docs.select("doc_id", _row_hash().alias("row_hash"), fingerprint)
     prints = saved(prints, "fingerprints")
     roots = connected_components(hamming_links(prints, distance))
     roots = roots.withColumnRenamed("node", "fingerprint")

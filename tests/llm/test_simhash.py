@@ -14,6 +14,7 @@ from pixelgrove.llm.pigeonhole import allocate_thresholds, group_correlated_bits
 from pixelgrove.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from pixelgrove.sources.tables import from_records
 from tests.llm.support import corpus, in_order, prose, sorted_rows
+from tests.support.compare import shuffled_rows
 
 
 def plain_simhash(text: str | None) -> int:
@@ -93,12 +94,15 @@ def test_groups_equal_brute_force(spark):
     assert sorted(actual) == sorted(zip([id_ for id_, _ in rows], prints, names))
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, with_setting):
+    with_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with_setting("spark.sql.adaptive.enabled", "false")
     one, two, three = (prose(30, seed) for seed in range(3))
     rows = [(4, one), (2, one), (2, one), (None, one), (2, two), (None, three), (None, three)]
     docs = corpus(spark, [*rows, (6, ""), (5, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert kept.collect() and len(shuffled_rows(kept, "row")) == 1
     expected = [(2, one), (2, two), (None, three), (5, None)]
     assert sorted_rows(kept, "doc_id", "text") == in_order(expected)
 
