@@ -22,7 +22,7 @@ TOKEN = r"[^\x20\x09-\x0D]+"
 # Tables with one row per source are ranked in one task and broadcast.
 MAX_SOURCES = 100_000
 # Token offsets are summed within chunks of about this many documents, then across the chunks.
-CHUNK_DOCUMENTS = 4096
+CHUNK_DOCUMENTS = 1024
 LOTTERY_CELLS = 4096
 PERMUTATION_ROUNDS = 64
 
@@ -97,14 +97,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     without a positive weight is not taken; the weights of a repeated source add up. Null and empty
     texts have size 0. Repeated rows, and rows with a null id, are documents of their own.
     """
-    chunk_count = docs.count() // CHUNK_DOCUMENTS + 1
+    counts = saved(docs.groupBy(F.col("source").alias("named")).count(), "mix-counts")
+    if counts.count() > MAX_SOURCES:
+        raise ValueError(f"A mix takes at most {MAX_SOURCES} sources")
     sized = docs.select(
         "doc_id",
         "source",
         whole_text().alias("text"),
         F.regexp_count(whole_text(), F.lit(TOKEN)).cast("long").alias("size"),
         F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("order"),
-    ).withColumn("chunk", F.pmod("order", F.lit(chunk_count)))
+    )
+    chunk = F.pmod("order", F.ceil(F.col("count") / CHUNK_DOCUMENTS)).alias("chunk")
+    sized = sized.join(F.broadcast(counts), _same_source()).select(*sized.columns, chunk)
     chunks = saved(sized.groupBy("source", "chunk").agg(F.sum("size").alias("size")), "mix-chunks")
     sources = saved(_source_plan(chunks, weights, recipe), "mix-sources")
     return Mix(_pieces(sized, chunks, sources, recipe), _slots(sources, recipe))
@@ -135,18 +139,16 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
 def _source_plan(chunks: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: its size, its target in tokens, and its ``quota`` of draws."""
     sizes = chunks.groupBy("source").agg(F.sum("size").alias("source_size"))
-    count, total = sizes.agg(F.count("*"), F.sum("source_size")).first()
-    if count > MAX_SOURCES:
-        raise ValueError(f"A mix takes at most {MAX_SOURCES} sources, not {count}")
+    total = chunks.agg(F.sum("size")).first()[0] or 0
     asked = weights.groupBy(F.col("source").alias("named")).agg(F.sum("weight").alias("weight"))
-    weighed = sizes.join(asked, F.col("source").eqNullSafe(F.col("named")), "left")
+    weighed = sizes.join(asked, _same_source(), "left")
 
     # Sources reach their caps in the order of cap per weight. The tokens per weight that are left
     # for the others rise until the first source that stays below its cap, so the peak is the level.
     size, weight = F.col("source_size"), F.when(F.col("weight") > 0, F.col("weight"))
     cap = F.when(weight.isNotNull(), size * recipe.max_passes).otherwise(0)
     filling = Window.orderBy(cap / weight, "source")
-    left = recipe.budget * (total or 0) - _sum_before(cap, filling)
+    left = recipe.budget * total - _sum_before(cap, filling)
     level = left / F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
     target = F.least(cap, F.max("level").over(Window.partitionBy()) * weight)
 
@@ -167,14 +169,13 @@ def _pieces(sized: DataFrame, chunks: DataFrame, sources: DataFrame, recipe: Rec
     """Lay each source's documents end to end, and cut them where blocks end."""
     width = recipe.block_tokens
     facts = F.broadcast(sources.withColumnRenamed("source", "named"))
-    same_source = F.col("source").eqNullSafe(F.col("named"))
     across_chunks = Window.partitionBy("source_index").orderBy("chunk")
-    chunk_starts = chunks.join(facts, same_source).select(
+    chunk_starts = chunks.join(facts, _same_source()).select(
         "source_index", "chunk", _sum_before(F.col("size"), across_chunks).alias("chunk_start")
     )
     in_chunk = Window.partitionBy("source_index", "chunk").orderBy("order", "doc_id", "size")
     placed = (
-        sized.join(facts, same_source)
+        sized.join(facts, _same_source())
         .withColumn("number", F.row_number().over(in_chunk))
         .withColumn("start", _sum_before(F.col("size"), in_chunk))
         .join(chunk_starts, ["source_index", "chunk"])
@@ -255,6 +256,10 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _same_source() -> Column:
+    return F.col("source").eqNullSafe(F.col("named"))
+
+
 def _sum_before(value: Column, order: Window) -> Column:
     return F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, 0)) - value
 
