@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixelgrove.runtime.layout import full_width
 from pixelgrove.runtime.storage import scratch_folder
 
-# A key's rows are dealt over this many join keys, so even the hottest fills many tasks.
-SALTS = 4096
+# A key's rows are dealt over more join keys than there are tasks, and over at least this many.
+MIN_SALTS = 256
 
 
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
@@ -41,14 +42,14 @@ def salted_lookup(rows: DataFrame, facts: DataFrame, key: str, spread_by: Column
     A fact is copied only to the salts that its key really has, so rare keys cost no copies.
     ``spread_by`` is any value that varies among the rows of a key.
     """
-    rows = rows.withColumn("salt", _salt(spread_by))
+    rows = _salted(rows, spread_by)
     copies = rows.select(key, "salt").distinct().join(facts, key)
     return rows.join(copies, [key, "salt"], "left").drop("salt")
 
 
 def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Give each row the smallest ``value`` among the rows of its ``key``, which may be hot."""
-    rows = rows.withColumn("salt", _salt(F.col(value)))
+    rows = _salted(rows, F.col(value))
     minima = (
         rows.groupBy(key, "salt")
         .agg(F.min(value).alias(name))
@@ -57,5 +58,6 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
     return rows.join(minima, [key, "salt"], "left").drop("salt")
 
 
-def _salt(value: Column) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(SALTS)).cast("int")
+def _salted(rows: DataFrame, value: Column) -> DataFrame:
+    salts = max(MIN_SALTS, 2 * full_width(rows.sparkSession))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(salts)).cast("int"))
