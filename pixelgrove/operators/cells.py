@@ -35,7 +35,7 @@ from pixelgrove.runtime.shipping import ship_package
 from pixelgrove.runtime.storage import materialize
 
 # Sending a query to a cell costs about as much as comparing it with this many candidates.
-LEAF_ROWS = 1024
+LEAF_ROWS = 512
 # The cells that a typical cell is split into. One that needs far more stays large, and is tiled.
 FAN_OUT = 1024
 SAMPLE_PER_CENTRE = 48
