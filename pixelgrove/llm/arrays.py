@@ -47,7 +47,8 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
 
 def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the maximal runs of true values."""
-    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
+    padded = np.concatenate([[False], mask, [False]])
+    edges = np.flatnonzero(padded[1:] != padded[:-1])
     return edges[::2], edges[1::2] - edges[::2]
 
 

@@ -19,6 +19,9 @@ END = 0
 MAX_SYMBOLS = 1 << 15
 _POSITION_BITS = 15
 _FIRST_DEPTH = 4
+_WORD_SYMBOLS = 8
+# The bits of a word that hold its first 0, 1, 2, ... symbols.
+_PREFIX_MASKS = np.array([2**64 - 2 ** (64 - 8 * n) for n in range(_WORD_SYMBOLS + 1)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -69,49 +72,61 @@ def build_transforms(strings: list[np.ndarray], counts: np.ndarray) -> Transform
 
 
 def merge_transforms(transforms: Transforms, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave all rows by the first ``depth`` symbols of their suffixes.
+    """Interleave all rows by at least the first ``depth`` symbols of their suffixes.
 
     Returns the rows in merged order, and the prefix that each shares with the one before, up to
-    ``depth``. Each transform's rows keep their order, so no suffix is sorted again. If an
-    interleave is right for h symbols, dealing its rows out by the two symbols before them is right
-    for h + 2. Neighbours then share h + 2 symbols just if they came from one block that shared h.
+    ``depth``. Each transform's rows keep their order, so no suffix is sorted again. Symbols are
+    read in words of eight. If an interleave is right for h words, dealing its rows out by the word
+    before them is right for h + 1. Neighbours then share h + 1 words just if they were dealt by one
+    word from one block that shared h.
     """
-    symbols, ends, count = transforms.symbols, transforms.end_rows, len(transforms.symbols)
-    longer = np.empty(count, np.min_scalar_type(count))
-    longer[transforms.shorter] = np.arange(count)
-    pairs, two_longer = symbols[longer].astype(np.uint16) << 8 | symbols, longer[longer]
-    # A suffix that ends within two symbols has its final place from the start.
-    leading = np.sort(pairs, kind="stable")
-    is_short = (leading >> 8 == END) | (leading & 0xFF == END)
-    short_places, always_apart = np.flatnonzero(is_short), is_short | run_heads(leading)
-    short_rows = np.append(ends, longer[ends[np.argsort(symbols[ends], kind="stable")]])
-
-    interleave, blocks = np.arange(count), np.zeros_like(longer)
-    common_pairs = np.zeros(count, np.uint16)
-    for _ in range(0, depth, 2):
-        # On such small keys NumPy's stable sort is a counting sort.
-        dealt = np.argsort(pairs.take(interleave), kind="stable")
-        interleave[:] = two_longer.take(interleave).take(dealt)
-        interleave[short_places] = short_rows
-        apart = always_apart | run_heads(blocks.take(dealt))
+    words, longer = _leading_words(transforms)
+    # Every transform's words already ascend, and the stable sort only merges these runs.
+    interleave = np.argsort(words, kind="stable")
+    # A suffix that ends within its first word has its final place from the start.
+    is_short = transforms.suffixes[1].take(interleave) < _WORD_SYMBOLS
+    short_places, short_rows = np.flatnonzero(is_short), interleave[is_short]
+    apart = always_apart = is_short | run_heads(words.take(interleave))
+    piles = np.empty(len(words), np.min_scalar_type(len(words)))
+    piles[interleave] = np.cumsum(always_apart, dtype=piles.dtype)
+    pile_before, common_words = piles.take(longer), (~apart).astype(np.uint16)
+    for _ in range(_WORD_SYMBOLS, depth, _WORD_SYMBOLS):
         if apart.all():
             break
-        common_pairs += ~apart
-        blocks[:] = apart
-        np.cumsum(blocks, out=blocks)
-    common = 2 * common_pairs
-    return interleave, np.minimum(common + _agree_after(transforms, interleave, common), depth)
-
-
-def _agree_after(transforms: Transforms, interleave: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Whether neighbours share one more symbol after their ``common`` pairs."""
+        # On such small keys NumPy's stable sort is a counting sort.
+        dealt = np.argsort(pile_before.take(interleave), kind="stable")
+        interleave = longer.take(interleave).take(dealt)
+        interleave[short_places] = short_rows
+        apart = always_apart | run_heads(np.cumsum(apart, dtype=piles.dtype).take(dealt))
+        common_words += ~apart
+    common = _common_symbols(transforms, words, interleave, _WORD_SYMBOLS * common_words)
+    return interleave, np.minimum(common, depth)
+
+
+def _leading_words(transforms: Transforms) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's first word, padded with end markers, and the row of its suffix a word longer."""
+    ahead, width = transforms.shorter, 1
+    words = transforms.symbols.take(ahead).astype(np.uint64)
+    while width < _WORD_SYMBOLS:
+        words, ahead, width = words << 8 * width | words.take(ahead), ahead.take(ahead), 2 * width
+    longer = np.empty_like(ahead)
+    longer[ahead] = np.arange(len(ahead))
+    return words & _PREFIX_MASKS.take(transforms.suffixes[1], mode="clip"), longer
+
+
+def _common_symbols(
+    transforms: Transforms, words: np.ndarray, interleave: np.ndarray, known: np.ndarray
+) -> np.ndarray:
+    """The prefixes that neighbours are ``known`` to share, extended into their next words."""
     strings, lengths = transforms.suffixes
-    positions = np.cumsum(np.bincount(strings))[strings] - 1 - lengths
-    text = np.empty_like(transforms.symbols)
-    text[positions - 1] = transforms.symbols
-    positions = positions[interleave]
-    own, previous = text[positions + common], text[np.roll(positions, 1) + common]
-    return (own == previous) & (own != END)
+    positions = np.cumsum(np.bincount(strings)).take(strings) - 1 - lengths
+    word_at = np.empty_like(words)
+    word_at[positions] = words
+    positions = positions.take(interleave)
+    differences = word_at.take(positions + known) ^ word_at.take(np.roll(positions, 1) + known)
+    for mask in _PREFIX_MASKS[1:]:
+        known = known + (differences <= ~mask)
+    return np.minimum(known, lengths.take(interleave))
 
 
 def _sorted_suffixes(text: np.ndarray, collections: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ tally of anchors or one bounded batch of transforms at a time.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,7 @@ from pixelgrove.runtime.layout import full_width
 from pixelgrove.runtime.shipping import ship_package
 
 TRANSFORMS = "bucket long, shard long, symbols binary, ids array<long>, stops array<long>"
+PROGRESS = "progress binary"
 REPEATS = "shard long, start long, length long"
 REMOVALS = "removed array<struct<start: long, length: long>>, kept binary"
 
@@ -79,23 +80,25 @@ def find_repeats(
         .withColumn("shard", F.pmod("order", F.lit(steps.shards)))
         .repartition(tasks, "shard")
     )
-    findings = []
 
-    def on_shards(step, schema: StructType | str) -> DataFrame:
-        """Apply ``step`` to each shard's documents and all that has been found out about them."""
-        if not findings:
+    def on_shards(step, findings: DataFrame | None, schema: StructType | str) -> DataFrame:
+        """Apply ``step`` to each shard's documents and what has been found out about them."""
+        if findings is None:
             return shards.groupBy("shard").applyInArrow(lambda rows: step(rows, None), schema)
-        found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
-        both = shards.groupBy("shard").cogroup(found.groupBy("shard"))
+        both = shards.groupBy("shard").cogroup(findings.groupBy("shard"))
         return both.applyInArrow(lambda rows, known: step(rows, known), schema)
 
-    for anchor_bytes in anchor_sizes(window):
-        census = on_shards(partial(steps.census, anchor_bytes), CENSUS).repartition(tasks, "tally")
-        findings.append(_tallied(census, anchor_bytes).repartition(tasks, "shard"))
-    transforms = on_shards(steps.transform, TRANSFORMS).repartition(tasks, "bucket")
+    verdicts = None
+    for turn in range(len(anchor_sizes(window))):
+        census = on_shards(partial(steps.census, turn), verdicts, f"{CENSUS}, {PROGRESS}")
+        tallies = census.repartition(tasks, "tally").groupBy("tally")
+        verdicts = tallies.applyInArrow(_tally, f"{VERDICTS}, {PROGRESS}")
+        verdicts = verdicts.repartition(tasks, "shard")
+    transforms = on_shards(steps.transform, verdicts, TRANSFORMS).repartition(tasks, "bucket")
     repeats = transforms.sortWithinPartitions("bucket").mapInArrow(steps.merge, REPEATS)
-    findings.append(repeats.repartition(tasks, "shard"))
-    result = on_shards(steps.cut, StructType([shards.schema["row"], *StructType.fromDDL(REMOVALS)]))
+    findings = verdicts.unionByName(repeats.repartition(tasks, "shard"), allowMissingColumns=True)
+    schema = StructType([shards.schema["row"], *StructType.fromDDL(REMOVALS)])
+    result = on_shards(steps.cut, findings, schema)
     return unpacked(result, removed=F.col("removed"), kept=F.col("kept"))
 
 
@@ -115,9 +118,11 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     return left.select(row.alias("row")).select("row.*")
 
 
-def _tallied(census: DataFrame, anchor_bytes: int) -> DataFrame:
-    tallies = census.groupBy("tally")
-    return tallies.applyInArrow(lambda rows: tally_anchors(anchor_bytes, rows), VERDICTS)
+def _tally(rows: pa.Table) -> pa.Table:
+    """The verdicts of one tally, and any shard's note of progress, which only passes through."""
+    verdicts = tally_anchors(rows.filter(rows["progress"].is_null()))
+    notes = rows.select(["shard", "progress"]).drop_null()
+    return pa.concat_tables([verdicts, notes], promote_options="default").combine_chunks()
 
 
 @dataclass(frozen=True)
@@ -128,13 +133,16 @@ class _Steps:
     shards: int
     whole_characters: bool
 
-    def census(self, anchor_bytes: int, docs: pa.Table, findings: pa.Table | None) -> pa.Table:
-        earlier = [size for size in anchor_sizes(self.window) if size < anchor_bytes]
-        columns = self._shard(_in_order(docs), findings, earlier).census(anchor_bytes)
-        return pa.table(columns | {"shard": pa.repeat(docs["shard"][0], len(columns["tally"]))})
+    def census(self, turn: int, docs: pa.Table, findings: pa.Table | None) -> pa.Table:
+        """A shard's anchors, and a note of its progress that comes back with their verdicts."""
+        shard, name = self._shard(_in_order(docs), findings, turn - 1), docs["shard"][0]
+        columns = shard.census(anchor_sizes(self.window)[turn])
+        anchors = pa.table(columns | {"shard": pa.repeat(name, len(columns["tally"]))})
+        note = pa.table({"tally": [name], "shard": [name], "progress": [shard.progress()]})
+        return pa.concat_tables([anchors, note], promote_options="default").combine_chunks()
 
     def transform(self, docs: pa.Table, findings: pa.Table) -> pa.Table:
-        shard = self._shard(_in_order(docs), findings, anchor_sizes(self.window))
+        shard = self._shard(_in_order(docs), findings)
         passages = shard.passages()
         starts, windows, buckets = passages.take(np.argsort(passages[2]), axis=1)
         starts, windows, origins = cut_ranges(starts, windows, MAX_WINDOW)
@@ -172,7 +180,7 @@ class _Steps:
 
     def cut(self, docs: pa.Table, findings: pa.Table) -> pa.Table:
         docs = _in_order(docs)
-        shard = self._shard(docs, findings, anchor_sizes(self.window))
+        shard = self._shard(docs, findings)
         repeats = findings.select(["start", "length"]).drop_null()
         repeated = np.zeros(len(shard.data), bool)
         repeated[expand_ranges(repeats["start"].to_numpy(), repeats["length"].to_numpy())] = True
@@ -187,11 +195,14 @@ class _Steps:
         spans = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()}))
         return pa.table({"row": docs["row"], "removed": pa.array(removed, spans), "kept": kept})
 
-    def _shard(self, docs: pa.Table, findings: pa.Table | None, anchors: list[int]) -> Shard:
+    def _shard(self, docs: pa.Table, findings: pa.Table | None, turn: int = -1) -> Shard:
+        """The shard as the ``findings`` of the census ``turn`` leave it; by default the last."""
         texts = pc.struct_field(docs["row"], "text").fill_null("")
         shard = Shard(docs["id"].to_numpy(), texts, self.window, self.shards)
-        for size in anchors:
-            shard.apply(size, findings.filter(pc.equal(findings["anchor_bytes"], size)))
+        if findings is not None:
+            shard.resume(findings["progress"].drop_null()[0].as_py())
+            verdicts = findings.filter(findings["marks"].is_valid())
+            shard.apply(anchor_sizes(self.window)[turn], verdicts)
         return shard
 
     def _repeated_ranges(self, rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:

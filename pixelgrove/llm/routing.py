@@ -26,7 +26,7 @@ from pixelgrove.llm.arrays import (
 )
 
 CENSUS = "tally long, shard long, marks binary, pages binary, counts binary"
-VERDICTS = "shard long, anchor_bytes long, tally long, marks binary, buckets binary"
+VERDICTS = "shard long, tally long, marks binary, buckets binary"
 
 CROWDED = 64
 PAGE_BYTES = 512
@@ -61,6 +61,17 @@ class Shard:
         """The id of the document that holds each byte."""
         return self.ids[np.searchsorted(self.bounds, positions, "right") - 1]
 
+    def progress(self) -> bytes:
+        """The routed and open ranges, from which :meth:`resume` goes on without hashing again."""
+        ranges = np.hstack([self.routed, self.open])
+        ranges[2, self.routed.shape[1] :] = -1
+        return _joined(ranges.compress(ranges[1] > 0, axis=1)).tobytes()
+
+    def resume(self, progress: bytes) -> None:
+        """Take up the :meth:`progress` of an earlier task on the same documents."""
+        ranges = np.frombuffer(progress, np.int64).reshape(3, -1)
+        self.routed, self.open = ranges[:, ranges[2] >= 0], ranges[:, ranges[2] < 0]
+
     def census(self, anchor_bytes: int) -> dict[str, pa.Array]:
         """The distinct anchors of the open windows, with first page and count, packed by tally."""
         starts, lengths, keys = _by_key(self._anchored(anchor_bytes))
@@ -136,7 +147,7 @@ class Shard:
         return ranges.compress(inside < lengths[owners], axis=1)
 
 
-def tally_anchors(anchor_bytes: int, census: pa.Table) -> pa.Table:
+def tally_anchors(census: pa.Table) -> pa.Table:
     """Tell each shard the buckets of its anchors that recur; that of a crowded one is negated."""
     census = census.sort_by("shard")
     marks, sizes = _unpacked(census["marks"], np.uint32)
@@ -152,8 +163,7 @@ def tally_anchors(anchor_bytes: int, census: pa.Table) -> pa.Table:
     shared = counts[anchors] > 1
     verdicts = np.where(counts > CROWDED, ~buckets, buckets)[anchors[shared]]
     columns = _packed_by("shard", shards[shared], marks=marks[shared], buckets=verdicts)
-    constants = {"anchor_bytes": anchor_bytes, "tally": census["tally"][0].as_py()}
-    return pa.table(columns | {k: np.full(len(columns["shard"]), v) for k, v in constants.items()})
+    return pa.table(columns | {"tally": census["tally"][: len(columns["shard"])]})
 
 
 def _by_key(ranges: np.ndarray) -> np.ndarray:

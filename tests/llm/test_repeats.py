@@ -47,7 +47,8 @@ def test_transform_of_a_known_word():
     assert "".join(chr(symbol - 1) if symbol else "$" for symbol in symbols.tolist()) == "annb$aa"
 
 
-STRINGS = st.text("ab\0é", min_size=1, max_size=14).map(str.encode)
+PIECES = st.sampled_from(["a", "b", "\0", "é", "abababa", "a" * 8])
+STRINGS = st.lists(PIECES, min_size=1, max_size=14).map("".join).map(str.encode)
 
 
 @settings(deadline=None, database=None)
@@ -55,7 +56,7 @@ STRINGS = st.text("ab\0é", min_size=1, max_size=14).map(str.encode)
 def test_merged_transforms_equal_the_transform_of_all_strings(collections):
     strings = [string for strings in collections for string in strings]
     parts = transforms_of(collections)
-    interleave, common = bwt.merge_transforms(parts, depth=40)
+    interleave, common = bwt.merge_transforms(parts, depth=120)
     assert parts.symbols[interleave].tolist() == transforms_of([strings]).symbols.tolist()
 
     numbers, lengths = (column[interleave] for column in parts.suffixes)
@@ -64,6 +65,17 @@ def test_merged_transforms_equal_the_transform_of_all_strings(collections):
     assert common.tolist() == [len(commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
 
 
+@pytest.mark.parametrize("depth", [1, 7, 8, 9, 16, 50])
+def test_common_prefixes_stop_at_the_depth(depth):
+    strings = [prose(40, seed, ("ab", "a")).encode() for seed in (1, 2, 1, 3)]
+    parts = transforms_of([strings[:2], strings[2:]])
+    interleave, common = bwt.merge_transforms(parts, depth)
+    numbers, lengths = (column[interleave] for column in parts.suffixes)
+    heads = [strings[n][len(strings[n]) - length :][:depth] for n, length in zip(numbers, lengths)]
+    assert heads == sorted(heads)
+    assert common.tolist() == [len(commonprefix(pair)) for pair in zip([b"", *heads], heads)]
+
+
 def test_odd_rows_follow_the_definition(spark):
     passage, other, long = prose(30, 1), prose(40, 2), prose(20_000, 3)
     rows = [
@@ -122,7 +134,7 @@ def test_a_shard_sends_nothing_unique_and_a_crowded_text_once():
     shard = routing.Shard(np.arange(len(texts)), pa.array(texts), window=50, tallies=1)
     for size in routing.anchor_sizes(50):
         census = pa.table(shard.census(size) | {"shard": [0]})
-        shard.apply(size, routing.tally_anchors(size, census))
+        shard.apply(size, routing.tally_anchors(census))
     assert shard.passages()[1].sum() == len(crowded.encode()) - 49
 
 
