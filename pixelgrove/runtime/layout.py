@@ -62,10 +62,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def possibly_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is in the stored table ``keys``, and a few others, without a shuffle.
+    """The rows whose key is in the stored table ``keys``, and a few others, without a shuffle."""
+    return _bloom_join(rows, keys, "left_semi")
 
-    The keys become a Bloom filter of bounded size, which is broadcast as a table of words.
-    """
+
+def surely_unlisted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that :func:`possibly_listed` leaves out, without a shuffle."""
+    return _bloom_join(rows, keys, "left_anti")
+
+
+def _bloom_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The keys become a Bloom filter of bounded size, which is broadcast as a table of words."""
     words = min(keys.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
     hashed = F.xxhash64(*keys.columns)
     word = F.pmod(F.shiftright(hashed, 24), F.lit(words))
@@ -74,7 +81,7 @@ def possibly_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, b) for b in bits))
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return rows.join(F.broadcast(bloom), passes, how)
 
 
 def listed(rows: DataFrame, keys: DataFrame) -> DataFrame:

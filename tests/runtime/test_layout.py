@@ -30,6 +30,18 @@ def test_a_side_is_only_pinned_up_to_the_limit(spark):
     assert layout.pin_if_small(spark.range(4), 3) is None
 
 
+@pytest.mark.parametrize("words", [1, 1 << 10])
+@pytest.mark.parametrize("count", [0, 100])
+def test_a_bloom_filter_splits_rows_without_losing_a_key(spark, monkeypatch, count, words):
+    monkeypatch.setattr(layout, "MAX_FILTER_WORDS", words)
+    suspects, others = (
+        [row.id for row in side(spark.range(1000), spark.range(count)).collect()]
+        for side in (layout.possibly_listed, layout.surely_unlisted)
+    )
+    assert sorted(suspects + others) == list(range(1000))
+    assert set(suspects) >= set(range(count))
+
+
 def test_many_rows_are_numbered_range_by_range(spark, tiny_broadcasts, with_setting):
     with_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = layout.with_position(spark.range(500), "position", F.desc("id"))
