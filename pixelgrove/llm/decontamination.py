@@ -2,8 +2,9 @@
 
 The benchmark's word n-grams form a hash table that is broadcast. Every window of every document
 probes it by a 64-bit hash inside one generated loop, and a hit counts only if the words are equal.
-Only hits are shuffled, so a passage that a third of the corpus quotes makes no hot key. All of it
-is built from SQL functions.
+Hits are shuffled by document, so a passage that a third of the corpus quotes makes no hot key. A
+Bloom filter of the hit documents then lets the clean ones pass where they lie. All of it is built
+from SQL functions.
 """
 
 import string
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelgrove.llm.tables import packed, saved, unpacked, whole_text
+from pixelgrove.runtime.layout import possibly_listed, surely_unlisted
 
 # Every ASCII character but letters and digits, as the body of a character class.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -48,10 +50,12 @@ def find_contamination(
         .groupBy(*identity)
         .agg(_union(covered).alias("hit_words"), _union(F.col("item_ids")).alias("item_ids"))
     )
-    rows = packed(docs, **identity, n_words=F.regexp_count(whole_text(), F.lit(WORD)))
+    hits, rows = saved(hits, "benchmark-hits"), packed(docs, **identity)
+    keys = hits.select(*identity)
+    suspects = possibly_listed(rows, keys).join(hits, keys.columns, "left")
     return unpacked(
-        rows.join(hits, list(identity), "left"),
-        n_words=F.col("n_words").cast("long"),
+        suspects.unionByName(surely_unlisted(rows, keys), allowMissingColumns=True),
+        n_words=F.regexp_count(whole_text("row.text"), F.lit(WORD)).cast("long"),
         hit_words=F.coalesce("hit_words", F.array()),
         item_ids=F.coalesce("item_ids", F.array()),
     )

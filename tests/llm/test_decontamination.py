@@ -4,13 +4,15 @@ import re
 
 import pytest
 
+from pixelgrove.llm import decontamination
 from pixelgrove.llm.decontamination import (
     drop_contaminated,
     find_contamination,
     remove_contaminated_spans,
 )
+from pixelgrove.llm.tables import saved
 from tests.llm.support import corpus, in_order, prose, sorted_rows
-from tests.support.compare import plan_of
+from tests.support.compare import plan_of, shuffled_rows
 
 ITEMS = "item_id bigint, text string"
 QUESTION = prose(14, 1)
@@ -55,10 +57,18 @@ def by_definition(text: str | None) -> tuple:
 
 
 @pytest.mark.parametrize("limit, join", [(1 << 20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
-def test_hits_follow_the_definition(spark, limit, join):
+def test_hits_follow_the_definition(spark, monkeypatch, limit, join):
+    plans = []
+
+    def saved_with_plan(rows, purpose):
+        plans.append(plan_of(rows))
+        return saved(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "saved", saved_with_plan)
     docs, benchmark = corpus(spark, DOCUMENTS), corpus(spark, BENCHMARK * 2, ITEMS)
     found = find_contamination(docs, benchmark, max_broadcast_bytes=limit)
-    assert f"{join} [xxhash64(window" in plan_of(found) and "Python" not in plan_of(found)
+    steps = "".join([*plans, plan_of(found)])
+    assert f"{join} [xxhash64(window" in steps and "Python" not in steps
     expected = in_order((id_, *by_definition(text)) for id_, text in DOCUMENTS)
     assert sorted_rows(found, "doc_id", "n_words", "hit_words", "item_ids") == expected
 
@@ -73,6 +83,16 @@ def test_documents_or_spans_are_removed(spark):
     assert sorted_rows(cut, "doc_id", "text") == in_order(clean + shortened)
 
 
+def test_clean_texts_are_not_shuffled(spark, with_setting):
+    with_setting("spark.sql.adaptive.enabled", "false")
+    with_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(id_, prose(12, id_ + 50) if id_ % 50 else QUESTION) for id_ in range(1000)]
+    docs = saved(corpus(spark, rows), "documents")
+    found = find_contamination(docs, corpus(spark, BENCHMARK, ITEMS))
+    assert sum(not row.hit_words for row in found.collect()) == 980
+    assert 20 <= sum(shuffled_rows(found, "row")) < 60
+
+
 def test_empty_tables(spark):
     docs, benchmark = corpus(spark, DOCUMENTS[:3]), corpus(spark, BENCHMARK, ITEMS)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 3
