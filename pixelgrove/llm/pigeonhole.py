@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelgrove.llm.tables import salted_lookup, saved
-from pixelgrove.runtime.shipping import ship_package
+from pixelgrove.llm.workers import prepare_workers
 
 BITS = 64
 MAX_DISTANCE = 6
@@ -63,7 +63,7 @@ def hamming_links(prints: DataFrame, distance: int) -> DataFrame:
     """
     if not 0 <= distance <= MAX_DISTANCE:
         raise ValueError(f"The distance must be from 0 to {MAX_DISTANCE} bits")
-    ship_package(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     prints = saved(prints.select("fingerprint").distinct(), "distinct-fingerprints")
     entries = prints.mapInArrow(
         partial(_bucket_entries, _plan_partitions(prints, distance), distance),

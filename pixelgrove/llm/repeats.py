@@ -37,8 +37,8 @@ from pixelgrove.llm.arrays import (
 )
 from pixelgrove.llm.routing import CENSUS, VERDICTS, WORD_BYTES, Shard, anchor_sizes, tally_anchors
 from pixelgrove.llm.tables import packed, unpacked, whole_text
+from pixelgrove.llm.workers import prepare_workers
 from pixelgrove.runtime.layout import full_width
-from pixelgrove.runtime.shipping import ship_package
 
 TRANSFORMS = "bucket long, shard long, symbols binary, ids array<long>, stops array<long>"
 PROGRESS = "progress binary"
@@ -67,7 +67,7 @@ def find_repeats(
     """
     if not WORD_BYTES <= window <= MAX_WINDOW:
         raise ValueError(f"The window must be from {WORD_BYTES} to {MAX_WINDOW} bytes")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 0
     steps = _Steps(window, size // shard_bytes + 1, whole_characters)
     tasks = max(full_width(docs.sparkSession), steps.shards // SHARDS_PER_TASK)

@@ -15,8 +15,8 @@ from xxhash import xxh64_intdigest
 from pixelgrove.llm.components import connected_components
 from pixelgrove.llm.pigeonhole import BITS, hamming_links
 from pixelgrove.llm.tables import packed, salted_lookup, saved, whole_text, with_group_minimum
+from pixelgrove.llm.workers import prepare_workers
 from pixelgrove.runtime.layout import first_per_group
-from pixelgrove.runtime.shipping import ship_package
 
 SEED = 42
 # As many votes as a 16-bit counter holds.
@@ -82,7 +82,7 @@ def _members(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     """Narrow rows that give each document the smallest fingerprint of its group as ``root``."""
     if shingle < 1:
         raise ValueError("A shingle needs at least one word")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fingerprint = _fingerprint(whole_text(), shingle).alias("fingerprint")
     prints = docs.select("doc_id", _row_hash().alias("row_hash"), fingerprint)
     prints = saved(prints, "fingerprints")

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pixelgrove.llm.arrays import distinct, list_column, text_groups
 from pixelgrove.llm.tables import saved
 from pixelgrove.llm.training import labelled_sample, sigmoid, with_verdict
-from pixelgrove.runtime.shipping import ship_package
+from pixelgrove.llm.workers import prepare_workers
 
 NGRAM_SIZES = range(3, 7)
 HASH_BITS = 23
+# As many documents as a 16-bit counter holds; a task sends its counts on before they overflow.
+MAX_COUNT = 65_535
 # 2**32 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
 MULTIPLIER = np.uint32(0x9E3779B1)
 # Every n-gram is also credited to this many imagined documents, shared between the classes by
@@ -62,7 +64,7 @@ def train_toxicity(
     of both classes it gives every text the smoothed share of toxic examples, which stays below 0.5
     if there are none. See :func:`labelled_sample` for nulls and repeated ids.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sample = saved(labelled_sample(docs, labels, label, max_training_rows), "toxicity-sample")
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if toxic in (0, total):
@@ -128,15 +130,24 @@ def _present_features(
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many clean and toxic documents of one task hold each n-gram."""
-    counts = np.zeros((2, 1 << HASH_BITS), np.int32)
-    for batch in batches:
+    """Partial counts of the clean and toxic documents of one task that hold each n-gram."""
+    counts, counted = np.zeros((2, 1 << HASH_BITS), np.uint16), 0
+    for rows in (b[at : at + MAX_COUNT] for b in batches for at in range(0, len(b), MAX_COUNT)):
+        if counted + len(rows) > MAX_COUNT:
+            yield _seen_ngrams(counts)
+            counts[:], counted = 0, 0
+        counted += len(rows)
         for label, of_label in enumerate(counts):
-            for group in text_groups(batch["text"].filter(batch["label"].to_numpy() == label)):
+            for group in text_groups(rows["text"].filter(rows["label"].to_numpy() == label)):
                 pairs = [r.astype(np.int64) << 32 | h for r, h in _hashed_ngrams(group)]
-                np.add.at(of_label, distinct(np.concatenate(pairs)) & 0xFFFFFFFF, np.int32(1))
+                np.add.at(of_label, distinct(np.concatenate(pairs)) & 0xFFFFFFFF, np.uint16(1))
+    yield _seen_ngrams(counts)
+
+
+def _seen_ngrams(counts: np.ndarray) -> pa.RecordBatch:
     seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"ngram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+    clean, toxic = (of_label[seen].astype(np.int32) for of_label in counts)
+    return pa.record_batch({"ngram": seen, "clean": clean, "toxic": toxic})
 
 
 def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelgrove.llm.tables import whole_text
+from pixelgrove.llm.workers import prepare_workers
 from pixelgrove.runtime.layout import first_per_group, full_width
-from pixelgrove.runtime.shipping import ship_package
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
@@ -40,7 +40,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def with_verdict(docs: DataFrame, margins: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """Add a model's ``score`` from 0 to 1, and ``predicted``, which is 1 from a score of 0.5."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
