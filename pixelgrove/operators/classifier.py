@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pixelgrove.functions.vectors import is_finite_vector, to_array, zeros, zeros_if_missing
 from pixelgrove.functions.votes import majority_vote
 from pixelgrove.operators.classes import class_sizes
+from pixelgrove.operators.forest_model import RandomForestModel
 from pixelgrove.operators.learners import INPUT, TARGET, Learner, TrainingSet, in_parallel, lay_out
 from pixelgrove.operators.metrics import classification_metrics
 from pixelgrove.operators.reduction import COMPONENTS, PrincipalComponents, PrincipalComponentsModel
@@ -54,9 +55,9 @@ class ImageClassifier:
         return self._stage(PrincipalComponentsModel)
 
     @property
-    def forest(self) -> RandomForestClassificationModel | None:
-        """The random forest, if there is one."""
-        return self._stage(RandomForestClassificationModel)
+    def forest(self) -> RandomForestModel | RandomForestClassificationModel | None:
+        """The random forest, if there is one. Models saved with MLlib's forest stay usable."""
+        return self._stage(RandomForestModel) or self._stage(RandomForestClassificationModel)
 
     @property
     def width(self) -> int:
@@ -180,7 +181,7 @@ def evaluate_holdout(
 
 def top_feature_importances(
     spark: SparkSession,
-    forest: RandomForestClassificationModel | None,
+    forest: RandomForestModel | RandomForestClassificationModel | None,
     count: int = 20,
     prefix: str = "PCA_",
 ) -> DataFrame:

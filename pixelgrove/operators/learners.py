@@ -1,4 +1,4 @@
-"""The three MLlib classifiers with their standard settings."""
+"""The three classifiers with their standard settings."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -8,15 +8,12 @@ from typing import ClassVar, Protocol
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Model
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelgrove.functions.draws import SEED, uniform_draw
+from pixelgrove.operators.forest import grow_forest
 from pixelgrove.runtime.storage import materialize
 
 INPUT, TARGET = "model_input", "label_index"
@@ -27,9 +24,6 @@ MIN_TASKS = 4
 VALUES_FOR_ONE_TASK = 1 << 18
 MAX_VALUES_PER_TASK = 1 << 24
 
-# What a task of a forest may hold in histograms during one pass.
-HISTOGRAM_MB = 128
-
 CONCURRENT_FITS = 4
 
 
@@ -118,8 +112,8 @@ class Tree:
 class Forest:
     """A random forest that tries the square root of the features at each node.
 
-    The trees grow with the rows they see and must fit in one process, so they see at most
-    ``max_training_rows``, drawn by path. Equal rows and seeds give equal forests on any cluster.
+    It learns from all rows, unless ``max_training_rows`` asks for a sample, which is drawn by path.
+    Equal rows and seeds give equal forests on any cluster.
     """
 
     name: ClassVar[str] = "rf"
@@ -129,23 +123,16 @@ class Forest:
     max_bins: int = 32
     subsample: float = 1.0
     seed: int = SEED
-    max_training_rows: int = 100_000
+    max_training_rows: int | None = 100_000
 
     def fit(self, training: TrainingSet) -> Model:
-        training = training.at_most(self.max_training_rows, self.seed)
-        return RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_rows_per_leaf,
-            maxBins=self.max_bins,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy="sqrt",
-            seed=self.seed,
-            # Without this cache, all trees so far are serialised into every task.
-            cacheNodeIds=True,
-            maxMemoryInMB=HISTOGRAM_MB,
-            **training.columns_for(self.name),
-        ).fit(training.rows)
+        sizes = self.trees - 1, self.max_depth, self.min_rows_per_leaf - 1, self.max_bins - 2
+        if min(sizes) < 0 or not 0 < self.subsample <= 1:
+            raise ValueError(f"A setting is out of range in {self}")
+        if self.max_training_rows is not None:
+            training = training.at_most(self.max_training_rows, self.seed)
+        copies = F.col(training.weight) if training.weight else F.lit(1)
+        return grow_forest(training.rows, self, INPUT, TARGET, copies)
 
 
 # The standard forests: of classification, of exploration, and for features that are not reduced.

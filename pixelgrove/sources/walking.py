@@ -67,7 +67,7 @@ def read_contents(listing: DataFrame, root: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        file_system, base = _open(uri)
+        file_system, base = open_location(uri)
         for paths in batches:
             contents, size = [], 0
             for done, path in enumerate(paths.to_pylist(), start=1):
@@ -100,7 +100,7 @@ def write_tree(files: DataFrame, root: str) -> int:
     uri = qualified(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open(uri)
+        file_system, base = open_location(uri)
         for batch in batches:
             targets = [base + _checked(path) for path in batch["path"].to_pylist()]
             for folder in {posixpath.dirname(target) for target in targets}:
@@ -109,13 +109,13 @@ def write_tree(files: DataFrame, root: str) -> int:
                 _write_whole(file_system, target, content)
             yield pa.record_batch({"files": [len(targets)]})
 
-    file_system, base = _open(uri)
+    file_system, base = open_location(uri)
     file_system.create_dir(base)
     counts = files.select("path", "content").mapInArrow(write, "files bigint")
     return counts.agg(F.sum("files")).first()[0] or 0
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified URI, and the URI's path in it with a trailing slash."""
     scheme, authority, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", uri, re.S).groups("")
     scheme = "s3" if scheme in ("s3a", "s3n") else scheme
@@ -125,7 +125,7 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _visit(uri: str, limit: int, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The files and the unvisited folders below ``folders``, in batches of at most ``limit``."""
-    file_system, base = _open(uri)
+    file_system, base = open_location(uri)
     starts = (folder for batch in folders for folder in batch["path"].to_pylist())
     entries = (entry for start in starts for entry in _walk(file_system, base, start, limit))
     while batch := list(islice(entries, limit)):
