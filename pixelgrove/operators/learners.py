@@ -123,7 +123,7 @@ class Forest:
     max_bins: int = 32
     subsample: float = 1.0
     seed: int = SEED
-    max_training_rows: int | None = 100_000
+    max_training_rows: int | None = None
 
     def fit(self, training: TrainingSet) -> Model:
         sizes = self.trees - 1, self.max_depth, self.min_rows_per_leaf - 1, self.max_bins - 2

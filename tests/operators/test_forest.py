@@ -107,3 +107,9 @@ def test_leaves_hold_each_drawn_row_once_and_respect_the_limits(spark):
     for root in roots:
         assert sum(leaf.rows for leaf in deep if leaf.tree == root.tree) == root.rows
         assert root.rows == pytest.approx(1000, abs=130)
+
+
+def test_a_forest_learns_from_every_row_of_a_large_table(spark):
+    training = training_set(spark, 150_000, F.col("id") % 2, F.col("id") % 2)
+    (stump,) = Forest(trees=1, max_depth=1).fit(training).nodes.collect()
+    assert sum(stump.leaf_rows) == pytest.approx(150_000, rel=0.01)
