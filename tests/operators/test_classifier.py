@@ -160,3 +160,9 @@ def test_without_training_rows_there_is_no_model(table):
     ) == {"plum/0": None}
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_pipeline(table.limit(0), [FOREST])
+
+
+def test_the_voting_forest_grows_all_its_trees_in_one_pass_per_level(voted):
+    nodes = voted.classifier.forest.nodes
+    assert nodes.select("tree").distinct().count() == FOREST.trees
+    assert len(nodes.inputFiles()) <= FOREST.max_depth
