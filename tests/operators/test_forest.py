@@ -113,3 +113,15 @@ def test_a_forest_learns_from_every_row_of_a_large_table(spark):
     training = training_set(spark, 150_000, F.col("id") % 2, F.col("id") % 2)
     (stump,) = Forest(trees=1, max_depth=1).fit(training).nodes.collect()
     assert sum(stump.leaf_rows) == pytest.approx(150_000, rel=0.01)
+
+
+def tried_features(varying: int, width: int) -> np.ndarray:
+    bins = forest_model.Bins([np.zeros(int(number < varying)) for number in range(width)])
+    level = forest._Level(SMALL, bins, 2, "", 1, 1, 3, None, None)
+    return level._tried(0, np.arange(width))
+
+
+def test_a_node_of_a_wide_table_counts_only_the_square_root_of_the_features():
+    tried = tried_features(1280, 1280)
+    assert {len(set(features)) for features in tried} == {tried.shape[1]} == {36}
+    assert set(np.bincount(tried.ravel())) == {36}
