@@ -125,3 +125,12 @@ def test_a_node_of_a_wide_table_counts_only_the_square_root_of_the_features():
     tried = tried_features(1280, 1280)
     assert {len(set(features)) for features in tried} == {tried.shape[1]} == {36}
     assert set(np.bincount(tried.ravel())) == {36}
+
+
+def test_importances_are_the_mean_of_each_stored_tree_s_shares(model):
+    gains = np.zeros((model.getNumTrees, model.numFeatures))
+    for row in model.nodes.collect():
+        np.add.at(gains[row.tree], row.feature, row.gain)
+    gains = gains[gains.any(axis=1)]
+    expected = (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
+    np.testing.assert_allclose(model.featureImportances.toArray(), expected)
