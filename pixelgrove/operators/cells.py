@@ -2,8 +2,11 @@
 
 The candidates are split by k-means, level by level, until a cell holds about :data:`LEAF_ROWS`. At
 each level a query moves on to the cells whose centres are nearest. How many it needs for the wanted
-recall is measured on a sample, and is never capped. Only the first level's centres are broadcast;
-deeper ones are joined like candidates. An exact search keeps all rows in one cell, cut into tiles.
+recall is measured on a sample, and is never capped. Centres are broadcast while they are few, and
+else joined like candidates. An exact search keeps all rows in one cell, cut into tiles.
+
+Cells that lie close together get close numbers, and a run of numbers forms a district. A query's
+point is shuffled once per district, however many of that district's cells it visits.
 """
 
 import math
@@ -11,15 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from pixelgrove.functions.batches import over_batches, to_lists, to_matrix
 from pixelgrove.functions.draws import uniform_draw
 from pixelgrove.operators.scoring import (
-    class_codes,
-    nearest_pairs,
+    as_pairs,
+    nearest_in_cells,
     nearest_rows,
     pair_schema,
     rank_pairs,
@@ -27,9 +30,11 @@ from pixelgrove.operators.scoring import (
 )
 from pixelgrove.runtime.layout import (
     broadcast_if_small,
+    fetch_if_small,
     first_per_group,
     full_width,
     join_group_facts,
+    with_position,
 )
 from pixelgrove.runtime.shipping import ship_package
 from pixelgrove.runtime.storage import materialize
@@ -46,6 +51,13 @@ CALIBRATION_QUERIES = 512
 # A crowded cell is split so that a task holds about this many of its queries and of its candidates.
 TILE_ROWS = 10_000
 
+# The coordinates that a task holds of a district's queries, and again of its candidates: 100 MB.
+DISTRICT_VALUES = 12_800_000
+# Cells differ in size, so a typical district fills only this share of that room.
+DISTRICT_FILL = 0.75
+# The centres below the first level are broadcast up to this many coordinates: 32 MB.
+BROADCAST_VALUES = 4_000_000
+
 
 def search_by_cells(
     queries: DataFrame, candidates: DataFrame, k: int, other_label: bool, recall: float = 1.0
@@ -54,21 +66,30 @@ def search_by_cells(
 
     Both inputs are read several times, so they should be stored or materialized tables.
     """
-    visitors, residents = route_to_cells(queries, candidates, k, other_label, recall)
-    return rank_pairs(_score_tiles(visitors, residents, k, other_label), k)
+    visitors, residents = _itineraries(queries, candidates, k, other_label, recall)
+    return rank_pairs(_score_tiles(visitors, residents, k, other_label, exact=recall >= 1), k)
 
 
 def route_to_cells(
     queries: DataFrame, candidates: DataFrame, k: int, other_label: bool, recall: float
 ) -> tuple[DataFrame, DataFrame]:
     """A row for each query and ``cell`` that it visits, and the candidates with their ``cell``."""
+    visitors, residents = _itineraries(queries, candidates, k, other_label, recall)
+    return visitors.withColumn("cell", F.explode("cells")).drop("cells"), residents
+
+
+def _itineraries(
+    queries: DataFrame, candidates: DataFrame, k: int, other_label: bool, recall: float
+) -> tuple[DataFrame, DataFrame]:
+    """The queries with the ``cells`` that they visit, and the candidates with their ``cell``."""
     ship_package(queries.sparkSession)
     # Of equal candidates only the k lowest paths can ever win, however many copies there are.
     # Their hash comes first so that sorting them rarely has to compare arrays.
     alike = [name for name in ("label", "point") if name in candidates.columns]
     contenders = first_per_group(candidates, [F.xxhash64(*alike), *alike], ["path"], k, "_copy")
-    residents = materialize(contenders.drop("_copy").withColumn("cell", F.lit("")))
-    visitors, leaves = queries.withColumn("cell", F.lit("")), residents.count() / LEAF_ROWS
+    top = F.lit(0).cast("bigint")
+    residents = materialize(contenders.drop("_copy").withColumn("cell", top))
+    visitors, leaves = queries.withColumn("cells", F.array(top)), residents.count() / LEAF_ROWS
     if recall >= 1 or leaves <= 1:
         return visitors, residents
 
@@ -78,20 +99,21 @@ def route_to_cells(
     truth = materialize(truth.select("query_id", F.col("neighbor_path").alias("path")))
     levels = math.ceil(math.log(leaves, FAN_OUT))
     for level in range(levels):
-        descend = _descend_by_join if level else _descend_from_top
         centres = materialize(_train_centres(residents, levels - level))
-        moved = descend(residents.withColumnRenamed("path", "query_id"), centres, 1, False)
+        movers = residents.withColumn("cells", F.array("cell")).drop("cell")
+        moved = _descend(movers.withColumnRenamed("path", "query_id"), centres, 1, False)
+        moved = moved.withColumn("cell", F.explode("cells")).drop("cells")
         residents = moved.withColumnRenamed("query_id", "path")
         centres = materialize(centres.join(_inhabited_cells(residents, other_label), "path"))
         wanted = truth.join(residents, "path").select("query_id", "cell")
         visits = _visits_needed(sample, wanted, centres, other_label, 1 - (1 - recall) / levels)
         # Every visited cell holds a possible neighbour, so k of them are enough to find k.
-        visitors = descend(visitors, centres, max(visits, k), other_label)
+        visitors = _descend(visitors, centres, max(visits, k), other_label)
     return visitors, residents
 
 
 def _train_centres(residents: DataFrame, remaining_levels: int) -> DataFrame:
-    """Centres that split each ``cell``, from a sample of it. Their ``path`` names the new cell."""
+    """Centres that split each ``cell``, from a sample of it. Their ``path`` is the new cell."""
     splits = F.ceil(F.pow(F.col("count") / LEAF_ROWS, 1 / remaining_levels))
     splits = F.least(splits, F.lit(4 * FAN_OUT))
     sizes = residents.groupBy("cell").count().withColumn("splits", splits)
@@ -99,8 +121,9 @@ def _train_centres(residents: DataFrame, remaining_levels: int) -> DataFrame:
     sample = join_group_facts(drawn, sizes, "cell", size="count").where(
         F.col("draw") * F.col("count") < SAMPLE_PER_CENTRE * F.col("splits")
     )
-    schema = "cell string, path string, point array<double>"
-    return sample.groupBy("cell").applyInArrow(_k_means, schema)
+    schema = "cell bigint, step bigint, point array<double>"
+    centres = sample.groupBy("cell").applyInArrow(_k_means, schema)
+    return with_position(centres, "path", "cell", "step").drop("step")
 
 
 def _k_means(sample: pa.Table) -> pa.Table:
@@ -111,8 +134,17 @@ def _k_means(sample: pa.Table) -> pa.Table:
         used, sizes = np.unique(homes, return_counts=True)
         sums = np.add.reduceat(points[np.argsort(homes, kind="stable")], np.cumsum(sizes) - sizes)
         centres[used] = sums / sizes[:, None]
-    names = [f"{cell}/{number}" for number in range(len(centres))]
-    return pa.table({"cell": [cell] * len(names), "path": names, "point": to_lists(centres)})
+    steps = _tour(centres)
+    return pa.table({"cell": [cell] * len(steps), "step": steps, "point": to_lists(centres)})
+
+
+def _tour(points: np.ndarray) -> np.ndarray:
+    """When each point is reached on a walk that always goes to the nearest one not yet reached."""
+    steps, ahead, here = np.zeros(len(points), np.int64), np.arange(1, len(points)), 0
+    for step in range(1, len(points)):
+        here = ahead[np.linalg.norm(points[ahead] - points[here], axis=1).argmin()]
+        steps[here], ahead = step, ahead[ahead != here]
+    return steps
 
 
 def _inhabited_cells(residents: DataFrame, other_label: bool) -> DataFrame:
@@ -122,28 +154,29 @@ def _inhabited_cells(residents: DataFrame, other_label: bool) -> DataFrame:
     return residents.groupBy(F.col("cell").alias("path")).agg(sole)
 
 
-def _descend_from_top(rows: DataFrame, centres: DataFrame, count: int, other: bool) -> DataFrame:
-    """Put each row in its ``count`` nearest cells of the first level, without a shuffle."""
-    shared = rows.sparkSession.sparkContext.broadcast(centres.toArrow().sort_by("path"))
+def _width(rows: DataFrame) -> int:
+    first = rows.select(F.size("point")).first()
+    return max(first[0] or 1, 1) if first else 1
+
+
+def _descend(rows: DataFrame, centres: DataFrame, count: int, other: bool) -> DataFrame:
+    """Move each row from its ``cells`` to the ``count`` nearest of those they are split into."""
+    few = fetch_if_small(centres, max(BROADCAST_VALUES // _width(centres), 4 * FAN_OUT))
+    if few is None:
+        pairs = rank_pairs(_score_tiles(rows, centres, count, other), count)
+        routes = pairs.groupBy("query_id").agg(F.collect_list("neighbor_path").alias("cells"))
+        return materialize(rows.drop("cells").join(routes, "query_id"))
+    shared = rows.sparkSession.sparkContext.broadcast(few.sort_by("path"))
 
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names, points = shared.value["path"].combine_chunks(), to_matrix(shared.value["point"])
+        cells = shared.value["path"].combine_chunks()
         for batch in map(pa.Table.from_struct_array, batches):
-            classes = class_codes(batch, shared.value) if other else None
-            owners, chosen, _ = nearest_rows(to_matrix(batch["point"]), points, count, classes)
+            owners, chosen, _ = nearest_in_cells(batch, shared.value, count, other)
             offsets = np.searchsorted(owners, np.arange(len(batch) + 1))
-            yield pa.ListArray.from_arrays(offsets, names.take(chosen))
-
-    cells = over_batches(nearest, "array<string>", F.struct("point", *["label"] * other))
-    return materialize(rows.withColumn("cell", cells)).withColumn("cell", F.explode("cell"))
-
+            yield pa.ListArray.from_arrays(offsets, cells.take(chosen))
 
-def _descend_by_join(rows: DataFrame, centres: DataFrame, count: int, other: bool) -> DataFrame:
-    """Move each row from its cells to the ``count`` nearest of those that they are split into."""
-    pairs = rank_pairs(_score_tiles(rows, centres, count, other), count)
-    routes = pairs.groupBy("query_id").agg(F.collect_list("neighbor_path").alias("cell"))
-    routed = rows.drop("cell").dropDuplicates(["query_id"]).join(routes, "query_id")
-    return materialize(routed).withColumn("cell", F.explode("cell"))
+    cells = over_batches(nearest, "array<bigint>", F.struct("point", "cells", *["label"] * other))
+    return materialize(rows.withColumn("cells", cells))
 
 
 def _visits_needed(
@@ -162,35 +195,57 @@ def _visits_needed(
         width *= 8
 
 
-def _score_tiles(visitors: DataFrame, residents: DataFrame, k: int, other_label: bool) -> DataFrame:
-    """Meet every part of a cell's visitors with every part of its residents."""
+def _score_tiles(
+    visitors: DataFrame, residents: DataFrame, k: int, other_label: bool, exact: bool = False
+) -> DataFrame:
+    """Meet every part of a district's visitors with every part of its residents."""
     spark = visitors.sparkSession
-    tile = ["cell", "visitor_part", "resident_part"]
-    schema = pair_schema(visitors.drop("cell").schema, residents.drop("cell").schema)
+    tile = ["district", "visitor_part", "resident_part"]
+    schema = pair_schema(visitors.drop("cells").schema, residents.drop("cell").schema)
     arrow_schema = to_arrow_schema(schema)
 
-    def part_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{name}s"))
+    room = visitor_room = TILE_ROWS
+    if not exact:
+        room = max(DISTRICT_VALUES // _width(residents), TILE_ROWS)
+        per_core = visitors.count() // spark.sparkContext.defaultParallelism
+        visitor_room = min(max(per_core, TILE_ROWS), room)
+    district_cells = math.ceil(DISTRICT_FILL * room / LEAF_ROWS)
+
+    def district_of(cell: Column) -> Column:
+        return F.floor(cell / district_cells)
+
+    residents = residents.withColumn("district", district_of(F.col("cell")))
+    visitors = visitors.withColumn(
+        "district", F.explode(F.array_distinct(F.transform("cells", district_of)))
+    ).withColumn("cells", F.filter("cells", lambda cell: district_of(cell) == F.col("district")))
+
+    def part_counts(rows: DataFrame, name: str, size: int) -> DataFrame:
+        return rows.groupBy("district").agg(F.ceil(F.count("*") / size).alias(f"{name}s"))
 
-    parts = part_counts(visitors, "visitor_part")
-    parts = parts.join(part_counts(residents, "resident_part"), "cell")
-    parts = broadcast_if_small(parts.where(F.col("visitor_parts") * F.col("resident_parts") > 1))
+    parts = part_counts(visitors, "visitor_part", visitor_room)
+    parts = materialize(parts.join(part_counts(residents, "resident_part", room), "district"))
+    tiles = F.col("visitor_parts") * F.col("resident_parts")
+    # A task for each large tile keeps the sorts before the scoring from spilling.
+    tasks = max(full_width(spark), 0 if exact else parts.agg(F.sum(tiles)).first()[0] or 0)
+    parts = broadcast_if_small(parts.where(tiles > 1))
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         other_parts = F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}s") - 1)
-        keyed = rows.join(parts, "cell", "left").fillna(1, parts.columns[1:]).select(
+        keyed = rows.join(parts, "district", "left").fillna(1, parts.columns[1:]).select(
             # New aliases keep the sides distinct when both come from one table.
             *(F.col(name).alias(name) for name in rows.columns),
             F.pmod(F.xxhash64(key), F.col(f"{own}s")).alias(own),
             F.explode(other_parts).alias(other),
         )
-        return keyed.repartition(full_width(spark), *tile).groupBy(*tile)
+        return keyed.repartition(tasks, *tile).groupBy(*tile)
 
     def score(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         if not queries.num_rows or not candidates.num_rows:
             return arrow_schema.empty_table()
-        sides = queries.drop_columns(tile), candidates.drop_columns(tile)
-        return nearest_pairs(*sides, k, other_label).cast(arrow_schema)
+        candidates = candidates.sort_by("path")
+        found = nearest_in_cells(queries, candidates, k, other_label)
+        sides = queries.drop_columns([*tile, "cells"]), candidates.drop_columns([*tile, "cell"])
+        return as_pairs(*sides, found).cast(arrow_schema)
 
     left = tiled(visitors, "query_id", "visitor_part", "resident_part")
     right = tiled(residents, "path", "resident_part", "visitor_part")

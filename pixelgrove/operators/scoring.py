@@ -70,13 +70,43 @@ def class_codes(queries: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np
     )
 
 
+def nearest_in_cells(
+    queries: pa.Table, candidates: pa.Table, k: int, other_label: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`nearest_rows` among the candidates whose ``cell`` is one of a query's ``cells``."""
+    visits, homes = queries["cells"].combine_chunks(), candidates["cell"].to_numpy()
+    visitors, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
+    left, right = to_matrix(queries["point"]), to_matrix(candidates["point"])
+    codes = class_codes(queries, candidates) if other_label else None
+    chosen, distances = np.full((len(left), k), len(right)), np.full((len(left), k), np.inf)
+    residents = _positions_by_value(homes)
+    for cell, places in _positions_by_value(visited).items():
+        if cell not in residents:
+            continue
+        guests, hosts = visitors[places], residents[cell]
+        classes = (codes[0][guests], codes[1][hosts]) if other_label else None
+        rows, columns, gaps = nearest_rows(left[guests], right[hosts], k, classes)
+        slots = k + np.arange(len(rows)) - np.searchsorted(rows, rows)
+        both = np.pad(chosen[guests], ((0, 0), (0, k)), constant_values=len(right))
+        far = np.pad(distances[guests], ((0, 0), (0, k)), constant_values=np.inf)
+        both[rows, slots], far[rows, slots] = hosts[columns], gaps
+        best = np.lexsort((both, far))[:, :k]
+        chosen[guests], distances[guests] = (np.take_along_axis(a, best, 1) for a in (both, far))
+    found = chosen < len(right)
+    return np.nonzero(found)[0], chosen[found], distances[found]
+
+
 def nearest_pairs(queries: pa.Table, candidates: pa.Table, k: int, other_label: bool) -> pa.Table:
     """Each query with its ``k`` nearest candidates, in the columns of :func:`pair_schema`."""
     candidates = candidates.sort_by("path")
     classes = class_codes(queries, candidates) if other_label else None
-    rows, columns, distances = nearest_rows(
-        to_matrix(queries["point"]), to_matrix(candidates["point"]), k, classes
-    )
+    found = nearest_rows(to_matrix(queries["point"]), to_matrix(candidates["point"]), k, classes)
+    return as_pairs(queries, candidates, found)
+
+
+def as_pairs(queries: pa.Table, candidates: pa.Table, found: tuple[np.ndarray, ...]) -> pa.Table:
+    """A result of :func:`nearest_rows` in the columns of :func:`pair_schema`."""
+    rows, columns, distances = found
     left = queries.drop_columns("point").take(rows)
     right = candidates.drop_columns("point").take(columns)
     names = [*left.column_names, *(f"neighbor_{name}" for name in right.column_names), "distance"]
@@ -117,6 +147,12 @@ def search_by_scan(
     return rank_pairs(scanned.mapInArrow(scan, pair_schema(schema, candidates.schema)), k)
 
 
+def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
 def _blocks(rows: int, cells_per_row: int) -> Iterator[slice]:
     step = max(WORK_CELLS // max(cells_per_row, 1), 1)
     return (slice(start, start + step) for start in range(0, rows, step))
