@@ -134,3 +134,8 @@ def test_importances_are_the_mean_of_each_stored_tree_s_shares(model):
     gains = gains[gains.any(axis=1)]
     expected = (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
     np.testing.assert_allclose(model.featureImportances.toArray(), expected)
+
+
+def test_constant_features_are_drawn_like_others_but_take_few_slots():
+    tried = tried_features(64, 512)
+    assert set(np.bincount(tried.ravel())[:64]) == {23} and tried.shape[1] < 12
