@@ -1,8 +1,8 @@
 """The mean and covariance of a vector column, in one pass.
 
 Each task reduces its rows to a count, a mean and a scatter matrix with native BLAS. These partial
-results merge in a tree, so nothing ever holds more than a few of them. The merge rule is that of
-Chan, Golub and LeVeque (1979), which is free of cancellation.
+results merge in a tree, so no task holds more than a few of them and only the last is fetched. The
+merge rule is that of Chan, Golub and LeVeque (1979), which is free of cancellation.
 """
 
 import math
@@ -62,7 +62,7 @@ def vector_moments(rows: DataFrame, column: str) -> Moments | None:
     vectors = rows.select(column)
     tasks = vectors.rdd.getNumPartitions()
     partials = vectors.mapInArrow(_summarize, PARTIALS).withColumn("slot", F.spark_partition_id())
-    while tasks > FAN_IN:
+    while tasks > 1:
         tasks = math.ceil(tasks / FAN_IN)
         groups = partials.withColumn("parent", F.expr(f"int(slot div {FAN_IN})")).groupBy("parent")
         partials = groups.applyInArrow(_merge_group, f"{PARTIALS}, slot int")

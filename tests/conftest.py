@@ -58,3 +58,19 @@ def with_setting(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def fetched_matrices(spark, monkeypatch) -> list[int]:
+    """Per fetch of moments, how many scatter matrices reached the application."""
+    counts, frame = [], type(spark.range(0))
+    fetch = frame.toArrow
+
+    def counting(rows):
+        table = fetch(rows)
+        if "scatter" in table.column_names:
+            counts.append(table.num_rows)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", counting)
+    return counts

@@ -35,6 +35,14 @@ def test_partial_moments_merge_through_several_levels(spark, monkeypatch):
     np.testing.assert_allclose(found.covariance, np.cov(MATRIX[:9].T), atol=1e-12)
 
 
+@pytest.mark.parametrize("partitions", [1, 8, 20])
+def test_only_the_merged_moments_are_fetched(spark, fetched_matrices, partitions):
+    table = table_of(spark, MATRIX).repartition(partitions, "path")
+    found = moments.vector_moments(table, "features")
+    assert fetched_matrices == [1] and found.count == len(MATRIX)
+    np.testing.assert_allclose(found.covariance, np.cov(MATRIX.T), atol=1e-12)
+
+
 def test_a_large_mean_does_not_drown_the_variance(spark):
     rows = [([1e9 + step, 0.1],) for step in range(7)]
     found = moments.vector_moments(from_records(spark, rows, "vector array<double>"), "vector")
