@@ -1,6 +1,7 @@
 """Principal components of feature vectors, and how much variance they hold."""
 
 from collections.abc import Sequence
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ COMPONENTS = 100
 # An axis with less than this share of the largest variance holds only rounding noise.
 NOISE_SHARE = 1e-12
 
+# A fit holds several square matrices in the application's memory, so concurrent ones take turns.
+_fitting = Lock()
+
 
 class PrincipalComponents(Estimator, HasInputCol, HasOutputCol):
     """Scaling by the standard deviation and principal component analysis, fitted in one pass.
@@ -51,6 +55,10 @@ class PrincipalComponents(Estimator, HasInputCol, HasOutputCol):
         self.count, self.scale = count, scale
 
     def _fit(self, dataset: DataFrame) -> "PrincipalComponentsModel":
+        with _fitting:
+            return self._decompose(dataset)
+
+    def _decompose(self, dataset: DataFrame) -> "PrincipalComponentsModel":
         model = self._copyValues(PrincipalComponentsModel())
         moments = vector_moments(dataset, self.getInputCol())
         if moments is None:

@@ -1,11 +1,14 @@
 """Moments, scaling and principal components, against NumPy and MLlib."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import PCA
 
 from pixelgrove.functions.vectors import to_array
 from pixelgrove.operators import moments, reduction
+from pixelgrove.operators.learners import in_parallel
 from pixelgrove.operators.reduction import PrincipalComponents, PrincipalComponentsModel
 from pixelgrove.operators.scaling import dimension_stats, fit_scaler, scale_features
 from pixelgrove.sources.tables import from_records
@@ -128,3 +131,18 @@ def test_an_unreachable_threshold_is_null(spark):
         (80, 3, None),
         (99, None, None),
     ]
+
+
+def test_concurrent_fits_decompose_one_matrix_at_a_time(spark, monkeypatch):
+    table, ranked_axes, running, at_once = table_of(spark, MATRIX), reduction._ranked_axes, [], []
+
+    def slowly(covariance, count):
+        running.append(count)
+        time.sleep(1)
+        at_once.append(len(running))
+        running.remove(count)
+        return ranked_axes(covariance, count)
+
+    monkeypatch.setattr(reduction, "_ranked_axes", slowly)
+    models = in_parallel(spark, lambda count: PrincipalComponents(count).fit(table), [1, 2, 3])
+    assert at_once == [1, 1, 1] and [model.count for model in models] == [1, 2, 3]
