@@ -14,7 +14,15 @@ from pixelgrove.functions.vectors import is_finite_vector, to_array, zeros, zero
 from pixelgrove.functions.votes import majority_vote
 from pixelgrove.operators.classes import class_sizes
 from pixelgrove.operators.forest_model import RandomForestModel
-from pixelgrove.operators.learners import INPUT, TARGET, Learner, TrainingSet, in_parallel, lay_out
+from pixelgrove.operators.learners import (
+    INPUT,
+    TARGET,
+    Forest,
+    Learner,
+    TrainingSet,
+    in_parallel,
+    lay_out,
+)
 from pixelgrove.operators.metrics import classification_metrics
 from pixelgrove.operators.reduction import COMPONENTS, PrincipalComponents, PrincipalComponentsModel
 from pixelgrove.operators.sampling import copies_to_balance, is_training
@@ -133,7 +141,7 @@ def fit_pipeline(
     if training.isEmpty():
         raise ValueError("There are no labelled rows to train on")
     preparation, values = _fit_preparation(training, components)
-    prepared = _prepare(training.select("path", "label", "features"), preparation, values)
+    prepared = _prepare(training.select("path", "label", "features"), preparation, values, learners)
     decision = _fit_decision(TrainingSet(prepared, values), learners)
     return ImageClassifier(PipelineModel(preparation + decision))
 
@@ -163,7 +171,7 @@ def evaluate_holdout(
 
     with clock.stage("preparation"):
         preparation, values = _fit_preparation(rows if reduce_on_all else training_rows, components)
-        prepared = _prepare(rows, preparation, values)
+        prepared = _prepare(rows, preparation, values, learners)
         if rebalance:
             prepared = lay_out(_with_copies(prepared), values)
     with clock.stage("model_training"):
@@ -211,9 +219,17 @@ def _fit_preparation(training: DataFrame, components: int | None) -> tuple[list[
     return [to_vector, scaler], training.count() * len(scaler.std)
 
 
-def _prepare(rows: DataFrame, preparation: list[Transformer], values: int) -> DataFrame:
-    inputs = PipelineModel(preparation).transform(rows)
-    return lay_out(inputs.select(*rows.drop("features").columns, INPUT), values)
+def _prepare(
+    rows: DataFrame, preparation: list[Transformer], values: int, learners: Sequence[Learner]
+) -> DataFrame:
+    transformed = PipelineModel(preparation).transform(rows)
+    inputs = transformed.select(*rows.drop("features").columns, INPUT)
+    # A forest needs no fixed order and stores its own bins. Scaling a row again costs less than
+    # shuffling and storing it as doubles.
+    only_scaled = isinstance(preparation[-1], StandardScalerModel)
+    if only_scaled and all(isinstance(learner, Forest) for learner in learners):
+        return inputs
+    return lay_out(inputs, values)
 
 
 def _with_copies(rows: DataFrame) -> DataFrame:

@@ -74,3 +74,17 @@ def fetched_matrices(spark, monkeypatch) -> list[int]:
 
     monkeypatch.setattr(frame, "toArrow", counting)
     return counts
+
+
+@pytest.fixture
+def stored_columns(spark, monkeypatch) -> set[str]:
+    """The names of all columns that are computed into the shared folder."""
+    names, frame = set(), type(spark.range(0))
+    store = frame.checkpoint
+
+    def noting(rows):
+        names.update(rows.columns)
+        return store(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noting)
+    return names

@@ -166,3 +166,14 @@ def test_the_voting_forest_grows_all_its_trees_in_one_pass_per_level(voted):
     nodes = voted.classifier.forest.nodes
     assert nodes.select("tree").distinct().count() == FOREST.trees
     assert len(nodes.inputFiles()) <= FOREST.max_depth
+
+
+def test_a_forest_on_scaled_features_stores_only_their_bins(table, stored_columns):
+    predicted = by_path(fit_pipeline(table, [FOREST]).predict(table), PREDICTION)
+    assert predicted == {path: label for path, label, _ in ROWS}
+    assert "bins" in stored_columns and INPUT not in stored_columns
+
+
+def test_a_seeded_tree_on_scaled_features_gets_them_in_a_fixed_order(table, stored_columns):
+    fit_pipeline(table, [Tree()])
+    assert INPUT in stored_columns
