@@ -5,19 +5,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from pixelgrove.operators.extraction import HandcraftedExtractor, labelled_features
-from pixelgrove.operators.learners import Forest
+from pixelgrove.operators.learners import INPUT, Forest
 from pixelgrove.plans.charts import chart_feature_spaces
 from pixelgrove.runtime.storage import entry_names, shared_folder
 from pixelgrove.sources.trees import scan_files
 from tests.support.compare import by_path, records
 
 
-def test_both_planes_and_all_importances_are_stored(spark, root, results, extractor):
+def test_both_planes_and_all_importances_are_stored(
+    spark, root, results, extractor, stored_columns
+):
     forest = Forest(trees=4, max_depth=3)
     earlier = set(entry_names(spark, shared_folder(spark)))
     points = records(chart_feature_spaces(spark, root, str(results), extractor.network, forest))
     added = set(entry_names(spark, shared_folder(spark))) - earlier
     assert sum(name.startswith("forest-") for name in added) == 1
+    assert "bins" in stored_columns and INPUT not in stored_columns
     for name, features in (("network", extractor), ("handcrafted", HandcraftedExtractor())):
         rows = [row for row in points if row["extractor"] == name]
         vectors = by_path(labelled_features(scan_files(spark, root), features), "features")
