@@ -41,6 +41,9 @@ SCORED_VALUES = 1 << 24
 SCORED_VOTES = 1 << 21
 BINNED_ROWS = 1024
 
+# On the way down a tree, the rows that have reached a leaf are set aside after so many levels.
+LEVELS_PER_LEG = 4
+
 
 @dataclass(frozen=True, eq=False)
 class Bins:
@@ -105,11 +108,21 @@ def descend(tree: dict, bins: Bins, binned: np.ndarray, rows: np.ndarray) -> np.
     column, cut = np.zeros_like(onward), np.full(len(onward), bins.count - 1, binned.dtype)
     onward[inner] = 2 * np.arange(len(inner)) + 1
     column[inner], cut[inner] = bins.columns[tree["feature"]] * binned.shape[1], tree["cut"]
-    places = np.zeros(len(rows), np.int64)
-    for _ in range(tree["levels"]):
+    is_inner = np.zeros(len(onward), bool)
+    is_inner[inner] = True
+    places, ends = np.zeros((2, len(rows)), np.int64)
+    under_way = np.arange(len(rows))
+    for level in range(tree["levels"]):
+        if level and not level % LEVELS_PER_LEG:
+            goes_on = is_inner.take(places)
+            # Setting rows aside costs about as much as a level, so a few are not worth it.
+            if np.count_nonzero(goes_on) <= len(rows) * (1 - 1 / LEVELS_PER_LEG):
+                ends[under_way], kept = places, np.flatnonzero(goes_on)
+                under_way, rows, places = under_way.take(kept), rows.take(kept), places.take(kept)
         right = binned.take(rows + column.take(places)) > cut.take(places)
         places = onward.take(places) + right
-    return places - 1
+    ends[under_way] = places
+    return ends - 1
 
 
 class RandomForestModel(
