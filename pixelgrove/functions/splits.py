@@ -51,6 +51,17 @@ class Histograms:
         return cls(pair_gaps.cumsum(), totals, cell_gaps.cumsum(), counts)
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of keys that are not negative, and each key's position among them."""
+    if keys.max(initial=0) >= 16 * keys.size:
+        return np.unique(keys, return_inverse=True)
+    occurs = np.zeros(keys.max() + 1, bool)
+    occurs[keys] = True
+    distinct, positions = np.flatnonzero(occurs), np.empty(len(occurs), np.int64)
+    positions[distinct] = np.arange(len(distinct))
+    return distinct, positions.take(keys)
+
+
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys other than -1, and the sum of counts of each. Overwrites ``keys``."""
     if keys.max(initial=0) < 4 * keys.size:

@@ -23,7 +23,7 @@ from pyspark.sql.types import DataType
 
 from pixelgrove.functions.batches import in_chunks, over_batches, to_lists, to_matrix
 from pixelgrove.functions.draws import uniform_draw
-from pixelgrove.functions.splits import Histograms, best_splits, sum_by_key
+from pixelgrove.functions.splits import Histograms, best_splits, distinct_keys, sum_by_key
 from pixelgrove.functions.vectors import to_array
 from pixelgrove.operators.forest_model import (
     BINNED_ROWS,
@@ -162,32 +162,38 @@ class _Level:
             return
         block = pa.Table.from_batches(batches)
         labels, keys, copies = (block[name].to_numpy() for name in ("label", "key", "copies"))
-        content = b"".join(b"".join(batch["bins"].to_pylist()) for batch in batches)
+        width = pa.binary((self.bins.varying.sum() + 1) * self.bins.dtype.itemsize)
+        content = pa.concat_arrays(block["bins"].cast(width).chunks).buffers()[1]
         binned = np.frombuffer(content, self.bins.dtype).reshape(len(block), -1).T.copy()
         grown = read_trees(self.folder, self.groves, SPLITS)
         for number in range(self.settings.trees):
+            tree = next(grown) if self.depth else None
+            # Every node but the root is the end of a growing branch, so this tree is complete.
+            if tree and np.count_nonzero(tree["grows"]) < len(tree["cut"]):
+                continue
             weights = self._bootstrap(number, keys) * copies
             # The root lists undrawn rows too, so that a tree that drew no row at all still has one.
             rows, nodes = np.arange(len(block)), np.zeros(len(block), np.int64)
-            if self.depth:
-                tree, rows = next(grown), np.flatnonzero(weights)
+            if tree:
+                rows = np.flatnonzero(weights != 0)
                 branches = descend(tree, self.bins, binned, rows)
-                goes_on = tree["grows"][branches]
+                goes_on = np.flatnonzero(tree["grows"].take(branches))
                 rows, nodes = rows[goes_on], tree["grows"].cumsum()[branches[goes_on]]
             if len(rows):
                 yield self._count_tree(number, nodes, labels[rows], weights[rows], binned, rows)
 
     def _count_tree(self, tree: int, nodes, labels, weights, binned, rows) -> pa.RecordBatch:
-        pairs, places = np.unique(nodes * self.classes + labels, return_inverse=True)
-        columns = self.bins.columns[self._tried(tree, pairs // self.classes)]
+        pairs, places = distinct_keys(nodes * self.classes + labels)
+        owners, owner_of_pair = distinct_keys(pairs // self.classes)
+        columns = self.bins.columns[self._tried(tree, owners)][owner_of_pair]
         bins, span = self.bins.count, columns.shape[1] * self.bins.count
         firsts = np.where(columns, np.arange(columns.size).reshape(columns.shape) * bins, -1)
-        offsets = (columns.T * binned.shape[1]).take(places, axis=1)
-        offsets += rows
-        cells = firsts.T.take(places, axis=1)
+        offsets = (columns * binned.shape[1]).take(places, axis=0)
+        offsets += rows[:, None]
+        cells = firsts.take(places, axis=0)
         cells += binned.take(offsets)
         totals = np.bincount(places, weights).astype(np.int64)
-        found = Histograms(pairs, totals, *sum_by_key(cells, weights))
+        found = Histograms(pairs, totals, *sum_by_key(cells, weights[:, None]))
 
         ranges, starts = np.unique(pairs // self.classes // self.range_nodes, return_index=True)
         parts = [found.between(*ends, span).pack() for ends in pairwise([*starts, len(pairs)])]
@@ -244,7 +250,13 @@ class _Level:
             mixed = (mixed ^ (mixed >> shift)) * np.uint64(factor)
         rate = self.settings.subsample
         chances = [math.exp(-rate) * rate**times / math.factorial(times) for times in range(15)]
-        return np.cumsum(chances).searchsorted((mixed >> 11) / 2**53)
+        draws, times = (mixed >> 11) / 2**53, np.zeros(len(keys), np.uint8)
+        for limit in np.cumsum(chances):
+            beyond = draws > limit
+            if not beyond.any():
+                break
+            times += beyond
+        return times
 
     def _tried(self, tree: int, nodes: np.ndarray) -> np.ndarray:
         """Per node, a random square root of the features; constant ones are last or left out.

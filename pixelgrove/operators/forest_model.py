@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import DenseVector
@@ -84,13 +85,7 @@ def read_trees(folder: str, groves: int, columns: Sequence[str]) -> Iterator[dic
     """Inside a task, each stored tree in turn: its ``levels``, and one array per column."""
     file_system, path = open_location(folder)
     for grove in range(groves):
-        table = pq.read_table(
-            child(path, f"grove={grove}"),
-            columns=["tree", "depth", "first_node", *columns],
-            filesystem=file_system,
-            partitioning=None,
-            use_threads=False,
-        ).sort_by([("tree", "ascending"), ("first_node", "ascending")])
+        table = _read_grove(file_system, child(path, f"grove={grove}"), columns)
         _, starts, sizes = np.unique(table["tree"], return_index=True, return_counts=True)
         for rows in map(table.slice, starts, sizes):
             arrays = {name: pc.list_flatten(rows[name]).to_numpy() for name in columns}
@@ -251,6 +246,17 @@ def new_forest_folder(spark: SparkSession) -> str:
     return qualified(spark, scratch_folder(spark, "forest"))
 
 
+def _read_grove(file_system: fs.FileSystem, folder: str, columns: Sequence[str]) -> pa.Table:
+    """A grove has a small file per level, for which Arrow's dataset scanner is slow to set up."""
+    parts = []
+    for entry in file_system.get_file_info(fs.FileSelector(folder)):
+        if not entry.base_name.startswith((".", "_")):
+            with file_system.open_input_file(entry.path) as file:
+                names = ["tree", "depth", "first_node", *columns]
+                parts.append(pq.ParquetFile(file).read(names, use_threads=False))
+    return pa.concat_tables(parts).sort_by([("tree", "ascending"), ("first_node", "ascending")])
+
+
 def _binned_blocks(batches: Iterator[pa.Array], bins: Bins, rows: int) -> Iterator[np.ndarray]:
     held = []
     for chunk in in_chunks(batches, min(rows, BINNED_ROWS)):

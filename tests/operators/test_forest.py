@@ -4,15 +4,17 @@ import pickle
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from pixelgrove.functions.splits import Histograms, best_splits, sum_by_key
+from pixelgrove.functions.splits import Histograms, best_splits, distinct_keys, sum_by_key
 from pixelgrove.operators import forest, forest_model
 from pixelgrove.operators.learners import INPUT, TARGET, Forest, TrainingSet
 
 SMALL = Forest(trees=3, max_depth=5, min_rows_per_leaf=2)
+THREE_BINS = forest_model.Bins([np.array([0.5, 1.5])])
 
 
 def training_set(spark, count: int, label, *features) -> TrainingSet:
@@ -139,3 +141,31 @@ def test_importances_are_the_mean_of_each_stored_tree_s_shares(model):
 def test_constant_features_are_drawn_like_others_but_take_few_slots():
     tried = tried_features(64, 512)
     assert set(np.bincount(tried.ravel())[:64]) == {23} and tried.shape[1] < 12
+
+
+@pytest.mark.parametrize("greatest", [1, 50, 10**12])
+def test_distinct_keys_are_found_whether_they_lie_close_or_far_apart(greatest):
+    keys = np.random.default_rng(0).integers(0, greatest, 40)
+    distinct, positions = distinct_keys(keys)
+    assert list(distinct) == sorted(set(keys)) and list(distinct[positions]) == list(keys)
+
+
+def test_a_complete_tree_costs_nothing_while_others_still_grow(monkeypatch):
+    stump = {"feature": np.array([0]), "cut": np.array([0]), "levels": 1}
+    trees = [stump | {"grows": np.array([False, grows])} for grows in (False, True, False)]
+    descended = []
+
+    def noting(tree, *arguments):
+        descended.append(tree["grows"].any())
+        return forest_model.descend(tree, *arguments)
+
+    monkeypatch.setattr(forest, "read_trees", lambda *arguments: iter(trees))
+    monkeypatch.setattr(forest, "descend", noting)
+    keys, level = np.arange(90), forest._Level(SMALL, THREE_BINS, 2, "", 1, 1, 1, None, None)
+    columns = {"label": keys % 2, "key": keys, "copies": np.full(90, 300)}
+    block = pa.record_batch(columns | {"bins": [bytes([0, key % 3]) for key in keys]})
+    (counts,) = level.count(iter([block[:40], block[40:]]))
+    found = Histograms.unpack(counts["histograms"][0].as_py())
+    drawn = level._bootstrap(1, keys) * (keys % 3 > 0)
+    assert descended == [True] and counts["tree"].to_pylist() == [1]
+    assert list(found.totals) == list(300 * np.bincount(keys % 2, drawn))
