@@ -10,6 +10,7 @@ from pixelgrove.functions.descriptors import color_and_texture
 from pixelgrove.functions.networks import Network, embed
 from pixelgrove.functions.vectors import pad_or_cut
 from pixelgrove.operators.images import decode_images, with_label
+from pixelgrove.runtime.layout import in_long_tasks
 from pixelgrove.runtime.storage import materialize
 
 
@@ -78,4 +79,4 @@ def labelled_images(files: DataFrame) -> DataFrame:
 
 def labelled_features(files: DataFrame, extractor: Extractor) -> DataFrame:
     """The features of :func:`labelled_images`, extracted once for the many passes of a fit."""
-    return materialize(extract_features(labelled_images(files), extractor))
+    return in_long_tasks(materialize(extract_features(labelled_images(files), extractor)))
