@@ -11,6 +11,7 @@ from pixelgrove.operators.images import union_all
 from pixelgrove.operators.learners import INPUT, UNREDUCED_FOREST, Forest
 from pixelgrove.operators.reduction import PrincipalComponents, explained_variance
 from pixelgrove.operators.sampling import is_training, train_test_split
+from pixelgrove.runtime.layout import in_long_tasks
 from pixelgrove.runtime.storage import child, materialize, require_apart
 from pixelgrove.sources.datasets import replace_dataset
 from pixelgrove.sources.trees import Scan, scan_files
@@ -39,9 +40,10 @@ def chart_feature_spaces(
     extractors = {"features": HandcraftedExtractor(), "learned": NetworkExtractor(network)}
     vectors = {name: extractor(F.col("pixels")) for name, extractor in extractors.items()}
     images = train_test_split(labelled_images(scan_files(spark, root, scan)))
-    rows = materialize(images.withColumns(vectors).drop("pixels"))
+    rows = in_long_tasks(materialize(images.withColumns(vectors).drop("pixels")))
 
-    holdout = evaluate_holdout(rows.drop("learned"), [forest], components=None)
+    # Stored rows are read whole, so the forest's many passes get a copy without the wide vectors.
+    holdout = evaluate_holdout(materialize(rows.drop("learned")), [forest], components=None)
     classifier = holdout.classifier
     if classifier is None:
         raise ValueError(f"No readable, labelled photo of {root} fell into the training set")

@@ -35,3 +35,19 @@ def test_both_planes_and_all_importances_are_stored(
     importances = pq.read_table(results / "importances")["importance"].to_pylist()
     assert len(importances) == 512 and sum(importances) == pytest.approx(1)
     assert pq.read_table(results / "axis_variance").num_rows == 4
+
+
+def test_the_forest_reads_rows_stored_without_the_network_s_vectors(
+    spark, root, results, extractor, monkeypatch
+):
+    stored, frame = [], type(spark.range(0))
+    store = frame.checkpoint
+
+    def noting(rows):
+        stored.append(set(rows.columns) & {"features", "learned"})
+        return store(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noting)
+    forest = Forest(trees=2, max_depth=1)
+    assert chart_feature_spaces(spark, root, str(results), extractor.network, forest).count() == 120
+    assert list(filter(None, stored)) == [{"features", "learned"}, {"features"}]
