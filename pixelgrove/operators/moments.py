@@ -1,12 +1,12 @@
 """The mean and covariance of a vector column, in one pass.
 
 Each task reduces its rows to a count, a mean and a scatter matrix with native BLAS. These partial
-results merge in a tree, so no task holds more than a few of them and only the last is fetched. The
-merge rule is that of Chan, Golub and LeVeque (1979), which is free of cancellation.
+results merge in a tree, so no task holds more than a few of them and at most the last is fetched.
+The merge rule is that of Chan, Golub and LeVeque (1979), which is free of cancellation.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -58,6 +58,24 @@ class Moments:
 
 def vector_moments(rows: DataFrame, column: str) -> Moments | None:
     """The moments of a column of finite, equally long arrays; None if there are no rows."""
+    return _merged(_unpack(_total(rows, column).toArrow()))
+
+
+def map_moments(
+    rows: DataFrame, column: str, function: Callable[[Moments], pa.Table], schema: str
+) -> DataFrame:
+    """What ``function`` makes of :func:`vector_moments`, in the task that ends their merge."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for moments in _unpack(pa.table(batch)):
+                yield from function(moments).to_batches()
+
+    return _total(rows, column).mapInArrow(apply, schema)
+
+
+def _total(rows: DataFrame, column: str) -> DataFrame:
+    """The packed moments of all rows as one row, or no row if there are none."""
     ship_package(rows.sparkSession)
     vectors = rows.select(column)
     tasks = vectors.rdd.getNumPartitions()
@@ -66,7 +84,7 @@ def vector_moments(rows: DataFrame, column: str) -> Moments | None:
         tasks = math.ceil(tasks / FAN_IN)
         groups = partials.withColumn("parent", F.expr(f"int(slot div {FAN_IN})")).groupBy("parent")
         partials = groups.applyInArrow(_merge_group, f"{PARTIALS}, slot int")
-    return _merged(_unpack(partials.toArrow()))
+    return partials
 
 
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

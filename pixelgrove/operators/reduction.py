@@ -1,6 +1,7 @@
 """Principal components of feature vectors, and how much variance they hold."""
 
 from collections.abc import Sequence
+from functools import partial
 from threading import Lock
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pixelgrove.functions.batches import to_lists, to_matrix
 from pixelgrove.functions.projection import project
 from pixelgrove.functions.vectors import leading_components
-from pixelgrove.operators.moments import vector_moments
+from pixelgrove.operators.moments import Moments, map_moments, vector_moments
 from pixelgrove.operators.sampling import SAMPLE_ROWS, sample_capped
 from pixelgrove.runtime.storage import child
 from pixelgrove.sources.tables import from_records
@@ -30,9 +31,13 @@ COMPONENTS = 100
 # An axis with less than this share of the largest variance holds only rounding noise.
 NOISE_SHARE = 1e-12
 
-# A fit holds several square matrices in the application's memory, so concurrent ones take turns.
+# A fit holds several square matrices. Up to this width they are small enough for the application's
+# own memory, where concurrent fits take turns. Wider ones stay on an executor.
+FETCHED_WIDTH = 256
 _fitting = Lock()
 
+DIMENSIONS = "dimension bigint, rows bigint, variance double, loadings array<double>"
+
 
 class PrincipalComponents(Estimator, HasInputCol, HasOutputCol):
     """Scaling by the standard deviation and principal component analysis, fitted in one pass.
@@ -55,26 +60,16 @@ class PrincipalComponents(Estimator, HasInputCol, HasOutputCol):
         self.count, self.scale = count, scale
 
     def _fit(self, dataset: DataFrame) -> "PrincipalComponentsModel":
-        with _fitting:
-            return self._decompose(dataset)
-
-    def _decompose(self, dataset: DataFrame) -> "PrincipalComponentsModel":
-        model = self._copyValues(PrincipalComponentsModel())
-        moments = vector_moments(dataset, self.getInputCol())
-        if moments is None:
+        model, column = self._copyValues(PrincipalComponentsModel()), self.getInputCol()
+        decompose = partial(_decompose, count=self.count, scale=self.scale)
+        first = dataset.select(F.array_size(column).alias("width")).first()
+        if first is None:
             model.loadings = np.zeros((0, self.count))
             return model
-        width = len(moments.mean)
-        varying = np.flatnonzero(moments.scatter.diagonal())
-        covariance = moments.covariance[np.ix_(varying, varying)]
-        factors = covariance.diagonal() ** -0.5 if self.scale else np.ones(len(varying))
-        variances, axes = _ranked_axes(covariance * np.outer(factors, factors), self.count)
-
-        model.rows = moments.count
-        model.variances = np.pad(variances, (0, width - len(variances)))
-        model.loadings = np.zeros((width, min(self.count, width)))
-        model.loadings[varying, : axes.shape[1]] = axes * factors[:, None]
-        return model
+        if (first.width or 0) > FETCHED_WIDTH:
+            return _filled(model, map_moments(dataset, column, decompose, DIMENSIONS).toArrow())
+        with _fitting:
+            return _filled(model, decompose(vector_moments(dataset, column)))
 
 
 class PrincipalComponentsModel(Model, HasInputCol, HasOutputCol, MLReadable, MLWritable):
@@ -159,6 +154,38 @@ def components_for_threshold(
     return reached.withColumn("within_configured", F.when(needed <= configured, needed))
 
 
+def _decompose(moments: Moments, count: int, scale: bool) -> pa.Table:
+    """The model that the moments give, in the columns of :data:`DIMENSIONS`."""
+    width = len(moments.mean)
+    varying = np.flatnonzero(moments.scatter.diagonal())
+    covariance = moments.covariance[np.ix_(varying, varying)]
+    factors = covariance.diagonal() ** -0.5 if scale else np.ones(len(varying))
+    covariance *= np.outer(factors, factors)
+    variances, axes = _ranked_axes(covariance, count)
+    loadings = np.zeros((width, min(count, width)))
+    loadings[varying, : axes.shape[1]] = axes * factors[:, None]
+    return _dimensions(moments.count, np.pad(variances, (0, width - len(variances))), loadings)
+
+
+def _dimensions(rows: int, variances: np.ndarray, loadings: np.ndarray) -> pa.Table:
+    return pa.table(
+        {
+            "dimension": np.arange(len(variances)),
+            "rows": np.full(len(variances), rows),
+            "variance": variances,
+            "loadings": to_lists(loadings),
+        }
+    )
+
+
+def _filled(model: PrincipalComponentsModel, dimensions: pa.Table) -> PrincipalComponentsModel:
+    dimensions = dimensions.sort_by("dimension")
+    model.rows = dimensions["rows"][0].as_py()
+    model.variances = dimensions["variance"].to_numpy()
+    model.loadings = to_matrix(dimensions["loadings"])
+    return model
+
+
 def _ranked_axes(covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """All variances above noise, largest first, and the first ``count`` of their axes.
 
@@ -178,22 +205,12 @@ class _ModelWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         model = self.instance
-        width = len(model.variances)
-        dimensions = {
-            "dimension": np.arange(width),
-            "rows": np.full(width, model.rows),
-            "variance": model.variances,
-            "loadings": to_lists(model.loadings),
-        }
-        table = self.sparkSession.createDataFrame(pa.table(dimensions))
+        dimensions = _dimensions(model.rows, model.variances, model.loadings)
+        table = self.sparkSession.createDataFrame(dimensions)
         table.coalesce(1).write.parquet(child(path, "data"))
 
 
 class _ModelReader(DefaultParamsReader):
     def load(self, path: str) -> PrincipalComponentsModel:
         model = super().load(path)
-        stored = self.sparkSession.read.parquet(child(path, "data")).toArrow().sort_by("dimension")
-        model.rows = stored["rows"][0].as_py()
-        model.variances = stored["variance"].to_numpy()
-        model.loadings = to_matrix(stored["loadings"])
-        return model
+        return _filled(model, self.sparkSession.read.parquet(child(path, "data")).toArrow())

@@ -146,3 +146,14 @@ def test_concurrent_fits_decompose_one_matrix_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(reduction, "_ranked_axes", slowly)
     models = in_parallel(spark, lambda count: PrincipalComponents(count).fit(table), [1, 2, 3])
     assert at_once == [1, 1, 1] and [model.count for model in models] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("partitions", [1, 20])
+def test_a_wide_matrix_is_decomposed_on_an_executor(spark, fetched_matrices, partitions):
+    matrix = np.float32(np.random.default_rng(5).normal(size=(40, 300))).astype(float)
+    points, shares = plain.principal_components(matrix, 5)
+    table = table_of(spark, matrix)
+    model = PrincipalComponents(5).fit(table.repartition(partitions, "path"))
+    assert fetched_matrices == [] and model.rows == 40
+    np.testing.assert_allclose(matrix_of(model.transform(table), "components"), points, atol=1e-10)
+    np.testing.assert_allclose(model.shares, np.pad(shares, (0, 300 - len(shares))), atol=1e-12)
