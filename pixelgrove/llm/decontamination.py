Find words faster in benchmark decontamination

Symptom: benchmark_overlap took 465 CPU seconds per GB on 0.51 GB of documents, nearly all of it in the JVM, in the two passes that look for words.
Evidence: Counting words took 96 CPU s and probing 132 s. The word pattern made Java try four character ranges per character, and a lambda that dropped empty words kept the split out of generated code.
Fix: The pattern lists its separators one by one, which Java turns into a table lookup, and extracts the words directly, with no lambda. The words are the same.
Effect: at 0.6 GB of input CPU 713 -> 378 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5250 -> 1842 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 72 -> 37 s, peak JVM execution memory of a task 39 -> 39 MB; with hot keys, at 0.6 GB of input CPU 344 -> 267 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pixelgrove.llm.tables import packed, saved, unpacked, whole_text
 from pixelgrove.runtime.layout import possibly_listed, surely_unlisted
 
-# Every ASCII character but letters and digits, as the body of a character class.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but letters and digits, as the body of a character class. They are listed
+# one by one, since Java looks single characters up in a table but tries ranges one after another.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 MAX_BROADCAST_BYTES = 256 << 20
 
@@ -88,7 +89,7 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int
 
 def _words(text: Column) -> Column:
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.filter(F.split(lowered, f"[{SEPARATORS}]+"), lambda word: word != "")
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
 def _windows(rows: DataFrame, length: Column) -> DataFrame:

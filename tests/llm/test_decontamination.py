@@ -73,6 +73,31 @@ def test_hits_follow_the_definition(spark, monkeypatch, limit, join):
     assert sorted_rows(found, "doc_id", "n_words", "hit_words", "item_ids") == expected
 
 
+def test_words_are_found_in_generated_code_without_ranges(spark, monkeypatch):
+    plans = {}
+
+    def saved_with_plan(rows, purpose):
+        plans[purpose] = plan_of(rows)
+        return saved(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "saved", saved_with_plan)
+    found = find_contamination(corpus(spark, DOCUMENTS[:3]), corpus(spark, BENCHMARK, ITEMS))
+    assert "lambdafunction" not in plans["benchmark-hits"]
+    for plan in (plans["benchmark-hits"], plan_of(found)):
+        classes = re.findall(r"\[\^?(\\x00[^]]*)\]", plan)
+        assert classes and not any("-" in body for body in classes)
+
+
+def test_only_ascii_punctuation_spaces_and_controls_separate_words(spark):
+    # Made up for the test: every Latin-1 character and a few others, in and around an item.
+    marks = [*map(chr, range(256)), "\u2003", "\u2028", "\u212a", "\ufffd", "\U0001f600"]
+    rows = [(ord(mark), f"{mark}TWO{mark}{mark}words{mark}") for mark in marks]
+    rows += [*rows[30:34], (None, "two words"), (None, None), (1, None), (2, ""), (3, " \n?!")]
+    found = find_contamination(corpus(spark, rows), corpus(spark, BENCHMARK, ITEMS))
+    expected = in_order((id_, *by_definition(text)) for id_, text in rows)
+    assert sorted_rows(found, "doc_id", "n_words", "hit_words", "item_ids") == expected
+
+
 def test_documents_or_spans_are_removed(spark):
     docs, benchmark = corpus(spark, DOCUMENTS[2:8]), corpus(spark, BENCHMARK, ITEMS)
     dropped, cut = drop_contaminated(docs, benchmark), remove_contaminated_spans(docs, benchmark)
